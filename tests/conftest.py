@@ -57,3 +57,8 @@ def empty_dir(tmp_path_factory) -> str:
     for name in TABLES:
         write_table(folder, name, [])
     return str(folder)
+
+
+@pytest.fixture(params=["medium", "awkward", "empty"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

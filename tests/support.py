@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillhouse import Lakehouse
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.raw_zone import LINE_TABLE_COLUMNS
 
@@ -52,6 +53,11 @@ def write_files(folder: Path, files: Mapping[str, Sequence[str]]) -> str:
     return str(folder)
 
 
+def data_files(lake: Lakehouse, *tables: str) -> set[str]:
+    """The tables' files. Every write picks new names, so a file that stays wasn't written again."""
+    return {file for table in tables for file in lake.read(table).inputFiles()}
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:

@@ -25,7 +25,7 @@ def type_evidence(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         F.count("*").alias("value_count"),
         *(F.bool_and(_fits(F.col("value"), kind)).alias(f"fits_{kind}") for kind in PARSED_TYPES),
     )
-    columns = layouts.select("file_path", F.posexplode("clean_names").alias("place", "clean_name"))
+    columns = layouts.select("file_path", "clean_names", F.posexplode("clean_names").alias("place", "clean_name"))
     return columns.join(evidence, ["file_path", "place"], "left").fillna(0, ["value_count"])
 
 
@@ -35,10 +35,13 @@ def narrowest_type() -> Column:
 
 
 def infer_columns(lines: DataFrame, layouts: DataFrame) -> dict[str, str]:
-    """One schema for all files of `layouts`: every named column, with the narrowest type that fits everywhere."""
+    """One schema for all files of `layouts`: every named column, with the narrowest type that fits everywhere.
+
+    As in loading, only the leftmost of a file's fields with the same name counts.
+    """
     columns = (
         type_evidence(lines, layouts)
-        .where(F.col("clean_name") != "")
+        .where("clean_name != '' AND place + 1 = array_position(clean_names, clean_name)")
         .groupBy("clean_name")
         .agg(
             F.min(F.struct("file_path", "place")).alias("first_seen"),

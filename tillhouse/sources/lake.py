@@ -89,10 +89,13 @@ class Lakehouse:
     def read(self, table: str) -> DataFrame:
         if not self.exists(table):
             raise TableError(f"{table} is missing or half-written at {self.location(table)}")
-        reader = self.spark.read
-        if not self._is_mounted(table):
-            reader = reader.schema(StructType.fromJson(self._note(table)["schema"]))
-        return reader.parquet(self.location(table).literal_glob)
+        path = self.location(table).literal_glob
+        if self._is_mounted(table):
+            return self.spark.read.parquet(path)
+        note = self._note(table)
+        schema = StructType.fromJson(note["schema"])
+        rows = self.spark.read.schema(schema).parquet(path)
+        return rows.select(schema.names) if note["partition_by"] else rows
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which table `layer.name` goes by `layer_name`."""
@@ -159,19 +162,23 @@ class Lakehouse:
                 unchanged = join_null_safe(stored, changes, keys, "left_anti")
                 self.replace_partitions(table, unchanged.unionByName(changes))
 
-    def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> None:
-        """Add rows as partition `_batch=ID`, exactly once: a batch that is already stored is skipped.
-
-        The partition appears in one rename, so another stream can safely follow the table.
-        """
+    def create_for_batches(self, table: str, schema: StructType) -> None:
+        """Make sure that there is a table, if only an empty one, that batches can be appended to."""
         self._check_writable(table)
         note = self._note(table)
         if note and note.get("partition_by") != [BATCH]:
             raise TableError(f"{table} was written as a whole; batches can't be appended to it")
         if not note:
-            schema = StructType(list(frame.schema.fields)).add(BATCH, "long")
             self.location(table).make_folder()
-            self._set_note(table, state="complete", schema=schema.jsonValue(), partition_by=[BATCH])
+            with_batch = StructType(list(schema.fields)).add(BATCH, "long")
+            self._set_note(table, state="complete", schema=with_batch.jsonValue(), partition_by=[BATCH])
+
+    def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> None:
+        """Add rows as partition `_batch=ID`, exactly once: a batch that is already stored is skipped.
+
+        The partition appears in one rename, so another stream can safely follow the table.
+        """
+        self.create_for_batches(table, frame.schema)
         if not self.has_batch(table, batch_id):
             _save(frame, self._staging(table))
             self._staging(table).move_to(self._batch(table, batch_id))
@@ -179,9 +186,6 @@ class Lakehouse:
     def has_batch(self, table: str, batch_id: int) -> bool:
         return self._batch(table, batch_id).exists()
 
-    def _batch(self, table: str, batch_id: int) -> Location:
-        return self.location(table) / f"{BATCH}={batch_id}"
-
     def _layer(self, layer: str) -> Location:
         return self._mounted.get(layer) or self.root / layer
 
@@ -194,6 +198,9 @@ class Lakehouse:
         for guard in self._guards:
             guard(table)
 
+    def _batch(self, table: str, batch_id: int) -> Location:
+        return self.location(table) / f"{BATCH}={batch_id}"
+
     def _staging(self, table: str) -> Location:
         layer, name = _split_name(table)
         return self.root / f"{layer}/_staging/{name}"

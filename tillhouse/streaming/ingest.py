@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.columns import utc_now
+from tillhouse.operators.columns import schema_text, utc_now
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.reuse import cached
 from tillhouse.plans.bronze import prepare
@@ -30,9 +31,10 @@ def start_bronze(lake: Lakehouse, zone: RawZone, pace: Pace = CATCH_UP, feeds: S
             def append(feed: Feed) -> None:
                 lake.append_batch(feed.table, feed_records(lines, layouts, feed, ingest_ts), batch_id)
 
-            # The first batch creates all tables, so that later layers can follow a feed that is still empty.
-            run_together(lake.spark, (partial(append, feed) for feed in feeds if feed.name in arrived or not batch_id))
+            run_together(lake.spark, (partial(append, feed) for feed in feeds if feed.name in arrived))
 
+    for feed in feeds:
+        lake.create_for_batches(feed.table, StructType.fromDDL(schema_text(feed.table_columns)))
     lines = zone.line_stream([feed.pattern for feed in feeds], pace.files_per_batch)
     return start(lake, "bronze", lines, load_batch, pace, appends_to=[feed.table for feed in feeds])
 

@@ -35,7 +35,9 @@ def start_clean_sales(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
             sales = join_null_safe(sales, stored, list(SALES.table_columns), "left_anti")
         lake.append_batch(CLEAN_SALES, sales, batch_id)
 
-    return start(lake, "clean_sales", follow_feed(lake, SALES, pace), append_new, pace, appends_to=[CLEAN_SALES])
+    arrivals = follow_feed(lake, SALES, pace)
+    lake.create_for_batches(CLEAN_SALES, clean_sales(arrivals).schema)
+    return start(lake, "clean_sales", arrivals, append_new, pace, appends_to=[CLEAN_SALES])
 
 
 def _start_gold(lake: Lakehouse, table: str, totals: DataFrame, keys: list[str], pace: Pace) -> StreamingQuery:
