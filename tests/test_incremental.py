@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, data_files, frame, rows_of, run_sql,
 from tillhouse import Lakehouse
 from tillhouse.errors import DuplicateKeyError, TableError
 from tillhouse.operators.columns import presented, schema_text, stamped, timestamp
-from tillhouse.plans import gold_sql, incremental, silver, silver_sql
+from tillhouse.plans import gold_sql, incremental, incremental_sql, silver, silver_sql
 from tillhouse.plans.fact import FACT_COLUMNS
 from tillhouse.plans.marts import monthly_by_category
 from tillhouse.plans.refresh import RunStopped, stopping_before
@@ -38,13 +38,24 @@ def test_the_fact_equals_a_rebuild_after_every_load_even_if_each_is_cut_off_once
     assert data_files(lake, ORDER_FACT) == files
 
 
+def test_a_load_that_was_cut_off_is_finished_before_the_next_nights_load(spark, awkward_dir):
+    lake = Lakehouse.temporary(spark, bronze=awkward_dir)
+    first, second = incremental.LOAD_CUTOFFS
+    with pytest.raises(RunStopped):
+        incremental.catch_up_fact(stopping_before(lake, ORDER_FACT), [first])
+    for cutoff in (second, first, datetime.max):
+        incremental.catch_up_fact(lake, [cutoff])
+    assert_same_rows(presented(lake.read(ORDER_FACT)), run_sql(awkward_dir, incremental_sql.FACT_WITH_FIRST_BATCH))
+
+
 def test_an_order_that_comes_again_in_a_later_load_is_refused(spark, tmp_path):
     tables = awkward.tables()
     tables[ORDERS.name].append((*tables[ORDERS.name][5][:-2], datetime(2030, 1, 1), "again.csv"))
     for name, rows in tables.items():
         write_table(tmp_path, name, rows)
+    lake = Lakehouse.temporary(spark, bronze=str(tmp_path))
     with pytest.raises(DuplicateKeyError, match="order_id"):
-        incremental.catch_up_fact(Lakehouse.temporary(spark, bronze=str(tmp_path)), [datetime(2029, 1, 1), datetime.max])
+        incremental.catch_up_fact(lake, [datetime(2029, 1, 1), datetime.max])
 
 
 def test_loads_are_not_merged_into_a_fact_from_a_full_run(spark, awkward_dir):

@@ -9,6 +9,7 @@ from tests.support import data_files, frame, rows_of
 from tillhouse import Lakehouse
 from tillhouse.errors import TableError
 from tillhouse.sources import lake as lake_module
+from tillhouse.sources.catalog import register_tables
 from tillhouse.sources.scratch import materialize
 
 SCHEMA = "part string, id int, value string"
@@ -32,6 +33,8 @@ def test_a_failed_write_is_never_read(spark, lake):
     assert lake.tables() == []
     with pytest.raises(TableError, match="missing or half-written"):
         lake.read("gold.t")
+    with pytest.raises(TableError, match="missing or half-written"):
+        lake.upsert("gold.t", spark.range(1), ["id"])
 
 
 def test_upsert_rewrites_only_changed_partitions(spark, lake):
@@ -91,6 +94,28 @@ def test_sql_reads_tables_by_name_from_any_folder(spark, tmp_path):
     assert rows_of(lake.sql("SELECT sum(id) FROM gold_numbers")) == [(6,)]
 
 
+def test_registered_tables_answer_plain_sql_and_follow_a_new_schema(spark, lake):
+    lake.write("silver.t", frame(spark, SCHEMA, ROWS), partition_by=["part"])
+    lake.write("gold.t", spark.range(0))
+    assert register_tables(lake, "shop_") == ["shop_silver.t", "shop_gold.t"]
+    assert rows_of(spark.sql("SELECT part, id, value FROM shop_silver.t")) == ROWS
+    assert spark.table("shop_gold.t").count() == 0
+
+    lake.write("gold.t", spark.range(2).toDF("number"))
+    register_tables(lake, "shop_")
+    assert rows_of(spark.sql("SELECT number FROM shop_gold.t")) == [(0,), (1,)]
+    assert rows_of(lake.read("silver.t")) == ROWS
+
+
+def test_registering_never_replaces_a_table_that_the_catalog_owns(spark, lake):
+    spark.sql("CREATE SCHEMA owned_gold")
+    spark.range(3).write.saveAsTable("owned_gold.t")
+    lake.write("gold.t", spark.range(1))
+    with pytest.raises(TableError, match="of its own"):
+        register_tables(lake, "owned_")
+    assert spark.table("owned_gold.t").count() == 3
+
+
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -25,6 +25,7 @@ FILE_JOBS = [
     raw_files.csv_type_inference,
     raw_files.ragged_line_report,
     raw_files.schema_drift_report,
+    raw_files.copied_raw_files,
     ingest.stream_bronze_ingest,
 ]
 

@@ -21,7 +21,18 @@ from tillhouse.plans import (
     silver,
     silver_sql,
 )
-from tillhouse.quality import grocery, grocery_sql, raw_files, raw_files_sql
+from tillhouse.quality import (
+    catalogue,
+    catalogue_sql,
+    grocery,
+    grocery_sql,
+    loads,
+    loads_sql,
+    raw_files,
+    raw_files_sql,
+    repairs,
+    repairs_sql,
+)
 from tillhouse.quality import sales as sales_quality
 from tillhouse.quality import sales_sql as sales_quality_sql
 from tillhouse.session import run_together
@@ -69,6 +80,11 @@ EXPECTED = {
     sales_quality.sales_cross_file_repeats: sales_quality_sql.CROSS_FILE_REPEATS,
     sales_quality.sales_column_profile: sales_quality_sql.COLUMN_PROFILE,
     sales_quality.sales_file_lineage: sales_quality_sql.FILE_LINEAGE,
+    repairs.sales_repair: repairs_sql.REPAIRED_SALES,
+    raw_files.copied_raw_files: raw_files_sql.COPIED_FILES,
+    loads.daily_load_volume: loads_sql.DAILY_LOADS,
+    catalogue.duplicate_products: catalogue_sql.DUPLICATE_PRODUCTS,
+    catalogue.catalog_history: catalogue_sql.PRODUCT_VERSIONS,
     incremental.catalog_upsert: incremental_sql.MERGED_CATALOGUE,
     incremental.order_fact_incremental: incremental_sql.FACT_WITH_FIRST_BATCH,
     incremental.monthly_mart_restatement: incremental_sql.RESTATED_MONTHS,

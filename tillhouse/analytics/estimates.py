@@ -54,6 +54,12 @@ def roll_up_reach(summaries: DataFrame) -> DataFrame:
     return levels.select("level", "aisle_id", "order_dow", "num_lines", "approx_customers")
 
 
+def publish_reach(lake: Lakehouse, fact: DataFrame) -> DataFrame:
+    """Overwrite the stored summaries, and return the reach at every level that they give."""
+    lake.write(REACH_SUMMARIES, summarize_reach(fact))
+    return roll_up_reach(lake.read(REACH_SUMMARIES))
+
+
 def estimate_ticket_quantiles(sales: DataFrame) -> DataFrame:
     """Ticket sizes near the middle and the top of each segment and category, off by at most 0.05% in rank."""
     ticket = F.col("total_revenue").cast("double")
@@ -87,9 +93,7 @@ def approx_product_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a customer summary per aisle and weekday, and combine the stored summaries at every level."""
-    lake = Lakehouse.temporary(spark)
-    lake.write(REACH_SUMMARIES, summarize_reach(load_purchases(spark, data_dir)))
-    return roll_up_reach(lake.read(REACH_SUMMARIES))
+    return publish_reach(Lakehouse.temporary(spark), load_purchases(spark, data_dir))
 
 
 def approx_ticket_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

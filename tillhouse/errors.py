@@ -21,5 +21,9 @@ class DuplicateKeyError(TillhouseError):
     """An id that must be unique is listed twice."""
 
 
+class ControlTotalError(TillhouseError):
+    """A published table doesn't agree with the table that it was built from."""
+
+
 class RunConflictError(TillhouseError):
     """Another run holds the target."""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.kernels import PAIR_COUNTS, count_followers
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.parallelism import spread, task_count
+from tillhouse.operators.parallelism import TASK, deal, task_count
 from tillhouse.sources.scratch import materialize, materialize_counted
 
 PAIRS_PER_GROUP = 4_000_000
@@ -62,8 +62,8 @@ def frequent_pairs(baskets: DataFrame, min_count: int, pairs_per_group: int = PA
             (size - F.size(F.array_remove("shards", F.col("shard")))).alias("anchors"),
         )
     )
-    counts = spread(tails, "shard", "part").groupBy("shard", "part").applyInArrow(count_group, _PAIR_SCHEMA)
-    return _totals_from(counts, min_count)
+    groups = deal(tails, F.col("shard") + F.col("part")).groupBy(TASK, "shard", "part")
+    return _totals_from(groups.applyInArrow(count_group, _PAIR_SCHEMA), min_count)
 
 
 def lossy_pairs(baskets: DataFrame, min_count: int, error: Fraction) -> DataFrame:

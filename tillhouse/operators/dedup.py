@@ -25,14 +25,14 @@ def keep_first(frame: DataFrame, keys: Sequence[str], order_by: Sequence[Column
     return top_per_group(frame, keys, order_by, 1, "_place").drop("_place")
 
 
-def latest_delivery(frame: DataFrame, key: str) -> DataFrame:
-    """One row per non-null id of a bronze table: from the greatest file path, then with the greatest values.
+def latest_delivery(frame: DataFrame, *keys: str) -> DataFrame:
+    """One row per non-null key of a bronze table: from the greatest file path, then with the greatest values.
 
     File names start with their date, so the greatest path is the latest delivery.
     """
-    values = [name for name in frame.columns if name != key and not name.startswith("_")]
+    values = [name for name in frame.columns if name not in keys and not name.startswith("_")]
     order_by = [F.desc_nulls_last(name) for name in ("_source_file", *values)]
-    return keep_first(frame.where(F.col(key).isNotNull()), [key], order_by)
+    return keep_first(frame.dropna(subset=keys), keys, order_by)
 
 
 def require_unique(tables: Mapping[str, DataFrame]) -> None:

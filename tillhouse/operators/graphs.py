@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.sources.scratch import materialize, materialize_counted
 
-STEPS_PER_PASS = 8
+STEPS_PER_PASS = 5
+
+# Up to this many scores, two numbers each, are broadcast. The edges then stay where they are in every step.
+MAX_BROADCAST_SCORES = 1_000_000
 
 
 def both_directions(edges: DataFrame) -> DataFrame:
@@ -42,41 +45,61 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
+def page_rank(
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-8,
+    max_broadcast: int = MAX_BROADCAST_SCORES,
+) -> DataFrame:
     """The PageRank `score` of each `node`, over stored edges `(source, target, weight)`.
 
-    Scores add up to 1, and their errors to less than `tolerance`.
+    Scores add up to 1, and their errors to less than `tolerance`. With more than `max_broadcast` nodes, scores
+    meet their edges in a shuffle.
     """
-    moves = materialize(_walk(nodes, edges, damping))
-    shares = materialize(moves.where(F.col("source").isNull()).select(F.col("target").alias("node"), "chance"))
-    shares = shares.withColumnRenamed("chance", "share")
-    shrink = damping**STEPS_PER_PASS
-    error = 1.0
+    nodes, node_count = materialize_counted(nodes)
+    if not node_count:
+        return nodes.withColumn("score", F.lit(0.0))
+    moves = materialize(_walk(nodes, node_count, edges, damping))
+
+    def step(shares: DataFrame) -> DataFrame:
+        sources = shares.selectExpr("node AS source", "share")
+        flows = join_null_safe(moves, F.broadcast(sources) if node_count <= max_broadcast else sources, ["source"])
+        return flows.groupBy(F.col("target").alias("node")).agg(
+            F.expr("coalesce(sum(share * chance), 0) AS share"),
+            F.expr("sum(share) FILTER (WHERE chance IS NULL) AS before"),
+        )
+
+    # Each step shrinks the error by `damping` or more, so the size of the last step bounds what is left of it.
+    # Leaving out the jump state can magnify that six times.
+    error_per_change = 6 * damping / (1 - damping)
+    shares, error = nodes.withColumn("share", F.lit(1 / node_count)), 2.0
     while error >= tolerance:
-        before = shares
         for _ in range(STEPS_PER_PASS):
-            flows = join_null_safe(moves, shares.withColumnRenamed("node", "source"), ["source"])
-            shares = flows.groupBy(F.col("target").alias("node")).agg(F.expr("sum(share * chance) AS share"))
+            shares = step(shares)
         shares = materialize(shares)
-        changes = shares.unionByName(before.withColumn("share", -F.col("share"))).groupBy("node").sum("share")
-        change = changes.agg(F.sum(F.abs("sum(share)"))).first()[0]
-        # Each pass shrinks the error by `shrink` or more. Leaving out the jump state can magnify it six times.
-        error = 6 * change * shrink / (1 - shrink)
-    real = shares.where(F.col("node").isNotNull())
-    return real.select("node", (F.col("share") / real.agg(F.sum("share")).scalar()).alias("score"))
+        change, total = shares.selectExpr("sum(abs(share - before))", "sum(if(node IS NULL, 0, share))").first()
+        error = change * error_per_change
+    return shares.dropna(subset="node").select("node", (F.col("share") / total).alias("score"))
 
 
-def _walk(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+def _walk(nodes: DataFrame, node_count: int, edges: DataFrame, damping: float) -> DataFrame:
     """The walker's moves as `(source, target, chance)`.
 
     A jump passes through one extra state, the null node, which makes a step a plain join and sum with no total
     to collect. The walker rests there half the time, which keeps the walk from swinging back and forth.
+    Each state also has a move to itself without a chance, by which a step reports the share it started from.
     """
-    jump = F.lit(None).cast("bigint")
+    jump, no_chance = F.lit(None).cast("bigint"), F.lit(None).cast("double")
     out_weights = materialize(edges.groupBy("source").agg(F.sum("weight").alias("out_weight")))
-    followed = edges.join(out_weights, "source").select("source", "target", F.expr("weight / out_weight") * damping)
     jump_chance = F.when(F.col("out_weight").isNull(), 1.0).otherwise(1 - damping)
-    take_off = nodes.toDF("source").join(out_weights, "source", "left").select("source", jump, jump_chance)
-    landing = nodes.select(jump, "node", 0.5 / nodes.select(F.count("*")).scalar())
-    rest = nodes.sparkSession.range(1, numPartitions=1).select(jump, jump, F.lit(0.5))
-    return union_all(moves.toDF("source", "target", "chance") for moves in (followed, take_off, landing, rest))
+    one_row = nodes.sparkSession.range(1, numPartitions=1)
+    moves = [
+        edges.join(out_weights, "source").select("source", "target", F.expr("weight / out_weight") * damping),
+        nodes.toDF("source").join(out_weights, "source", "left").select("source", jump, jump_chance),
+        nodes.select(jump, "node", F.lit(0.5 / node_count)),
+        one_row.select(jump, jump, F.lit(0.5)),
+        nodes.select("node", "node", no_chance),
+        one_row.select(jump, jump, no_chance),
+    ]
+    return union_all(part.toDF("source", "target", "chance") for part in moves)

@@ -1,6 +1,9 @@
 """Spreading rows that are small but stand for much work."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+TASK = "_task"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -11,3 +14,12 @@ def task_count(spark: SparkSession) -> int:
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Partition by `keys` over all tasks. Adaptive execution goes by bytes and would merge such rows again."""
     return frame.repartition(task_count(frame.sparkSession), *keys)
+
+
+def deal(frame: DataFrame, number: Column) -> DataFrame:
+    """Deal numbered groups to the tasks in turn, where hashing would give some several and others none.
+
+    A grouping that includes the new column `_task` needs no further shuffle.
+    """
+    tasks = task_count(frame.sparkSession)
+    return frame.withColumn(TASK, F.pmod(number, F.lit(tasks)).cast("int")).repartitionById(tasks, TASK)

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @contextmanager
@@ -14,3 +15,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def computed_once(frame: DataFrame) -> DataFrame:
+    """The same rows, behind a one-row generator that later filters don't cross.
+
+    Spark moves a filter below a projection by copying the projected expressions into it. Where these split or
+    parse text, every copy costs as much as the original.
+    """
+    return frame.select(F.inline(F.array(F.struct("*"))))

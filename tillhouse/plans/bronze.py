@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import conform, literal_rows, lower_case_columns, utc_now
+from tillhouse.operators.dedup import latest_delivery
 from tillhouse.operators.joins import union_all
 from tillhouse.session import run_together
 from tillhouse.sources.delimited import feed_records, file_layouts
@@ -71,6 +72,11 @@ def read_bronze(lake: Lakehouse, *feeds: Feed) -> list[DataFrame]:
     return run_together(lake.spark, (partial(read, feed) for feed in feeds))
 
 
+def current_rows(feed: Feed, rows: DataFrame) -> DataFrame:
+    """A feed's bronze rows, with only the latest delivery of each id if the feed has a key."""
+    return latest_delivery(rows, feed.key) if feed.key else rows
+
+
 def read_bronze_folder(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     """The feeds' tables from a folder of bronze tables."""
     return read_bronze(Lakehouse(spark, data_dir, mounted={"bronze": data_dir}), *feeds)

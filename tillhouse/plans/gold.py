@@ -50,16 +50,18 @@ def publish_gold(lake: Lakehouse) -> list[Written]:
     return run_together(lake.spark, (partial(publish, lake, table) for table in MARTS))
 
 
+def control_figures(table: str, rows: DataFrame, column: str) -> DataFrame:
+    """One row under a gold table's name, with the number of `rows` and the sum of one of their columns."""
+    return rows.select(
+        F.lit(table.removeprefix("gold.")).alias("table_name"),
+        F.count("*").alias("row_count"),
+        F.coalesce(F.sum(column), F.lit(0)).alias("control_total"),
+    )
+
+
 def control_totals(lake: Lakehouse) -> DataFrame:
     """The row count and control total of each gold table as it is stored."""
-    return union_all(
-        lake.read(table).select(
-            F.lit(table.removeprefix("gold.")).alias("table_name"),
-            F.count("*").alias("row_count"),
-            F.coalesce(F.sum(mart.control_column), F.lit(0)).alias("control_total"),
-        )
-        for table, mart in MARTS.items()
-    )
+    return union_all(control_figures(table, lake.read(table), mart.control_column) for table, mart in MARTS.items())
 
 
 def published_from_bronze(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Loads that change only what new deliveries touch. Each can be repeated, or restarted after a stop, safely."""
 
-import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,8 +20,6 @@ from tillhouse.sources.feeds import GROCERY_FEEDS, PRODUCTS
 from tillhouse.sources.lake import BATCH, Lakehouse
 from tillhouse.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 CATALOGUE = "silver.product_catalogue"
 RECEIVED_ORDERS = "silver.received_orders"
 WAITING_LINES = "silver.waiting_lines"
@@ -37,7 +35,9 @@ def merge_catalogue(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
     The latest delivery of a product replaces all of its values. Nothing is deleted.
     """
     lake.recover(CATALOGUE)
-    values = F.struct(*(column for column in PRODUCTS.columns if column != PRODUCTS.key))
+    if not lake.location(CATALOGUE).exists():
+        lake.upsert(CATALOGUE, delivered.select(*PRODUCTS.columns).limit(0), [PRODUCTS.key])
+    values = F.struct(*PRODUCTS.values)
     stored = lake.read(CATALOGUE).select(PRODUCTS.key, values.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != values, "updated")
     compared = latest_delivery(delivered, PRODUCTS.key).join(stored, PRODUCTS.key, "left")
@@ -53,9 +53,9 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
     Afterwards the fact equals a full rebuild over everything received so far, with the load in which each row
     first appeared as `first_batch`. A line without its order waits in a side table, where the order finds it.
     The fact is partitioned by the month in which the order was loaded, so a load rewrites only recent months.
+    `catalogue` is `named_products`, with each product once.
     """
     if lake.has_batch(RECEIVED_ORDERS, batch_id):
-        log.info("load %d is already in the fact", batch_id)
         return
     lines = without_audit(lines).dropna(subset=LINE_KEY)
     if lake.exists(WAITING_LINES):
@@ -67,7 +67,7 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
     if lake.exists(RECEIVED_ORDERS):
         wanted = lines.select("order_id").unionByName(orders.select("order_id"))
         known_orders = orders.unionByName(in_range_of(lake.read(RECEIVED_ORDERS).drop(BATCH), wanted, "order_id"))
-    require_unique({"order_id": known_orders, "product_id": catalogue})
+    require_unique({"order_id": known_orders})
 
     lake.append_batch(WAITING_LINES, lines.join(known_orders, "order_id", "left_anti"), batch_id)
     arrivals = order_fact(
@@ -98,19 +98,32 @@ def _new_or_preferred(lake: Lakehouse, arrivals: DataFrame, lines: DataFrame) ->
 
 
 def catch_up_fact(lake: Lakehouse, cutoffs: Sequence[datetime]) -> None:
-    """Merge the bronze orders and lines into the fact load by load, skipping the loads that it already has.
+    """Merge the bronze orders and lines into the fact, with one more load for each cutoff after the last one used.
+
+    A load is what was ingested from one cutoff up to the next, in UTC. It is merged only once, so its cutoff
+    should have passed. A load that an earlier run left unfinished goes first.
+    """
+    prior, train, orders, *shelves = read_bronze(lake, *GROCERY_FEEDS)
+    lines, catalogue = union_lines(prior, train), materialize(named_products(*shelves))
+    require_unique({"product_id": catalogue})
+    for batch_id, (since, until) in enumerate(pairwise(_record_cutoffs(lake, cutoffs)), start=1):
+        in_load = (F.col("_ingest_ts") >= timestamp(since)) & (F.col("_ingest_ts") < timestamp(until))
+        merge_into_fact(lake, batch_id, lines.where(in_load), orders.where(in_load), catalogue)
+
+
+def _record_cutoffs(lake: Lakehouse, cutoffs: Sequence[datetime]) -> list[datetime]:
+    """The start of time and the cutoffs of all loads, old and new.
 
-    Load N is what was ingested before the Nth of the ascending `cutoffs` and isn't in an earlier load. A load is
-    merged only once, so its cutoff should have passed.
+    Each is stored, as the name of an empty file, before its load begins, so a repeated load gets the same rows.
     """
-    prior, train, orders, *catalogue = read_bronze(lake, *GROCERY_FEEDS)
-    loaded = F.col("_ingest_ts")
-    is_new = F.lit(True)
-    for batch_id, cutoff in enumerate(cutoffs, start=1):
-        in_batch = is_new & (loaded < timestamp(cutoff))
-        lines = union_lines(prior, train).where(in_batch)
-        merge_into_fact(lake, batch_id, lines, orders.where(in_batch), named_products(*catalogue))
-        is_new = loaded >= timestamp(cutoff)
+    folder = lake.root / "_fact_cutoffs"
+    folder.make_folder()
+    recorded = [datetime.min, *map(datetime.fromisoformat, folder.names())]
+    for cutoff in sorted(cutoffs):
+        if cutoff > recorded[-1]:
+            (folder / cutoff.isoformat(timespec="microseconds").replace(":", "")).claim()
+            recorded.append(cutoff)
+    return recorded
 
 
 def restate_months(lake: Lakehouse, since: datetime) -> DataFrame:

@@ -7,7 +7,8 @@ Attempt N holds the target from creating the file `N.started` until it writes `N
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from tillhouse.errors import RunConflictError
 from tillhouse.sources.lake import Lakehouse
@@ -46,6 +47,11 @@ class Attempt:
         outcome = f"failed: {error_type.__name__}" if error_type else "succeeded"
         _file(self._lake, self.number, "ended").write_text(outcome)
 
+    @property
+    def lake(self) -> Lakehouse:
+        """The lakehouse as this attempt must write to it."""
+        return self._lake.guarded(self.check_not_replaced)
+
     def check_not_replaced(self, table: str) -> None:
         """A write guard that stops this attempt once a later one has taken the target over."""
         if _file(self._lake, self.number + 1, "started").exists():
@@ -62,6 +68,13 @@ class Attempt:
         _file(self._lake, self.number, "json").write_text(json.dumps(self._finished))
 
 
+@contextmanager
+def exclusive(lake: Lakehouse, take_over: bool = False) -> Iterator[Lakehouse]:
+    """Hold the target for a job that isn't a full run, and yield the lakehouse to write to."""
+    with Attempt(lake, take_over) as attempt:
+        yield attempt.lake
+
+
 def _folder(lake: Lakehouse) -> Location:
     return lake.root / "_runs"
 

@@ -10,6 +10,7 @@ from tillhouse.plans.fact import cart_order
 
 MONTHLY_KEY = ["year", "month", "product_category"]
 SEGMENT_KEY = ["customer_segment", "product_category"]
+SLOT_KEY = ["order_dow", "order_hour_of_day"]
 PRODUCT_LABELS = ["product_id", "product_name", "department", "aisle"]
 TOP_PRODUCT_COUNT = 20
 
@@ -48,6 +49,7 @@ def demand_order() -> list[Column]:
 
 
 def with_reorder_rate(products: DataFrame) -> DataFrame:
+    """Add the percentage of each product's lines that were repurchases."""
     return products.withColumn("reorder_rate_pct", rounded_percent(F.col("times_reordered"), F.col("times_ordered")))
 
 
@@ -72,6 +74,6 @@ def top_products(fact: DataFrame) -> DataFrame:
 
 def orders_by_dow_hour(fact: DataFrame) -> DataFrame:
     """Orders per weekday and hour, and in how many departments their carts were started."""
-    slots = keep_first(fact, ["order_id"], cart_order()).groupBy("order_dow", "order_hour_of_day")
+    slots = keep_first(fact, ["order_id"], cart_order()).groupBy(SLOT_KEY)
     counts = slots.agg(F.count("*").alias("num_orders"), F.count_distinct("department").alias("unique_departments"))
     return counts.select("order_dow", day_name(F.col("order_dow")).alias("day_name"), *counts.columns[1:])

@@ -57,7 +57,7 @@ def refresh(
         log.info("attempt %d keeps %d tables and runs %d layers", attempt.number, len(standing), len(layers))
 
         for tables, run_layer in layers:
-            run_layer(lake.guarded(attempt.check_not_replaced))
+            run_layer(attempt.lake)
             attempt.finish(tables)
     return run_status(lake)
 
@@ -65,8 +65,6 @@ def refresh(
 def run_status(lake: Lakehouse) -> DataFrame:
     """The stored row count of each table of the finished layers, and the attempt that wrote it."""
     attempts = finished_tables(lake)
-    if not attempts:
-        raise TillhouseError(f"no run has finished a layer at {lake.root}")
     lookup = F.create_map(*(F.lit(value) for entry in attempts.items() for value in entry))
     counts = stored_row_counts(lake, attempts)
     return counts.withColumn("written_in_attempt", lookup[F.concat_ws(".", "layer", "table_name")])

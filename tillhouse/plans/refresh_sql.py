@@ -15,10 +15,13 @@ def latest_rows(feed: Feed) -> str:
                QUALIFY row_number() OVER (PARTITION BY {feed.key} ORDER BY {order}) = 1"""
 
 
-# These names hide the stored bronze tables from the query that follows.
-_FROM_FILES = "WITH " + ", ".join(
-    f"{feed.name} AS (SELECT *, TIMESTAMP '2025-01-01' AS _ingest_ts FROM ({latest_rows(feed)}))" for feed in FEEDS
-)
+def over_raw_files(query: str) -> str:
+    """The query, with the names of the bronze tables standing for what the raw files would load."""
+    loaded = (
+        f"{feed.name} AS (SELECT *, TIMESTAMP '2025-01-01' AS _ingest_ts FROM ({latest_rows(feed)}))" for feed in FEEDS
+    )
+    return f"WITH {', '.join(loaded)} SELECT * FROM ({query})"
+
 
 _TABLES = [
     *(("bronze", feed.name, feed_rows(feed)) for feed in FEEDS),
@@ -30,14 +33,16 @@ _TABLES = [
     ("gold", "orders_by_dow_hour", ORDERS_BY_DOW_HOUR),
 ]
 
-ROW_COUNTS_AFTER_REFRESH = _FROM_FILES + " UNION ALL ".join(
-    f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
-    for layer, name, rows in _TABLES
+ROW_COUNTS_AFTER_REFRESH = over_raw_files(
+    " UNION ALL ".join(
+        f"SELECT '{layer}' AS layer, '{name}' AS table_name, count(*) AS row_count FROM ({rows})"
+        for layer, name, rows in _TABLES
+    )
 )
 
 ROW_COUNTS_AFTER_RESTART = f"""
 SELECT *, CASE layer WHEN 'bronze' THEN 1 ELSE 2 END AS written_in_attempt FROM ({ROW_COUNTS_AFTER_REFRESH})
 """
 
-MONTHLY_REVENUE_FROM_FILES = f"{_FROM_FILES} SELECT * FROM ({MONTHLY_BY_CATEGORY})"
-TOP_PRODUCTS_FROM_FILES = f"{_FROM_FILES} SELECT * FROM ({TOP_PRODUCTS})"
+MONTHLY_REVENUE_FROM_FILES = over_raw_files(MONTHLY_BY_CATEGORY)
+TOP_PRODUCTS_FROM_FILES = over_raw_files(TOP_PRODUCTS)

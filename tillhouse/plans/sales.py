@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_revenue
 from tillhouse.functions.parsing import parse_amount, parse_day, parse_quantity
 from tillhouse.operators.columns import business_first
+from tillhouse.operators.reuse import computed_once
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.sources.feeds import SALES
 
@@ -53,7 +54,7 @@ def clean_sales(bronze: DataFrame) -> DataFrame:
     Sales have no key, so only rows that are equal in every column after typing count as repeats. That includes
     the audit columns: the same sale in two files stays twice.
     """
-    valid = type_sales(bronze).where(rejection_reason().isNull())
+    valid = computed_once(type_sales(bronze)).where(rejection_reason().isNull())
     return business_first(with_revenue(valid.distinct()))
 
 

@@ -1,5 +1,7 @@
 """What dashboards and people read: stored tables in a fixed order, with ties always broken the same way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from tillhouse.operators.columns import presented
 from tillhouse.operators.ordered import first_rows, with_position
 from tillhouse.plans.fact import LINE_KEY
 from tillhouse.plans.gold import published_from_bronze
-from tillhouse.plans.marts import MONTHLY_KEY, SEGMENT_KEY, TOP_PRODUCT_COUNT, demand_order
+from tillhouse.plans.marts import MONTHLY_KEY, SEGMENT_KEY, SLOT_KEY, TOP_PRODUCT_COUNT, demand_order
 from tillhouse.plans.silver import silver_order_fact
 from tillhouse.plans.tables import MONTHLY_BY_CATEGORY, ORDERS_BY_DOW_HOUR, SEGMENT_BY_CATEGORY, TOP_PRODUCTS
 
@@ -25,9 +27,14 @@ def best_months(monthly: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     return presented(first_rows(monthly, [_by_revenue(), *MONTHLY_KEY], count))
 
 
+def preview(table: DataFrame, count: int = PREVIEW_ROWS, key: Sequence[str] = ()) -> DataFrame:
+    """A table's first rows by its key, or by all columns if it has none, so that two previews agree."""
+    return table.orderBy(*(key or table.columns)).limit(count)
+
+
 def preview_fact(fact: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The fact's rows with the lowest keys, so that two previews agree."""
-    return presented(fact.orderBy(LINE_KEY).limit(count))
+    """The fact's rows with the lowest order and product ids."""
+    return preview(presented(fact), count, LINE_KEY)
 
 
 def monthly_revenue_panel(monthly: DataFrame) -> DataFrame:
@@ -60,7 +67,7 @@ def heatmap_panel(slots: DataFrame) -> DataFrame:
         day_name(weekday).alias("day_name"),
         (F.col("id") % HOURS_PER_DAY).cast("int").alias("order_hour_of_day"),
     )
-    filled = week.join(slots.drop("day_name"), ["order_dow", "order_hour_of_day"], "left")
+    filled = week.join(slots.drop("day_name"), SLOT_KEY, "left")
     return filled.select(*week.columns, F.coalesce("num_orders", F.lit(0)).alias("num_orders"))
 
 

@@ -3,15 +3,15 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_percent
 from tillhouse.operators.columns import decimals_as_doubles, presented, stamped
 from tillhouse.operators.counting import RowCounter
-from tillhouse.operators.dedup import latest_delivery, require_unique
+from tillhouse.operators.dedup import require_unique
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.bronze import read_bronze
+from tillhouse.plans.bronze import current_rows, read_bronze
 from tillhouse.plans.fact import best_copies, customer_orders, named_products, order_fact, union_lines
 from tillhouse.plans.sales import clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, ORDER_FACT
@@ -38,9 +38,11 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, in
     before anything is written, unless `latest_wins` says to use the latest delivery of each.
     """
     inputs = list(zip(GROCERY_FEEDS, read_bronze(lake, *GROCERY_FEEDS)))
-    input_counts = union_all(rows.select(F.lit(feed.table), F.count("*")).toDF("table", "rows") for feed, rows in inputs)
+    input_counts = union_all(
+        rows.select(F.lit(feed.table).alias("table"), F.count("*").alias("rows")) for feed, rows in inputs
+    )
     if latest_wins:
-        inputs = [(feed, latest_delivery(rows, feed.key) if feed.key else rows) for feed, rows in inputs]
+        inputs = [(feed, current_rows(feed, rows)) for feed, rows in inputs]
     else:
         require_unique({feed.key: rows for feed, rows in inputs if feed.key})
 
@@ -59,7 +61,7 @@ def write_silver(lake: Lakehouse, latest_wins: bool = False) -> None:
 def compare_layers(lake: Lakehouse) -> DataFrame:
     """How many of each source's stored bronze rows didn't reach its stored silver table."""
 
-    def rows_of(*tables: str):
+    def rows_of(*tables: str) -> Column:
         return union_all(lake.read(table).select() for table in tables).select(F.count("*")).scalar()
 
     sources = {

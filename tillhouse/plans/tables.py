@@ -1,10 +1,11 @@
 """The names of the silver and gold tables, and row counts of stored tables."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.errors import TableError
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.lake import Lakehouse
 
@@ -20,7 +21,7 @@ SILVER_TABLES = (CLEAN_SALES, ORDER_FACT)
 GOLD_TABLES = (MONTHLY_BY_CATEGORY, SEGMENT_BY_CATEGORY, TOP_PRODUCTS, ORDERS_BY_DOW_HOUR)
 
 
-def stored_row_counts(lake: Lakehouse, tables: Iterable[str]) -> DataFrame:
+def stored_row_counts(lake: Lakehouse, tables: Collection[str]) -> DataFrame:
     """`layer`, `table_name` and `row_count` of each table as it is stored. Only Parquet footers are read."""
 
     def count(table: str) -> DataFrame:
@@ -28,4 +29,6 @@ def stored_row_counts(lake: Lakehouse, tables: Iterable[str]) -> DataFrame:
         labels = F.lit(layer).alias("layer"), F.lit(name).alias("table_name")
         return lake.read(table).select(*labels, F.count("*").alias("row_count"))
 
+    if not tables:
+        raise TableError(f"there are no finished tables at {lake.root}")
     return union_all(map(count, tables))

@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import has_open_quote
+from tillhouse.operators.reuse import computed_once
 from tillhouse.sources.delimited import file_layouts, find_headers, split_headers, split_records, with_feed_name
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.inference import narrowest_type, type_evidence
@@ -61,11 +62,14 @@ def find_ragged_lines(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
         .when(found < expected, "too_few")
         .when(found > expected, "too_many")
     )
-    # A generator keeps the filter below from being rewritten to split each line three more times.
-    finding = F.inline(F.array(F.struct(found.alias("found_fields"), problem.alias("problem"))))
-    is_last = (F.col("line_no") == F.col("last_line_no")).alias("is_last_record")
-    checked = split_records(lines, layouts).select(*lines.columns, "expected_fields", finding, is_last)
-    return checked.where(F.col("problem").isNotNull())
+    checked = split_records(lines, layouts).select(
+        *lines.columns,
+        "expected_fields",
+        found.alias("found_fields"),
+        problem.alias("problem"),
+        (F.col("line_no") == F.col("last_line_no")).alias("is_last_record"),
+    )
+    return computed_once(checked).where(F.col("problem").isNotNull())
 
 
 def find_schema_drift(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -85,6 +89,24 @@ def find_schema_drift(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     return report.where(F.col("problem").isNotNull())
 
 
+def find_copied_files(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Files of which more than half the records were first delivered in one earlier file, named in `copy_of`.
+
+    This also finds a copy that is cut off, extended or sorted anew. Files aren't compared in pairs: each record
+    is traced to the first path that holds it, after its repeats within a file have been added up.
+    """
+    lines = zone.lines([feed.pattern for feed in feeds])
+    records = split_records(lines, with_feed_name(file_layouts(lines), feeds))
+    per_file = records.groupBy("file_path", "table_name", "record_count", "line_text").count()
+    return (
+        per_file.withColumn("copy_of", F.min("file_path").over(Window.partitionBy("table_name", "line_text")))
+        .where(F.col("copy_of") != F.col("file_path"))
+        .groupBy("file_path", "table_name", "copy_of", "record_count")
+        .agg(F.sum("count").alias("copied_records"))
+        .where(F.col("copied_records") * 2 > F.col("record_count"))
+    )
+
+
 def delimiter_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect for every raw file whether commas or semicolons separate its fields."""
     return detect_delimiters(open_raw_zone(spark, data_dir))
@@ -108,3 +130,8 @@ def ragged_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate each raw file's header against its feed."""
     return find_schema_drift(open_raw_zone(spark, data_dir))
+
+
+def copied_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find raw files that mostly repeat an earlier one, so that their records would be loaded twice."""
+    return find_copied_files(open_raw_zone(spark, data_dir))

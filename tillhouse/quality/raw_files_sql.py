@@ -60,3 +60,11 @@ SELECT file_path, column_name, table_name,
 FROM mentions JOIN files USING (file_path)
 GROUP BY file_path, column_name, table_name, record_count HAVING problem IS NOT NULL
 """
+
+COPIED_FILES = f"""
+WITH records AS MATERIALIZED (SELECT file_path, table_name, record_count, line_text FROM ({FILE_RECORDS})),
+origins AS (SELECT table_name, line_text, min(file_path) AS copy_of FROM records GROUP BY ALL)
+SELECT file_path, table_name, copy_of, record_count, count(*) AS copied_records
+FROM records JOIN origins USING (table_name, line_text)
+WHERE copy_of < file_path GROUP BY ALL HAVING count(*) > record_count / 2
+"""

@@ -38,6 +38,11 @@ class Feed:
         """The cleaned header name of each column."""
         return [self.header_names.get(column, column) for column in self.columns]
 
+    @property
+    def values(self) -> list[str]:
+        """The business columns other than the key."""
+        return [column for column in self.columns if column != self.key]
+
     @property
     def table_columns(self) -> dict[str, str]:
         return {**self.columns, **AUDIT_COLUMNS}

@@ -67,6 +67,7 @@ class Lakehouse:
                 (self.root / layer).make_folder()
 
     def location(self, table: str) -> Location:
+        """Where the table's files are, or would be."""
         layer, name = _split_name(table)
         return self._layer(layer) / f"{name}.parquet"
 
@@ -86,7 +87,12 @@ class Lakehouse:
         ]
         return [name for name in names if _TABLE_NAME.fullmatch(name) and self.exists(name)]
 
+    def partition_columns(self, table: str) -> list[str]:
+        """The columns by which the table's folders are split, if any."""
+        return self._note(table).get("partition_by", [])
+
     def read(self, table: str) -> DataFrame:
+        """The table's rows. A missing or half-written table is an error."""
         if not self.exists(table):
             raise TableError(f"{table} is missing or half-written at {self.location(table)}")
         path = self.location(table).literal_glob
@@ -150,16 +156,18 @@ class Lakehouse:
         """Insert `changes`, replacing stored rows with the same keys; null keys match each other.
 
         Only partitions with changes are read and rewritten, so a key must always fall into the same partition.
-        Applying the same changes twice leaves the same rows. A missing table is created with `partition_by`.
+        Applying the same changes twice leaves the same rows. A missing table is created with `partition_by`;
+        a half-written one is an error, since the changes alone would then pass for the whole table.
         """
         self.recover(table)
-        if not self.exists(table):
+        if not self._note_file(table).exists():
             self.write(table, changes, partition_by)
             return
+        stored = self.read(table)
         with cached(changes):
             if changes.count():
-                stored = in_partitions_of(self.read(table), changes, self._note(table)["partition_by"])
-                unchanged = join_null_safe(stored, changes, keys, "left_anti")
+                touched = in_partitions_of(stored, changes, self.partition_columns(table))
+                unchanged = join_null_safe(touched, changes, keys, "left_anti")
                 self.replace_partitions(table, unchanged.unionByName(changes))
 
     def create_for_batches(self, table: str, schema: StructType) -> None:
@@ -184,6 +192,7 @@ class Lakehouse:
             self._staging(table).move_to(self._batch(table, batch_id))
 
     def has_batch(self, table: str, batch_id: int) -> bool:
+        """Whether `append_batch` has stored this batch."""
         return self._batch(table, batch_id).exists()
 
     def _layer(self, layer: str) -> Location:

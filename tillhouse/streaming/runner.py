@@ -6,6 +6,7 @@ have been seen, is looked up in stored tables.
 """
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -69,3 +70,18 @@ def wait_for(*queries: StreamingQuery) -> None:
     finally:
         for query in queries:
             query.stop()
+
+
+def run_chain(lake: Lakehouse, starters: Iterable[Callable[..., StreamingQuery]], pace: Pace = CATCH_UP) -> None:
+    """Run streams of which later ones may follow the tables of earlier ones.
+
+    Streams that keep running do so side by side. Those that only catch up take turns, so each finds all its input.
+    """
+    with ExitStack() as running:
+        queries = []
+        for starter in starters:
+            queries.append(starter(lake, pace=pace))
+            running.callback(queries[-1].stop)
+            if not pace.every:
+                queries[-1].awaitTermination()
+        wait_for(*queries)
