@@ -37,10 +37,12 @@ def test_ticket_quantiles_are_real_values_near_their_rank(spark, any_dir):
     exact = f"""SELECT customer_segment, product_category, list(total_revenue ORDER BY total_revenue)
                 FROM ({CLEAN_SALES}) WHERE total_revenue IS NOT NULL GROUP BY ALL"""
     result = rows_of(estimates.approx_ticket_quantiles(spark, any_dir))
-    for (*group, size, p50, p90, p99), (*exact_group, tickets) in zip(result, rows_of(run_sql(any_dir, exact)), strict=True):
+    groups = rows_of(run_sql(any_dir, exact))
+    for (*group, size, p50, p90, p99), (*exact_group, tickets) in zip(result, groups, strict=True):
         assert (group, size) == (exact_group, len(tickets)) and p50 <= p90 <= p99
         for share, value in ((0.5, p50), (0.9, p90), (0.99, p99)):
-            assert value in [ticket for place, ticket in enumerate(tickets, 1) if abs(place - share * size) <= 0.005 * size + 1]
+            near = [ticket for place, ticket in enumerate(tickets, 1) if abs(place - share * size) <= 0.005 * size + 1]
+            assert value in near
 
 
 def test_heavy_pairs_keep_their_guarantee(spark, any_dir):

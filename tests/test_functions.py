@@ -91,7 +91,8 @@ def test_revenue_equals_exact_arithmetic(spark):
     chance = random.Random(2)
     amounts = [Decimal(chance.randrange(-(10**digits), 10**digits)) / 10_000 for digits in [4, 6, 12] * 200]
     sales = [(price, chance.randrange(10 ** chance.randint(1, 9)), chance.choice(amounts)) for price in amounts]
-    sales += [(Decimal("1.005"), 1, Decimal(0)), (Decimal("1.005"), 1, Decimal(200)), (Decimal("0.005"), 1, Decimal("0.0001"))]
+    halves = [("1.005", "0"), ("1.005", "200"), ("0.005", "0.0001")]
+    sales += [(Decimal(price), 1, Decimal(discount)) for price, discount in halves]
     with localcontext(prec=60):
         expected = [to_cents(price * units * (1 - discount / 100)) for price, units, discount in sales]
     assert evaluate(spark, line_revenue, "p decimal(12,4), u int, d decimal(12,4)", sales) == expected

@@ -48,7 +48,8 @@ def test_silver_and_gold_report_their_rows_and_stamp_them_once(spark, awkward_di
 
     without_bronze = Lakehouse(spark, str(lake.root))
     for written in gold.publish_gold(without_bronze):
-        assert [row["count"] for row in lake.read(written.table).groupBy("_gold_ts").count().collect()] == [written.rows]
+        rows_per_stamp = lake.read(written.table).groupBy("_gold_ts").count().collect()
+        assert [row["count"] for row in rows_per_stamp] == [written.rows]
     assert lake.read(ORDER_FACT).select("_silver_ts").distinct().count() == 1
 
 
@@ -94,7 +95,9 @@ def test_a_stopped_run_resumes_at_the_failed_layer(spark, lake, small_dir, undis
     assert attempts_by_layer(refresh(restarted, small_dir, resume=True)) == attempts_by_layer(status)
 
 
-def test_tables_of_an_earlier_run_are_untouched_by_a_failure_but_not_taken_as_done(lake, awkward_dir, small_dir, undisturbed):
+def test_tables_of_an_earlier_run_are_untouched_by_a_failure_but_not_taken_as_done(
+    lake, awkward_dir, small_dir, undisturbed
+):
     refresh(lake, awkward_dir)
     old_gold = data_files(lake, *GOLD_TABLES)
     with pytest.raises(RunStopped):

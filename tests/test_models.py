@@ -56,13 +56,17 @@ def test_forecast(spark, any_dir, medium_dir):
     daily = table(any_dir, CLEAN_SALES).groupby(["product_category", "sale_date"]).units_sold.sum().to_dict()
     first_day = date(2024, 12, 1)
     history = {key: sold for key, sold in daily.items() if key[1] < first_day}
-    keys = [(category, first_day + timedelta(days=n)) for category in {category for category, _ in history} for n in range(28)]
+    categories = {category for category, _ in history}
+    keys = [(category, first_day + timedelta(days=n)) for category in categories for n in range(28)]
     assert len(result) == len(keys) and result.actual_units.to_dict() == {key: daily.get(key, 0) for key in keys}
     assert result.forecast_units.between(0, np.inf, inclusive="left").all()
 
     if any_dir == medium_dir:
         means = pd.Series(history).groupby(level=0).sum() / (first_day - min(day for _, day in history)).days
-        week_before = [daily.get((c, first_day + timedelta(days=(day - first_day).days % 7 - 7)), 0) for c, day in result.index]
+        week_before = [
+            daily.get((category, first_day + timedelta(days=(day - first_day).days % 7 - 7)), 0)
+            for category, day in result.index
+        ]
         guesses = result.forecast_units, week_before, [means[category] for category, _ in result.index]
         model, *baselines = (np.sqrt(np.mean((result.actual_units - guess) ** 2)) for guess in guesses)
         assert model <= min(baselines)
@@ -72,7 +76,8 @@ def test_forecast_repeats_a_steady_week_whatever_comes_after(spark):
     days = [date(2024, 12, 1) + timedelta(days=n) for n in range(-700, 28)]
     rows = [("Lamps", day, 10 * day.isoweekday() if day < date(2024, 12, 1) else 9999) for day in days]
     result = forecast.forecast_units(frame(spark, "product_category string, sale_date date, units_sold int", rows))
-    assert all(row.forecast_units == pytest.approx(10 * row.sale_date.isoweekday(), abs=0.5) for row in result.collect())
+    for row in result.collect():
+        assert row.forecast_units == pytest.approx(10 * row.sale_date.isoweekday(), abs=0.5)
 
 
 def test_reorder_model(spark, lake, any_dir, medium_dir):
@@ -104,7 +109,8 @@ def test_a_customers_own_next_order_does_not_move_their_probabilities(spark, lak
 
 
 def test_recommendations(spark, lake, any_dir, medium_dir):
-    result = recommendations.recommend(lake, load_purchases(spark, any_dir)).toPandas().sort_values(["user_id", "place"])
+    result = recommendations.recommend(lake, load_purchases(spark, any_dir)).toPandas()
+    result = result.sort_values(["user_id", "place"])
     fact = table(any_dir, f"SELECT DISTINCT user_id, product_id, eval_set FROM ({ORDER_FACT})")
     history, later = fact[fact.eval_set == "prior"], fact[fact.eval_set == "train"]
     popular = list(history.product_id.value_counts().sort_index().sort_values(ascending=False, kind="stable").index)
@@ -124,7 +130,8 @@ def test_recommendations(spark, lake, any_dir, medium_dir):
 
 
 def test_clusters(spark, lake, any_dir, medium_dir):
-    result = segments.cluster_customers(lake, load_purchases(spark, any_dir)).toPandas().set_index("user_id").sort_index()
+    result = segments.cluster_customers(lake, load_purchases(spark, any_dir)).toPandas()
+    result = result.set_index("user_id").sort_index()
     fact = table(any_dir, f"SELECT user_id, coalesce(department_id, -1) AS department FROM ({ORDER_FACT})")
     lines = pd.crosstab(fact.user_id, fact.department)
     assert result.num_lines.to_dict() == lines.sum(axis=1).to_dict() and result.cluster.between(0, 7).all()
@@ -147,12 +154,14 @@ def test_clusters(spark, lake, any_dir, medium_dir):
 def test_aisle_suggestions(spark, any_dir, medium_dir):
     result = aisles.aisle_from_name(spark, any_dir)
     known = """SELECT product_id, a.aisle_id AS known_aisle_id
-               FROM grocery_products p LEFT JOIN grocery_aisles a ON p.aisle_id = a.aisle_id WHERE product_name IS NOT NULL"""
+               FROM grocery_products p LEFT JOIN grocery_aisles a ON p.aisle_id = a.aisle_id
+               WHERE product_name IS NOT NULL"""
     assert_same_rows(result.drop("suggested_aisle_id"), run_sql(any_dir, known))
     suggested = result.toPandas()
     assert set(suggested.suggested_aisle_id) <= set(table(any_dir, "FROM grocery_aisles").aisle_id)
     if any_dir == medium_dir:
-        assert (suggested.suggested_aisle_id == suggested.known_aisle_id).sum() >= 0.7 * suggested.known_aisle_id.count()
+        right = (suggested.suggested_aisle_id == suggested.known_aisle_id).sum()
+        assert right >= 0.7 * suggested.known_aisle_id.count()
 
 
 def test_a_suggestion_depends_on_neither_the_products_own_aisle_nor_its_spelling(spark, awkward_dir):
@@ -160,7 +169,8 @@ def test_a_suggestion_depends_on_neither_the_products_own_aisle_nor_its_spelling
 
     def suggestions(aisle_id):
         twins = [(900, "Unique Quince Jam", aisle_id), (901, "  unique QUINCE   jam", aisle_id)]
-        extended = products.unionByName(frame(spark, "product_id bigint, product_name string, aisle_id bigint", twins), True)
+        added = frame(spark, "product_id bigint, product_name string, aisle_id bigint", twins)
+        extended = products.unionByName(added, allowMissingColumns=True)
         return rows_of(aisles.suggest_aisles(extended, listed).where("product_id >= 900").select("suggested_aisle_id"))
 
     assert len({*suggestions(2), *suggestions(5)}) == 1

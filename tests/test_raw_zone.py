@@ -111,7 +111,8 @@ def test_preparing_leaves_existing_layers_untouched(spark, lake, raw_folder):
 
 
 def test_feeds_can_be_pointed_at_other_files_and_headers(spark, lake, tmp_path):
-    folder = write_files(tmp_path / "raw", {"shop/export, final.csv": ["Date;Price", "2024-01-05;2"], "store/other.csv": ["x"]})
+    files = {"shop/export, final.csv": ["Date;Price", "2024-01-05;2"], "store/other.csv": ["x"]}
+    folder = write_files(tmp_path / "raw", files)
     (tmp_path / "raw/store/aisles.csv.gz").write_bytes(gzip.compress(b"aisle_id,aisle\n1,tins\n"))
     layout = {
         SALES.name: {"files": "shop/export, *.csv", "header_names": {"sale_date": "date"}},

@@ -74,9 +74,11 @@ def catch_up(start, *arguments):
 
 def test_sales_streams(streamed, bronze_dir, awkward_dir, unconfirmed_second_batch):
     for _ in waves(bronze_dir, SALES):
-        for start in (sales.start_clean_sales, sales.start_segment_mart, sales.start_sliding_revenue, sales.start_late_sales):
+        catch_up(sales.start_clean_sales, streamed)
+        for start in (sales.start_segment_mart, sales.start_sliding_revenue, sales.start_late_sales):
             catch_up(start, streamed)
-        assert_same_rows(presented(streamed.read(SEGMENT_BY_CATEGORY)), run_sql(bronze_dir, gold_sql.SEGMENT_BY_CATEGORY))
+        segments = presented(streamed.read(SEGMENT_BY_CATEGORY))
+        assert_same_rows(segments, run_sql(bronze_dir, gold_sql.SEGMENT_BY_CATEGORY))
 
     late = f"FROM ({silver_sql.CLEAN_SALES}) WHERE _ingest_ts::DATE - sale_date > 30"
     for table, expected in ((CLEAN_SALES, silver_sql.CLEAN_SALES), (sales.LATE_SALES, late)):
@@ -132,7 +134,8 @@ def test_a_running_stream_picks_up_new_rows(streamed, bronze_dir):
     finally:
         query.stop()
     wait_for(sales.start_clean_sales(streamed))
-    assert_same_rows(decimals_as_doubles(streamed.read(CLEAN_SALES).drop(BATCH)), run_sql(bronze_dir, silver_sql.CLEAN_SALES))
+    stored = decimals_as_doubles(streamed.read(CLEAN_SALES).drop(BATCH))
+    assert_same_rows(stored, run_sql(bronze_dir, silver_sql.CLEAN_SALES))
 
 
 def test_a_stream_without_its_progress_does_not_start_over_on_a_filled_table(spark, streamed, bronze_dir):

@@ -68,7 +68,8 @@ def pair_affinity(fact: DataFrame, support: Support = PAIR_SUPPORT) -> DataFrame
     """The pairs of products that share enough orders, and by what `lift` that exceeds chance."""
     frequent = frequent_products(fact, support)
     by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
-    return _pairs_with_counts(frequent).withColumn("lift", F.col("orders_both") * float(frequent.order_count) / by_chance)
+    lift = F.col("orders_both") * float(frequent.order_count) / by_chance
+    return _pairs_with_counts(frequent).withColumn("lift", lift)
 
 
 def _all_itemsets(frequent: FrequentProducts, max_size: int) -> DataFrame:

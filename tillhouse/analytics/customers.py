@@ -15,10 +15,11 @@ from tillhouse.sources.scratch import materialize
 def profile_customers(fact: DataFrame) -> DataFrame:
     """Each customer's volume, variety, loyalty, favourite department and usual weekday, in one pass over the fact."""
     per_order, per_product = ["order_id", "order_dow"], ["product_id", "department_id"]
-    things = fact.groupingSets([["user_id", *per_order], ["user_id", *per_product]], "user_id", *per_order, *per_product)
+    grains = [["user_id", *per_order], ["user_id", *per_product]]
     is_order = F.col("is_order")
     tallies = (
-        things.agg(F.count("*").alias("lines"), F.count_if(F.col("reordered") == 1).alias("reordered"))
+        fact.groupingSets(grains, "user_id", *per_order, *per_product)
+        .agg(F.count("*").alias("lines"), F.count_if(F.col("reordered") == 1).alias("reordered"))
         .groupBy("user_id", F.col("order_id").isNotNull().alias("is_order"), "order_dow", "department_id")
         .agg(F.count("*").alias("ids"), F.sum("lines").alias("lines"), F.sum("reordered").alias("reordered"))
     )
@@ -41,7 +42,7 @@ def profile_customers(fact: DataFrame) -> DataFrame:
 def _order_days(orders: DataFrame) -> DataFrame:
     """Each order's `day` in its customer's history, and the `_slice` of that history in which it lies."""
     wait = F.greatest(finite(F.col("days_since_prior_order")), F.lit(0.0))
-    history = orders.where(F.col("user_id").isNotNull()).select("order_id", "user_id", "order_number", wait.alias("wait"))
+    history = orders.dropna(subset="user_id").select("order_id", "user_id", "order_number", wait.alias("wait"))
     in_sequence = [F.asc_nulls_last("order_number"), "order_id"]
     return running_totals(history, {"day": F.col("wait")}, in_sequence, ["user_id"]).drop("order_number", "wait")
 

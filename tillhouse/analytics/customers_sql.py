@@ -10,7 +10,8 @@ departments AS (
     GROUP BY user_id),
 weekdays AS (
     SELECT user_id, first(order_dow ORDER BY orders DESC, order_dow) AS usual_dow
-    FROM (SELECT user_id, order_dow, count(DISTINCT order_id) AS orders FROM fact WHERE order_dow IS NOT NULL GROUP BY ALL)
+    FROM (SELECT user_id, order_dow, count(DISTINCT order_id) AS orders
+          FROM fact WHERE order_dow IS NOT NULL GROUP BY ALL)
     GROUP BY user_id),
 totals AS (
     SELECT user_id, count(DISTINCT order_id) AS num_orders, count(DISTINCT product_id) AS num_products,
@@ -29,7 +30,8 @@ WITH timeline AS (
     FROM grocery_orders),
 gaps AS (
     SELECT user_id, product_id,
-           elapsed - lag(elapsed) OVER (PARTITION BY user_id, product_id ORDER BY order_number NULLS LAST, order_id) AS gap
+           elapsed - lag(elapsed) OVER (
+               PARTITION BY user_id, product_id ORDER BY order_number NULLS LAST, order_id) AS gap
     FROM ({ORDER_FACT}) JOIN timeline USING (order_id))
 SELECT product_id, count(*) AS num_gaps, count(DISTINCT user_id) AS repeat_customers,
        avg(gap) AS avg_days, median(gap) AS median_days

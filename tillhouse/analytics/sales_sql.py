@@ -4,7 +4,8 @@ from tillhouse.functions.money_sql import rounded
 from tillhouse.plans.silver_sql import EXACT_SALES
 
 SALES_CUBE = f"""
-SELECT grouping(year, product_category, customer_segment)::INTEGER AS rolled_up, year, product_category, customer_segment,
+SELECT grouping(year, product_category, customer_segment)::INTEGER AS rolled_up,
+       year, product_category, customer_segment,
        count(*) AS num_transactions, sum(units_sold)::BIGINT AS total_units, sum(total_revenue)::DOUBLE AS total_revenue
 FROM ({EXACT_SALES}) GROUP BY CUBE (year, product_category, customer_segment) HAVING count(*) > 0
 """

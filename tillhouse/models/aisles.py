@@ -52,7 +52,8 @@ def suggest_aisles(products: DataFrame, aisles: DataFrame) -> DataFrame:
     uses = named.select("product_id", "known_aisle_id", "fold", F.explode("terms").alias("term"))
     votes = materialize(_votes(uses.dropna(subset="known_aisle_id")))
     # Rounded, the sums don't depend on the order of addition, so equal names get equal suggestions.
-    tallies = uses.join(votes, ["term", "fold"]).groupBy("product_id", "aisle").agg(F.round(F.sum("vote"), 9).alias("votes"))
+    total = F.round(F.sum("vote"), 9).alias("votes")
+    tallies = uses.join(votes, ["term", "fold"]).groupBy("product_id", "aisle").agg(total)
     winners = keep_first(tallies, ["product_id"], [F.desc("votes"), "aisle"])
     suggested = F.col("aisle").alias("suggested_aisle_id")
     return named.join(winners, "product_id", "left").select("product_id", "known_aisle_id", suggested)

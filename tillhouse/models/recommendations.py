@@ -78,7 +78,9 @@ def recommend(lake: Lakehouse, fact: DataFrame, count: int = PER_CUSTOMER) -> Da
         )
     )
     customers = materialize(
-        owned.groupBy("user_id").agg(F.collect_set("department").alias("visited"), _first_free("position", count).alias("free"))
+        owned.groupBy("user_id").agg(
+            F.collect_set("department").alias("visited"), _first_free("position", count).alias("free")
+        )
     )
 
     familiar = tastes.select("user_id", "department", "owned", F.explode("free").alias("shelf_place"))

@@ -32,7 +32,8 @@ def reorder_features(fact: DataFrame) -> DataFrame:
     """One row per customer and product bought in a `prior` order, with the `FEATURES` and, if known, the `label`."""
     is_prior, is_train = F.col("eval_set") == "prior", F.col("eval_set") == "train"
     prior_number = F.when(is_prior, F.col("order_number").cast("bigint"))
-    lines = materialize(fact.where(is_prior | is_train).select("user_id", "order_id", "product_id", "eval_set", "order_number"))
+    lines = fact.select("user_id", "order_id", "product_id", "eval_set", "order_number")
+    lines = materialize(lines.where(is_prior | is_train))
     habits = materialize(
         lines.groupBy("user_id", "product_id")
         .agg(

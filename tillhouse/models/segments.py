@@ -46,7 +46,8 @@ def cluster_customers(lake: Lakehouse, fact: DataFrame, clusters: int = CLUSTERS
     vectors = materialize(_share_vectors(lines, departments, width))
     assigned = vectors.withColumn("cluster", F.lit(0))
     if width:
-        starts = (KMeans(k=clusters, seed=seed, maxIter=40, tol=1e-3, predictionCol="cluster") for seed in range(STARTS))
+        k_means = partial(KMeans, k=clusters, maxIter=40, tol=1e-3, predictionCol="cluster")
+        starts = (k_means(seed=seed) for seed in range(STARTS))
         models = run_together(lake.spark, (partial(start.fit, vectors) for start in starts))
         assigned = min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

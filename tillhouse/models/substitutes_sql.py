@@ -15,7 +15,8 @@ rivals AS (
            count(*) / sqrt(max(a.companions * b.companions)) AS similarity
     FROM company a JOIN company b USING (aisle_id, companion)
     WHERE a.product_id <> b.product_id GROUP BY a.product_id, b.product_id HAVING count(*) >= 2)
-SELECT r.product_id, row_number() OVER (PARTITION BY r.product_id ORDER BY similarity DESC, substitute_id)::INTEGER AS place,
+SELECT r.product_id,
+       row_number() OVER (PARTITION BY r.product_id ORDER BY similarity DESC, substitute_id)::INTEGER AS place,
        substitute_id, shared_companions, similarity
 FROM rivals r ANTI JOIN companions c ON r.product_id = c.product_id AND substitute_id = companion
 QUALIFY place <= 5

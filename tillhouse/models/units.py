@@ -81,8 +81,8 @@ def _report(lake: Lakehouse, earlier: DataFrame, predicted: DataFrame) -> None:
     means = earlier.groupBy("product_category").agg(F.avg("units_sold").alias("category_mean"))
     baseline = F.coalesce("category_mean", earlier.agg(F.avg("units_sold")).scalar())
     guesses = predicted.join(materialize(means), "product_category", "left").withColumn("baseline", baseline)
-    errors = guesses.agg(*(F.avg(F.abs(F.col(guess) - F.col("units_sold"))) for guess in ("predicted_units", "baseline")))
-    model_error, baseline_error = errors.first()
+    errors = (F.avg(F.abs(F.col(guess) - F.col("units_sold"))) for guess in ("predicted_units", "baseline"))
+    model_error, baseline_error = guesses.agg(*errors).first()
     report_quality(lake, MODEL, mean_absolute_error=model_error, baseline_error=baseline_error)
 
 

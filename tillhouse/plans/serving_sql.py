@@ -1,6 +1,12 @@
 """DuckDB SQL for the dashboard panels and previews, which tests compare them with."""
 
-from tillhouse.plans.gold_sql import DAY_NAME, MONTHLY_BY_CATEGORY, ORDERS_BY_DOW_HOUR, SEGMENT_BY_CATEGORY, TOP_PRODUCTS
+from tillhouse.plans.gold_sql import (
+    DAY_NAME,
+    MONTHLY_BY_CATEGORY,
+    ORDERS_BY_DOW_HOUR,
+    SEGMENT_BY_CATEGORY,
+    TOP_PRODUCTS,
+)
 from tillhouse.plans.silver_sql import ORDER_FACT
 
 BEST_MONTHS = f"""

@@ -5,7 +5,8 @@ from tillhouse.plans.silver_sql import ALL_LINES, BEST_COPIES
 from tillhouse.sources.feeds import GROCERY_FEEDS
 
 INPUT_COUNTS = f"""
-SELECT 'distinct_lines' AS input_name, count(*) AS row_count FROM (SELECT DISTINCT order_id, product_id FROM ({ALL_LINES}))
+SELECT 'distinct_lines' AS input_name, count(*) AS row_count
+FROM (SELECT DISTINCT order_id, product_id FROM ({ALL_LINES}))
 """ + "".join(f" UNION ALL SELECT '{feed.name}', count(*) FROM {feed.name}" for feed in GROCERY_FEEDS)
 
 LINE_OUTCOMES = f"""

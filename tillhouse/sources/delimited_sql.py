@@ -26,7 +26,8 @@ def parsed_day(text: str) -> str:
     return f"CASE WHEN NOT starts_with(trim({text}, ' '), '0000') THEN {day} END"
 
 
-FEED_OF_FILE = rf"""nullif(regexp_extract(file_path, '^({"|".join(feed.name for feed in FEEDS)})/[^/]*\.csv$', 1), '')"""
+_FEED_NAMES = "|".join(feed.name for feed in FEEDS)
+FEED_OF_FILE = rf"nullif(regexp_extract(file_path, '^({_FEED_NAMES})/[^/]*\.csv$', 1), '')"
 
 FILE_HEADERS = rf"""
 WITH first_lines AS (

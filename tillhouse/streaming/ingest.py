@@ -20,7 +20,9 @@ from tillhouse.sources.raw_zone import RawZone
 from tillhouse.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 
-def start_bronze(lake: Lakehouse, zone: RawZone, pace: Pace = CATCH_UP, feeds: Sequence[Feed] = FEEDS) -> StreamingQuery:
+def start_bronze(
+    lake: Lakehouse, zone: RawZone, pace: Pace = CATCH_UP, feeds: Sequence[Feed] = FEEDS
+) -> StreamingQuery:
     """Append the records of every arriving file to its feed's bronze table, exactly once."""
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
@@ -41,7 +43,9 @@ def start_bronze(lake: Lakehouse, zone: RawZone, pace: Pace = CATCH_UP, feeds: S
 
 def rows_per_file(lake: Lakehouse, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """How many stored bronze rows came from each file."""
-    rows = union_all(lake.read(feed.table).select("_source_file", F.lit(feed.name).alias("table_name")) for feed in feeds)
+    rows = union_all(
+        lake.read(feed.table).select("_source_file", F.lit(feed.name).alias("table_name")) for feed in feeds
+    )
     return rows.groupBy(rows.columns).agg(F.count("*").alias("row_count"))
 
 
