@@ -70,6 +70,18 @@ def test_a_basket_with_fifty_million_pairs_counts_in_full(spark):
     assert rows_of(frequent_pairs(basket_frame(spark, wide), 2)) == [(5, 9_999, 2), (17, 18, 2)]
 
 
+def test_a_basket_too_wide_to_pair_up_at_all_counts_in_full(spark):
+    wide = [list(range(500_000)), [5, 499_999], [17, 18, -1], [17, 18], [-2, -1], [-2, -1], [-2, -1]]
+    sorted_baskets = basket_frame(spark, list(map(sorted, wide)))
+    assert rows_of(frequent_pairs(sorted_baskets, 3)) == [(-2, -1, 3), (17, 18, 3)]
+
+
+def test_outsized_baskets_that_make_pairs_frequent_among_themselves(spark, baskets):
+    crowd = baskets + [list(range(start, start + 60)) for start in (1000, 1010, 1020, 1030, 1030)]
+    expected = sorted((*pair, count) for pair, count in count_subsets(crowd, 2).items() if count >= 4)
+    assert rows_of(frequent_pairs(basket_frame(spark, crowd), 4, pairs_per_group=1500)) == expected
+
+
 def test_frequent_sets_are_exact(scattered, baskets):
     counts = sum((count_subsets(baskets[:400] + baskets[401:], size) for size in (2, 3, 4)), Counter())
     counts.update(subset for subset in list(counts) if set(subset) <= set(baskets[400]))
@@ -111,6 +123,12 @@ def test_page_rank_solves_the_walk(spark, edge_count):
     assert np.abs(scores - expected).sum() < 1e-8
 
 
+def test_page_rank_without_any_broadcast(scattered):
+    edges = frame(scattered, "source bigint, target bigint, weight bigint", [(0, 1, 1)])
+    ranked = page_rank(scattered.range(2).toDF("node"), edges, tolerance=1e-3, max_broadcast=0)
+    assert [score for _, score in rows_of(ranked)] == pytest.approx([1 / 2.85, 1.85 / 2.85], abs=5e-4)
+
+
 def test_similar_sets_with_a_crowd_of_copies(scattered):
     chance = random.Random(6)
     sets = [{0, *chance.sample(range(2000), 20)} for _ in range(120)]

@@ -19,19 +19,85 @@ from tillhouse.sources.scratch import materialize, materialize_counted
 
 PAIRS_PER_GROUP = 4_000_000
 
+# At most this many outsized baskets are used as lookups. Any further ones are counted like all others.
+MAX_LOOKUP_BASKETS = 16
+
 _PAIR_SCHEMA = "item_a bigint, item_b bigint, count bigint"
 
 
 def frequent_pairs(baskets: DataFrame, min_count: int, pairs_per_group: int = PAIRS_PER_GROUP) -> DataFrame:
     """Exactly the pairs `item_a < item_b` that at least `min_count` baskets hold, with their `count`.
 
+    Fewer than `min_count` baskets can't make a pair frequent on their own. So the few widest, if they are outsized,
+    are never paired up: the pairs that the other baskets bring within reach are looked up in them.
+    """
+    pairs = _pairs_in_basket()
+    all_pairs, outsized = baskets.agg(F.coalesce(F.sum(pairs), F.lit(0)), F.count_if(pairs > pairs_per_group)).first()
+    wide_count = min(outsized, min_count // 2, MAX_LOOKUP_BASKETS)
+    if not wide_count:
+        return _count_by_shard(baskets, min_count, all_pairs, pairs_per_group)
+
+    widest = materialize(baskets.where(pairs > pairs_per_group).orderBy(pairs.desc(), "basket").limit(wide_count))
+    (wide_pairs,) = widest.agg(F.sum(pairs)).first()
+    others = baskets.join(widest, "basket", "left_anti")
+    counts = _count_by_shard(others, min_count - wide_count, all_pairs - wide_pairs, pairs_per_group)
+    holders = widest.select("basket", F.explode("items").alias("item")).groupBy("item").agg(F.collect_list("basket"))
+    holders = materialize(holders)
+    in_widest = F.coalesce(F.array_size(F.array_intersect("holders_a", "holders_b")), F.lit(0))
+    return (
+        counts.join(holders.toDF("item_a", "holders_a"), "item_a", "left")
+        .join(holders.toDF("item_b", "holders_b"), "item_b", "left")
+        .select("item_a", "item_b", (F.col("count") + in_widest).alias("count"))
+        .where(F.col("count") >= min_count)
+    )
+
+
+def lossy_pairs(baskets: DataFrame, min_count: int, error: Fraction) -> DataFrame:
+    """Pairs with an estimated `count` of at least `min_count`, found without shuffling a basket.
+
+    Each batch of baskets is counted where it lies and forgets the pairs that at most a share `error` of it
+    holds. So an estimate is never too high, and too low by at most `error` times the number of baskets.
+    """
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            items = batch["items"]
+            yield from count_followers(items, items.value_lengths().to_numpy(), math.floor(error * len(batch)) + 1)
+
+    return _totals_from(baskets.select("items").mapInArrow(count_batches, _PAIR_SCHEMA), min_count)
+
+
+def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
+    """Exactly the sets of 2 to `max_size` items that at least `min_count` baskets hold: `itemset` and `count`.
+
+    Sizes are mined in turn, as in Apriori (Agrawal and Srikant, 1994): only a set whose subsets are all
+    frequent is looked for.
+    """
+    pairs = frequent_pairs(baskets, min_count).select(F.array("item_a", "item_b").alias("itemset"), "count")
+    levels = [materialize(pairs)]
+    for size in range(3, max_size + 1):
+        candidates, candidate_count = materialize_counted(_candidates(levels[-1].select("itemset"), size))
+        if not candidate_count:
+            break
+        counts = _occurrences(baskets, candidates, size).groupBy("itemset").count()
+        levels.append(materialize(counts.where(F.col("count") >= min_count)))
+    return union_all(levels)
+
+
+def _pairs_in_basket() -> Column:
+    size = F.size("items").cast("bigint")
+    return size * (size - 1) / 2
+
+
+def _count_by_shard(baskets: DataFrame, min_count: int, all_pairs: float, pairs_per_group: int) -> DataFrame:
+    """The frequent pairs, counted in groups of about `pairs_per_group` of the baskets' `all_pairs`.
+
     Items are dealt into shards, as in parallel FP-growth (Li et al., 2008). A shard owns the pairs that start
-    with one of its items and receives only the tails of the baskets that hold one, so a very wide basket is
-    shared among all shards, and a rare pair never leaves the task that counted it. A shard with too much work,
-    such as that of a hot item, is split by basket, and the counts of its parts are added up.
+    with one of its items and receives only the tails of the baskets that hold one, so a wide basket is shared
+    among all shards, and a rare pair never leaves the task that counted it. A shard with too much work, such as
+    that of a hot item, is split by basket, and the counts of its parts are added up.
     """
     size = F.size("items").cast("bigint")
-    all_pairs = baskets.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
     shard_count = max(task_count(baskets.sparkSession), math.ceil(all_pairs / pairs_per_group))
 
     def shard_of(item: Column) -> Column:
@@ -66,38 +132,6 @@ def frequent_pairs(baskets: DataFrame, min_count: int, pairs_per_group: int = PA
     return _totals_from(groups.applyInArrow(count_group, _PAIR_SCHEMA), min_count)
 
 
-def lossy_pairs(baskets: DataFrame, min_count: int, error: Fraction) -> DataFrame:
-    """Pairs with an estimated `count` of at least `min_count`, found without shuffling a basket.
-
-    Each batch of baskets is counted where it lies and forgets the pairs that at most a share `error` of it
-    holds. So an estimate is never too high, and too low by at most `error` times the number of baskets.
-    """
-
-    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = batch["items"]
-            yield from count_followers(items, items.value_lengths().to_numpy(), math.floor(error * len(batch)) + 1)
-
-    return _totals_from(baskets.select("items").mapInArrow(count_batches, _PAIR_SCHEMA), min_count)
-
-
-def frequent_sets(baskets: DataFrame, min_count: int, max_size: int) -> DataFrame:
-    """Exactly the sets of 2 to `max_size` items that at least `min_count` baskets hold: `itemset` and `count`.
-
-    Sizes are mined in turn, as in Apriori (Agrawal and Srikant, 1994): only a set whose subsets are all
-    frequent is looked for.
-    """
-    pairs = frequent_pairs(baskets, min_count).select(F.array("item_a", "item_b").alias("itemset"), "count")
-    levels = [materialize(pairs)]
-    for size in range(3, max_size + 1):
-        candidates, candidate_count = materialize_counted(_candidates(levels[-1].select("itemset"), size))
-        if not candidate_count:
-            break
-        counts = _occurrences(baskets, candidates, size).groupBy("itemset").count()
-        levels.append(materialize(counts.where(F.col("count") >= min_count)))
-    return union_all(levels)
-
-
 def _totals_from(counts: DataFrame, min_count: int) -> DataFrame:
     totals = counts.groupBy("item_a", "item_b").agg(F.sum("count").alias("count"))
     return totals.where(F.col("count") >= min_count)
