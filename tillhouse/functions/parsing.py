@@ -21,16 +21,22 @@ _PATTERNS = {
     "boolean": TRUTH_VALUE,
 }
 
-# The types that text can be read as, narrowest first.
-PARSED_TYPES = tuple(_PATTERNS)
+
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"^ *+(?:{pattern}) *+\z")
 
 
 def _parse(text: Column, pattern: str, kind: str) -> Column:
-    return F.when(text.rlike(rf"^ *+(?:{pattern}) *+\z"), F.trim(text).try_cast(kind))
+    return F.when(_matches(text, pattern), F.trim(text).try_cast(kind))
+
+
+def is_real_number(text: Column) -> Column:
+    """Whether the text can be read as a double."""
+    return _matches(text, REAL_NUMBER)
 
 
 def parse_as(text: Column, kind: str) -> Column:
-    """Text as a value of SQL type `kind`: one of `PARSED_TYPES`, or `string`, which leaves it as written."""
+    """Text as an `int`, `bigint`, `double`, `date` or `boolean`, or as a `string`, which leaves it as written."""
     return text if kind == "string" else _parse(text, _PATTERNS[kind], kind)
 
 

@@ -1,4 +1,4 @@
-"""Joins on nullable keys, unions, and filters that keep an incremental job from reading all of history."""
+"""Joins by measured size or on nullable keys, unions, and filters that spare an incremental job most of history."""
 
 import operator
 from collections.abc import Iterable, Sequence
@@ -7,12 +7,27 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a missing column is an error."""
     return reduce(DataFrame.unionByName, frames)
 
 
+def join_strategy(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
+    """The hint for a join with a flat table: `broadcast` if its rows take at most `max_bytes`, else `merge`.
+
+    Spark would go by the size of compressed files, and can then take millions of rows, even those of the larger
+    side, for a small table. A session that has turned broadcasts off gets none.
+    """
+    if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return "merge"
+    texts = F.concat_ws("", *(name for name, kind in side.dtypes if kind == "string"))
+    (size,) = side.agg(F.sum(F.octet_length(texts) + 8 * (len(side.columns) + 1))).first()
+    return "broadcast" if (size or 0) <= max_bytes else "merge"
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

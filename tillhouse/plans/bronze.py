@@ -1,6 +1,7 @@
 """The bronze layer: raw files loaded as they were delivered, with the time of the load and each row's file."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from tillhouse.sources.delimited import feed_records, file_layouts
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRIOR_LINES, PRODUCTS, SALES, TRAIN_LINES, Feed
 from tillhouse.sources.inference import infer_columns
 from tillhouse.sources.lake import Lakehouse, Written
-from tillhouse.sources.raw_zone import RawZone, matches_pattern, open_raw_zone
+from tillhouse.sources.raw_zone import RawZone, open_raw_zone
 
 
 def prepare(lake: Lakehouse, raw_folder: str) -> RawZone:
@@ -39,7 +40,7 @@ def list_files(zone: RawZone) -> DataFrame:
 
 def load_bronze(lake: Lakehouse, zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> list[Written]:
     """Overwrite each feed's bronze table with all records of its files. The whole load has one `_ingest_ts`."""
-    layouts = file_layouts(zone.lines([feed.pattern for feed in feeds]))
+    layouts = file_layouts(zone.lines([feed.pattern for feed in feeds]), feeds)
     ingest_ts = utc_now()
 
     def load(feed: Feed) -> Written:
@@ -50,9 +51,9 @@ def load_bronze(lake: Lakehouse, zone: RawZone, feeds: Sequence[Feed] = FEEDS) -
 
 def load_undeclared(lake: Lakehouse, zone: RawZone, files: str, name: str) -> Written:
     """Load the files that match pattern `files` into `bronze.NAME`, inferring columns and types from them."""
-    lines = zone.lines([files])
-    layouts = file_layouts(lines).where(matches_pattern(F.col("file_path"), [files]))
-    feed = Feed(name, infer_columns(lines, layouts), files=files)
+    feed, lines = Feed(name, {}, files=files), zone.lines([files])
+    layouts = file_layouts(lines, [feed])
+    feed = replace(feed, columns=infer_columns(lines, layouts))
     return lake.write(feed.table, feed_records(lines, layouts, feed, utc_now()))
 
 

@@ -1,8 +1,8 @@
 """The rules that turn the six grocery tables into one fact: each order line once, with all that describes it.
 
 Repeats go first, in each input partition and then across them, so that a line delivered any number of times
-reaches the joins once. No join carries a hint: Spark broadcasts a side only when it has measured it as small,
-and otherwise shuffles and splits skewed partitions.
+reaches the joins once. These rules force no broadcast: a side beyond Spark's threshold is shuffled, and skewed
+partitions are split.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -10,7 +10,7 @@ from tillhouse.functions.money import rounded_percent
 from tillhouse.operators.columns import decimals_as_doubles, presented, stamped
 from tillhouse.operators.counting import RowCounter
 from tillhouse.operators.dedup import require_unique
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import join_strategy, union_all
 from tillhouse.plans.bronze import current_rows, read_bronze
 from tillhouse.plans.fact import best_copies, customer_orders, named_products, order_fact, union_lines
 from tillhouse.plans.sales import clean_sales
@@ -37,19 +37,16 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, in
     An order, product, aisle or department that is listed twice would multiply its lines. It stops the job
     before anything is written, unless `latest_wins` says to use the latest delivery of each.
     """
-    inputs = list(zip(GROCERY_FEEDS, read_bronze(lake, *GROCERY_FEEDS)))
-    input_counts = union_all(
-        rows.select(F.lit(feed.table).alias("table"), F.count("*").alias("rows")) for feed, rows in inputs
-    )
-    if latest_wins:
-        inputs = [(feed, current_rows(feed, rows)) for feed, rows in inputs]
-    else:
-        require_unique({feed.key: rows for feed, rows in inputs if feed.key})
-
-    prior, train, orders, *catalogue = (rows for _, rows in inputs)
+    bronze = list(zip(GROCERY_FEEDS, read_bronze(lake, *GROCERY_FEEDS)))
+    keyed = {feed.key: rows for feed, rows in bronze if feed.key}
+    counts = union_all(rows.select(F.lit(feed.table).alias("table"), F.count("*")) for feed, rows in bronze)
+    checks = [] if latest_wins else [partial(require_unique, keyed)]
+    read, strategy, *_ = run_together(lake.spark, [counts.collect, partial(join_strategy, keyed[ORDERS.key]), *checks])
+
+    prior, train, orders, *shelves = (current_rows(feed, rows) if latest_wins else rows for feed, rows in bronze)
     lines = RowCounter(best_copies(union_lines(prior, train)))
-    fact = stamped(order_fact(lines.frame, orders, named_products(*catalogue)), "silver")
-    read, written = run_together(lake.spark, [input_counts.collect, partial(lake.write, ORDER_FACT, fact)])
+    fact = order_fact(lines.frame, orders.hint(strategy), named_products(*shelves))
+    written = lake.write(ORDER_FACT, stamped(fact, "silver"))
     return _reported({**dict(read), "distinct_lines": lines.rows(), ORDER_FACT: written.rows})
 
 

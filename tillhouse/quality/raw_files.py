@@ -55,7 +55,7 @@ def find_ragged_lines(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     If the record is its file's last, the export was probably cut off.
     """
     lines = zone.numbered_lines([feed.pattern for feed in feeds])
-    layouts = with_feed_name(file_layouts(lines), feeds).withColumn("expected_fields", F.size("clean_names"))
+    layouts = file_layouts(lines, feeds).withColumn("expected_fields", F.size("clean_names"))
     found, expected = F.size("fields"), F.col("expected_fields")
     problem = (
         F.when(has_open_quote(F.element_at("fields", -1)), "open_quote")
@@ -96,7 +96,7 @@ def find_copied_files(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     is traced to the first path that holds it, after its repeats within a file have been added up.
     """
     lines = zone.lines([feed.pattern for feed in feeds])
-    records = split_records(lines, with_feed_name(file_layouts(lines), feeds))
+    records = split_records(lines, file_layouts(lines, feeds))
     per_file = records.groupBy("file_path", "table_name", "record_count", "line_text").count()
     return (
         per_file.withColumn("copy_of", F.min("file_path").over(Window.partitionBy("table_name", "line_text")))

@@ -48,20 +48,21 @@ def split_headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("clean_names", F.transform("raw_names", clean_name))
 
 
-def file_layouts(lines: DataFrame) -> DataFrame:
-    """What it takes to read each file, stored so that the planner can see its size.
+def with_feed_name(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The files that belong to a feed, with the name of the first whose pattern matches as `table_name`."""
+    names = (F.when(matches_pattern(F.col("file_path"), feed.pattern), feed.name) for feed in feeds)
+    return files.withColumn("table_name", F.coalesce(*names)).where(F.col("table_name").isNotNull())
+
+
+def file_layouts(lines: DataFrame, feeds: Sequence[Feed] | None = None) -> DataFrame:
+    """What it takes to read each file, or each file of the feeds, stored so that the planner can see its size.
 
     A table of one short row per file is broadcast, and then no line is shuffled. Past the broadcast threshold
     it is joined by shuffle instead.
     """
     columns = ["file_path", "delimiter", "header_line_no", "last_line_no", "record_count", "clean_names"]
-    return materialize(split_headers(lines).select(columns))
-
-
-def with_feed_name(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The files that belong to a feed, with its name as `table_name`."""
-    names = (F.when(matches_pattern(F.col("file_path"), [feed.pattern]), feed.name) for feed in feeds)
-    return files.withColumn("table_name", F.coalesce(*names)).where(F.col("table_name").isNotNull())
+    layouts = split_headers(lines).select(columns)
+    return materialize(layouts if feeds is None else with_feed_name(layouts, feeds))
 
 
 def split_records(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def feed_records(lines: DataFrame, layouts: DataFrame, feed: Feed, ingest_ts: Co
         f"_place_of_{column}": F.array_position("clean_names", name).cast("int")
         for column, name in zip(feed.columns, feed.header)
     }
-    own_layouts = layouts.where(matches_pattern(F.col("file_path"), [feed.pattern])).withColumns(places)
+    own_layouts = layouts.where(F.col("table_name") == feed.name).withColumns(places)
     texts = split_records(lines, own_layouts).select(
         *(unquote(F.get("fields", F.col(place) - 1)).alias(column) for column, place in zip(feed.columns, places)),
         F.col("file_path").alias("_source_file"),

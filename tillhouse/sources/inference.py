@@ -5,33 +5,50 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import SchemaError
 from tillhouse.functions.fields import unquote
-from tillhouse.functions.parsing import PARSED_TYPES, parse_as
+from tillhouse.functions.parsing import is_real_number, parse_as
 from tillhouse.sources.delimited import split_records
 
 # A table wider than this means that the files have no real header line.
 MAX_COLUMNS = 2000
 
+# The types that can be inferred, narrowest first.
+_TYPES = ["int", "bigint", "double", "date", "boolean", "string"]
 
-def _fits(value: Column, kind: str) -> Column:
-    fits = parse_as(value, kind).isNotNull()
-    return fits | (F.trim(value) == "NaN") if kind == "double" else fits
+
+def _narrowest_of(value: Column, whole_number: Column) -> Column:
+    """The place in `_TYPES` of the first type that fits one value. Later types aren't tried once one does."""
+    fits = {
+        "int": whole_number.between(-(2**31), 2**31 - 1),
+        "bigint": whole_number.isNotNull(),
+        "double": is_real_number(value) | (F.trim(value) == "NaN"),
+        "date": parse_as(value, "date").isNotNull(),
+        "boolean": parse_as(value, "boolean").isNotNull(),
+        "string": F.lit(True),
+    }
+    return F.coalesce(*(F.when(fits[kind], place) for place, kind in enumerate(_TYPES)))
 
 
 def type_evidence(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """One row per header field: its non-empty values' `value_count`, and `fits_TYPE` if all of them fit TYPE."""
-    fields = split_records(lines, layouts).select("file_path", F.posexplode("fields").alias("place", "field"))
-    values = fields.where(~F.col("field").isin("", '"', '""')).withColumn("value", unquote(F.col("field")))
-    evidence = values.groupBy("file_path", "place").agg(
-        F.count("*").alias("value_count"),
-        *(F.bool_and(_fits(F.col("value"), kind)).alias(f"fits_{kind}") for kind in PARSED_TYPES),
+    """One row per header field: the `value_count` of its non-empty values, and their `first_type` and `last_type`."""
+    # The inner form would add a filter for empty arrays that splits every line twice more.
+    fields = split_records(lines, layouts).select("file_path", F.posexplode_outer("fields").alias("place", "field"))
+    evidence = (
+        fields.where(~F.col("field").isin("", '"', '""'))
+        .withColumn("value", unquote(F.col("field")))
+        .withColumn("whole_number", parse_as(F.col("value"), "bigint"))
+        .withColumn("type", _narrowest_of(F.col("value"), F.col("whole_number")))
+        .groupBy("file_path", "place")
+        .agg(F.count("*").alias("value_count"), F.min("type").alias("first_type"), F.max("type").alias("last_type"))
     )
     columns = layouts.select("file_path", "clean_names", F.posexplode("clean_names").alias("place", "clean_name"))
     return columns.join(evidence, ["file_path", "place"], "left").fillna(0, ["value_count"])
 
 
 def narrowest_type() -> Column:
-    """The first type that the evidence allows; `string` if none does or if there are no values."""
-    return F.coalesce(*(F.when(F.col(f"fits_{kind}"), kind) for kind in PARSED_TYPES), F.lit("string"))
+    """The type that fits all of the evidence. Numbers widen into each other; any other mix, or no value, is text."""
+    first, last = F.col("first_type"), F.col("last_type")
+    has_common_type = (first == last) | (last <= _TYPES.index("double"))
+    return F.when(has_common_type, F.get(F.lit(_TYPES), last)).otherwise("string")
 
 
 def infer_columns(lines: DataFrame, layouts: DataFrame) -> dict[str, str]:
@@ -45,7 +62,8 @@ def infer_columns(lines: DataFrame, layouts: DataFrame) -> dict[str, str]:
         .groupBy("clean_name")
         .agg(
             F.min(F.struct("file_path", "place")).alias("first_seen"),
-            *(F.bool_and(f"fits_{kind}").alias(f"fits_{kind}") for kind in PARSED_TYPES),
+            F.min("first_type").alias("first_type"),
+            F.max("last_type").alias("last_type"),
         )
         .orderBy("first_seen")
         .select("clean_name", narrowest_type())

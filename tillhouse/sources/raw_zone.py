@@ -58,10 +58,10 @@ def open_raw_zone(spark: SparkSession, folder: str) -> RawZone:
         raise RawZoneError(f"the raw zone {folder} can't be read: {error}") from error
 
 
-def matches_pattern(file_path: Column, patterns: Sequence[str]) -> Column:
-    """Whether a path matches any of the patterns, in which `*` stands for any text without a slash."""
-    choices = ("[^/]*".join(map(re.escape, pattern.split("*"))) for pattern in patterns)
-    return file_path.rlike(rf"^(?:{'|'.join(choices)})\z")
+def matches_pattern(file_path: Column, pattern: str) -> Column:
+    """Whether a path matches the pattern, in which `*` stands for any text without a slash."""
+    expression = "[^/]*".join(map(re.escape, pattern.split("*")))
+    return file_path.rlike(rf"^{expression}\z")
 
 
 class RawLineTable:
