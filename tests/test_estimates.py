@@ -3,7 +3,6 @@
 from itertools import combinations
 
 import numpy as np
-import pytest
 
 from tests.support import rows_of, run_sql
 from tillhouse.analytics import affinity, estimates

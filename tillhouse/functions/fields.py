@@ -12,10 +12,12 @@ _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is empty or holds only spaces."""
     return F.trim(line) == ""
 
 
 def count_character(line: Column, character: str) -> Column:
+    """How often a character occurs in a line, inside quotes too."""
     return F.length(line) - F.length(F.replace(line, F.lit(character)))
 
 

@@ -11,10 +11,12 @@ log = logging.getLogger(__name__)
 
 
 def save_model(lake: Lakehouse, name: str, model: PipelineModel) -> None:
+    """Store a fitted model under its name, in place of any earlier one."""
     model.write().overwrite().save(str(lake.root / f"models/{name}"))
 
 
 def load_model(lake: Lakehouse, name: str) -> PipelineModel:
+    """A stored model, ready to score new rows."""
     return PipelineModel.load(str(lake.root / f"models/{name}"))
 
 

@@ -4,10 +4,11 @@ import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+RANGES_PER_FILTER = 16
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -46,10 +47,16 @@ def in_partitions_of(table: DataFrame, changes: DataFrame, partition_by: Sequenc
     return table.where(partition.isin([name for (name,) in changes.select(partition).distinct().collect()]))
 
 
-def in_range_of(table: DataFrame, changes: DataFrame, column: str) -> DataFrame:
-    """The rows of `table` whose `column` lies between its extremes in `changes`.
+def near_values_of(changes: DataFrame, column: str) -> Column:
+    """A filter of a few ranges that together cover every value that `changes` has in a number or text `column`.
 
-    Ids and file names grow as data arrives, so Parquet statistics let this filter skip most old files.
+    Ids and file names grow as data arrives, so Parquet statistics let it skip most files of a stored table. A row
+    that comes years late adds a range of its own, where one range over all values would take in all those years.
     """
-    lowest, highest = changes.agg(F.min(column), F.max(column)).first()
-    return table.where(F.col(column).between(F.lit(lowest), F.lit(highest)))
+    extremes = F.min(column), F.max(column)
+    if dict(changes.dtypes)[column] == "string":
+        stretch = F.pmod(F.hash(column), F.lit(RANGES_PER_FILTER))
+    else:
+        stretch = F.width_bucket(column, *map(F.lit, changes.agg(*extremes).first()), RANGES_PER_FILTER)
+    ranges = changes.dropna(subset=column).groupBy(stretch).agg(*extremes).collect()
+    return reduce(operator.or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))

@@ -2,20 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import decimals_as_doubles, stamped, timestamp, without_audit
 from tillhouse.operators.dedup import latest_delivery, require_unique
-from tillhouse.operators.joins import in_partitions_of, in_range_of
+from tillhouse.operators.joins import in_partitions_of, near_values_of
 from tillhouse.plans.bronze import load_bronze, prepare, read_bronze, read_bronze_folder
 from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, named_products, order_fact, union_lines
 from tillhouse.plans.marts import MONTHLY_KEY, monthly_by_category
 from tillhouse.plans.sales import load_clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, MONTHLY_BY_CATEGORY, ORDER_FACT
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import GROCERY_FEEDS, PRODUCTS
 from tillhouse.sources.lake import BATCH, Lakehouse
 from tillhouse.sources.scratch import materialize
@@ -57,17 +59,17 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
     """
     if lake.has_batch(RECEIVED_ORDERS, batch_id):
         return
+    if lake.exists(ORDER_FACT) and not lake.partition_columns(ORDER_FACT):
+        raise TableError(f"{ORDER_FACT} was written by a full run; incremental loads need a target of their own")
     lines = without_audit(lines).dropna(subset=LINE_KEY)
-    if lake.exists(WAITING_LINES):
-        waiting = in_range_of(lake.read(WAITING_LINES).drop(BATCH), orders, "order_id")
-        lines = lines.unionByName(waiting.join(orders, "order_id", "left_semi"))
-    lines = materialize(best_copies(lines))
-
-    known_orders = orders
+    known_orders, may_matter = orders, F.lit(True)
     if lake.exists(RECEIVED_ORDERS):
-        wanted = lines.select("order_id").unionByName(orders.select("order_id"))
-        known_orders = orders.unionByName(in_range_of(lake.read(RECEIVED_ORDERS).drop(BATCH), wanted, "order_id"))
-    require_unique({"order_id": known_orders})
+        may_matter = near_values_of(lines.select("order_id").union(orders.select("order_id")), "order_id")
+        received, waiting = (lake.read(name).where(may_matter).drop(BATCH) for name in (RECEIVED_ORDERS, WAITING_LINES))
+        known_orders = orders.unionByName(received)
+        lines = lines.unionByName(waiting.join(orders, "order_id", "left_semi"))
+    steps = partial(materialize, best_copies(lines)), partial(require_unique, {"order_id": known_orders})
+    lines, _ = run_together(lake.spark, steps)
 
     lake.append_batch(WAITING_LINES, lines.join(known_orders, "order_id", "left_anti"), batch_id)
     arrivals = order_fact(
@@ -78,20 +80,18 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
         copy_rank().alias("_rank"),
         F.col("order_month").alias("_order_month"),
     )
-    lake.upsert(ORDER_FACT, _new_or_preferred(lake, stamped(arrivals, "silver"), lines), LINE_KEY, ["_order_month"])
+    changes = _new_or_preferred(lake, stamped(arrivals, "silver"), may_matter)
+    lake.upsert(ORDER_FACT, changes, LINE_KEY, ["_order_month"])
     # Stored last, the orders also mark the load as done.
     lake.append_batch(RECEIVED_ORDERS, orders, batch_id)
 
 
-def _new_or_preferred(lake: Lakehouse, arrivals: DataFrame, lines: DataFrame) -> DataFrame:
+def _new_or_preferred(lake: Lakehouse, arrivals: DataFrame, may_matter: Column) -> DataFrame:
     """The arrivals that the stored fact lacks, and those that beat its copy, which keep its `first_batch`."""
     lake.recover(ORDER_FACT)
     if not lake.exists(ORDER_FACT):
         return arrivals
-    fact = lake.read(ORDER_FACT)
-    if "_rank" not in fact.columns:
-        raise TableError(f"{ORDER_FACT} was written by a full run; incremental loads need a target of their own")
-    stored = in_range_of(fact, lines, "order_id").select(*LINE_KEY, F.struct("_rank", "first_batch").alias("stored"))
+    stored = lake.read(ORDER_FACT).where(may_matter).select(*LINE_KEY, F.struct("_rank", "first_batch").alias("stored"))
     compared = arrivals.join(stored, LINE_KEY, "left")
     winners = compared.where(F.col("stored").isNull() | (F.col("_rank") < F.col("stored._rank")))
     return winners.withColumn("first_batch", F.coalesce("stored.first_batch", "first_batch")).select(arrivals.columns)

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import without_audit
-from tillhouse.operators.joins import in_range_of, union_all
+from tillhouse.operators.joins import near_values_of, union_all
 from tillhouse.operators.reuse import cached
 from tillhouse.plans.fact import LINE_KEY
 from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, TRAIN_LINES
@@ -44,14 +44,15 @@ def start_line_matches(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
     def match_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             lake.append_batch(ORDER_ARRIVALS, batch.dropna(subset="order_ts").select(orders.columns), batch_id)
-            all_orders = lake.read(ORDER_ARRIVALS)
+            may_matter = near_values_of(batch, "order_id") if batch_id else F.lit(True)
+            known_orders = lake.read(ORDER_ARRIVALS).where(may_matter)
             open_lines = batch.dropna(subset="line_ts").select(MATCH_KEY)
             lake.recover(LINE_MATCHES)
             if lake.exists(LINE_MATCHES):
-                new_orders = all_orders.where(F.col(BATCH) == batch_id)
-                unmatched = in_range_of(lake.read(LINE_MATCHES).where("NOT matched"), new_orders, "order_id")
+                new_orders = known_orders.where(F.col(BATCH) == batch_id)
+                unmatched = lake.read(LINE_MATCHES).where(may_matter & ~F.col("matched"))
                 open_lines = open_lines.union(unmatched.join(new_orders, "order_id", "left_semi").select(MATCH_KEY))
-            matches = match_lines(open_lines.distinct(), in_range_of(all_orders, batch, "order_id"))
+            matches = match_lines(open_lines.distinct(), known_orders)
             month = F.trunc(F.col("line_ts").cast("date"), "month")
             lake.upsert(LINE_MATCHES, matches.withColumn("_line_month", month), MATCH_KEY, ["_line_month"])
 
@@ -76,7 +77,7 @@ def customer_state(orders: DataFrame) -> DataFrame:
 
 
 def start_customer_state(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Upsert the customers that each batch of orders changes. Only their buckets of the table are rewritten."""
+    """Keep each customer's totals in the state store, and upsert those that a batch of orders changes."""
 
     def upsert(changed: DataFrame, _: int) -> None:
         bucket = F.pmod(F.hash("user_id"), F.lit(CUSTOMER_BUCKETS))

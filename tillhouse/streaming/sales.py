@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import decimals_as_doubles, presented, stamped
-from tillhouse.operators.joins import in_range_of, join_null_safe
+from tillhouse.operators.joins import join_null_safe, near_values_of
 from tillhouse.plans.marts import SEGMENT_KEY, segment_by_category
 from tillhouse.plans.sales import clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, SEGMENT_BY_CATEGORY
@@ -31,7 +31,7 @@ def start_clean_sales(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     def append_new(bronze: DataFrame, batch_id: int) -> None:
         sales = clean_sales(bronze)
         if batch_id:
-            stored = in_range_of(lake.read(CLEAN_SALES), bronze, "_source_file")
+            stored = lake.read(CLEAN_SALES).where(near_values_of(bronze, "_source_file"))
             sales = join_null_safe(sales, stored, list(SALES.table_columns), "left_anti")
         lake.append_batch(CLEAN_SALES, sales, batch_id)
 

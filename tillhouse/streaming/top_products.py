@@ -5,13 +5,13 @@ totals per product, and the customers of the current leaders. The last two alter
 batch that is repeated after a stop still finds what the batch before it left.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import presented, stamped
 from tillhouse.operators.dedup import require_unique
-from tillhouse.operators.joins import in_range_of, union_all
+from tillhouse.operators.joins import near_values_of, union_all
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, known_lines, named_products, union_lines
 from tillhouse.plans.marts import PRODUCT_LABELS, TOP_PRODUCT_COUNT, demand_order, with_reorder_rate
@@ -32,7 +32,8 @@ def start_top_products(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
     require_unique({"order_id": orders, "product_id": catalogue})
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
-        _log_lines(lake, lines, known_lines(best_copies(lines), orders, products), batch_id)
+        may_matter = near_values_of(lines, "order_id") if batch_id else F.lit(True)
+        _log_lines(lake, known_lines(best_copies(lines), orders.where(may_matter), products), may_matter, batch_id)
         _update_totals(lake, batch_id)
         _update_customers(lake, batch_id)
         lake.write(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
@@ -45,17 +46,19 @@ def _as_of(table: str, batch_id: int) -> str:
     return f"{table}_{'odd' if batch_id % 2 else 'even'}"
 
 
-def _log_lines(lake: Lakehouse, lines: DataFrame, fact_lines: DataFrame, batch_id: int) -> None:
+def _log_lines(lake: Lakehouse, fact_lines: DataFrame, may_matter: Column, batch_id: int) -> None:
     """Log each `copy` that is the first of its line or beats the one counted so far, which is kept as `beaten`."""
     copies = fact_lines.select(*LINE_KEY, "user_id", copy_rank().alias("copy"))
-    logged = in_range_of(lake.read(COUNTED_LINES), lines, "order_id") if batch_id else copies.limit(0)
+    logged = lake.read(COUNTED_LINES).where(may_matter) if batch_id else copies.limit(0)
     counted = logged.groupBy(LINE_KEY).agg(F.min("copy").alias("beaten"))
     winners = copies.join(counted, LINE_KEY, "left").where("beaten IS NULL OR copy < beaten")
     lake.append_batch(COUNTED_LINES, winners, batch_id)
 
 
 def _update_totals(lake: Lakehouse, batch_id: int) -> None:
-    def flags_of(copy: str):
+    """Add what this batch logged to each product's totals, and take the beaten copies' reorder flags out again."""
+
+    def flags_of(copy: str) -> Column:
         return F.coalesce(F.sum(f"{copy}.reordered"), F.lit(0))
 
     logged = lake.read(COUNTED_LINES).where(F.col(BATCH) == batch_id)
