@@ -48,6 +48,7 @@ def test_a_night_from_raw_files_to_answers(lake, raw_folder, awkward_dir, capsys
     assert rows_of(lake.read("gold.losses")) == [(lake.read("bronze.order_products_prior").count(),)]
 
     for command, shown in (
+        (["status"], "written_in_attempt"),
         (["merge-catalogue"], "inserted"),
         (["quarantine"], "ecommerce_sales_repaired"),
         (["restate", "2000-01-01"], "restated"),
@@ -89,12 +90,18 @@ def test_files_in_another_layout_and_files_without_a_feed(lake, tmp_path):
 
 
 def test_nightly_merges_build_the_whole_fact(lake, awkward_dir):
-    for until in ("2024-06-01", "2030-01-01T03:30"):
+    for until in ("2024-06-01", "2025-08-01T03:30+02:00"):
         assert run(lake, "merge-fact", until, "--bronze", awkward_dir) == 0
     assert_same_rows(lake.read(ORDER_FACT).select(FACT_COLUMNS), run_sql(awkward_dir, silver_sql.ORDER_FACT))
     assert lake.has_batch(incremental.RECEIVED_ORDERS, 2)
 
 
+def test_a_merge_up_to_a_future_time_is_refused(lake, capsys):
+    with pytest.raises(SystemExit):
+        run(lake, "merge-fact", "2999-01-01")
+    assert "is in the future" in capsys.readouterr().err and not lake.root.exists()
+
+
 def test_a_chain_of_streams_catches_up_in_one_call(lake, raw_folder, awkward_dir):
     assert run(lake, "stream", "bronze", "clean_sales", "segment_mart", "--raw", raw_folder) == 0
     expected = run_sql(awkward_dir, refresh_sql.over_raw_files(gold_sql.SEGMENT_BY_CATEGORY))

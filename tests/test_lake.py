@@ -37,6 +37,14 @@ def test_a_failed_write_is_never_read(spark, lake):
         lake.upsert("gold.t", spark.range(1), ["id"])
 
 
+def test_a_published_table_outlasts_a_failed_successor_and_may_feed_the_next(spark, lake):
+    lake.publish("gold.t", spark.range(2))
+    with pytest.raises(Exception, match="broken"):
+        lake.publish("gold.t", spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
+    assert lake.publish("gold.t", lake.read("gold.t").withColumn("next", F.col("id") + 1)) == ("gold.t", 2, 2)
+    assert rows_of(lake.read("gold.t")) == [(0, 1), (1, 2)]
+
+
 def test_upsert_rewrites_only_changed_partitions(spark, lake):
     lake.upsert("silver.t", frame(spark, SCHEMA, ROWS), ["id"], ["part"])
     untouched = {file for file in data_files(lake, "silver.t") if "part=x" in file}

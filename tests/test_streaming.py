@@ -10,8 +10,10 @@ from tests.support import assert_same_rows, data_files, run_sql, write_files, wr
 from tillhouse import Lakehouse, open_raw_zone
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import decimals_as_doubles, presented
+from tillhouse.operators.parallelism import task_count
 from tillhouse.plans import bronze_sql, gold_sql, refresh_sql, silver_sql
 from tillhouse.plans.marts import monthly_by_category
+from tillhouse.plans.refresh import stopping_before
 from tillhouse.plans.tables import CLEAN_SALES, SEGMENT_BY_CATEGORY, TOP_PRODUCTS
 from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, SALES, TRAIN_LINES
 from tillhouse.sources.lake import BATCH
@@ -98,6 +100,15 @@ def test_customer_records_do_not_depend_on_arrival_order(streamed, bronze_dir, u
     assert_same_rows(presented(streamed.read(orders.CUSTOMER_STATE)), run_sql(bronze_dir, results_sql.CUSTOMER_STATE))
 
 
+def test_customers_stay_single_when_the_stream_moves_to_a_larger_cluster(spark, streamed, bronze_dir):
+    larger = spark.newSession()
+    larger.conf.set("spark.sql.shuffle.partitions", task_count(spark) + 3)
+    moved = Lakehouse(larger, str(streamed.root), mounted={"bronze": str(bronze_dir)})
+    for lake, _ in zip((streamed, moved), waves(bronze_dir, ORDERS)):
+        wait_for(orders.start_customer_state(lake))
+    assert_same_rows(presented(streamed.read(orders.CUSTOMER_STATE)), run_sql(bronze_dir, results_sql.CUSTOMER_STATE))
+
+
 def test_top_products_are_exact_after_every_batch(streamed, bronze_dir, unconfirmed_second_batch):
     leaders = set()
     for _ in waves(bronze_dir, PRIOR_LINES, TRAIN_LINES):
@@ -138,6 +149,14 @@ def test_a_running_stream_picks_up_new_rows(streamed, bronze_dir):
     assert_same_rows(stored, run_sql(bronze_dir, silver_sql.CLEAN_SALES))
 
 
+def test_a_chain_of_running_streams_stops_as_a_whole_when_one_fails(spark, streamed, bronze_dir):
+    next(waves(bronze_dir, SALES))
+    chain = [sales.start_clean_sales, sales.start_segment_mart]
+    with pytest.raises(StreamingQueryException, match="stopped before"):
+        runner.run_chain(stopping_before(streamed, SEGMENT_BY_CATEGORY), chain, Pace(every="100 milliseconds"))
+    assert spark.streams.active == []
+
+
 def test_a_stream_without_its_progress_does_not_start_over_on_a_filled_table(spark, streamed, bronze_dir):
     next(waves(bronze_dir, SALES))
     streamed.append_batch(CLEAN_SALES, spark.range(1), 0)

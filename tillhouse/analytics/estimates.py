@@ -56,7 +56,7 @@ def roll_up_reach(summaries: DataFrame) -> DataFrame:
 
 def publish_reach(lake: Lakehouse, fact: DataFrame) -> DataFrame:
     """Overwrite the stored summaries, and return the reach at every level that they give."""
-    lake.write(REACH_SUMMARIES, summarize_reach(fact))
+    lake.publish(REACH_SUMMARIES, summarize_reach(fact))
     return roll_up_reach(lake.read(REACH_SUMMARIES))
 
 

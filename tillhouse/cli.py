@@ -1,11 +1,10 @@
 """The command line: `tillhouse COMMAND --target LAKEHOUSE ...`. A job that stops for a known reason exits with 1."""
 
-import argparse
 import json
 import logging
-from argparse import Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import partial
 from pathlib import Path
 
@@ -23,7 +22,6 @@ from tillhouse.sources.catalog import register_tables
 from tillhouse.sources.feeds import FEEDS, PRODUCTS, Feed, feeds_with_layout
 from tillhouse.sources.lake import Lakehouse
 from tillhouse.sources.raw_zone import open_raw_zone
-from tillhouse.sources.scratch import materialize
 from tillhouse.streaming import ingest, orders, sales, top_products
 from tillhouse.streaming.runner import Pace, run_chain
 
@@ -52,6 +50,11 @@ def _refresh(lake: Lakehouse, args: Namespace) -> DataFrame:
     return refresh.refresh(lake, args.raw, _feeds(args), args.resume, args.take_over)
 
 
+def _status(lake: Lakehouse, _: Namespace) -> DataFrame:
+    """Show which layers the last full run finished, and in which attempt."""
+    return refresh.run_status(lake)
+
+
 def _bronze(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Load the raw files into the seven bronze tables."""
     with exclusive(lake, args.take_over) as lake:
@@ -150,55 +153,64 @@ def _register(lake: Lakehouse, args: Namespace) -> None:
 def _setting(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
-        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
+        raise ArgumentTypeError(f"expected NAME=VALUE, got {text!r}")
     return name, value
 
 
-def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+def _past_time(text: str) -> datetime:
+    """An ISO time as UTC without a zone. Merging up to a future time would skip the rows that are yet to come."""
+    moment = datetime.fromisoformat(text)
+    moment = moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
+    if moment > datetime.now(UTC):
+        raise ArgumentTypeError(f"{text} is in the future")
+    return moment.replace(tzinfo=None)
+
+
+def _parser() -> ArgumentParser:
+    common, raw, layout, holds_target = (ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--target", required=True, help="the lakehouse's folder")
     common.add_argument("--bronze", help="a folder of bronze tables to read instead of the target's own")
     common.add_argument("--save", metavar="LAYER.NAME", help="store the result as a table instead of showing it")
     common.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     common.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
+    raw.add_argument("--raw", required=True, help="the folder of raw files")
+    layout.add_argument("--layout", type=Path, help="a JSON file that says where each feed's files lie")
+    holds_target.add_argument("--take-over", action="store_true", help="start although a dead run holds the target")
 
-    parser = argparse.ArgumentParser(prog="tillhouse", description="A layered retail lakehouse on PySpark.")
+    parser = ArgumentParser(prog="tillhouse", description="A layered retail lakehouse on PySpark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, run: Command, raw: bool = False, holds_target: bool = False) -> argparse.ArgumentParser:
-        command = commands.add_parser(name, parents=[common], help=run.__doc__, description=run.__doc__)
+    def add(name: str, run: Command, *options: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, parents=[common, *options], help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        if raw:
-            command.add_argument("--raw", required=run is not _stream, help="the folder of raw files")
-            command.add_argument("--layout", type=Path, help="a JSON file that says where each feed's files lie")
-        if holds_target:
-            command.add_argument("--take-over", action="store_true", help="start although a dead run holds the target")
         return command
 
-    command = add("refresh", _refresh, raw=True, holds_target=True)
+    command = add("refresh", _refresh, raw, layout, holds_target)
     command.add_argument("--resume", action="store_true", help="start at the layer that the last run didn't finish")
-    add("bronze", _bronze, raw=True, holds_target=True)
-    command = add("load", _load, raw=True)
+    add("status", _status)
+    add("bronze", _bronze, raw, layout, holds_target)
+    command = add("load", _load, raw)
     command.add_argument("files", help="a pattern below the raw folder, such as 'stores/*.csv'")
     command.add_argument("name", help="the table's name in the bronze layer")
-    command = add("silver", _silver, holds_target=True)
+    command = add("silver", _silver, holds_target)
     command.add_argument("--latest-wins", action="store_true", help="use the latest delivery of an id listed twice")
-    add("gold", _gold, holds_target=True)
+    add("gold", _gold, holds_target)
     add("verify", _verify)
     add("quarantine", _quarantine)
 
-    add("merge-catalogue", _merge_catalogue, holds_target=True)
-    command = add("merge-fact", _merge_fact, holds_target=True)
-    command.add_argument("until", type=datetime.fromisoformat, help="the UTC time up to which loads are complete")
-    command = add("restate", _restate, holds_target=True)
-    command.add_argument("since", type=datetime.fromisoformat, help="the UTC time from which loaded sales are new")
-    command = add("stream", _stream, raw=True)
+    add("merge-catalogue", _merge_catalogue, holds_target)
+    command = add("merge-fact", _merge_fact, holds_target)
+    command.add_argument("until", type=_past_time, help="the UTC time up to which loads are complete")
+    command = add("restate", _restate, holds_target)
+    command.add_argument("since", type=_past_time, help="the UTC time from which loaded sales are new")
+    command = add("stream", _stream, layout)
     command.add_argument("names", nargs="+", choices=["bronze", *STREAMS], metavar="NAME", help="%(choices)s")
+    command.add_argument("--raw", help="the folder of raw files, for the bronze stream")
     command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="take at most this many new files at a time")
 
-    add("inspect", _inspect, raw=True).add_argument("name", choices=RAW_CHECKS, metavar="NAME", help="%(choices)s")
+    add("inspect", _inspect, raw, layout).add_argument("name", choices=RAW_CHECKS, metavar="NAME", help="%(choices)s")
     add("report", _report).add_argument("name", choices=REPORTS, metavar="NAME", help="%(choices)s")
     add("tables", _tables)
     add("preview", _preview).add_argument("table", metavar="LAYER.NAME")
@@ -217,8 +229,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = args.run(lake, args)
         if result is not None and args.save:
-            # Stored aside first, since the result may come from the very table that it replaces.
-            lake.write(args.save, materialize(result))
+            lake.publish(args.save, result)
         elif result is not None:
             result.show(args.rows, truncate=60)
     except TillhouseError as error:

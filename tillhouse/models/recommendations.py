@@ -90,7 +90,7 @@ def recommend(lake: Lakehouse, fact: DataFrame, count: int = PER_CUSTOMER) -> Da
     score = F.coalesce("owned", F.lit(0)) * F.col("shelf_share") + F.col("buyers") * _weight_per_buyer(tastes)
     scored = familiar.unionByName(unfamiliar, allowMissingColumns=True).select(*_OWNED, score.alias("score"))
     best = top_per_group(scored, ["user_id"], [F.desc("score"), "product_id"], count)
-    lake.write(RECOMMENDATIONS, stamped(best.select("user_id", "place", "product_id", "score"), "gold"))
+    lake.publish(RECOMMENDATIONS, stamped(best.select("user_id", "place", "product_id", "score"), "gold"))
 
     stored = without_audit(lake.read(RECOMMENDATIONS))
     bought_next = bought.where(F.col("eval_set") == "train")

@@ -42,7 +42,7 @@ MARTS = {
 def publish(lake: Lakehouse, table: str) -> Written:
     """Overwrite one gold table from its silver table. Rows are stored unsorted; readers choose the order."""
     mart = MARTS[table]
-    return lake.write(table, stamped(mart.build(lake.read(mart.source)), "gold"))
+    return lake.publish(table, stamped(mart.build(lake.read(mart.source)), "gold"))
 
 
 def publish_gold(lake: Lakehouse) -> list[Written]:

@@ -29,10 +29,13 @@ def write_quarantine(lake: Lakehouse) -> Written:
 
 def find_cross_file_repeats(sales: DataFrame) -> DataFrame:
     """Clean sales that were delivered in several files, with the revenue that the extra copies add."""
-    groups = sales.groupBy(*SALES.columns).agg(
-        F.count_distinct("_source_file").alias("num_files"),
-        F.min(F.struct("_ingest_ts", "_source_file"))["_source_file"].alias("first_file"),
-        F.count("*").alias("copies"),
+    per_file = sales.groupBy(*SALES.columns, "_source_file").agg(
+        F.min("_ingest_ts").alias("loaded"), F.count("*").alias("copies")
+    )
+    groups = per_file.groupBy(*SALES.columns).agg(
+        F.count("*").alias("num_files"),
+        F.min(F.struct("loaded", "_source_file"))["_source_file"].alias("first_file"),
+        F.sum("copies").alias("copies"),
     )
     surplus = (F.col("total_revenue") * (F.col("copies") - 1)).alias("surplus_revenue")
     repeats = with_revenue(groups.where(F.col("num_files") > 1))

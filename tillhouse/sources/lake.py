@@ -114,7 +114,7 @@ class Lakehouse:
     def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Replace the table, schema included, creating its layer if missing. Rows are counted during the write.
 
-        The old version goes first, so `frame` must not read this table; `upsert` is for that.
+        The old version goes first, so `frame` must not read this table; `publish` and `upsert` allow that.
         """
         self._check_writable(table)
         if self._note(table):
@@ -128,6 +128,17 @@ class Lakehouse:
         log.info("%s: wrote %d rows of %d columns", *written)
         return written
 
+    def publish(self, table: str, frame: DataFrame) -> Written:
+        """Like `write`, for a table that people are reading: it stays as it is until all new rows are computed.
+
+        That costs one more copy of the rows, and a computation that fails leaves the old version in place.
+        """
+        self._check_writable(table)
+        if self.exists(table):
+            _save(frame, self._staging(table))
+            frame = self._read_staged(table, frame.schema)
+        return self.write(table, frame)
+
     def replace_partitions(self, table: str, frame: DataFrame) -> None:
         """Replace the partitions that `frame` has rows for, or all of an unpartitioned table.
 
@@ -147,8 +158,7 @@ class Lakehouse:
         """Finish the table's pending replacement of partitions, if it has one."""
         note = self._note(table)
         if note.get("state") == "replacing":
-            reader = self.spark.read.schema(StructType.fromJson(note["schema"]))
-            staged = reader.parquet(self._staging(table).literal_glob)
+            staged = self._read_staged(table, StructType.fromJson(note["schema"]))
             _save(staged, self.location(table), note["partition_by"], overwrite="dynamic")
             self._set_note(table, **{**note, "state": "complete"})
 
@@ -214,6 +224,9 @@ class Lakehouse:
         layer, name = _split_name(table)
         return self.root / f"{layer}/_staging/{name}"
 
+    def _read_staged(self, table: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self._staging(table).literal_glob)
+
     def _note_file(self, table: str) -> Location:
         layer, name = _split_name(table)
         return self.root / f"{layer}/_tables/{name}.json"

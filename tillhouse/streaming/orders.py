@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import without_audit
 from tillhouse.operators.joins import near_values_of, union_all
+from tillhouse.operators.parallelism import task_count
 from tillhouse.operators.reuse import cached
 from tillhouse.plans.fact import LINE_KEY
 from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, TRAIN_LINES
@@ -21,7 +22,6 @@ CUSTOMER_STATE = "gold.customer_state"
 
 MATCH_KEY = [*LINE_KEY, "line_ts"]
 MATCH_WITHIN = timedelta(hours=72)
-CUSTOMER_BUCKETS = 8
 
 
 def match_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -77,11 +77,16 @@ def customer_state(orders: DataFrame) -> DataFrame:
 
 
 def start_customer_state(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Keep each customer's totals in the state store, and upsert those that a batch of orders changes."""
+    """Keep each customer's totals in the state store, and upsert those that a batch of orders changes.
+
+    The table gets one bucket per task of the cluster that creates it. The number is part of the bucket column's
+    name, so a customer stays in the same bucket when the stream is restarted on another cluster.
+    """
+    (bucket_column,) = lake.partition_columns(CUSTOMER_STATE) or [f"_bucket_of_{task_count(lake.spark)}"]
+    bucket = F.pmod(F.xxhash64("user_id"), F.lit(int(bucket_column.rpartition("_")[2])))
 
     def upsert(changed: DataFrame, _: int) -> None:
-        bucket = F.pmod(F.hash("user_id"), F.lit(CUSTOMER_BUCKETS))
-        lake.upsert(CUSTOMER_STATE, changed.withColumn("_bucket", bucket), ["user_id"], ["_bucket"])
+        lake.upsert(CUSTOMER_STATE, changed.withColumn(bucket_column, bucket), ["user_id"], [bucket_column])
 
     return start(lake, "customer_state", customer_state(follow_feed(lake, ORDERS, pace)), upsert, pace)
 

@@ -36,7 +36,7 @@ def start_top_products(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
         _log_lines(lake, known_lines(best_copies(lines), orders.where(may_matter), products), may_matter, batch_id)
         _update_totals(lake, batch_id)
         _update_customers(lake, batch_id)
-        lake.write(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
+        lake.publish(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
 
     lines = union_lines(follow_feed(lake, PRIOR_LINES, pace), follow_feed(lake, TRAIN_LINES, pace))
     return start(lake, "top_products", lines, refresh, pace, appends_to=[COUNTED_LINES])
