@@ -5,6 +5,7 @@ import io
 import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal, localcontext
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -61,6 +62,33 @@ def test_fields_survive_a_round_trip_through_csv(spark, quoting):
     assert evaluate(spark, fields_of, "line string, delimiter string", lines) == records
 
 
+def read_by_hand(line: str, delimiter: str) -> tuple[list[str | None], bool]:
+    """The fields, with None for one that has text after its closing quote, and whether a quote is left open."""
+    fields, state = [""], "start"
+    for character in line:
+        if character == delimiter and state != "quoted":
+            fields, state = [*fields, ""], "start"
+        elif character == '"' and state in ("start", "quoted"):
+            state = "quoted" if state == "start" else "closed"
+        elif state == "spoiled" or (state == "closed" and character != '"'):
+            fields[-1], state = None, "spoiled"
+        else:
+            fields[-1] += character
+            state = {"start": "plain", "closed": "quoted"}.get(state, state)
+    return fields, state == "quoted"
+
+
+def test_every_short_line_is_split_as_a_reader_going_by_character_would(spark):
+    def read(line, delimiter):
+        return F.struct(fields_of(line, delimiter), has_open_quote(F.element_at(split_fields(line, delimiter), -1)))
+
+    lines = [("".join(text), mark) for size in range(1, 7) for text in product('a",;', repeat=size) for mark in ",;"]
+    for line, (fields, is_open) in zip(lines, evaluate(spark, read, "line string, mark string", lines), strict=True):
+        expected, expected_open = read_by_hand(*line)
+        assert is_open == expected_open, line
+        assert all(wanted in (None, field) for field, wanted in zip(fields, expected, strict=True)), line
+
+
 def test_open_quotes(spark):
     check(spark, has_open_quote, {'"': True, '"a""': True, '"""': True, '""': False, '"a"""': False, 'a"': False})
 

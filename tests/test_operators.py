@@ -146,6 +146,23 @@ def test_similar_sets_with_a_crowd_of_copies(scattered):
     assert {pair for pair in expected if pair[3] > 0.9} <= set(found)
 
 
+def test_similar_sets_in_a_crowd_that_shares_its_staples(spark):
+    staples = list(range(-10, 0))
+    sets = [[*staples, *range(own, own + 6)] for own in range(0, 30_000, 6)]
+    # Each of these reaches the threshold exactly: with a smaller set, and with a larger one.
+    sets += [[*staples, *range(6), *range(10**6, 10**6 + 16)], [*staples[2:], 6, 10**7, 10**7 + 1]]
+    rows = frame(spark, "id bigint, items array<bigint>", list(enumerate(sets)))
+    assert rows_of(similar_sets(rows, Fraction(1, 2))) == [(0, 5000, 16, 0.5), (1, 5001, 9, 0.5)]
+
+
+def test_the_search_within_crowded_buckets_misses_nothing(spark):
+    chance = random.Random(9)
+    sets = [set(chance.sample(range(14), chance.randint(3, 10))) for _ in range(150)]
+    expected = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if 5 * len(x & y) >= 3 * len(x | y)]
+    rows = frame(spark, "id bigint, items array<bigint>", list(enumerate(map(sorted, sets))))
+    assert rows_of(similar_sets(rows, Fraction(3, 5), tile_size=1).select("id_a", "id_b")) == expected
+
+
 def test_banding_keeps_its_recall_as_bands_get_longer():
     layouts = [banding(count, 0.5, 0.99) for count in (0, 10**4, 10**9)]
     assert [hashes for _, hashes in layouts] == [3, 4, 7]

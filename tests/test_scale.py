@@ -94,7 +94,7 @@ def test_untouched_partitions_are_not_opened(spark, lake, plan_of):
 
 def test_dealt_groups_get_a_task_each_in_one_shuffle(spark, plan_of):
     tasks = task_count(spark)
-    dealt = deal(spark.range(tasks), F.col("id"))
+    dealt = deal(spark.range(tasks), F.col("id"), tasks)
     assert rows_of(dealt.select(F.spark_partition_id())) == [(task,) for task in range(tasks)]
     assert plan_of(dealt.groupBy(TASK, "id").count()).count("Exchange") == 1
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import cart_moves
+from tillhouse.functions.numbers import reaches
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.graphs import both_directions, connected_components, page_rank
 from tillhouse.plans.fact import load_order_lines, load_purchases
@@ -51,10 +52,6 @@ def frequent_products(fact: DataFrame, support: Support) -> FrequentProducts:
     return FrequentProducts(order_count, min_count, products, materialize(reduced))
 
 
-def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
-    return part * share.denominator >= whole * share.numerator
-
-
 def _pairs_with_counts(frequent: FrequentProducts) -> DataFrame:
     pairs = frequent_pairs(frequent.baskets, frequent.min_count).toDF("product_a", "product_b", "orders_both")
     return (
@@ -106,7 +103,7 @@ def derive_rules(
         itemsets.withColumn("consequent", F.explode("itemset"))
         .withColumn("antecedent", F.array_remove("itemset", F.col("consequent")))
         .join(itemsets.toDF("antecedent", "antecedent_count"), "antecedent")
-        .where(_reaches(F.col("count"), F.col("antecedent_count"), min_confidence))
+        .where(reaches(F.col("count"), F.col("antecedent_count"), min_confidence))
         .join(frequent.products.toDF("consequent", "consequent_count"), "consequent")
         .select(
             _as_text("antecedent"),
@@ -124,7 +121,7 @@ def group_families(
     """Products tied by chains of links; a link is a pair found together in `min_overlap` of the orders with either."""
     either = F.col("orders_a") + F.col("orders_b") - F.col("orders_both")
     pairs = _pairs_with_counts(frequent_products(fact, support))
-    strong = pairs.where(_reaches(F.col("orders_both"), either, min_overlap))
+    strong = pairs.where(reaches(F.col("orders_both"), either, min_overlap))
     links = materialize(strong.select("product_a", "product_b").toDF("a", "b"))
     degrees = both_directions(links).groupBy("node").agg(F.count("*").alias("num_links"))
     members = materialize(connected_components(links).join(degrees, "node"))

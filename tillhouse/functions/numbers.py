@@ -1,6 +1,7 @@
-"""Guards for floating-point columns."""
+"""Guards against the surprises of floating-point numbers."""
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +10,8 @@ from pyspark.sql import functions as F
 def finite(value: Column) -> Column:
     """The value, or null if it is infinite or NaN, which Spark sorts above infinity."""
     return F.when(F.abs(value) < math.inf, value)
+
+
+def reaches(part: Column, whole: Column, share: Fraction) -> Column:
+    """Whether one count is at least `share` of another, compared in whole numbers so that a tie is exact."""
+    return part * share.denominator >= whole * share.numerator

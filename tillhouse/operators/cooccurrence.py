@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.kernels import PAIR_COUNTS, count_followers
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.parallelism import TASK, deal, task_count
+from tillhouse.operators.parallelism import TASK, deal
 from tillhouse.sources.scratch import materialize, materialize_counted
 
 PAIRS_PER_GROUP = 4_000_000
@@ -98,7 +98,8 @@ def _count_by_shard(baskets: DataFrame, min_count: int, all_pairs: float, pairs_
     that of a hot item, is split by basket, and the counts of its parts are added up.
     """
     size = F.size("items").cast("bigint")
-    shard_count = max(task_count(baskets.sparkSession), math.ceil(all_pairs / pairs_per_group))
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    shard_count = max(cores, math.ceil(all_pairs / pairs_per_group))
 
     def shard_of(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.lit(shard_count))
@@ -128,7 +129,7 @@ def _count_by_shard(baskets: DataFrame, min_count: int, all_pairs: float, pairs_
             (size - F.size(F.array_remove("shards", F.col("shard")))).alias("anchors"),
         )
     )
-    groups = deal(tails, F.col("shard") + F.col("part")).groupBy(TASK, "shard", "part")
+    groups = deal(tails, F.col("shard") + F.col("part"), shard_count).groupBy(TASK, "shard", "part")
     return _totals_from(groups.applyInArrow(count_group, _PAIR_SCHEMA), min_count)
 
 

@@ -16,10 +16,10 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
-def deal(frame: DataFrame, number: Column) -> DataFrame:
+def deal(frame: DataFrame, number: Column, max_tasks: int) -> DataFrame:
     """Deal numbered groups to the tasks in turn, where hashing would give some several and others none.
 
     A grouping that includes the new column `_task` needs no further shuffle.
     """
-    tasks = task_count(frame.sparkSession)
+    tasks = min(max_tasks, task_count(frame.sparkSession))
     return frame.withColumn(TASK, F.pmod(number, F.lit(tasks)).cast("int")).repartitionById(tasks, TASK)

@@ -4,13 +4,15 @@ import math
 from fractions import Fraction
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.kernels import minhash_buckets
+from tillhouse.functions.numbers import reaches
 from tillhouse.operators.parallelism import spread
 from tillhouse.sources.scratch import materialize, materialize_counted
 
+# About this many sets are gathered into one row. A bucket with more counts as crowded.
 TILE_SIZE = 64
 
 # How alike two unrelated sets are taken to be. This steers only the cost, never the recall.
@@ -56,10 +58,10 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99, til
 
 
 def _matches(sets: DataFrame, bands: int, hashes: int, threshold: Fraction, tile_size: int) -> DataFrame:
-    """The similar pairs among sets that share a bucket.
+    """At least the similar pairs that share a bucket.
 
-    Sets are compared where their tiles meet, so only confirmed pairs are ever shuffled, and a crowded bucket is
-    shared among many tasks.
+    Sets are compared where their tiles meet, so only confirmed pairs are ever shuffled. The members of a crowded
+    bucket aren't compared with each other wholesale; an exact search among them takes its place.
     """
 
     @F.arrow_udf("array<bigint>")
@@ -68,21 +70,50 @@ def _matches(sets: DataFrame, bands: int, hashes: int, threshold: Fraction, tile
 
     places = materialize(sets.select("id", F.explode(buckets_of("items")).alias("bucket")))
     shared_buckets = materialize(places.groupBy("bucket").count().where("count > 1"))
-    members = places.join(shared_buckets, "bucket").join(sets, "id")
+    is_crowded = F.col("count") > tile_size
+
+    members = places.join(shared_buckets.where(~is_crowded), "bucket").join(sets, "id")
     tiles = _tiles(members, "bucket", F.struct("id", "items"), tile_size)
-    tile_pairs = tiles.toDF("bucket", "tile_a", "members_a").join(tiles.toDF("bucket", "tile_b", "members_b"), "bucket")
+    tile_pairs = tiles.select("members", "members").toDF("members_a", "members_b")
+    if not shared_buckets.where(is_crowded).isEmpty():
+        crowd = places.join(shared_buckets.where(is_crowded), "bucket").select("id").distinct().join(sets, "id")
+        tile_pairs = tile_pairs.unionByName(_tiles_with_a_rare_item(materialize(crowd), threshold, tile_size))
 
+    size_a, size_b = F.size("a.items"), F.size("b.items")
+    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
     shared = F.size(F.array_intersect("a.items", "b.items"))
-    either = F.size("a.items") + F.size("b.items") - shared
+    either = size_a + size_b - shared
     return (
-        _meetings(spread(tile_pairs, "bucket", "tile_a", "tile_b"))
-        .where((F.col("a.id") < F.col("b.id")) & (shared * threshold.denominator >= either * threshold.numerator))
+        _meetings(tile_pairs)
+        .where(a_is_smaller & reaches(size_a, size_b, threshold) & reaches(shared, either, threshold))
         .select("a.id", "b.id", shared.cast("bigint"), shared / either)
         .toDF("set_a", "set_b", "shared", "jaccard")
         .distinct()
     )
 
 
+def _tiles_with_a_rare_item(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """Pairs of tiles in which every similar pair meets, with its smaller set in `members_a`.
+
+    This is prefix filtering (Xiao et al., 2008). With items ordered from rare to common, all that two sets share
+    comes from their rarest shared item on. So a set is filed only under its rarer items, those that enough of
+    it follows, and the staples that crowd a bucket don't bring sets together.
+    """
+    entries = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    holders = entries.groupBy("item").agg(F.count("*").alias("holders"))
+    from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "item"))
+    ranked = materialize(entries.join(holders, "item").withColumn("from_here_on", from_here_on))
+
+    def filed(min_share: Fraction, side: str) -> DataFrame:
+        rare = ranked.where(reaches(F.col("from_here_on"), F.col("size"), min_share))
+        members = rare.join(rare.groupBy("item").count(), "item").join(sets, "id")
+        tiles = _tiles(members, "item", F.struct("id", "items"), tile_size)
+        return tiles.toDF("item", f"tile_{side}", f"members_{side}")
+
+    tile_pairs = filed(2 * threshold / (1 + threshold), "a").join(filed(threshold, "b"), "item")
+    return spread(tile_pairs, "item", "tile_a", "tile_b").select("members_a", "members_b")
+
+
 def _tiles(rows: DataFrame, group: str, member: Column, tile_size: int) -> DataFrame:
     """Each group of `count` rows, dealt by `id` into arrays of about `tile_size` members."""
     tile = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / tile_size))
