@@ -98,9 +98,14 @@ def test_lossy_pairs_stay_within_their_error(spark, baskets):
     assert set(estimates) <= set(exact) and len(estimates) < len(exact) / 100
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(scattered):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     parts = [list(pairwise(range(300))), [(1000, leaf) for leaf in range(1001, 1200)], [(LONG_MAX, LONG_MIN)] * 2]
-    edges = frame(scattered, "a bigint, b bigint", [edge for part in parts for edge in part])
+    edges = frame(session, "a bigint, b bigint", [edge for part in parts for edge in part])
     members = connected_components(edges).groupBy("component").agg(F.sort_array(F.collect_list("node")))
     expected = [sorted({node for edge in part for node in edge}) for part in parts]
     assert sorted(nodes for _, nodes in members.collect()) == sorted(expected)

@@ -47,6 +47,21 @@ def count_followers(baskets: pa.ListArray, anchors: np.ndarray, min_count: int)
         yield pa.record_batch([np.minimum(first, second), np.maximum(first, second), counts[frequent]], PAIR_COUNTS)
 
 
+def component_leaders(edge_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each `node` of a batch of edges `(a, b, rank_a, rank_b)`: the lowest-ranked `leader` that these tie it to."""
+    for edges in edge_batches:
+        ids, ranks = np.concatenate(edges.columns[:2]), np.concatenate(edges.columns[2:])
+        _, first_uses, ends = np.unique(ranks, return_index=True, return_inverse=True)
+        nodes, leader = ids[first_uses], np.arange(len(first_uses))
+        ends = ends.reshape(2, -1)
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(leader, ends.max(axis=0), ends.min(axis=0))
+            while (leader != leader[leader]).any():
+                leader = leader[leader]
+            ends = leader[ends]
+        yield pa.record_batch({"node": nodes, "leader": nodes[leader]})
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixing, invertible hash of 64-bit integers: the SplitMix64 finaliser."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

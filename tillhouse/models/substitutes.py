@@ -14,6 +14,7 @@ from tillhouse.analytics.affinity import Support, pair_affinity
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.graphs import both_directions
+from tillhouse.operators.parallelism import spread
 from tillhouse.plans.fact import load_purchases
 from tillhouse.sources.scratch import materialize
 
@@ -32,8 +33,8 @@ def find_substitutes(fact: DataFrame, count: int = SUBSTITUTES_PER_PRODUCT) -> D
     company = materialize(both_directions(companions).join(aisles, "node"))
 
     # The products of one aisle that share a companion are counted like the items of a basket.
-    circles = company.groupBy(F.struct("aisle_id", "neighbour").alias("basket"))
-    circles = circles.agg(F.sort_array(F.collect_list("node")).alias("items"))
+    members = spread(company.withColumn("basket", F.struct("aisle_id", "neighbour")), "basket")
+    circles = members.groupBy("basket").agg(F.sort_array(F.collect_list("node")).alias("items"))
     rivals = frequent_pairs(materialize(circles), MIN_SHARED_COMPANIONS).toDF("a", "b", "shared_companions")
     rivals = both_directions(rivals.join(companions, ["a", "b"], "left_anti"))
 

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.kernels import component_leaders
 from tillhouse.operators.joins import join_null_safe, union_all
 from tillhouse.sources.scratch import materialize, materialize_counted
 
@@ -23,14 +24,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For each node of the undirected edges `(a, b)`: a `component`, which is the id of some node connected to it.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the one with the
-    lowest hash among itself and its neighbours. The graph shrinks by a constant share in each pass, so even a
-    long chain takes a logarithmic number of passes.
+    lowest hash among all that any one batch of edges ties it to, which takes in at least its neighbours. The graph
+    shrinks by a constant share or more in each pass, so even a long chain takes few passes.
     """
     merges = []
     for seed in count():
-        candidates = both_directions(edges).select("node", F.explode(F.array("node", "neighbour")).alias("into"))
-        leader = F.min_by("into", F.xxhash64(F.lit(seed), "into"))
-        merge = materialize(candidates.groupBy("node").agg(leader.alias("into")))
+        # On a single 64-bit number this hash is one-to-one, so no two nodes share a rank.
+        ranked = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"rank_{end}") for end in "ab"))
+        candidates = ranked.mapInArrow(component_leaders, "node bigint, leader bigint")
+        lowest = F.min_by("leader", F.xxhash64(F.lit(seed), "leader"))
+        merge = materialize(candidates.groupBy("node").agg(lowest.alias("into")))
         merges.append(merge)
         renamed = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
         contracted = renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_percent
-from tillhouse.operators.columns import decimals_as_doubles, presented, stamped
+from tillhouse.operators.columns import decimals_as_doubles, presented, stamped, without_audit
 from tillhouse.operators.counting import RowCounter
 from tillhouse.operators.dedup import require_unique
 from tillhouse.operators.joins import join_strategy, union_all
@@ -41,7 +41,8 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, in
     keyed = {feed.key: rows for feed, rows in bronze if feed.key}
     counts = union_all(rows.select(F.lit(feed.table).alias("table"), F.count("*")) for feed, rows in bronze)
     checks = [] if latest_wins else [partial(require_unique, keyed)]
-    read, strategy, *_ = run_together(lake.spark, [counts.collect, partial(join_strategy, keyed[ORDERS.key]), *checks])
+    measure_orders = partial(join_strategy, without_audit(keyed[ORDERS.key]))
+    read, strategy, *_ = run_together(lake.spark, [counts.collect, measure_orders, *checks])
 
     prior, train, orders, *shelves = (current_rows(feed, rows) if latest_wins else rows for feed, rows in bronze)
     lines = RowCounter(best_copies(union_lines(prior, train)))
