@@ -1,12 +1,14 @@
 """Writing small tables and raw files, and comparing results."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -58,6 +60,17 @@ def data_files(lake: Lakehouse, *tables: str) -> set[str]:
     return {file for table in tables for file in lake.read(table).inputFiles()}
 
 
+def started_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable) -> Iterator[dict]:
+    """A fixture's body: run `work` for the `parameter` of every selected test that uses it, several at a time.
+
+    Jobs on small tables leave most cores idle. The fixture maps each value to the future of its result.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {value: pool.submit(work, value) for value in (test.callspec.params[parameter] for test in tests)}
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, query: str) -> pa.Table:
     """Run DuckDB SQL over the tables in `data_dir`."""
     with duckdb.connect() as connection:

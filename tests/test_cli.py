@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.awkward import RAW_FILES
-from tests.support import assert_same_rows, rows_of, run_sql, write_files
+from tests.support import assert_same_rows, rows_of, run_sql, started_ahead, write_files
 from tests.test_results_match_sql import EXPECTED
 from tillhouse import Lakehouse
 from tillhouse.cli import main
@@ -38,6 +38,11 @@ def published(spark, awkward_dir) -> Lakehouse:
     return lake
 
 
+@pytest.fixture(scope="module")
+def report_results(request, published):
+    yield from started_ahead(request, "name", lambda name: REPORTS[name].run(published).toArrow())
+
+
 def test_a_night_from_raw_files_to_answers(lake, raw_folder, awkward_dir, capsys):
     assert run(lake, "refresh", "--raw", raw_folder) == 0
     assert_same_rows(presented(lake.read(TOP_PRODUCTS)), run_sql(awkward_dir, refresh_sql.TOP_PRODUCTS_FROM_FILES))
@@ -65,12 +70,12 @@ def test_a_night_from_raw_files_to_answers(lake, raw_folder, awkward_dir, capsys
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_a_report_runs_on_stored_tables(name, published, awkward_dir):
-    result = REPORTS[name].run(published)
+def test_a_report_runs_on_stored_tables(name, report_results, awkward_dir):
+    rows = report_results[name].result()
     if name in SQL_BY_NAME:
-        assert_same_rows(result, run_sql(awkward_dir, SQL_BY_NAME[name]))
+        assert_same_rows(rows, run_sql(awkward_dir, SQL_BY_NAME[name]))
     else:
-        assert result.toArrow().num_rows
+        assert rows.num_rows
 
 
 @pytest.mark.parametrize("name", RAW_CHECKS)

@@ -11,7 +11,7 @@ from tillhouse.operators.columns import decimals_as_doubles, schema_text
 from tillhouse.plans import gold, silver
 from tillhouse.plans.tables import CLEAN_SALES, TOP_PRODUCTS
 from tillhouse.quality import catalogue, loads, published, raw_files, repairs
-from tillhouse.sources.feeds import PRODUCTS, SALES
+from tillhouse.sources.feeds import AUDIT_COLUMNS, PRODUCTS, SALES
 from tillhouse.sources.scratch import materialize
 
 
@@ -68,6 +68,15 @@ def test_missing_and_unusual_loads_are_flagged(spark):
     assert [day.usual_rows is None for day in days] == [True] * 14 + [False] * 6
 
 
+def test_a_feed_that_has_gone_silent_is_missing_until_the_latest_load(spark):
+    def loaded_on(*days):
+        return frame(spark, schema_text(AUDIT_COLUMNS), [(datetime(2024, 3, day), "a.csv") for day in days])
+
+    report = loads.watch_loads(loaded_on(1, 2, 3), loaded_on(1), loaded_on(3), loaded_on())
+    missing = report.where("status = 'missing'").select("table_name", "load_date")
+    assert rows_of(missing) == [("grocery_orders", date(2024, 3, 2)), ("grocery_orders", date(2024, 3, 3))]
+
+
 def test_duplicate_products_pool_their_orders(spark):
     names = [(1, "Rye Bread"), (2, " rye  BREAD"), (3, "rye bread"), (4, "Ryebread"), (5, None), (6, None), (7, " ")]
     products = frame(spark, "product_id bigint, product_name string", [*names, (8, "")])

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, started_ahead
 from tillhouse.analytics import affinity, affinity_sql, baskets, baskets_sql, customers, customers_sql, sales, sales_sql
 from tillhouse.models import substitutes, substitutes_sql
 from tillhouse.plans import (
@@ -121,10 +121,16 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
-def test_result_matches_sql(job, spark, scattered, small_dir, awkward_dir, empty_dir):
-    def compare(session, data_dir):
-        assert_same_rows(job(session, data_dir), run_sql(data_dir, EXPECTED[job]), data_dir)
+@pytest.fixture(scope="module")
+def job_results(request, spark, scattered, small_dir, awkward_dir, empty_dir):
+    def rows(job, session, data_dir):
+        return data_dir, job(session, data_dir).toArrow()
 
     runs = [(spark, small_dir), (scattered, awkward_dir), (spark, empty_dir)]
-    run_together(spark, (partial(compare, *run) for run in runs))
+    yield from started_ahead(request, "job", lambda job: run_together(spark, (partial(rows, job, *r) for r in runs)))
+
+
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_result_matches_sql(job, job_results):
+    for data_dir, rows in job_results[job].result():
+        assert_same_rows(rows, run_sql(data_dir, EXPECTED[job]), data_dir)

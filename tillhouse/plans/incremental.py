@@ -36,8 +36,8 @@ def merge_catalogue(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
 
     The latest delivery of a product replaces all of its values. Nothing is deleted.
     """
-    lake.recover(CATALOGUE)
-    if not lake.location(CATALOGUE).exists():
+    if not lake.exists(CATALOGUE):
+        # Merging nothing creates a missing catalogue and finishes a merge that was cut off.
         lake.upsert(CATALOGUE, delivered.select(*PRODUCTS.columns).limit(0), [PRODUCTS.key])
     values = F.struct(*PRODUCTS.values)
     stored = lake.read(CATALOGUE).select(PRODUCTS.key, values.alias("stored"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, SALES, TRAIN_LINES
+from tillhouse.sources.scratch import materialize
 
 NIGHTLY_FEEDS = (SALES, ORDERS, PRIOR_LINES, TRAIN_LINES)
 
@@ -15,13 +16,14 @@ USUAL_DAYS = 14
 
 
 def watch_loads(*tables: DataFrame) -> DataFrame:
-    """One row per feed and day from its first load to its last, given the bronze tables of the `NIGHTLY_FEEDS`.
+    """One row per feed and day, given the bronze tables of the `NIGHTLY_FEEDS`.
 
+    A feed's days run from its first load to the last load of any feed, so one that has gone silent shows too.
     `status` is `missing` without rows, `low` or `high` against `usual_rows`, and otherwise `ok`. The windows run
     over daily totals, so the calendar bounds what one task holds.
     """
     load_date = F.col("_ingest_ts").cast("date").alias("load_date")
-    loads = (
+    loads = materialize(
         union_all(
             table.select(F.lit(feed.name).alias("table_name"), load_date, "_source_file")
             for feed, table in zip(NIGHTLY_FEEDS, tables, strict=True)
@@ -31,10 +33,10 @@ def watch_loads(*tables: DataFrame) -> DataFrame:
     )
 
     history = Window.partitionBy("table_name").orderBy("load_date")
-    days_to_next = F.coalesce(F.datediff(F.lead("load_date").over(history), "load_date"), F.lit(1))
+    next_load = F.coalesce(F.lead("load_date").over(history), loads.agg(F.date_add(F.max("load_date"), 1)).scalar())
     days_after = F.col("days_after")
     days = (
-        loads.withColumn("days_to_next", days_to_next)
+        loads.withColumn("days_to_next", F.datediff(next_load, "load_date"))
         .withColumn("days_after", F.explode(F.sequence(F.lit(0), F.col("days_to_next") - 1)))
         .select(
             "table_name",

@@ -8,8 +8,8 @@ _ROWS = " UNION ALL ".join(
 DAILY_LOADS = f"""
 WITH loaded AS ({_ROWS}),
 calendar AS (
-    SELECT table_name, unnest(generate_series(min(load_date), max(load_date), INTERVAL 1 DAY))::DATE AS load_date
-    FROM loaded GROUP BY table_name),
+    SELECT table_name, unnest(generate_series(min(load_date), max(last_date), INTERVAL 1 DAY))::DATE AS load_date
+    FROM (SELECT *, max(load_date) OVER () AS last_date FROM loaded) GROUP BY table_name),
 days AS (
     SELECT table_name, load_date, count(DISTINCT _source_file) AS num_files, count(_source_file) AS num_rows
     FROM calendar LEFT JOIN loaded USING (table_name, load_date) GROUP BY table_name, load_date),

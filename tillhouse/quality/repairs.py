@@ -1,6 +1,7 @@
 """Winning back quarantined sales whose values are right and only written in another notation.
 
-Nothing is guessed. `12,500` could be twelve and a half or twelve thousand five hundred, so it stays rejected.
+A date that ends in its year is read day first, as the shop writes it. Nothing else is guessed: `12,500` could be
+twelve and a half or twelve thousand five hundred, so it stays rejected.
 """
 
 from functools import reduce
