@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_BYTES = 16 * 2**20
 RANGES_PER_FILTER = 16
 
 
@@ -29,6 +29,11 @@ def join_strategy(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
     return "broadcast" if (size or 0) <= max_bytes else "merge"
 
 
+def measured(side: DataFrame) -> DataFrame:
+    """A table that grows with the data, hinted with the `join_strategy` that its present size allows."""
+    return side.hint(join_strategy(side))
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on columns of the same name, in which null equals null."""
     renamed = {key: f"_right_{key}" for key in keys}

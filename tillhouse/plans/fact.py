@@ -1,8 +1,8 @@
 """The rules that turn the six grocery tables into one fact: each order line once, with all that describes it.
 
 Repeats go first, in each input partition and then across them, so that a line delivered any number of times
-reaches the joins once. These rules force no broadcast: a side beyond Spark's threshold is shuffled, and skewed
-partitions are split.
+reaches the joins once. Orders grow with the lines, so callers measure them and have them broadcast only while
+they are small. Beyond that the join is a shuffle, in which Spark splits skewed partitions.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.columns import without_audit
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import measured
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.sources.feeds import BASKET_FEEDS
 
@@ -87,13 +88,18 @@ def known_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
     return lines.join(without_audit(products), "product_id").join(customer_orders(orders), "order_id")
 
 
+def _read_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    prior, train, orders, products = read_bronze_folder(spark, data_dir, *BASKET_FEEDS)
+    return union_lines(prior, train), measured(without_audit(orders)), products
+
+
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact without aisle and department names, straight from a folder of bronze tables."""
-    prior, train, orders, products = read_bronze_folder(spark, data_dir, *BASKET_FEEDS)
-    return known_lines(best_copies(union_lines(prior, train)), orders, products)
+    lines, orders, products = _read_baskets(spark, data_dir)
+    return known_lines(best_copies(lines), orders, products)
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `load_order_lines` without cart place and reorder flag, which saves ranking the copies of a line."""
-    prior, train, orders, products = read_bronze_folder(spark, data_dir, *BASKET_FEEDS)
-    return known_lines(union_lines(prior, train).select(LINE_KEY).distinct(), orders, products)
+    lines, orders, products = _read_baskets(spark, data_dir)
+    return known_lines(lines.select(LINE_KEY).distinct(), orders, products)

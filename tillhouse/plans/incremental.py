@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import decimals_as_doubles, stamped, timestamp, without_audit
 from tillhouse.operators.dedup import latest_delivery, require_unique
-from tillhouse.operators.joins import in_partitions_of, near_values_of
+from tillhouse.operators.joins import in_partitions_of, measured, near_values_of
 from tillhouse.plans.bronze import load_bronze, prepare, read_bronze, read_bronze_folder
 from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, named_products, order_fact, union_lines
 from tillhouse.plans.marts import MONTHLY_KEY, monthly_by_category
@@ -67,34 +67,37 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
         may_matter = near_values_of(lines.select("order_id").union(orders.select("order_id")), "order_id")
         received, waiting = (lake.read(name).where(may_matter).drop(BATCH) for name in (RECEIVED_ORDERS, WAITING_LINES))
         known_orders = orders.unionByName(received)
-        lines = lines.unionByName(waiting.join(orders, "order_id", "left_semi"))
-    steps = partial(materialize, best_copies(lines)), partial(require_unique, {"order_id": known_orders})
-    lines, _ = run_together(lake.spark, steps)
+        lines = lines.unionByName(waiting.join(measured(orders.select("order_id")), "order_id", "left_semi"))
+    steps = [
+        partial(materialize, best_copies(lines)),
+        partial(measured, known_orders.drop("_source_file")),
+        partial(require_unique, {"order_id": known_orders}),
+    ]
+    lines, known_orders, _ = run_together(lake.spark, steps)
 
     lake.append_batch(WAITING_LINES, lines.join(known_orders, "order_id", "left_anti"), batch_id)
-    arrivals = order_fact(
-        lines,
+    changes = order_fact(
+        _new_or_preferred(lake, lines, may_matter, batch_id),
         known_orders.withColumn("order_month", F.trunc(F.col("_ingest_ts").cast("date"), "month")),
         catalogue,
-        F.lit(batch_id).alias("first_batch"),
-        copy_rank().alias("_rank"),
+        F.col("first_batch"),
+        F.col("from_train").alias("_from_train"),
         F.col("order_month").alias("_order_month"),
     )
-    changes = _new_or_preferred(lake, stamped(arrivals, "silver"), may_matter)
-    lake.upsert(ORDER_FACT, changes, LINE_KEY, ["_order_month"])
+    lake.upsert(ORDER_FACT, stamped(changes, "silver"), LINE_KEY, ["_order_month"])
     # Stored last, the orders also mark the load as done.
     lake.append_batch(RECEIVED_ORDERS, orders, batch_id)
 
 
-def _new_or_preferred(lake: Lakehouse, arrivals: DataFrame, may_matter: Column) -> DataFrame:
-    """The arrivals that the stored fact lacks, and those that beat its copy, which keep its `first_batch`."""
+def _new_or_preferred(lake: Lakehouse, lines: DataFrame, may_matter: Column, batch_id: int) -> DataFrame:
+    """The lines that the stored fact lacks, and those that beat its copy, which keep its `first_batch`."""
     lake.recover(ORDER_FACT)
     if not lake.exists(ORDER_FACT):
-        return arrivals
-    stored = lake.read(ORDER_FACT).where(may_matter).select(*LINE_KEY, F.struct("_rank", "first_batch").alias("stored"))
-    compared = arrivals.join(stored, LINE_KEY, "left")
-    winners = compared.where(F.col("stored").isNull() | (F.col("_rank") < F.col("stored._rank")))
-    return winners.withColumn("first_batch", F.coalesce("stored.first_batch", "first_batch")).select(arrivals.columns)
+        return lines.withColumn("first_batch", F.lit(batch_id))
+    fact = lake.read(ORDER_FACT).where(may_matter).withColumnRenamed("_from_train", "from_train")
+    compared = lines.join(fact.select(*LINE_KEY, "first_batch", copy_rank().alias("stored")), LINE_KEY, "left")
+    winners = compared.where(F.col("stored").isNull() | (copy_rank() < F.col("stored")))
+    return winners.drop("stored").fillna({"first_batch": batch_id})
 
 
 def catch_up_fact(lake: Lakehouse, cutoffs: Sequence[datetime]) -> None:

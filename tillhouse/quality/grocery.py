@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import rounded_percent
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import measured, union_all
 from tillhouse.operators.ordered import running_totals
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.plans.fact import LINE_KEY, copy_rank, union_lines
@@ -30,12 +30,13 @@ def count_inputs(prior: DataFrame, train: DataFrame, *others: DataFrame) -> Data
 
 def reconcile_lines(prior: DataFrame, train: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Give every delivered line one outcome: it is kept in the fact, or lost to the first cause that applies."""
+    listed_orders = measured(orders.select("order_id", F.col("user_id").isNotNull().alias("has_user")))
     pairs = (
         union_lines(prior, train)
         .groupBy(LINE_KEY)
         .count()
         .join(products.select("product_id", F.lit(True).alias("has_product")), "product_id", "left")
-        .join(orders.select("order_id", F.col("user_id").isNotNull().alias("has_user")), "order_id", "left")
+        .join(listed_orders, "order_id", "left")
     )
     fate = (
         F.when(F.col("order_id").isNull() | F.col("product_id").isNull(), "null_id")

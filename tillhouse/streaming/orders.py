@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import finite
 from tillhouse.operators.columns import without_audit
-from tillhouse.operators.joins import near_values_of, union_all
+from tillhouse.operators.joins import measured, near_values_of, union_all
 from tillhouse.operators.parallelism import task_count
 from tillhouse.operators.reuse import cached
 from tillhouse.plans.fact import LINE_KEY
@@ -52,7 +52,7 @@ def start_line_matches(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
                 new_orders = known_orders.where(F.col(BATCH) == batch_id)
                 unmatched = lake.read(LINE_MATCHES).where(may_matter & ~F.col("matched"))
                 open_lines = open_lines.union(unmatched.join(new_orders, "order_id", "left_semi").select(MATCH_KEY))
-            matches = match_lines(open_lines.distinct(), known_orders)
+            matches = match_lines(open_lines.distinct(), measured(known_orders))
             month = F.trunc(F.col("line_ts").cast("date"), "month")
             lake.upsert(LINE_MATCHES, matches.withColumn("_line_month", month), MATCH_KEY, ["_line_month"])
 

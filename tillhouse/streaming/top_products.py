@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.operators.columns import presented, stamped
+from tillhouse.operators.columns import presented, stamped, without_audit
 from tillhouse.operators.dedup import require_unique
-from tillhouse.operators.joins import near_values_of, union_all
+from tillhouse.operators.joins import measured, near_values_of, union_all
 from tillhouse.plans.bronze import read_bronze
 from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, known_lines, named_products, union_lines
 from tillhouse.plans.marts import PRODUCT_LABELS, TOP_PRODUCT_COUNT, demand_order, with_reorder_rate
@@ -33,7 +33,8 @@ def start_top_products(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
         may_matter = near_values_of(lines, "order_id") if batch_id else F.lit(True)
-        _log_lines(lake, known_lines(best_copies(lines), orders.where(may_matter), products), may_matter, batch_id)
+        nearby_orders = measured(without_audit(orders).where(may_matter))
+        _log_lines(lake, known_lines(best_copies(lines), nearby_orders, products), may_matter, batch_id)
         _update_totals(lake, batch_id)
         _update_customers(lake, batch_id)
         lake.publish(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
