@@ -118,7 +118,8 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_LAZY, min_match=6, window_log=19, hash_log=17, chain_log=16, search_log=4
     )
-    dictionary = zstandard.ZstdCompressionDict(bytes(8) + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+    # Zstandard finds no match that starts in the first or last bytes of a dictionary.
+    dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters).compress
 
