@@ -48,7 +48,7 @@ class Settings(NamedTuple):
 
     rank: int = 128
     svd_passes: int = 1
-    min_closeness: float = 0.5
+    min_closeness: float = 0.45
     min_lcs_share: float = 0.6
     min_weight_share: float = 0.5
     min_reordered_share: float = 0.8
@@ -124,7 +124,7 @@ def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str)
 
     corpus = stored(map_texts(texts, pack, "text binary"))
     *frequencies, total = sum_over(corpus, passage_counts, (terms + 1,))
-    weights = 1 + np.log((1 + total) / (1 + np.array(frequencies)))
+    weights = np.log((2 + total) / (1 + np.array(frequencies)))
     weights[NO_WORD], weights[OTHER_WORD] = 0, np.median(weights[FIRST_TERM:])
     parts = _Parts(questions)
 
@@ -198,7 +198,7 @@ class _Item:
         self._length = len(words)
         self._places = _place_masks(words)
         self._answer = answer or words[-_CLOSING_WORDS:]
-        own = weights[list(self._places)]
+        own = 1 + weights[list(self._places)]
         self._shares = dict(zip(self._places, (own / own.sum()).tolist()))
 
     def check(self, text: np.ndarray, start: int, settings: Settings) -> tuple[float, float, str] | None:
