@@ -83,14 +83,23 @@ def test_a_similarity_of_just_the_threshold_links(spark):
 
 
 def test_large_groups_are_cut_into_tiles_and_a_common_passage_gathers_nobody(spark, monkeypatch):
-    near_copies = [f"{prose(100, 1)} end{number}" for number in range(200)]
+    loose = [f"{prose(100, 1)} {' '.join(f'{own}-{number}' for own in range(11))}" for number in range(200)]
     quoting = [f"{prose(70, 2)} {prose(30, 1000 + number)}" for number in range(600)]
     sizes = tile_sizes(monkeypatch)
-    groups = jaccard_groups(numbered(spark, near_copies + [prose(50, 3)] * 400 + quoting), block_rows=50).collect()
+    groups = jaccard_groups(numbered(spark, loose + [prose(50, 3)] * 400 + quoting), block_rows=50).collect()
     assert Counter(row.n_links for row in groups) == {199: 200, 399: 400, 0: 600}
     assert max(sizes) < 140 and sum(sizes) == 200 * 4
 
 
+def test_a_large_group_of_close_copies_is_compared_only_with_its_outsiders(spark, monkeypatch):
+    close = [f"{prose(100, 1)} end{number}" for number in range(1000)]
+    sizes = tile_sizes(monkeypatch)
+    groups = jaccard_groups(numbered(spark, [*close, close[0], prose(115, 1)]), block_rows=50).collect()
+    assert {(row.n_links, row.component_id) for row in groups} == {(1001, 0)}
+    # The outsider goes to each of the 20 blocks of copies, and to a tile of its own.
+    assert sum(sizes) == 1000 + 20 + 1
+
+
 def test_odd_rows_keep_one_of_each_text_with_all_columns(odd_docs, no_docs):
     groups = jaccard_groups(odd_docs).collect()
     assert len(groups) == odd_docs.count()
@@ -130,6 +139,14 @@ def test_embedding_groups_are_those_of_brute_force(scattered, monkeypatch):
     assert max(tiles) < 100
 
 
+def test_a_tight_cluster_is_counted_without_comparing_its_members(spark, monkeypatch):
+    vectors = 1 + 0.1 * np.random.default_rng(4).standard_normal((1500, 64))
+    tiles = tile_sizes(monkeypatch)
+    groups = embedding_groups(frame(spark, VECTORS, list(enumerate(vectors.tolist()))), block_rows=32).collect()
+    assert {(row.n_links, row.component_id) for row in groups} == {(1499, 0)}
+    assert sum(tiles) < 1500
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e37]), (None, [1e-40, 0.0]), (22, [1.0, 0.0, 0.0])]

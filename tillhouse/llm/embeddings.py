@@ -1,6 +1,7 @@
 """Finding near-duplicate embeddings: vectors that pass a common spherical-cap filter are compared exactly."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +14,7 @@ from tillhouse.llm.links import BLOCK_ROWS, link_rows
 from tillhouse.llm.ragged import Ragged
 
 _VECTORS_PER_STEP = 2048
+_ROUNDING_MARGIN = 1e-9
 
 
 def embedding_groups(
@@ -48,16 +50,29 @@ def embedding_groups(
 
         return nodes.mapInArrow(decode, "node bigint, rank bigint, size int, key bigint")
 
-    def are_linked(left: Ragged, right: Ragged) -> np.ndarray:
+    linked = link_rows(rows, filters_of, _Angle(threshold), block_rows)
+    return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+
+
+class _Angle(NamedTuple):
+    """Vectors of one length link from a cosine of `min_cosine` on. The angle between them is a metric."""
+
+    min_cosine: float
+
+    def are_linked(self, left: Ragged, right: Ragged) -> np.ndarray:
         linked, lefts, rights = np.zeros((len(left), len(right)), bool), _matrices(left), _matrices(right)
         for size in lefts.keys() & rights.keys():
             (firsts, a), (seconds, b) = lefts[size], rights[size]
             norms = np.sqrt(np.outer((a * a).sum(axis=1), (b * b).sum(axis=1)))
-            linked[np.ix_(firsts, seconds)] = a @ b.T / norms >= threshold
+            linked[np.ix_(firsts, seconds)] = a @ b.T / norms >= self.min_cosine
         return linked
 
-    linked = link_rows(rows, filters_of, are_linked, block_rows)
-    return linked.selectExpr("id AS vec_id", "n_links", "component_id", "id <=> component_id AS kept")
+    def halved(self) -> "_Angle":
+        return _Angle(np.sqrt((1 + self.min_cosine) / 2) + _ROUNDING_MARGIN)
+
+    def centre(self, rows: Ragged) -> np.ndarray:
+        vectors = max((matrix for _, matrix in _matrices(rows).values()), key=len)
+        return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).mean(axis=0).astype(rows.values.dtype)
 
 
 def _matrices(vectors: Ragged) -> dict[int, tuple[np.ndarray, np.ndarray]]:

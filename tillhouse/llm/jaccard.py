@@ -12,6 +12,7 @@ The blocks that remain are multiplied in tiles of bounded size (`links`). Shingl
 
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -51,17 +52,13 @@ def jaccard_groups(
         sums = np.column_stack([sets.sums(), sets.holding(mix(sets.values.view(np.uint64)).view(np.int64)).sums()])
         return [sets.lengths, Ragged(sums.ravel(), 2 * np.arange(len(sets) + 1)).to_binary(), sets.to_lists()]
 
-    def are_linked(left: Ragged, right: Ragged) -> np.ndarray:
-        sizes = left.lengths[:, None] + right.lengths
-        return overlap_counts(left, right) * (bound.numerator + bound.denominator) >= bound.numerator * sizes
-
     texts = docs.select("doc_id", text_hash(), whole_text())
     screened = texts.join(_isolated(texts, bound, shingle_words), "doc_id", "left")
     sets = map_texts(screened, describe, "n_shingles bigint, fingerprint binary, values array<bigint>")
     may_link = F.col("isolated").isNull() & (F.col("n_shingles") > 0)
     kept = {name: F.when(may_link, F.col(name)) for name in ("fingerprint", "values")}
     rows = stored(sets.withColumns(kept).drop("isolated").withColumnRenamed("doc_id", "id"))
-    linked = link_rows(rows, partial(_rarest_shingles, bound=bound), are_linked, block_rows)
+    linked = link_rows(rows, partial(_rarest_shingles, bound=bound), _Jaccard(bound), block_rows)
     return linked.withColumnRenamed("id", "doc_id")
 
 
@@ -92,6 +89,23 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> Ragged:
     return shingles.where(is_new)
 
 
+class _Jaccard(NamedTuple):
+    """Sets link from a similarity of `bound` on. One minus the similarity is a metric."""
+
+    bound: Fraction
+
+    def are_linked(self, left: Ragged, right: Ragged) -> np.ndarray:
+        part, whole = self.bound.as_integer_ratio()
+        return overlap_counts(left, right) * (part + whole) >= part * (left.lengths[:, None] + right.lengths)
+
+    def halved(self) -> "_Jaccard":
+        return _Jaccard((1 + self.bound) / 2)
+
+    def centre(self, rows: Ragged) -> np.ndarray:
+        shingles, counts = np.unique(rows.values, return_counts=True)
+        return shingles[2 * counts > len(rows)]
+
+
 def _isolated(texts: DataFrame, bound: Fraction, shingle_words: int) -> DataFrame:
     """The ids of documents that provably link with nothing.
 

@@ -3,12 +3,15 @@
 1. Equal rows collapse into one node that knows its number of copies.
 2. Every key elects a leader among the nodes that have it, and a node joins the neighbourhood of each of its keys'
    leaders. Near copies share many keys but few leaders, so they meet a few times and not once per key.
-3. Small neighbourhoods share a tile. A large one is cut into blocks, and each pair of blocks is a tile of its own, so
-   no task's work or memory grows with a group. A pair counts in the first neighbourhood that both nodes are in.
-4. A tile returns one row per linked node, and the tiles' components are joined into those of the whole graph.
+3. A large neighbourhood gets a centre. The nodes within half the linking distance of it are its core: by the triangle
+   inequality they all link with each other, so they are counted and never compared.
+4. All other pairs are compared in tiles. Small neighbourhoods share one. A large one is cut into blocks, and each pair
+   of blocks is a tile, so no task's work or memory grows with a group. A pair counts where its nodes first meet.
+5. A tile returns one row per linked node, and the tiles' components are joined into those of the whole graph.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from tillhouse.functions.kernels import component_leaders
 from tillhouse.llm.corpus import stored
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.sparse import overlap_counts
+from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.parallelism import spread
 
@@ -31,17 +35,33 @@ _VALUES_PER_ROW = 512
 # Small neighbourhoods fill a shared tile to this part of a block.
 _SHARED_TILE_SHARE = 0.25
 
-Comparison = Callable[[Ragged, Ragged], np.ndarray]
+# So many nodes place a centre. Any centre gives the same links; a good one saves more comparisons.
+_CENTRE_NODES = 32
+
+_NO_CORE = -1
+
+
+class Metric(Protocol):
+    """A distance between rows of values for which the triangle inequality holds, and the distance that links."""
+
+    def are_linked(self, left: Ragged, right: Ragged) -> np.ndarray:
+        """Whether each row of `left` is within the linking distance of each row of `right`."""
+
+    def halved(self) -> "Metric":
+        """The same metric with at most half the linking distance."""
+
+    def centre(self, rows: Ragged) -> np.ndarray:
+        """Values that lie close to most of the rows."""
 
 
 def link_rows(
-    rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], are_linked: Comparison, block_rows: int = BLOCK_ROWS
+    rows: DataFrame, keys_of: Callable[[DataFrame], DataFrame], metric: Metric, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
     """Replace `fingerprint` and `values` of stored `rows` by `n_links` and `component_id`, the lowest `id` in reach.
 
     Rows with the same fingerprint are linked, and a row without one links with nothing. `keys_of` gets the nodes
     `(node, rank, size, values)` and returns `(node, rank, size, key)`; a null rank keeps a node from leading that key.
-    Nodes that share a key which has a leader are compared by `are_linked`, which maps two blocks to a boolean matrix.
+    Every link between nodes that share a key which has a leader is found.
     """
     linkable = rows.dropna(subset="fingerprint")
     classes = linkable.groupBy("fingerprint").agg(
@@ -50,61 +70,108 @@ def link_rows(
     nodes = stored(classes.withColumn("node", F.monotonically_increasing_id()))
     rank = F.shiftrightunsigned(F.xxhash64("fingerprint"), 1)
     keys = stored(keys_of(nodes.select("node", rank.alias("rank"), F.size("values").alias("size"), "values")))
+    members = _members(keys)
+
+    loads = stored(members.groupBy("leader").agg(F.sum("cost").alias("load")))
+    shared_load = _SHARED_TILE_SHARE * block_rows
+    small_load, top_load = loads.agg(F.sum(F.when(F.col("load") <= shared_load, F.col("load"))), F.max("load")).first()
+    members = members.join(loads, "leader")
+    if (top_load or 0) > block_rows:
+        cores = _cores(nodes, members.where(F.col("load") > block_rows), metric)
+    else:
+        cores = nodes.select("node", "copies", F.col("node").alias("core")).limit(0)
+    seats = _seats(members.join(cores, "node", "left"), block_rows, int((small_load or 0) / shared_load) + 1)
 
     def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, are_linked)
+        return _compare_tile(tile, metric)
 
     tile = ["group", "low_block", "high_block"]
-    tiles = spread(_tiles(nodes, _neighbourhoods(keys, block_rows)), *tile).groupBy(*tile)
-    links = stored(tiles.applyInArrow(compare, "node bigint, leader bigint, links bigint"))
+    tiles = spread(_tiles(nodes, seats), *tile).groupBy(*tile)
+    compared = tiles.applyInArrow(compare, "node bigint, leader bigint, links bigint")
+    totals = cores.groupBy("core").agg(F.min("node").alias("leader"), F.sum("copies").alias("total"))
+    counted = cores.join(stored(totals), "core").selectExpr("node", "leader", "total - copies AS links")
 
-    linked = linkable.join(_labels(nodes, links), "fingerprint")
+    linked = linkable.join(_labels(nodes, stored(compared.unionByName(counted))), "fingerprint")
     alone = rows.where("fingerprint IS NULL").withColumns({"n_links": F.lit(0), "component_id": F.col("id")})
     return linked.unionByName(alone).drop("fingerprint", "values")
 
 
-def _neighbourhoods(keys: DataFrame, block_rows: int) -> DataFrame:
-    """For each node that shares a key, the `groups` it is compared in, each with its number of blocks."""
+def _members(keys: DataFrame) -> DataFrame:
+    """Each `node` with its `cost` in rows of a block, once for each `leader` of a key that it shares."""
     elections = keys.groupBy("key").agg(F.min("rank").alias("leader"), F.count("*").alias("nodes"))
     leaders = stored(elections.where("nodes > 1 AND leader IS NOT NULL").drop("nodes"))
-    members = stored(keys.join(leaders, "key").select("node", "size", "leader").distinct())
-    loads = stored(members.groupBy("leader").agg(F.sum(F.ceil(F.col("size") / _VALUES_PER_ROW)).alias("load")))
+    cost = F.ceil(F.col("size") / _VALUES_PER_ROW).alias("cost")
+    return stored(keys.join(leaders, "key").select("node", cost, "leader").distinct())
 
-    shared_load = _SHARED_TILE_SHARE * block_rows
-    is_small = F.col("load") <= shared_load
-    (small_load,) = loads.where(is_small).agg(F.sum("load")).first()
-    shared_tile = -1 - F.col("leader") % (int((small_load or 0) / shared_load) + 1)
-    group = F.struct(
-        F.when(is_small, shared_tile).otherwise(F.col("leader")).alias("group"),
-        F.ceil(F.col("load") / block_rows).alias("blocks"),
+
+def _cores(nodes: DataFrame, members: DataFrame, metric: Metric) -> DataFrame:
+    """`node`, `copies` and `core` of the nodes that lie in the core of the largest neighbourhood that they are in."""
+    half = metric.halved()
+
+    def place_centre(sample: pa.Table) -> pa.Table:
+        return pa.table({"core": sample["core"][:1], "centre": [metric.centre(_lists(sample, "values"))]})
+
+    def keep_central(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for core in batch["core"].unique():
+                own = batch.filter(pc.equal(batch["core"], core))
+                is_central = half.are_linked(Ragged.of_lists(own["values"]), Ragged.of_lists(own["centre"][:1]))
+                yield own.select(["node", "copies", "core"]).filter(is_central[:, 0])
+
+    homes = members.groupBy("node").agg(F.max_by("leader", F.struct("load", "leader")).alias("core"))
+    crowd = stored(nodes.join(homes, "node").select("node", "copies", "core", "values"))
+    sample = top_per_group(crowd, ["core"], [F.xxhash64("node")], _CENTRE_NODES).groupBy("core")
+    centres = stored(sample.applyInArrow(place_centre, f"core bigint, centre {dict(nodes.dtypes)['values']}"))
+    return stored(crowd.join(centres, "core").mapInArrow(keep_central, "node bigint, copies bigint, core bigint"))
+
+
+def _seats(members: DataFrame, block_rows: int, shared_tiles: int) -> DataFrame:
+    """Each node's `core`, and its `seats`: a group, its block there, and how many of the group's blocks it meets.
+
+    The blocks of a large neighbourhood's main core come last, and meet only the blocks before them.
+    """
+    in_cores = members.where((F.col("load") > block_rows) & F.col("core").isNotNull())
+    core_loads = in_cores.groupBy("leader", "core").agg(F.sum("cost").alias("load"))
+    mains = stored(core_loads.groupBy("leader").agg(F.max(F.struct("load", "core")).alias("main")))
+
+    core_load, draw = F.coalesce("main.load", F.lit(0)), F.xxhash64("leader", "node")
+    rim, inner = F.ceil((F.col("load") - core_load) / block_rows), F.ceil(core_load / block_rows)
+    is_inner, is_small = F.col("core") == F.col("main.core"), F.col("load") <= _SHARED_TILE_SHARE * block_rows
+    seat = F.struct(
+        F.when(is_small, -1 - F.col("leader") % shared_tiles).otherwise(F.col("leader")).alias("group"),
+        F.when(is_inner, rim + F.pmod(draw, inner)).otherwise(F.pmod(draw, rim)).alias("block"),
+        F.when(is_inner, rim).otherwise(rim + inner).alias("partners"),
     )
-    return members.join(loads, "leader").groupBy("node").agg(F.collect_set(group).alias("groups"))
+    seated = members.join(mains, "leader", "left").groupBy("node", "core").agg(F.collect_set(seat).alias("seats"))
+    return seated.fillna(_NO_CORE, "core")
 
 
-def _tiles(nodes: DataFrame, neighbourhoods: DataFrame) -> DataFrame:
+def _tiles(nodes: DataFrame, seats: DataFrame) -> DataFrame:
     """A copy of each node for every tile that its block takes part in."""
-    block = F.pmod(F.xxhash64("group", "fingerprint"), "blocks")
     return (
-        nodes.join(neighbourhoods, "node")
-        .select("*", F.inline("groups"))
-        .withColumns({"block": block, "earlier": F.filter("groups.group", lambda other: other < F.col("group"))})
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        nodes.join(seats, "node")
+        .select("*", F.inline("seats"))
+        .where("partners > 0")
+        .withColumn("earlier", F.filter("seats.group", lambda other: other < F.col("group")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("partners") - 1)))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .select("group", "low_block", "high_block", "block", "earlier", "node", "copies", "values")
+        .select("group", "low_block", "high_block", "block", "earlier", "node", "core", "copies", "values")
     )
 
 
-def _compare_tile(tile: pa.Table, are_linked: Comparison) -> pa.Table:
-    """For each linked node of a tile: how many rows it `links` with here, and the `leader` of its component here."""
-    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block"))
+def _lists(table: pa.Table, column: str) -> Ragged:
+    return Ragged.of_lists(table[column].combine_chunks())
 
-    def both(column: str) -> list[Ragged]:
-        return [Ragged.of_lists(side[column].combine_chunks()) for side in (left, right)]
 
-    linked = are_linked(*both("values"))
+def _compare_tile(tile: pa.Table, metric: Metric) -> pa.Table:
+    """For each linked node of a tile: how many rows it `links` with here, and the `leader` of its component here."""
+    left, right = (tile.filter(pc.equal(tile["block"], tile[side])) for side in ("low_block", "high_block"))
+    linked = metric.are_linked(_lists(left, "values"), _lists(right, "values"))
     if tile["low_block"][0] == tile["high_block"][0]:
         linked = np.triu(linked, 1)
-    firsts, seconds = np.nonzero(linked & (overlap_counts(*both("earlier")) == 0))
+    cores = left["core"].to_numpy()[:, None]
+    linked &= (cores == _NO_CORE) | (cores != right["core"].to_numpy())
+    firsts, seconds = np.nonzero(linked & (overlap_counts(_lists(left, "earlier"), _lists(right, "earlier")) == 0))
 
     ends = [firsts, len(left) + seconds]
     nodes, copies = (np.concatenate([left[name].to_numpy(), right[name].to_numpy()]) for name in ("node", "copies"))
