@@ -24,6 +24,7 @@ from tillhouse.llm.links import BLOCK_ROWS, link_rows
 from tillhouse.llm.ragged import Ragged, mix, ranges
 from tillhouse.llm.sparse import overlap_counts
 from tillhouse.llm.words import fold_spacing, word_hashes
+from tillhouse.operators.joins import measured
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -53,7 +54,7 @@ def jaccard_groups(
         return [sets.lengths, Ragged(sums.ravel(), 2 * np.arange(len(sets) + 1)).to_binary(), sets.to_lists()]
 
     texts = docs.select("doc_id", text_hash(), whole_text())
-    screened = texts.join(_isolated(texts, bound, shingle_words), "doc_id", "left")
+    screened = texts.join(measured(_isolated(texts, bound, shingle_words)), "doc_id", "left")
     sets = map_texts(screened, describe, "n_shingles bigint, fingerprint binary, values array<bigint>")
     may_link = F.col("isolated").isNull() & (F.col("n_shingles") > 0)
     kept = {name: F.when(may_link, F.col(name)) for name in ("fingerprint", "values")}
@@ -66,7 +67,7 @@ def drop_near_copies(docs: DataFrame, threshold: float = THRESHOLD, shingle_word
     """The document with the lowest id of each group, with all its columns; of repeated rows, one stays."""
     firsts = jaccard_groups(docs, threshold, shingle_words).where("doc_id <=> component_id")
     keepers = stored(firsts.groupBy("doc_id", "text_hash").count())
-    kept = join_documents(docs, keepers, "left_semi")
+    kept = join_documents(docs, measured(keepers), "left_semi")
     return kept if keepers.where("count > 1").isEmpty() else kept.dropDuplicates(["doc_id", "text"])
 
 
