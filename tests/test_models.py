@@ -1,5 +1,6 @@
 """Models: their accuracy on held-out rows, that they don't see the answers, and that odd rows don't break them."""
 
+import random
 from datetime import date, timedelta
 
 import numpy as np
@@ -9,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillhouse.models import aisles, forecast, recommendations, reorders, segments, substitutes, units
-from tillhouse.models.store import load_model
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.plans.fact import load_purchases
 from tillhouse.plans.sales import load_clean_sales
@@ -34,7 +34,7 @@ def test_units_model(spark, lake, any_dir, medium_dir):
         errors = [(guess - scored.units_sold).abs().mean() for guess in (scored.predicted_units, baseline)]
         assert errors[0] <= 0.8 * errors[1]
         assert list(lake.read("gold.units_sold_quality").first()[:2]) == pytest.approx(errors)
-        assert_same_rows(units.predict_units(load_model(lake, units.MODEL), result.drop("predicted_units")), result)
+        assert_same_rows(units.predict_units(lake.read(units.MODEL_TABLE), result.drop("predicted_units")), result)
 
 
 def test_units_model_ignores_later_units_and_copes_with_little_history(spark, lake, awkward_dir):
@@ -51,6 +51,20 @@ def test_units_model_ignores_later_units_and_copes_with_little_history(spark, la
     assert np.allclose(rows_of(predictions(one_example)), 5)
 
 
+@pytest.mark.parametrize("categories", [400, 5000])
+def test_units_model_is_as_accurate_with_any_number_of_categories(spark, categories):
+    sales = spark.range(categories * 20).selectExpr(
+        f"string(id % {categories}) AS product_category",
+        f"int(1 + pmod(hash(id % {categories}), 30)) AS units_sold",
+        "double(5 + id % 7) AS price",
+        "string(id % 3) AS customer_segment",
+        "0D AS discount",
+        "9D AS marketing_spend",
+    )
+    predicted = units.predict_units(units.fit_units_model(sales), sales)
+    assert predicted.selectExpr("avg(abs(predicted_units - units_sold))").first()[0] < 0.15
+
+
 def test_forecast(spark, any_dir, medium_dir):
     result = forecast.category_units_forecast(spark, any_dir).toPandas().set_index(["product_category", "sale_date"])
     daily = table(any_dir, CLEAN_SALES).groupby(["product_category", "sale_date"]).units_sold.sum().to_dict()
@@ -176,10 +190,29 @@ def test_a_suggestion_depends_on_neither_the_products_own_aisle_nor_its_spelling
     assert len({*suggestions(2), *suggestions(5)}) == 1
 
 
-def test_substitutes_are_learned_from_shared_company(spark):
-    pasta, other_pasta, rice, sauce, cheese, curry, naan, bag = range(8)
-    meals = [(pasta, sauce, cheese), (other_pasta, sauce, cheese), (rice, curry, naan)] * 4
-    aisle = {pasta: 1, other_pasta: 1, rice: 1, sauce: 2, cheese: 2, curry: None, naan: None, bag: 1}
-    lines = [(order, product, aisle[product]) for order, meal in enumerate(meals) for product in (*meal, bag)]
-    result = substitutes.find_substitutes(frame(spark, "order_id bigint, product_id bigint, aisle_id bigint", lines))
-    assert rows_of(result) == [(pasta, 1, other_pasta, 2, 1.0), (other_pasta, 1, pasta, 2, 1.0)]
+def random_baskets(spark, meal=lambda chance: ()):
+    """Baskets of four among 300 products in three aisles, and a `meal`. Products from 1000 on have no aisle."""
+    chance = random.Random(4)
+    lines = [
+        (order, order, product, product % 3 if product < 1000 else None)
+        for order in range(4000)
+        for product in (*chance.sample(range(300), 4), *meal(chance))
+    ]
+    habits = [(order, -order % 2, product, 0) for order in range(-60, 0) for product in (900 + order % 2, 902, 903)]
+    return frame(spark, "order_id bigint, user_id bigint, product_id bigint, aisle_id bigint", lines + habits)
+
+
+@pytest.mark.parametrize("block_size", [2, 1024])
+def test_substitutes_planted_among_random_baskets_are_found_with_or_without_an_aisle(spark, block_size):
+    pastas, sauce, cheese = (300, 303, 306, 1000), 301, 302
+
+    def meal(chance):
+        return (chance.choice(pastas), sauce, cheese) if chance.random() < 0.05 else ()
+
+    result = substitutes.find_substitutes(random_baskets(spark, meal), block_size=block_size).collect()
+    found = {(row.product_id, row.substitute_id): row.similarity for row in result}
+    assert all(found.pop((a, b)) > 0.5 for a in pastas for b in pastas if a != b) and len(found) <= 4
+
+
+def test_chance_and_the_habits_of_single_customers_make_almost_no_substitutes(spark):
+    assert substitutes.find_substitutes(random_baskets(spark)).count() <= 2

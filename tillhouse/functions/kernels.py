@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIR_COUNTS = pa.schema({"item_a": pa.int64(), "item_b": pa.int64(), "count": pa.int64()})
 
 _PAIRS_PER_STEP = 2_000_000
+_ITEMS_PER_STEP = 1024
 
 
 def _flatten(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,3 +81,32 @@ def minhash_buckets(sets: pa.ListArray, bands: int, hashes_per_band: int) -> pa.
             hashes = _scramble(items.view(np.uint64) ^ seed)
             buckets[:, band] = _scramble(buckets[:, band] ^ np.minimum.reduceat(hashes[codes], starts))
     return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, buckets.view(np.int64).ravel())
+
+
+def best_matches(asking: pa.Table, offering: pa.Table, count: int) -> pa.Table:
+    """For each asking row `(id, items, weights)`, the `count` most similar offers, ties going to the lower id.
+
+    Similarity is the weighted cosine times n / (n + 1) for n shared items. No row is offered itself or its own items.
+    """
+    rows, split = pa.concat_tables([asking, offering.sort_by("id")]), len(asking)
+    items, codes, lengths = _flatten(rows["items"].combine_chunks())
+    ids, owners = rows["id"].to_numpy(), np.repeat(np.arange(len(rows)), lengths)
+    weights = rows["weights"].combine_chunks().flatten().to_numpy()
+    weights = weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+
+    cosines, shared = np.zeros((2, split, len(offering)))
+    for start in range(0, len(items), _ITEMS_PER_STEP):
+        inside = (codes >= start) & (codes < start + _ITEMS_PER_STEP)
+        stripe = np.zeros((len(rows), min(_ITEMS_PER_STEP, len(items) - start)))
+        stripe[owners[inside], codes[inside] - start] = weights[inside]
+        cosines += stripe[:split] @ stripe[split:].T
+        shared += np.sign(stripe[:split]) @ np.sign(stripe[split:]).T
+
+    similarity = np.round(cosines * shared / (shared + 1), 9)
+    for row, own in enumerate(asking["items"].to_pylist()):
+        similarity[row, np.isin(ids[split:], [ids[row], *own])] = 0
+    best = np.argsort(-similarity, axis=1, kind="stable")[:, :count]
+    askers, places = np.nonzero(np.take_along_axis(similarity, best, axis=1))
+    pairs = askers, best[askers, places]
+    columns = [ids[askers], ids[split + pairs[1]], shared[pairs].astype(np.int64), similarity[pairs]]
+    return pa.table(columns, names=["product_id", "substitute_id", "shared_companions", "similarity"])

@@ -1,55 +1,86 @@
 """Learning from basket context which products can stand in for each other.
 
-A product's companions are those that it is bought with clearly more often than chance would have it. Two
-products of one aisle are substitutes if they keep the same company without being companions themselves: they
-fill the same place in a basket, so a shopper takes one or the other.
+A product's companions are those that it is bought with far more often than chance would have it. Only a customer's
+first purchase of a product counts, so that one household's habit is no evidence. Two products of one aisle are
+substitutes if they keep the same company without being companions themselves: they fill the same place in a basket,
+so a shopper takes one or the other. A product without an aisle is tried in every aisle where it shares a companion.
 """
 
-from fractions import Fraction
-
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.affinity import Support, pair_affinity
-from tillhouse.operators.cooccurrence import frequent_pairs
+from tillhouse.functions.kernels import best_matches
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.graphs import both_directions
 from tillhouse.operators.parallelism import spread
 from tillhouse.plans.fact import load_purchases
 from tillhouse.sources.scratch import materialize
 
-COMPANION_SUPPORT = Support(2, Fraction(1, 50_000))
+COMPANION_SUPPORT = Support(3)
 MIN_COMPANION_LIFT = 1.5
-MIN_SHARED_COMPANIONS = 2
+
+# The likelihood-ratio statistic that a pair must reach. Chance gets there about once in 20,000 pairs.
+MIN_COMPANION_EVIDENCE = 15
+
 SUBSTITUTES_PER_PRODUCT = 5
+PRODUCTS_PER_BLOCK = 1024
 
 
-def find_substitutes(fact: DataFrame, count: int = SUBSTITUTES_PER_PRODUCT) -> DataFrame:
-    """Each product's best substitutes, by `similarity`: the cosine between the two sets of companions."""
-    lines = materialize(fact.select("order_id", "product_id", "aisle_id"))
-    pairs = pair_affinity(lines, COMPANION_SUPPORT).where(F.col("lift") >= MIN_COMPANION_LIFT)
-    companions = materialize(pairs.select("product_a", "product_b").toDF("a", "b"))
-    aisles = lines.select(F.col("product_id").alias("node"), "aisle_id").dropna().distinct()
-    company = materialize(both_directions(companions).join(aisles, "node"))
-
-    # The products of one aisle that share a companion are counted like the items of a basket.
-    members = spread(company.withColumn("basket", F.struct("aisle_id", "neighbour")), "basket")
-    circles = members.groupBy("basket").agg(F.sort_array(F.collect_list("node")).alias("items"))
-    rivals = frequent_pairs(materialize(circles), MIN_SHARED_COMPANIONS).toDF("a", "b", "shared_companions")
-    rivals = both_directions(rivals.join(companions, ["a", "b"], "left_anti"))
-
-    sizes = company.groupBy("node").count()
-    similarity = F.col("shared_companions") / F.sqrt(F.col("own") * F.col("other"))
-    scored = (
-        rivals.join(sizes.toDF("node", "own"), "node")
-        .join(sizes.toDF("neighbour", "other"), "neighbour")
-        .withColumnsRenamed({"node": "product_id", "neighbour": "substitute_id"})
-        .withColumn("similarity", similarity)
-    )
-    best = top_per_group(scored, ["product_id"], [F.desc("similarity"), "substitute_id"], count)
+def find_substitutes(
+    fact: DataFrame, count: int = SUBSTITUTES_PER_PRODUCT, block_size: int = PRODUCTS_PER_BLOCK
+) -> DataFrame:
+    """Each product's best substitutes, by `similarity`.
+
+    That is the cosine between the two sets of companions, weighted by the logarithm of their evidence, times
+    n / (n + 1) for n `shared_companions`. An aisle is scored in tiles, and only a tile's best matches leave its task.
+    """
+    firsts = materialize(fact.groupBy("user_id", "product_id", "aisle_id").agg(F.min("order_id").alias("order_id")))
+    evidence = F.expr("2 * orders_both * (ln(lift) - 1 + 1 / lift)")
+    pairs = pair_affinity(firsts, COMPANION_SUPPORT).where(F.col("lift") >= MIN_COMPANION_LIFT)
+    pairs = pairs.where(evidence >= MIN_COMPANION_EVIDENCE).select("product_a", "product_b", F.ln(evidence))
+    # Inside a struct, a null aisle is a key like any other.
+    shelves = firsts.select(F.col("product_id").alias("node"), F.struct("aisle_id").alias("shelf")).distinct()
+    company = materialize(both_directions(pairs.toDF("a", "b", "weight")).join(shelves, "node"))
+
+    def score(tile: pa.Table) -> pa.Table:
+        return best_matches(tile.filter(tile["asks"]), tile.filter(tile["offers"]), count)
+
+    tile = ["shelf", "asking_block", "offering_block"]
+    columns = "product_id bigint, substitute_id bigint, shared_companions bigint, similarity double"
+    scored = spread(_tiles(company, block_size), *tile).groupBy(*tile).applyInArrow(score, columns)
+    once = scored.groupBy(scored.columns[:3]).agg(F.max("similarity").alias("similarity"))
+    best = top_per_group(once, ["product_id"], [F.desc("similarity"), "substitute_id"], count)
     return best.select("product_id", "place", "substitute_id", "shared_companions", "similarity")
 
 
+def _tiles(company: DataFrame, block_size: int) -> DataFrame:
+    """Each product with its company, in every tile in which it `asks` for substitutes or `offers` to be one."""
+    homeless = company.where("shelf.aisle_id IS NULL").select("node", "neighbour")
+    guests = homeless.join(company.select("neighbour", "shelf").distinct(), "neighbour")
+    seats = materialize(company.select("node", "shelf").union(guests.select("node", "shelf")).distinct())
+    sizes = seats.groupBy("shelf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    lists = company.groupBy("node").agg(F.collect_list(F.struct("neighbour", "weight")).alias("company"))
+    own, other, asks = F.pmod(F.xxhash64("node"), "blocks"), F.col("other"), F.col("asks")
+    return (
+        seats.join(sizes, "shelf")
+        .join(lists, "node")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("asks", F.explode(F.lit([True, False])))
+        .select(
+            "shelf",
+            F.when(asks, own).otherwise(other).alias("asking_block"),
+            F.when(asks, other).otherwise(own).alias("offering_block"),
+            "asks",
+            (~asks).alias("offers"),
+            F.col("node").alias("id"),
+            F.col("company.neighbour").alias("items"),
+            F.col("company.weight").alias("weights"),
+        )
+    )
+
+
 def product_substitutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List up to five substitutes for each product, to offer when it is out of stock."""
     return find_substitutes(load_purchases(spark, data_dir))

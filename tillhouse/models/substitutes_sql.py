@@ -1,23 +1,33 @@
 """DuckDB SQL for product substitutes by plain enumeration, which tests compare the job with on small data."""
 
-from tillhouse.analytics.affinity_sql import ALL_PAIRS
+from tillhouse.plans.silver_sql import ORDER_FACT
 
 PRODUCT_SUBSTITUTES = f"""
-WITH pairs AS MATERIALIZED (
-    SELECT product_a, product_b FROM ({ALL_PAIRS})
-    WHERE orders_both >= 2 AND orders_both * 50000 >= n AND 2 * orders_both * n >= 3 * orders_a * orders_b),
-companions(product_id, companion) AS (FROM pairs UNION ALL SELECT product_b, product_a FROM pairs),
-company AS (
-    SELECT product_id, companion, aisle_id, count(*) OVER (PARTITION BY product_id) AS companions
-    FROM companions JOIN grocery_products USING (product_id)),
+WITH firsts AS MATERIALIZED (
+    SELECT product_id, min(order_id) AS order_id, count(*) OVER (PARTITION BY product_id) AS customers
+    FROM ({ORDER_FACT}) GROUP BY user_id, product_id),
+pairs AS (
+    SELECT a.product_id, b.product_id AS companion, count(*) AS together,
+           count(*) * (SELECT count(DISTINCT order_id) FROM firsts) / max(a.customers * b.customers) AS lift
+    FROM firsts a JOIN firsts b USING (order_id)
+    WHERE a.product_id <> b.product_id GROUP BY a.product_id, b.product_id HAVING count(*) >= 3),
+company AS MATERIALIZED (
+    SELECT product_id, companion, aisle_id,
+           ln(evidence) / sqrt(sum(ln(evidence) ** 2) OVER (PARTITION BY product_id)) AS weight
+    FROM (SELECT *, 2 * together * (ln(lift) - 1 + 1 / lift) AS evidence FROM pairs)
+    JOIN grocery_products USING (product_id) WHERE lift >= 1.5 AND evidence >= 15),
+seats AS (
+    SELECT a.product_id, list(DISTINCT row(coalesce(a.aisle_id, b.aisle_id))::VARCHAR) AS aisles
+    FROM company a JOIN company b USING (companion) GROUP BY a.product_id),
 rivals AS (
     SELECT a.product_id, b.product_id AS substitute_id, count(*) AS shared_companions,
-           count(*) / sqrt(max(a.companions * b.companions)) AS similarity
-    FROM company a JOIN company b USING (aisle_id, companion)
-    WHERE a.product_id <> b.product_id GROUP BY a.product_id, b.product_id HAVING count(*) >= 2)
+           round(sum(a.weight * b.weight) * count(*) / (count(*) + 1), 9) AS similarity
+    FROM (FROM company JOIN seats USING (product_id)) a JOIN (FROM company JOIN seats USING (product_id)) b
+        USING (companion)
+    WHERE a.product_id <> b.product_id AND list_has_any(a.aisles, b.aisles) GROUP BY a.product_id, b.product_id)
 SELECT r.product_id,
        row_number() OVER (PARTITION BY r.product_id ORDER BY similarity DESC, substitute_id)::INTEGER AS place,
        substitute_id, shared_companions, similarity
-FROM rivals r ANTI JOIN companions c ON r.product_id = c.product_id AND substitute_id = companion
+FROM rivals r ANTI JOIN company c ON r.product_id = c.product_id AND substitute_id = companion
 QUALIFY place <= 5
 """

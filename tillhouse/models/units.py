@@ -2,63 +2,118 @@
 
 Demand is taken to be a product of effects, so the model is linear in logarithms, with a price elasticity of its
 own for each category and segment. Undoing the logarithm gives the median, which suits an absolute error.
+
+One pass reduces the sales to sums per category and segment. The common coefficients and the effects of categories and
+of segments are then fitted to these sums in turn. The model is a table, so there may be any number of either.
 """
 
 from datetime import date
-from functools import partial
+from itertools import combinations_with_replacement
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, Interaction, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.store import report_quality, save_model
-from tillhouse.operators.columns import decimals_as_doubles
+from tillhouse.models.store import report_quality
+from tillhouse.operators.columns import decimals_as_doubles, literal_rows
+from tillhouse.operators.joins import union_all
 from tillhouse.plans.sales import load_clean_sales
-from tillhouse.session import run_together
 from tillhouse.sources.feeds import SALES
 from tillhouse.sources.lake import Lakehouse
 from tillhouse.sources.scratch import materialize
 
 MODEL = "units_sold"
+MODEL_TABLE = "gold.units_sold_model"
 FIRST_TEST_DAY = date(2024, 10, 1)
-
-# The commonest categories and segments get effects of their own; the rest, like unseen ones, share the average.
-MAX_LABELS = 500
 MAX_UNITS = 1e9
 
-# Part of the stored model, so that it scores clean sales as they are.
-_INPUTS = """
-SELECT *,
-       array('category ' || coalesce(lower(trim(product_category)), ''),
-             'segment ' || coalesce(lower(trim(customer_segment)), '')) AS labels,
-       coalesce(ln(price), 0) AS log_price,
-       if(discount BETWEEN 0 AND 100, double(discount) / 100, 0) AS discount_share,
-       if(discount BETWEEN 0 AND 100, 0, 1) AS discount_unknown,
-       coalesce(ln(marketing_spend), 0) AS log_spend,
-       if(marketing_spend > 0, 0, 1) AS spend_unknown
-FROM __THIS__
-"""
-_NUMBERS = ["log_price", "discount_share", "discount_unknown", "log_spend", "spend_unknown"]
+_INPUTS = {
+    "constant": "1D",
+    "log_price": "coalesce(ln(price), 0)",
+    "discount_share": "if(discount BETWEEN 0 AND 100, double(discount) / 100, 0)",
+    "discount_unknown": "if(discount BETWEEN 0 AND 100, 0D, 1D)",
+    "log_spend": "coalesce(ln(marketing_spend), 0)",
+    "spend_unknown": "if(marketing_spend > 0, 0D, 1D)",
+}
+_VARIABLES = {**_INPUTS, "log_units": "ln(units_sold)"}
+_LABELS = {
+    "_category": "coalesce(lower(trim(product_category)), '')",
+    "_segment": "coalesce(lower(trim(customer_segment)), '')",
+}
+_MODEL_COLUMNS = {"term": "string", "label": "string", "effect": "double", "elasticity": "double"}
+
+# A label's effect and elasticity are drawn to zero as if by this many ordinary sales. Unseen labels have none.
+_EFFECT_SHRINKAGE, _ELASTICITY_SHRINKAGE = 0.1, 2.0
+_RIDGE = 1e-3
+_SWEEPS = 3
+
+
+def fit_units_model(sales: DataFrame) -> DataFrame:
+    """Fit to at least one clean sale. A row holds an input's coefficient, or a label's `effect` and `elasticity`."""
+    pairs = list(combinations_with_replacement(sorted(_VARIABLES), 2))
+    rows = sales.selectExpr(*(f"{value} AS {name}" for name, value in (_LABELS | _VARIABLES).items()))
+    cells = materialize(rows.groupBy(*_LABELS).agg(*(F.expr(f"sum({a} * {b}) AS {_moment(a, b)}") for a, b in pairs)))
+    totals = cells.selectExpr(*(f"sum({_moment(*pair)}) AS {_moment(*pair)}" for pair in pairs)).first()
+    moments = np.array([[totals[_moment(a, b)] for b in _VARIABLES] for a in _INPUTS])
+    ridge = _RIDGE * np.diag([name != "constant" for name in _INPUTS])
+
+    effects: dict[str, DataFrame] = {}
+    for _ in range(_SWEEPS):
+        explained = _with_effects(cells, effects).agg(*(F.sum(_explained(name)) for name in _INPUTS)).first()
+        coefficients = dict(zip(_INPUTS, np.linalg.solve(moments[:, :-1] + ridge, moments[:, -1] - explained).tolist()))
+        for term in _LABELS:
+            others = _with_effects(cells, {name: table for name, table in effects.items() if name != term})
+            effects[term] = materialize(_label_effects(others, term, coefficients, moments[0, 1] / moments[0, 0]))
+
+    common = [(name, None, coefficient, None) for name, coefficient in coefficients.items()]
+    labelled = (table.withColumn("term", F.lit(term)) for term, table in effects.items())
+    return union_all([literal_rows(sales.sparkSession, common, _MODEL_COLUMNS), *labelled])
+
+
+def predict_units(model: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales with their `predicted_units`, which is always finite and never negative."""
+    common = sum(F.expr(_INPUTS[row.term]) * row.effect for row in sorted(model.where("label IS NULL").collect()))
+    effects = {term: model.where(F.col("term") == term).drop("term") for term in _LABELS}
+    labelled = _with_effects(sales.withColumns({term: F.expr(value) for term, value in _LABELS.items()}), effects)
+    units = F.exp(common + F.col("_effect") + F.col("_elasticity") * F.expr(_INPUTS["log_price"]))
+    return labelled.select(*sales.columns, F.least(units, F.lit(MAX_UNITS)).alias("predicted_units"))
 
 
-def fit_units_model(sales: DataFrame) -> PipelineModel:
-    """Fit the model to at least one clean sale."""
-    stages = [
-        SQLTransformer(statement=_INPUTS),
-        CountVectorizer(inputCol="labels", outputCol="effects", vocabSize=MAX_LABELS, binary=True),
-        Interaction(inputCols=["effects", "log_price"], outputCol="elasticities"),
-        VectorAssembler(inputCols=["effects", "elasticities", *_NUMBERS], outputCol="features"),
-        LinearRegression(labelCol="log_units", solver="normal", regParam=0.001),
-    ]
-    return Pipeline(stages=stages).fit(sales.withColumn("log_units", F.ln("units_sold")))
+def _moment(a: str, b: str) -> str:
+    """The name of the column with the sum of the products of two variables."""
+    return "_by_".join(sorted((a, b)))
 
 
-def predict_units(model: PipelineModel, sales: DataFrame) -> DataFrame:
-    """The sales with their `predicted_units`, which is always finite and never negative."""
-    units = F.least(F.exp("prediction"), F.lit(MAX_UNITS))
-    return model.transform(sales).select(*sales.columns, units.alias("predicted_units"))
+def _with_effects(rows: DataFrame, effects: dict[str, DataFrame]) -> DataFrame:
+    """Add up the effects of each row's labels as `_effect` and `_elasticity`."""
+    parts = "_effect", "_elasticity"
+    rows = rows.withColumns(dict.fromkeys(parts, F.lit(0.0)))
+    for term, table in effects.items():
+        rows = rows.join(table.toDF(term, *(term + part for part in parts)), term, "left")
+        rows = rows.withColumns({part: F.expr(f"{part} + coalesce({term + part}, 0)") for part in parts})
+    return rows
+
+
+def _explained(name: str) -> Column:
+    """A cell's sum of one input times what the labels add to the prediction."""
+    return F.expr(f"_effect * {_moment('constant', name)} + _elasticity * {_moment('log_price', name)}")
+
+
+def _label_effects(cells: DataFrame, term: str, coefficients: dict[str, float], mean_log_price: float) -> DataFrame:
+    """For each label, the shrunken least-squares line in log price through what all other terms leave unexplained."""
+
+    def unexplained(name: str) -> Column:
+        common = " + ".join(f"double({value!r}) * {_moment(name, other)}" for other, value in coefficients.items())
+        return F.sum(F.expr(f"{_moment(name, 'log_units')} - ({common})") - _explained(name))
+
+    sales = F.sum(_moment("constant", "constant")) + _EFFECT_SHRINKAGE
+    prices = F.sum(_moment("constant", "log_price")) + _EFFECT_SHRINKAGE * mean_log_price
+    squares = F.sum(_moment("log_price", "log_price")) + _EFFECT_SHRINKAGE * mean_log_price**2 + _ELASTICITY_SHRINKAGE
+    level, slope, determinant = unexplained("constant"), unexplained("log_price"), sales * squares - prices * prices
+    return cells.groupBy(F.col(term).alias("label")).agg(
+        ((squares * level - prices * slope) / determinant).alias("effect"),
+        ((sales * slope - prices * level) / determinant).alias("elasticity"),
+    )
 
 
 def train_units_model(lake: Lakehouse, sales: DataFrame, first_test_day: date = FIRST_TEST_DAY) -> DataFrame:
@@ -71,9 +126,9 @@ def train_units_model(lake: Lakehouse, sales: DataFrame, first_test_day: date =
     earlier, later = sales.where(is_earlier), sales.where(~is_earlier)
     if earlier.isEmpty():
         return later.withColumn("predicted_units", F.lit(None).cast("double"))
-    model = fit_units_model(earlier)
-    predicted = predict_units(model, later)
-    run_together(lake.spark, [partial(save_model, lake, MODEL, model), partial(_report, lake, earlier, predicted)])
+    lake.write(MODEL_TABLE, fit_units_model(earlier))
+    predicted = predict_units(lake.read(MODEL_TABLE), later)
+    _report(lake, earlier, predicted)
     return predicted
 
 
