@@ -90,17 +90,23 @@ def roll_up_shelves(fact: DataFrame) -> DataFrame:
     return totals.select("level", *totals.drop("level").columns).fillna(0, ["num_reordered", "num_orders"])
 
 
-def best_sellers_per_aisle(fact: DataFrame, count: int = BEST_SELLERS_PER_AISLE) -> DataFrame:
-    """Each aisle's most ordered products and their share of it. Customers are counted only for these."""
+def best_sellers_per_aisle(
+    fact: DataFrame, count: int = BEST_SELLERS_PER_AISLE, names: DataFrame | None = None
+) -> DataFrame:
+    """Each aisle's most ordered products and their share of it. Customers are counted only for these.
+
+    The stored `fact` is read twice. It needs only ids if `names` has each product's `product_name` and `aisle`.
+    """
     demand = fact.groupBy("aisle_id", "product_id").agg(F.count("*").alias("times_ordered"))
     aisle_lines = demand.groupBy("aisle_id").agg(F.sum("times_ordered").alias("aisle_lines"))
     leaders = top_per_group(demand, ["aisle_id"], demand_order(), count)
     leaders = materialize(join_null_safe(leaders, aisle_lines, ["aisle_id"]))
     details = (
         fact.join(leaders, "product_id", "left_semi")
-        .groupBy("product_id", "product_name", "aisle")
+        .groupBy("product_id", *(("product_name", "aisle") if names is None else ()))
         .agg(F.count_distinct("user_id").alias("unique_customers"))
     )
+    details = details if names is None else details.join(names, "product_id")
     share = (F.col("times_ordered") / F.col("aisle_lines")).alias("aisle_share")
     columns = ["aisle_id", "aisle", "place", "product_id", "product_name", "times_ordered", "unique_customers"]
     return leaders.join(details, "product_id").select(*columns, share)
@@ -188,8 +194,10 @@ def department_aisle_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_per_aisle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best sellers of every aisle."""
-    (aisles,) = read_bronze_folder(spark, data_dir, AISLES)
-    return best_sellers_per_aisle(load_purchases(spark, data_dir).join(without_audit(aisles), "aisle_id", "left"))
+    aisles, products = read_bronze_folder(spark, data_dir, AISLES, PRODUCTS)
+    lines = materialize(load_purchases(spark, data_dir).select("aisle_id", "product_id", "user_id"))
+    names = products.join(without_audit(aisles), "aisle_id", "left").select("product_id", "product_name", "aisle")
+    return best_sellers_per_aisle(lines, names=names)
 
 
 def dow_hour_department_mix(spark: SparkSession, data_dir: str) -> DataFrame:

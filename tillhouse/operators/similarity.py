@@ -60,38 +60,53 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99, til
 def _matches(sets: DataFrame, bands: int, hashes: int, threshold: Fraction, tile_size: int) -> DataFrame:
     """At least the similar pairs that share a bucket.
 
-    Sets are compared where their tiles meet, so only confirmed pairs are ever shuffled. The members of a crowded
-    bucket aren't compared with each other wholesale; an exact search among them takes its place.
+    Buckets hold only ids and sizes. Pairs whose sizes are too far apart go at once, and the others fetch their items
+    once, however many buckets they share. The members of a crowded bucket aren't paired up at all; an exact search
+    among them takes its place.
     """
 
     @F.arrow_udf("array<bigint>")
     def buckets_of(items: pa.Array) -> pa.Array:
         return minhash_buckets(items, bands, hashes)
 
-    places = materialize(sets.select("id", F.explode(buckets_of("items")).alias("bucket")))
+    bucket = F.explode(buckets_of("items")).alias("bucket")
+    places = materialize(sets.select("id", F.size("items").alias("size"), bucket))
     shared_buckets = materialize(places.groupBy("bucket").count().where("count > 1"))
     is_crowded = F.col("count") > tile_size
 
-    members = places.join(shared_buckets.where(~is_crowded), "bucket").join(sets, "id")
-    tiles = _tiles(members, "bucket", F.struct("id", "items"), tile_size)
-    tile_pairs = tiles.select("members", "members").toDF("members_a", "members_b")
+    members = sets.select("id", F.struct("id", "items"))
+    candidates = bucket_pairs(places.join(shared_buckets.where(~is_crowded), "bucket"), threshold)
+    pairs = candidates.join(members.toDF("id_a", "a"), "id_a").join(members.toDF("id_b", "b"), "id_b").select("a", "b")
     if not shared_buckets.where(is_crowded).isEmpty():
         crowd = places.join(shared_buckets.where(is_crowded), "bucket").select("id").distinct().join(sets, "id")
-        tile_pairs = tile_pairs.unionByName(_tiles_with_a_rare_item(materialize(crowd), threshold, tile_size))
+        meetings = _meetings(_tiles_with_a_rare_item(materialize(crowd), threshold, tile_size))
+        fitting = meetings.where(_may_match(F.size("a.items"), F.size("b.items"), threshold))
+        pairs = pairs.union(fitting.select("a", "b"))
 
-    size_a, size_b = F.size("a.items"), F.size("b.items")
-    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
     shared = F.size(F.array_intersect("a.items", "b.items"))
-    either = size_a + size_b - shared
+    either = F.size("a.items") + F.size("b.items") - shared
     return (
-        _meetings(tile_pairs)
-        .where(a_is_smaller & reaches(size_a, size_b, threshold) & reaches(shared, either, threshold))
+        pairs.where(reaches(shared, either, threshold))
         .select("a.id", "b.id", shared.cast("bigint"), shared / either)
         .toDF("set_a", "set_b", "shared", "jaccard")
         .distinct()
     )
 
 
+def bucket_pairs(places: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair `(id_a, id_b)` of `places` `(id, size, bucket)` that shares a bucket and whose sizes could match."""
+    buckets = places.groupBy("bucket").agg(F.collect_list(F.struct("id", "size")).alias("members_a"))
+    meetings = _meetings(buckets.withColumn("members_b", F.col("members_a")))
+    fitting = meetings.where(_may_match(F.col("a.size"), F.col("b.size"), threshold))
+    return fitting.select("a.id", "b.id").toDF("id_a", "id_b").distinct()
+
+
+def _may_match(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    """Whether member `a` is the smaller of the two, or the first of equals, and large enough for `b`."""
+    a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
+    return a_is_smaller & reaches(size_a, size_b, threshold)
+
+
 def _tiles_with_a_rare_item(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
     """Pairs of tiles in which every similar pair meets, with its smaller set in `members_a`.
 
