@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import Lakehouse
+from tillhouse.session import configured
 from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.raw_zone import LINE_TABLE_COLUMNS
 
@@ -60,6 +61,14 @@ def data_files(lake: Lakehouse, *tables: str) -> set[str]:
     return {file for table in tables for file in lake.read(table).inputFiles()}
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """Run a query and return how many rows its Parquet scans decoded."""
+    with configured(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result.collect()
+    scans = result._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size()))
+
+
 def started_ahead(request: pytest.FixtureRequest, parameter: str, work: Callable) -> Iterator[dict]:
     """A fixture's body: run `work` for the `parameter` of every selected test that uses it, several at a time.
 

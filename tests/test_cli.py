@@ -1,6 +1,7 @@
 """The command line, used as an operator would use it, and the reports that it runs on stored tables."""
 
 import json
+from datetime import UTC, datetime
 
 import pytest
 
@@ -28,7 +29,7 @@ def run(lake: Lakehouse, *arguments) -> int:
 
 @pytest.fixture(scope="module")
 def raw_folder(tmp_path_factory) -> str:
-    return write_files(tmp_path_factory.mktemp("raw"), RAW_FILES)
+    return write_files(tmp_path_factory.mktemp("raw"), {**RAW_FILES, "order_products_train/a.csv": ["order_id"]})
 
 
 @pytest.fixture(scope="module")
@@ -45,7 +46,8 @@ def report_results(request, published):
 
 def test_a_night_from_raw_files_to_answers(lake, raw_folder, awkward_dir, capsys):
     assert run(lake, "refresh", "--raw", raw_folder) == 0
-    assert_same_rows(presented(lake.read(TOP_PRODUCTS)), run_sql(awkward_dir, refresh_sql.TOP_PRODUCTS_FROM_FILES))
+    by_name = presented(lake.spark.table(TOP_PRODUCTS))
+    assert_same_rows(by_name, run_sql(awkward_dir, refresh_sql.TOP_PRODUCTS_FROM_FILES))
 
     assert run(lake, "report", "fact_loss_by_cause", "--save", "gold.losses") == 0
     assert lake.read("gold.losses").where("outcome = 'kept'").first().num_lines == lake.read(ORDER_FACT).count()
@@ -57,6 +59,7 @@ def test_a_night_from_raw_files_to_answers(lake, raw_folder, awkward_dir, capsys
         (["merge-catalogue"], "inserted"),
         (["quarantine"], "ecommerce_sales_repaired"),
         (["restate", "2000-01-01"], "restated"),
+        (["withdraw", "2000-01-01", "2000-01-07"], "removed_rows"),
         (["preview", CLEAN_SALES, "--rows", 1], "Bed, Bath"),
         (["tables"], "product_catalogue"),
     ):
@@ -88,7 +91,7 @@ def test_files_in_another_layout_and_files_without_a_feed(lake, tmp_path):
     raw = write_files(tmp_path / "raw", {"shop/export.csv": ["Date,Price", "2024-01-05,2"], "stores.csv": ["Id", "7"]})
     layout = tmp_path / "layout.json"
     layout.write_text(json.dumps({"ecommerce_sales": {"files": "shop/*.csv", "header_names": {"sale_date": "date"}}}))
-    assert run(lake, "bronze", "--raw", raw, "--layout", layout) == 0
+    assert run(lake, "bronze", "--raw", raw, "--layout", layout, "--allow-empty-feeds") == 0
     assert run(lake, "load", "stores.csv", "stores", "--raw", raw) == 0
     assert rows_of(lake.read("bronze.ecommerce_sales").select("sale_date", "price")) == [("2024-01-05", "2")]
     assert rows_of(lake.read("bronze.stores").select("id")) == [(7,)]
@@ -101,6 +104,24 @@ def test_nightly_merges_build_the_whole_fact(lake, awkward_dir):
     assert lake.has_batch(incremental.RECEIVED_ORDERS, 2)
 
 
+def test_merges_and_streams_take_the_bronze_tables_that_the_raw_zone_gives(lake, small_dir):
+    assert run(lake, "bronze", "--raw", small_dir) == 0
+    assert run(lake, "merge-fact", datetime.now(UTC).isoformat()) == 0
+    expected = run_sql(small_dir, refresh_sql.over_raw_files(silver_sql.ORDER_FACT))
+    assert_same_rows(lake.read(ORDER_FACT).select(FACT_COLUMNS), expected)
+    assert run(lake, "stream", "top_products") == 0
+    assert_same_rows(presented(lake.read(TOP_PRODUCTS)), run_sql(small_dir, refresh_sql.TOP_PRODUCTS_FROM_FILES))
+
+
+@pytest.mark.parametrize("command", ["refresh", "bronze"])
+def test_a_folder_that_lacks_feeds_is_refused_and_changes_nothing(spark, lake, tmp_path, caplog, command):
+    lake.write("bronze.grocery_orders", spark.range(3))
+    files = {"ecommerce_sales/a.csv": ["price"], "grocery_orders/a.csv": [], "grocery_aisles/a.CSV": ["aisle"]}
+    assert run(lake, command, "--raw", write_files(tmp_path / "raw", files)) == 1
+    assert "grocery_orders is blank" in caplog.text and caplog.text.count("is absent") == 5
+    assert lake.tables() == ["bronze.grocery_orders"] and lake.read("bronze.grocery_orders").count() == 3
+
+
 def test_a_merge_up_to_a_future_time_is_refused(lake, capsys):
     with pytest.raises(SystemExit):
         run(lake, "merge-fact", "2999-01-01")

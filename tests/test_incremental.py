@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from tests import awkward
 from tests.support import assert_same_rows, data_files, frame, rows_of, run_sql, write_table
 from tillhouse import Lakehouse
-from tillhouse.errors import DuplicateKeyError, TableError
+from tillhouse.errors import TableError
 from tillhouse.operators.columns import presented, schema_text, stamped, timestamp
 from tillhouse.plans import gold_sql, incremental, incremental_sql, silver, silver_sql
 from tillhouse.plans.fact import FACT_COLUMNS
 from tillhouse.plans.marts import monthly_by_category
 from tillhouse.plans.refresh import RunStopped, stopping_before
 from tillhouse.plans.tables import CLEAN_SALES, MONTHLY_BY_CATEGORY, ORDER_FACT
-from tillhouse.sources.feeds import ORDERS, PRODUCTS
+from tillhouse.sources import lake as lake_module
+from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 
 CUTOFFS = [datetime(2023, 12, 29), datetime(2024, 1, 2), datetime(2024, 9, 30), datetime.max]
 
@@ -48,14 +49,36 @@ def test_a_load_that_was_cut_off_is_finished_before_the_next_nights_load(spark,
     assert_same_rows(presented(lake.read(ORDER_FACT)), run_sql(awkward_dir, incremental_sql.FACT_WITH_FIRST_BATCH))
 
 
-def test_an_order_that_comes_again_in_a_later_load_is_refused(spark, tmp_path):
-    tables = awkward.tables()
-    tables[ORDERS.name].append((*tables[ORDERS.name][5][:-2], datetime(2030, 1, 1), "again.csv"))
+def test_an_order_that_comes_again_changes_its_stored_lines_and_blocks_nothing(spark, tmp_path):
+    def loaded(day: int) -> tuple:
+        return datetime(2024, 1, day), f"2024-01-0{day}.csv"
+
+    deliveries = [(1, 1, 7), (1, 2, None), (2, 1, None), (2, 2, 8), (3, 1, 9), (3, 2, 6)]
+    tables = awkward.tables() | {
+        ORDERS.name: [(order, user, "prior", 1, 0, 9, 1.0, *loaded(day)) for day, order, user in deliveries],
+        PRIOR_LINES.name: [(order, 5, 1, 0, *loaded(1)) for order in (1, 2, 3)],
+        TRAIN_LINES.name: [],
+        PRODUCTS.name: [(5, name, None, None, *loaded(day)) for day, name in ((1, "old name"), (2, "new name"))],
+    }
     for name, rows in tables.items():
         write_table(tmp_path, name, rows)
     lake = Lakehouse.temporary(spark, bronze=str(tmp_path))
-    with pytest.raises(DuplicateKeyError, match="order_id"):
-        incremental.catch_up_fact(lake, [datetime(2029, 1, 1), datetime.max])
+    for day, users in ((2, {1: 7}), (3, {2: 8}), (4, {1: 9, 2: 6})):
+        incremental.catch_up_fact(lake, [datetime(2024, 1, day)])
+        stored = rows_of(lake.read(ORDER_FACT).select("order_id", "user_id", "product_name"))
+        assert stored == [(order, user, "new name") for order, user in users.items()]
+        waiting = rows_of(lake.read(incremental.WAITING_LINES).select("order_id"))
+        assert waiting == [(order,) for order in (1, 2, 3) if order not in users]
+
+
+def test_one_days_load_leaves_most_files_of_the_fact_untouched(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(lake_module, "ROWS_PER_FILE", (2000, 2000))
+    lake = Lakehouse.temporary(spark, bronze=medium_dir)
+    incremental.catch_up_fact(lake, [datetime(2024, 6, 1)])
+    files, rows = data_files(lake, ORDER_FACT), lake.read(ORDER_FACT).count()
+    incremental.catch_up_fact(lake, [datetime(2024, 6, 2)])
+    assert lake.read(ORDER_FACT).count() > rows
+    assert len(files) > 25 and len(files - data_files(lake, ORDER_FACT)) <= 3
 
 
 def test_loads_are_not_merged_into_a_fact_from_a_full_run(spark, awkward_dir):

@@ -1,5 +1,7 @@
 """Stored tables: overwriting, merging and appending, also when a write is cut off."""
 
+from contextlib import suppress
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -9,7 +11,8 @@ from tests.support import data_files, frame, rows_of
 from tillhouse import Lakehouse
 from tillhouse.errors import TableError
 from tillhouse.sources import lake as lake_module
-from tillhouse.sources.catalog import register_tables
+from tillhouse.sources.catalog import named, register_tables
+from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import materialize
 
 SCHEMA = "part string, id int, value string"
@@ -26,23 +29,28 @@ def test_overwrite_leaves_nothing_of_the_old_version(spark, lake):
     assert not old_files & data_files(lake, "silver.t")
 
 
-def test_a_failed_write_is_never_read(spark, lake):
-    lake.write("gold.t", spark.range(2))
+def failing(spark):
+    return spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()).toDF("other")
+
+
+def test_a_failed_write_leaves_the_old_version_and_nothing_of_its_own(spark, lake):
     with pytest.raises(Exception, match="broken"):
-        lake.write("gold.t", spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
-    assert lake.tables() == []
+        lake.write("gold.t", failing(spark))
     with pytest.raises(TableError, match="missing or half-written"):
         lake.read("gold.t")
-    with pytest.raises(TableError, match="missing or half-written"):
-        lake.upsert("gold.t", spark.range(1), ["id"])
 
-
-def test_a_published_table_outlasts_a_failed_successor_and_may_feed_the_next(spark, lake):
-    lake.publish("gold.t", spark.range(2))
+    lake.write("gold.t", spark.range(2))
     with pytest.raises(Exception, match="broken"):
-        lake.publish("gold.t", spark.range(9).where(F.assert_true(F.col("id") < 8, "broken").isNull()))
-    assert lake.publish("gold.t", lake.read("gold.t").withColumn("next", F.col("id") + 1)) == ("gold.t", 2, 2)
+        lake.write("gold.t", failing(spark))
+    assert lake.read("gold.t").columns == ["id"] and rows_of(lake.read("gold.t")) == [(0,), (1,)]
+    assert (lake.root / "gold/_staging/t").names() == []
+
+
+def test_a_table_may_feed_its_successor_and_its_old_rows_stay_within_reach(spark, lake):
+    lake.write("gold.t", spark.range(2))
+    assert lake.write("gold.t", lake.read("gold.t").withColumn("next", F.col("id") + 1)) == ("gold.t", 2, 2)
     assert rows_of(lake.read("gold.t")) == [(0, 1), (1, 2)]
+    assert rows_of(lake.read_previous("gold.t")) == [(0,), (1,)]
 
 
 def test_upsert_rewrites_only_changed_partitions(spark, lake):
@@ -55,23 +63,62 @@ def test_upsert_rewrites_only_changed_partitions(spark, lake):
 
 
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
-def test_an_upsert_cut_off_while_replacing_files_loses_nothing(spark, lake, monkeypatch, partition_by):
-    lake.write("silver.t", frame(spark, SCHEMA, ROWS), partition_by)
-    save = lake_module._save
-
-    def save_one_row_and_fail(rows, folder, *arguments, **options):
-        if str(folder) != str(lake.location("silver.t")):
-            return save(rows, folder, *arguments, **options)
-        save(rows.limit(1), folder, *arguments, **options)
-        raise ConnectionError
-
-    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(lake_module, "_save", save_one_row_and_fail)
-        lake.upsert("silver.t", frame(spark, SCHEMA, [("007", 2, "C")]), ["id"])
-    assert not lake.exists("silver.t")
-
-    lake.upsert("silver.t", frame(spark, SCHEMA, [("x", 4, "e")]), ["id"])
-    assert [value for (value,) in rows_of(lake.read("silver.t").select("value"))] == list("Cabde")
+@pytest.mark.parametrize("whole", [True, False], ids=["overwrite", "upsert"])
+def test_a_stop_at_any_rename_leaves_the_old_rows_or_the_new(spark, lake, monkeypatch, whole, partition_by):
+    changes, move, outcomes = [("007", 2, "C"), ("y", 4, "e")], Location.move_to, []
+    new_rows = changes if whole else [*ROWS[:2], changes[0], ROWS[3], changes[1]]
+
+    def change(table):
+        rows = frame(spark, SCHEMA, changes)
+        return lake.write(table, rows) if whole else lake.upsert(table, rows, ["id"])
+
+    def move_or_stop(source, target):
+        if next(moves) == len(outcomes):
+            raise KeyboardInterrupt
+        move(source, target)
+
+    for table in (f"silver.t{number}" for number in count()):
+        lake.write(table, frame(spark, SCHEMA, ROWS), partition_by)
+        moves = count()
+        with monkeypatch.context() as patch, suppress(KeyboardInterrupt):
+            patch.setattr(Location, "move_to", move_or_stop)
+            change(table)
+            break
+        outcomes.append([ROWS, new_rows].index(rows_of(lake.read(table))))
+        change(table)
+        assert rows_of(lake.read(table)) == new_rows
+    assert outcomes == sorted(outcomes) and set(outcomes) == {0, 1}
+
+
+def test_merges_and_deletions_write_only_files_with_a_changed_row_and_each_row_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "ROWS_PER_FILE", (100, 100))
+    lake.upsert("silver.t", spark.range(1000).withColumn("value", F.lit(0)), ["id"])
+    before, save, saved = data_files(lake, "silver.t"), lake_module._save, []
+    monkeypatch.setattr(lake_module, "_save", lambda rows, *place: (saved.append(rows.count()), save(rows, *place)))
+
+    lake.upsert("silver.t", spark.range(995, 1020).withColumn("value", F.lit(1)), ["id"])
+    lake.delete_keys("silver.t", spark.range(3), ["id"])
+    lake.delete_where("silver.t", F.col("id") == 500)
+    assert (len(before), len(before - data_files(lake, "silver.t"))) == (10, 3)
+    assert len(saved) == 3 and sum(saved) < 400
+    assert rows_of(lake.read("silver.t")) == [(n, int(n >= 995)) for n in range(3, 1020) if n != 500]
+
+
+def test_files_do_not_multiply_with_tasks_and_partitions(spark, lake):
+    lake.upsert("silver.t", spark.range(0, 800, 1, 8).withColumn("part", F.col("id") % 8), ["id"], ["part"])
+    assert len(data_files(lake, "silver.t")) == 8
+
+
+def test_scattered_changes_are_appended_and_compacted_once_they_outgrow_the_table(spark, lake, monkeypatch):
+    monkeypatch.setattr(lake_module, "BATCHES_PER_COMPACTION", 2)
+    expected, kept = {}, []
+    for batch_id, step in [(0, 1), (1, 500), (2, 700), (3, 1), (3, 1), (4, 900)]:
+        lake.upsert_batch("gold.t", spark.range(0, 5000, step).withColumn("value", F.lit(batch_id)), ["id"], batch_id)
+        expected |= dict.fromkeys(range(0, 5000, step), batch_id)
+        assert rows_of(lake.read("gold.t")) == list(expected.items())
+        kept.append(lake.batches("gold.t"))
+    assert kept == [[0], [0, 1], [0, 1, 2], [3], [3], [3, 4]] and len(data_files(lake, "gold.t")) == 2
+    assert register_tables(lake, "log_") == ["log_gold.t_changes"]
 
 
 def test_a_batch_is_appended_once(spark, lake):
@@ -115,13 +162,27 @@ def test_registered_tables_answer_plain_sql_and_follow_a_new_schema(spark, lake)
     assert rows_of(lake.read("silver.t")) == ROWS
 
 
+def test_a_named_table_follows_every_kind_of_write_by_itself(spark, lake):
+    lake = named(lake, "live_")
+    for write in (
+        lambda: lake.write("gold.t", spark.range(2)),
+        lambda: lake.write("gold.t", spark.range(5)),
+        lambda: lake.write("gold.t", frame(spark, SCHEMA, ROWS), ["part"]),
+        lambda: lake.upsert("gold.t", frame(spark, SCHEMA, [("new", 9, "z"), ("x", 3, "D")]), ["id"]),
+    ):
+        write()
+        assert rows_of(spark.table("live_gold.t").select(lake.read("gold.t").columns)) == rows_of(lake.read("gold.t"))
+
+
 def test_registering_never_replaces_a_table_that_the_catalog_owns(spark, lake):
     spark.sql("CREATE SCHEMA owned_gold")
     spark.range(3).write.saveAsTable("owned_gold.t")
     lake.write("gold.t", spark.range(1))
     with pytest.raises(TableError, match="of its own"):
         register_tables(lake, "owned_")
-    assert spark.table("owned_gold.t").count() == 3
+    with pytest.raises(TableError, match="of its own"):
+        named(lake, "owned_").write("gold.t", spark.range(2))
+    assert (spark.table("owned_gold.t").count(), lake.read("gold.t").count()) == (3, 1)
 
 
 def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
+from datetime import date
 
 import pytest
 
@@ -9,8 +10,8 @@ from tests import awkward
 from tests.support import data_files, rows_of, write_table
 from tillhouse import Lakehouse
 from tillhouse.errors import DuplicateKeyError, RunConflictError, SchemaError, TableError
-from tillhouse.plans import gold, silver
-from tillhouse.plans.journal import Attempt
+from tillhouse.plans import bronze, gold, silver, withdrawal
+from tillhouse.plans.journal import Attempt, exclusive, finished_tables
 from tillhouse.plans.refresh import RunStopped, refresh, stopping_before
 from tillhouse.plans.tables import CLEAN_SALES, GOLD_TABLES, ORDER_FACT, TOP_PRODUCTS
 from tillhouse.sources.feeds import AISLES, DEPARTMENTS, FEEDS, GROCERY_FEEDS, ORDERS, PRODUCTS, SALES
@@ -110,6 +111,36 @@ def test_tables_of_an_earlier_run_are_untouched_by_a_failure_but_not_taken_as_do
     assert contents(lake) == undisturbed
 
 
+def test_reloading_bronze_makes_a_resumed_run_redo_silver_and_gold(spark, lake, awkward_dir, small_dir, undisturbed):
+    with pytest.raises(RunStopped):
+        refresh(stopping_before(lake, TOP_PRODUCTS), awkward_dir)
+    with exclusive(lake) as held:
+        bronze.load_bronze(held, bronze.prepare(held, small_dir))
+    assert attempts_by_layer(refresh(lake, small_dir, resume=True)) == [("bronze", 2), ("gold", 3), ("silver", 3)]
+    assert contents(lake) == undisturbed
+
+    lake.write(CLEAN_SALES, spark.range(1))
+    assert set(finished_tables(lake)) == {feed.table for feed in FEEDS}
+
+
+def test_a_withdrawal_that_is_stopped_and_repeated_equals_a_build_without_those_loads(spark, lake, small_dir):
+    rebuilt = Lakehouse.temporary(spark)
+    for feed, rows in zip(FEEDS, bronze.read_bronze_folder(spark, small_dir, *FEEDS)):
+        lake.write(feed.table, rows)
+        others = rows.where("date(_ingest_ts) NOT BETWEEN '2024-03-01' AND '2024-05-31'")
+        rebuilt.write(feed.table, rows if feed in (PRODUCTS, AISLES, DEPARTMENTS) else others)
+    for target in (lake, rebuilt):
+        silver.write_silver(target)
+        gold.publish_gold(target)
+
+    period = date(2024, 3, 1), date(2024, 5, 31)
+    with pytest.raises(RunStopped):
+        withdrawal.withdraw_loads(stopping_before(lake, ORDERS.table), *period)
+    report = withdrawal.withdraw_loads(lake, *period)
+    assert rows_of(report.where("layer = 'bronze' AND removed_rows > 0").select("table_name")) == [(ORDERS.name,)]
+    assert contents(lake) == contents(rebuilt)
+
+
 def test_a_target_has_one_run_at_a_time(lake, small_dir):
     with Attempt(lake), pytest.raises(RunConflictError):
         refresh(lake, small_dir)

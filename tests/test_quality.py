@@ -1,8 +1,10 @@
 """Quality jobs on a few rows whose right answer is plain to see. The damaged values are made up for the tests."""
 
+import os
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of, write_files
 from tillhouse import Lakehouse
@@ -12,7 +14,6 @@ from tillhouse.plans import gold, silver
 from tillhouse.plans.tables import CLEAN_SALES, TOP_PRODUCTS
 from tillhouse.quality import catalogue, loads, published, raw_files, repairs
 from tillhouse.sources.feeds import AUDIT_COLUMNS, PRODUCTS, SALES
-from tillhouse.sources.scratch import materialize
 
 
 def test_only_unambiguous_notations_are_repaired(spark):
@@ -54,6 +55,13 @@ def test_a_copy_is_found_even_if_cut_off_or_sorted_but_not_across_feeds(spark, t
     ]
 
 
+def test_the_file_that_landed_later_is_the_copy_whatever_its_name(spark, tmp_path):
+    original, copy = "grocery_aisles/x.csv", "grocery_aisles/x copy.csv"
+    folder = write_files(tmp_path, dict.fromkeys([original, copy], ["aisle_id", "1"]))
+    os.utime(tmp_path / original, (0, 1_000_000))
+    assert rows_of(raw_files.copied_raw_files(spark, folder).select("file_path", "copy_of")) == [(copy, original)]
+
+
 def test_missing_and_unusual_loads_are_flagged(spark):
     rows_per_day = [1, *[10] * 14, 0, 0, 30, 2, 10]
     rows = [
@@ -104,8 +112,9 @@ def test_gold_that_lost_rows_or_fell_behind_silver_is_named(spark, awkward_dir):
     gold.publish_gold(lake)
     published.verify_gold(lake)
 
-    lake.write(TOP_PRODUCTS, materialize(lake.read(TOP_PRODUCTS).limit(19)))
-    lake.write(CLEAN_SALES, materialize(lake.read(CLEAN_SALES).where("units_sold != 3")))
-    assert rows_of(published.reconcile_gold(lake).where("agrees").select("table_name")) == [("orders_by_dow_hour",)]
-    with pytest.raises(ControlTotalError, match="top_products has 19 rows .* silver gives 20"):
+    lake.write(TOP_PRODUCTS, lake.read(TOP_PRODUCTS).limit(19).withColumn("unique_customers", F.lit(None).cast("long")))
+    lake.write(CLEAN_SALES, lake.read(CLEAN_SALES).where("units_sold != 3"))
+    current = published.reconcile_gold(lake).where("NOT is_behind").select("table_name")
+    assert rows_of(current) == [("orders_by_dow_hour",)]
+    with pytest.raises(ControlTotalError, match="top_products has 19 rows .* gives 20: 1 missing, 0 extra, 19 changed"):
         published.verify_gold(lake)

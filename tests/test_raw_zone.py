@@ -6,7 +6,7 @@ from datetime import UTC, date, datetime, timedelta
 import pytest
 
 from tests.awkward import RAW_FILES
-from tests.support import assert_same_rows, rows_of, write_files
+from tests.support import assert_same_rows, rows_of, write_files, write_table
 from tillhouse import Lakehouse, open_raw_zone
 from tillhouse.errors import RawZoneError, SchemaError
 from tillhouse.plans import bronze, refresh
@@ -149,3 +149,31 @@ def test_undeclared_files_get_the_types_that_fit_all_of_them(spark, tmp_path):
         (2, None, None, None, None, None),
         (3_000_000_000, None, None, None, "A7", None),
     ]
+
+
+def test_names_that_spark_hides_are_listed_and_loaded_or_named_in_an_error(spark, lake, tmp_path):
+    names = ["a.csv", "_b.csv", ".c d.csv", "_e=f.csv"]
+    files = {f"grocery_aisles/{name}": ["aisle_id;aisle", f"{number};x"] for number, name in enumerate(names)}
+    others = {"_old/+deep/.g.csv": ["x"], "grocery_aisles/_SUCCESS": []}
+    zone = open_raw_zone(spark, write_files(tmp_path / "raw", files | others))
+    listed = dict(rows_of(bronze.list_files(zone).select("file_path", "line_count")))
+    assert listed == {path: len(lines) for path, lines in (files | others).items()}
+
+    bronze.load_bronze(lake, zone, [AISLES])
+    assert rows_of(lake.read(AISLES.table).select("aisle_id", "_source_file")) == list(enumerate(files))
+    with pytest.raises(RawZoneError, match="_b.csv"):
+        zone.line_stream([AISLES.pattern])
+
+
+def test_a_header_after_thousands_of_blank_lines_is_found(spark, lake, tmp_path):
+    path, lines = "grocery_aisles/a.csv", [*[" "] * 5000, "aisle;aisle_id", "tins;1"]
+    write_table(tmp_path / "table", "raw_lines", [(path, *line, datetime(2024, 1, 1)) for line in enumerate(lines, 1)])
+    for folder in (write_files(tmp_path / "files", {path: lines}), str(tmp_path / "table")):
+        bronze.load_bronze(lake, open_raw_zone(spark, folder), [AISLES])
+        assert rows_of(lake.read(AISLES.table).select(*AISLES.columns)) == [(1, "tins")]
+
+
+def test_a_file_of_thousands_of_columns_loads(spark, tmp_path):
+    names = [f"c{number}" for number in range(2001)]
+    loaded = bronze.bronze_inferred_load(spark, write_files(tmp_path, {"a.csv": [",".join(names)] * 2}), "*.csv")
+    assert rows_of(loaded) == [(*names, "a.csv")]

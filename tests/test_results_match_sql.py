@@ -20,6 +20,8 @@ from tillhouse.plans import (
     serving_sql,
     silver,
     silver_sql,
+    withdrawal,
+    withdrawal_sql,
 )
 from tillhouse.quality import (
     catalogue,
@@ -118,6 +120,8 @@ EXPECTED = {
     affinity.association_rules: affinity_sql.ASSOCIATION_RULES,
     affinity.product_families: affinity_sql.PRODUCT_FAMILIES,
     substitutes.product_substitutes: substitutes_sql.PRODUCT_SUBSTITUTES,
+    withdrawal.load_withdrawal: withdrawal_sql.CHANGES_BY_TABLE,
+    grocery.reorder_flag_audit: grocery_sql.REORDER_FLAG_CHECKS,
 }
 
 

@@ -1,24 +1,27 @@
 """What must hold for the jobs to work on a cluster: the shape of their plans, and where their working data goes."""
 
 import re
+from fractions import Fraction
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import LONG_MAX, LONG_MIN
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_scanned
 from tillhouse import open_raw_zone
 from tillhouse.errors import TillhouseError
 from tillhouse.operators.columns import utc_now
-from tillhouse.operators.joins import in_partitions_of, join_strategy, near_values_of
+from tillhouse.operators.joins import in_partitions_of, join_strategy, measured, near_values_of
 from tillhouse.operators.parallelism import TASK, deal, task_count
+from tillhouse.operators.similarity import bucket_pairs
 from tillhouse.plans.bronze import read_bronze_folder
-from tillhouse.plans.fact import best_copies, load_purchases, union_lines
+from tillhouse.plans.fact import best_copies, lines_with_orders, load_purchases, union_lines
 from tillhouse.plans.sales import PARSERS, load_clean_sales
 from tillhouse.sources.delimited import feed_records, file_layouts
 from tillhouse.sources.feeds import PRIOR_LINES, TRAIN_LINES
 from tillhouse.sources.scratch import shared_folder
+from tillhouse.streaming import top_products
 
 
 @pytest.fixture
@@ -48,6 +51,51 @@ def test_copies_of_a_line_are_thinned_out_before_the_shuffle(spark, small_dir, p
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
+@pytest.mark.parametrize("hot_order", [False, True])
+def test_lines_are_shuffled_once_for_orders_that_are_not_broadcast_and_a_hot_order_is_split(spark, plan_of, hot_order):
+    session = spark.newSession()
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "20k")
+    order_id = f"if({hot_order} AND id % 3 > 0, 0, id div 10) AS order_id"
+    lines = session.range(90_000).selectExpr(order_id, "id AS product_id", "id % 7 AS add_to_cart_order")
+    lines = lines.selectExpr("*", "product_id % 2 AS reordered", "false AS from_train")
+    orders = session.range(9_000).selectExpr("id AS order_id", "id AS user_id", "1D AS days_since_prior_order")
+    catalogue = measured(session.range(90_000).toDF("product_id"))
+    fact = lines_with_orders(lines, orders, "merge").join(catalogue, "product_id")
+
+    assert len(fact.collect()) == 90_000
+    plan = plan_of(fact).partition("Initial Plan")[0]
+    keys = [re.findall(r"(\w+)#", found) for found in re.findall(r"Exchange hashpartitioning\((.*?)\)", plan)]
+    assert sorted(keys) == [["order_id"]] * 2 + [["order_id", "product_id"]] * hot_order
+    assert ("skew=true" in plan) == hot_order
+
+
+def test_headers_are_found_from_first_lines_that_the_scan_picks_out(spark, medium_dir, plan_of):
+    zone = open_raw_zone(spark, medium_dir)
+    leading = zone.leading_lines()
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(line_no,1\)", plan_of(leading, "formatted"))
+    assert leading.count() < zone.lines().count() / 5
+
+
+def test_sets_that_share_buckets_are_paired_once_by_id_and_size_alone(spark):
+    places = [(member, size, bucket) for member, size in ((1, 20), (2, 10), (3, 9)) for bucket in range(5)]
+    pairs = bucket_pairs(frame(spark, "id bigint, size int, bucket bigint", places), Fraction(1, 2))
+    assert rows_of(pairs) == [(2, 1), (3, 2)]
+
+
+def test_one_late_file_name_pulls_in_only_its_own_rows(spark, lake):
+    names = spark.range(10_000).select("id", F.format_string("sales/%05d.csv", "id").alias("name"))
+    lake.write("silver.t", names)
+    assert lake.read("silver.t").where(near_values_of(names.where("id = 3 OR id >= 9900"), "name")).count() == 101
+
+
+def test_a_new_leaders_customers_are_counted_without_reading_those_of_all_products(spark, lake):
+    pairs = spark.range(500_000).selectExpr("id % 1000 AS product_id", "id AS user_id")
+    lake.upsert_batch(top_products.PRODUCT_CUSTOMERS, pairs, pairs.columns, 0)
+    customers = top_products.count_customers(lake, [417])
+    assert rows_scanned(customers) < 70_000 and rows_of(customers) == [(417, 500)]
+
+
 def test_a_report_reads_only_the_columns_it_needs_and_forces_no_broadcast(scattered, small_dir, plan_of):
     plan = plan_of(load_purchases(scattered, small_dir).groupBy("user_id").count(), "formatted")
     read = {name for schema in re.findall(r"ReadSchema: (.*)", plan) for name in re.findall(r"(\w+):", schema)}

@@ -109,6 +109,14 @@ def test_customers_stay_single_when_the_stream_moves_to_a_larger_cluster(spark,
     assert_same_rows(presented(streamed.read(orders.CUSTOMER_STATE)), run_sql(bronze_dir, results_sql.CUSTOMER_STATE))
 
 
+def test_a_batch_of_orders_adds_one_file_of_customers_and_changes_none(streamed, bronze_dir):
+    files = set()
+    for _ in waves(bronze_dir, ORDERS):
+        wait_for(orders.start_customer_state(streamed))
+        before, files = files, data_files(streamed, orders.CUSTOMER_STATE)
+        assert before < files and len(files - before) == 1
+
+
 def test_top_products_are_exact_after_every_batch(streamed, bronze_dir, unconfirmed_second_batch):
     leaders = set()
     for _ in waves(bronze_dir, PRIOR_LINES, TRAIN_LINES):

@@ -4,21 +4,21 @@ import json
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from tillhouse.errors import RawZoneError, TillhouseError
-from tillhouse.plans import bronze, gold, incremental, refresh, serving, silver
+from tillhouse.plans import bronze, gold, incremental, refresh, serving, silver, withdrawal
 from tillhouse.plans.journal import exclusive
 from tillhouse.plans.tables import stored_row_counts
 from tillhouse.quality import published, repairs
 from tillhouse.quality.sales import write_quarantine
 from tillhouse.reports import RAW_CHECKS, REPORTS
 from tillhouse.session import build_session
-from tillhouse.sources.catalog import register_tables
+from tillhouse.sources.catalog import named, register_tables
 from tillhouse.sources.feeds import FEEDS, PRODUCTS, Feed, feeds_with_layout
 from tillhouse.sources.lake import Lakehouse
 from tillhouse.sources.raw_zone import open_raw_zone
@@ -47,7 +47,7 @@ def _feeds(args: Namespace) -> tuple[Feed, ...]:
 
 def _refresh(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Rebuild all thirteen tables from the raw files."""
-    return refresh.refresh(lake, args.raw, _feeds(args), args.resume, args.take_over)
+    return refresh.refresh(lake, args.raw, _feeds(args), args.resume, args.take_over, not args.allow_empty_feeds)
 
 
 def _status(lake: Lakehouse, _: Namespace) -> DataFrame:
@@ -57,8 +57,11 @@ def _status(lake: Lakehouse, _: Namespace) -> DataFrame:
 
 def _bronze(lake: Lakehouse, args: Namespace) -> DataFrame:
     """Load the raw files into the seven bronze tables."""
+    zone = bronze.prepare(lake, args.raw)
     with exclusive(lake, args.take_over) as lake:
-        written = bronze.load_bronze(lake, bronze.prepare(lake, args.raw), _feeds(args))
+        if not args.allow_empty_feeds:
+            bronze.require_feeds(zone, _feeds(args))
+        written = bronze.load_bronze(lake, zone, _feeds(args))
     return bronze.summarize_load(lake.spark, written)
 
 
@@ -110,6 +113,11 @@ def _restate(lake: Lakehouse, args: Namespace) -> DataFrame:
         return incremental.restate_months(lake, args.since)
 
 
+def _withdraw(lake: Lakehouse, args: Namespace) -> DataFrame:
+    """Take the sales, orders and lines that were loaded on some days back out of all layers."""
+    return withdrawal.withdraw_loads(lake, args.first_day, args.last_day, args.take_over)
+
+
 def _stream(lake: Lakehouse, args: Namespace) -> None:
     """Run streaming jobs, each named after those that it follows."""
     starters = dict(STREAMS)
@@ -146,7 +154,7 @@ def _sql(lake: Lakehouse, args: Namespace) -> DataFrame:
 
 
 def _register(lake: Lakehouse, args: Namespace) -> None:
-    """List the tables in the session's catalog, for SQL clients and dashboards."""
+    """Enter all stored tables in the session's catalog, as a new metastore needs it."""
     log.info("registered %s", ", ".join(register_tables(lake, args.prefix)))
 
 
@@ -167,13 +175,16 @@ def _past_time(text: str) -> datetime:
 
 
 def _parser() -> ArgumentParser:
-    common, raw, layout, holds_target = (ArgumentParser(add_help=False) for _ in range(4))
+    common, raw, layout, holds_target, full_load = (ArgumentParser(add_help=False) for _ in range(5))
     common.add_argument("--target", required=True, help="the lakehouse's folder")
     common.add_argument("--bronze", help="a folder of bronze tables to read instead of the target's own")
     common.add_argument("--save", metavar="LAYER.NAME", help="store the result as a table instead of showing it")
     common.add_argument("--rows", type=int, default=20, help="how many rows of the result to show")
     common.add_argument("--master", help="where Spark runs, unless spark-submit says so")
     common.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
+    common.add_argument("--prefix", default="", help="put before each layer's name in the session's catalog")
+    common.add_argument("--no-catalog", action="store_true", help="don't enter written tables in the catalog")
+    full_load.add_argument("--allow-empty-feeds", action="store_true", help="load although a feed has no file")
     raw.add_argument("--raw", required=True, help="the folder of raw files")
     layout.add_argument("--layout", type=Path, help="a JSON file that says where each feed's files lie")
     holds_target.add_argument("--take-over", action="store_true", help="start although a dead run holds the target")
@@ -186,10 +197,10 @@ def _parser() -> ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    command = add("refresh", _refresh, raw, layout, holds_target)
+    command = add("refresh", _refresh, raw, layout, holds_target, full_load)
     command.add_argument("--resume", action="store_true", help="start at the layer that the last run didn't finish")
     add("status", _status)
-    add("bronze", _bronze, raw, layout, holds_target)
+    add("bronze", _bronze, raw, layout, holds_target, full_load)
     command = add("load", _load, raw)
     command.add_argument("files", help="a pattern below the raw folder, such as 'stores/*.csv'")
     command.add_argument("name", help="the table's name in the bronze layer")
@@ -204,6 +215,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("until", type=_past_time, help="the UTC time up to which loads are complete")
     command = add("restate", _restate, holds_target)
     command.add_argument("since", type=_past_time, help="the UTC time from which loaded sales are new")
+    command = add("withdraw", _withdraw, holds_target)
+    command.add_argument("first_day", type=date.fromisoformat, help="the first UTC day of the faulty loads")
+    command.add_argument("last_day", type=date.fromisoformat, help="their last day")
     command = add("stream", _stream, layout)
     command.add_argument("names", nargs="+", choices=["bronze", *STREAMS], metavar="NAME", help="%(choices)s")
     command.add_argument("--raw", help="the folder of raw files, for the bronze stream")
@@ -215,7 +229,7 @@ def _parser() -> ArgumentParser:
     add("tables", _tables)
     add("preview", _preview).add_argument("table", metavar="LAYER.NAME")
     add("sql", _sql).add_argument("query")
-    add("register", _register).add_argument("--prefix", default="", help="put before each layer's name")
+    add("register", _register)
     return parser
 
 
@@ -226,10 +240,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
     lake = Lakehouse(spark, args.target, {"bronze": args.bronze} if args.bronze else None)
+    if not args.no_catalog:
+        lake = named(lake, args.prefix)
     try:
         result = args.run(lake, args)
         if result is not None and args.save:
-            lake.publish(args.save, result)
+            lake.write(args.save, result)
         elif result is not None:
             result.show(args.rows, truncate=60)
     except TillhouseError as error:

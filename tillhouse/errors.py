@@ -9,6 +9,10 @@ class RawZoneError(TillhouseError):
     """The raw zone is missing or can't be listed."""
 
 
+class MissingFeedError(RawZoneError):
+    """A feed has no file with a header, so loading would empty its table."""
+
+
 class TableError(TillhouseError):
     """A table is missing, half-written, read-only or wrongly named."""
 

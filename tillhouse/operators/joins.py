@@ -6,9 +6,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 MAX_BROADCAST_BYTES = 16 * 2**20
 RANGES_PER_FILTER = 16
+NAMES_PER_FILTER = 20_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,16 +18,23 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def join_strategy(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> str:
+def row_bytes(table: DataFrame) -> Column:
+    """How much memory a row of a flat table takes."""
+    texts = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    return F.octet_length(texts) + 8 * (len(table.columns) + 1)
+
+
+def join_strategy(side: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, size: int | None = None) -> str:
     """The hint for a join with a flat table: `broadcast` if its rows take at most `max_bytes`, else `merge`.
 
     Spark would go by the size of compressed files, and can then take millions of rows, even those of the larger
-    side, for a small table. A session that has turned broadcasts off gets none.
+    side, for a small table. A session that has turned broadcasts off gets none. A caller that already has the sum
+    of the `row_bytes` passes it as `size`.
     """
     if side.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return "merge"
-    texts = F.concat_ws("", *(name for name, kind in side.dtypes if kind == "string"))
-    (size,) = side.agg(F.sum(F.octet_length(texts) + 8 * (len(side.columns) + 1))).first()
+    if size is None:
+        (size,) = side.agg(F.sum(row_bytes(side))).first()
     return "broadcast" if (size or 0) <= max_bytes else "merge"
 
 
@@ -53,15 +62,16 @@ def in_partitions_of(table: DataFrame, changes: DataFrame, partition_by: Sequenc
 
 
 def near_values_of(changes: DataFrame, column: str) -> Column:
-    """A filter of a few ranges that together cover every value that `changes` has in a number or text `column`.
+    """A filter that covers every value that `changes` has in `column`, and lets Parquet skip most other files.
 
-    Ids and file names grow as data arrives, so Parquet statistics let it skip most files of a stored table. A row
-    that comes years late adds a range of its own, where one range over all values would take in all those years.
+    Numbers are covered by a few ranges. Ids grow as data arrives, and one that comes years late adds a range of its
+    own. Other values, such as file names, are listed one by one; if they are too many for that, every row passes.
     """
+    values = changes.select(column).dropna()
+    if not isinstance(values.schema[column].dataType, NumericType):
+        names = [name for (name,) in values.distinct().take(NAMES_PER_FILTER + 1)]
+        return F.col(column).isin(names) if len(names) <= NAMES_PER_FILTER else F.lit(True)
     extremes = F.min(column), F.max(column)
-    if dict(changes.dtypes)[column] == "string":
-        stretch = F.pmod(F.hash(column), F.lit(RANGES_PER_FILTER))
-    else:
-        stretch = F.width_bucket(column, *map(F.lit, changes.agg(*extremes).first()), RANGES_PER_FILTER)
-    ranges = changes.dropna(subset=column).groupBy(stretch).agg(*extremes).collect()
+    stretch = F.width_bucket(column, *map(F.lit, values.agg(*extremes).first()), RANGES_PER_FILTER)
+    ranges = values.groupBy(stretch).agg(*extremes).collect()
     return reduce(operator.or_, (F.col(column).between(low, high) for _, low, high in ranges), F.lit(False))

@@ -3,21 +3,32 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.errors import MissingFeedError
+from tillhouse.functions.fields import is_blank
 from tillhouse.operators.columns import conform, literal_rows, lower_case_columns, utc_now
 from tillhouse.operators.dedup import latest_delivery
 from tillhouse.operators.joins import union_all
 from tillhouse.session import run_together
-from tillhouse.sources.delimited import feed_records, file_layouts
+from tillhouse.sources.delimited import feed_records, file_layouts, with_feed_name
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRIOR_LINES, PRODUCTS, SALES, TRAIN_LINES, Feed
 from tillhouse.sources.inference import infer_columns
 from tillhouse.sources.lake import Lakehouse, Written
 from tillhouse.sources.raw_zone import RawZone, open_raw_zone
 
 
+class FeedStatus(NamedTuple):
+    """A feed is `absent` without any file, `blank` if none of its files has a header, and else `ready`."""
+
+    table_name: str
+    num_files: int
+    status: str
+
+
 def prepare(lake: Lakehouse, raw_folder: str) -> RawZone:
     """Check that the raw zone can be read, create the layers that are missing, and return the zone."""
     zone = open_raw_zone(lake.spark, raw_folder)
@@ -38,9 +49,26 @@ def list_files(zone: RawZone) -> DataFrame:
     )
 
 
+def feed_statuses(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> list[FeedStatus]:
+    """Whether each feed has anything to load. A header without records is enough."""
+    filled = zone.leading_lines([feed.pattern for feed in feeds]).where(~is_blank(F.col("line_text")))
+    headed = filled.select("file_path", F.lit("ready").alias("status")).distinct()
+    files = with_feed_name(zone.paths([feed.pattern for feed in feeds]), feeds).join(headed, "file_path", "left")
+    totals = files.groupBy("table_name").agg(F.count("*"), F.coalesce(F.max("status"), F.lit("blank")))
+    found = {name: state for name, *state in totals.collect()}
+    return [FeedStatus(feed.name, *found.get(feed.name, (0, "absent"))) for feed in feeds]
+
+
+def require_feeds(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> None:
+    """Stop unless all feeds are ready, so that a wrong or incomplete folder can't empty the tables."""
+    missing = [f"{name} is {status}" for name, _, status in feed_statuses(zone, feeds) if status != "ready"]
+    if missing:
+        raise MissingFeedError(f"nothing was loaded, because {', '.join(missing)}")
+
+
 def load_bronze(lake: Lakehouse, zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> list[Written]:
     """Overwrite each feed's bronze table with all records of its files. The whole load has one `_ingest_ts`."""
-    layouts = file_layouts(zone.lines([feed.pattern for feed in feeds]), feeds)
+    layouts = file_layouts(zone.leading_lines([feed.pattern for feed in feeds]), feeds)
     ingest_ts = utc_now()
 
     def load(feed: Feed) -> Written:
@@ -52,7 +80,7 @@ def load_bronze(lake: Lakehouse, zone: RawZone, feeds: Sequence[Feed] = FEEDS) -
 def load_undeclared(lake: Lakehouse, zone: RawZone, files: str, name: str) -> Written:
     """Load the files that match pattern `files` into `bronze.NAME`, inferring columns and types from them."""
     feed, lines = Feed(name, {}, files=files), zone.lines([files])
-    layouts = file_layouts(lines, [feed])
+    layouts = file_layouts(zone.leading_lines([files]), [feed])
     feed = replace(feed, columns=infer_columns(lines, layouts))
     return lake.write(feed.table, feed_records(lines, layouts, feed, utc_now()))
 
@@ -78,6 +106,11 @@ def current_rows(feed: Feed, rows: DataFrame) -> DataFrame:
     return latest_delivery(rows, feed.key) if feed.key else rows
 
 
+def read_current(lake: Lakehouse, *feeds: Feed) -> list[DataFrame]:
+    """The `current_rows` of the feeds' bronze tables."""
+    return list(map(current_rows, feeds, read_bronze(lake, *feeds)))
+
+
 def read_bronze_folder(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
     """The feeds' tables from a folder of bronze tables."""
     return read_bronze(Lakehouse(spark, data_dir, mounted={"bronze": data_dir}), *feeds)

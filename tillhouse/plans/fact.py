@@ -1,10 +1,11 @@
 """The rules that turn the six grocery tables into one fact: each order line once, with all that describes it.
 
-Repeats go first, in each input partition and then across them, so that a line delivered any number of times
-reaches the joins once. Orders grow with the lines, so callers measure them and have them broadcast only while
-they are small. Beyond that the join is a shuffle, in which Spark splits skewed partitions.
+Orders and products grow with the business, so callers measure them and have them broadcast only while they are small.
+Beyond that a join is a shuffle, in which Spark splits skewed partitions.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tillhouse.operators.columns import without_audit
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import measured
 from tillhouse.plans.bronze import read_bronze_folder
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import BASKET_FEEDS
 
 LINE_KEY = ["order_id", "product_id"]
@@ -71,6 +73,19 @@ def named_products(products: DataFrame, aisles: DataFrame, departments: DataFram
     return with_aisle.join(without_audit(departments), "department_id", "left")
 
 
+def lines_with_orders(lines: DataFrame, orders: DataFrame, strategy: str) -> DataFrame:
+    """The `best_copies`, each with its order's columns, which are null unless order and customer are known.
+
+    Either way the lines are shuffled once. Orders that are broadcast are joined after the repeats are gone. Others
+    are joined first, which brings the copies of a line together; only if Spark has to split a hot order for that
+    join do the surviving lines move a second time.
+    """
+    orders = customer_orders(orders).hint(strategy)
+    if strategy == "broadcast":
+        return best_copies(lines).join(orders, "order_id", "left")
+    return best_copies(without_audit(lines).join(orders, "order_id", "left"))
+
+
 def order_fact(lines: DataFrame, orders: DataFrame, catalogue: DataFrame, *extra: Column) -> DataFrame:
     """Those of the `best_copies` whose order, customer and product are known; `catalogue` is `named_products`.
 
@@ -90,7 +105,8 @@ def known_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Dat
 
 def _read_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     prior, train, orders, products = read_bronze_folder(spark, data_dir, *BASKET_FEEDS)
-    return union_lines(prior, train), measured(without_audit(orders)), products
+    sides = run_together(spark, (partial(measured, without_audit(side)) for side in (orders, products)))
+    return union_lines(prior, train), *sides
 
 
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,25 +24,26 @@ from tillhouse.sources.lake import Lakehouse, Written
 
 
 class Mart(NamedTuple):
-    """How a gold table is built, and which of its columns adds up to a figure that silver can confirm."""
+    """How a gold table is built, its key, and which of its columns adds up to a figure that silver can confirm."""
 
     source: str
     build: Callable[[DataFrame], DataFrame]
+    key: list[str]
     control_column: str
 
 
 MARTS = {
-    MONTHLY_BY_CATEGORY: Mart(CLEAN_SALES, marts.monthly_by_category, "total_units"),
-    SEGMENT_BY_CATEGORY: Mart(CLEAN_SALES, marts.segment_by_category, "total_units"),
-    TOP_PRODUCTS: Mart(ORDER_FACT, marts.top_products, "times_ordered"),
-    ORDERS_BY_DOW_HOUR: Mart(ORDER_FACT, marts.orders_by_dow_hour, "num_orders"),
+    MONTHLY_BY_CATEGORY: Mart(CLEAN_SALES, marts.monthly_by_category, marts.MONTHLY_KEY, "total_units"),
+    SEGMENT_BY_CATEGORY: Mart(CLEAN_SALES, marts.segment_by_category, marts.SEGMENT_KEY, "total_units"),
+    TOP_PRODUCTS: Mart(ORDER_FACT, marts.top_products, ["product_id"], "times_ordered"),
+    ORDERS_BY_DOW_HOUR: Mart(ORDER_FACT, marts.orders_by_dow_hour, marts.SLOT_KEY, "num_orders"),
 }
 
 
 def publish(lake: Lakehouse, table: str) -> Written:
     """Overwrite one gold table from its silver table. Rows are stored unsorted; readers choose the order."""
     mart = MARTS[table]
-    return lake.publish(table, stamped(mart.build(lake.read(mart.source)), "gold"))
+    return lake.write(table, stamped(mart.build(lake.read(mart.source)), "gold"))
 
 
 def publish_gold(lake: Lakehouse) -> list[Written]:

@@ -5,20 +5,28 @@ from datetime import datetime
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import decimals_as_doubles, stamped, timestamp, without_audit
-from tillhouse.operators.dedup import latest_delivery, require_unique
+from tillhouse.operators.dedup import latest_delivery
 from tillhouse.operators.joins import in_partitions_of, measured, near_values_of
-from tillhouse.plans.bronze import load_bronze, prepare, read_bronze, read_bronze_folder
-from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, named_products, order_fact, union_lines
+from tillhouse.plans.bronze import load_bronze, prepare, read_bronze, read_bronze_folder, read_current
+from tillhouse.plans.fact import (
+    LINE_KEY,
+    best_copies,
+    copy_rank,
+    customer_orders,
+    named_products,
+    order_fact,
+    union_lines,
+)
 from tillhouse.plans.marts import MONTHLY_KEY, monthly_by_category
 from tillhouse.plans.sales import load_clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, MONTHLY_BY_CATEGORY, ORDER_FACT
 from tillhouse.session import run_together
-from tillhouse.sources.feeds import GROCERY_FEEDS, PRODUCTS
+from tillhouse.sources.feeds import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 from tillhouse.sources.lake import BATCH, Lakehouse
 from tillhouse.sources.scratch import materialize
 
@@ -37,8 +45,7 @@ def merge_catalogue(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
     The latest delivery of a product replaces all of its values. Nothing is deleted.
     """
     if not lake.exists(CATALOGUE):
-        # Merging nothing creates a missing catalogue and finishes a merge that was cut off.
-        lake.upsert(CATALOGUE, delivered.select(*PRODUCTS.columns).limit(0), [PRODUCTS.key])
+        lake.write(CATALOGUE, delivered.select(*PRODUCTS.columns).limit(0))
     values = F.struct(*PRODUCTS.values)
     stored = lake.read(CATALOGUE).select(PRODUCTS.key, values.alias("stored"))
     action = F.when(F.col("stored").isNull(), "inserted").when(F.col("stored") != values, "updated")
@@ -53,62 +60,65 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
     """Merge one load of bronze `orders` and `union_lines` into the stored fact, unless it is merged already.
 
     Afterwards the fact equals a full rebuild over everything received so far, with the load in which each row
-    first appeared as `first_batch`. A line without its order waits in a side table, where the order finds it.
-    The fact is partitioned by the month in which the order was loaded, so a load rewrites only recent months.
+    first appeared as `first_batch`. A line waits in a side table for as long as its order or that order's customer
+    is unknown. Of an order that comes again the latest delivery counts, also for the lines that are already stored.
+    New lines go into new files; only files with a line that changes are written again.
     `catalogue` is `named_products`, with each product once.
     """
     if lake.has_batch(RECEIVED_ORDERS, batch_id):
         return
-    if lake.exists(ORDER_FACT) and not lake.partition_columns(ORDER_FACT):
+    if lake.exists(ORDER_FACT) and "first_batch" not in lake.read(ORDER_FACT).columns:
         raise TableError(f"{ORDER_FACT} was written by a full run; incremental loads need a target of their own")
     lines = without_audit(lines).dropna(subset=LINE_KEY)
-    known_orders, may_matter = orders, F.lit(True)
-    if lake.exists(RECEIVED_ORDERS):
+    deliveries, stored, again = orders, None, None
+    if has_history := bool(lake.batches(RECEIVED_ORDERS)):
         may_matter = near_values_of(lines.select("order_id").union(orders.select("order_id")), "order_id")
         received, waiting = (lake.read(name).where(may_matter).drop(BATCH) for name in (RECEIVED_ORDERS, WAITING_LINES))
-        known_orders = orders.unionByName(received)
-        lines = lines.unionByName(waiting.join(measured(orders.select("order_id")), "order_id", "left_semi"))
-    steps = [
-        partial(materialize, best_copies(lines)),
-        partial(measured, known_orders.drop("_source_file")),
-        partial(require_unique, {"order_id": known_orders}),
-    ]
-    lines, known_orders, _ = run_together(lake.spark, steps)
-
-    lake.append_batch(WAITING_LINES, lines.join(known_orders, "order_id", "left_anti"), batch_id)
-    changes = order_fact(
-        _new_or_preferred(lake, lines, may_matter, batch_id),
-        known_orders.withColumn("order_month", F.trunc(F.col("_ingest_ts").cast("date"), "month")),
-        catalogue,
-        F.col("first_batch"),
-        F.col("from_train").alias("_from_train"),
-        F.col("order_month").alias("_order_month"),
-    )
-    lake.upsert(ORDER_FACT, stamped(changes, "silver"), LINE_KEY, ["_order_month"])
+        stored = lake.read(ORDER_FACT).where(may_matter).withColumnRenamed("_from_train", "from_train")
+        arrivals = measured(orders.select("order_id"))
+        deliveries = orders.unionByName(received)
+        lines = lines.unionByName(waiting.join(arrivals, "order_id", "left_semi"))
+        if not received.join(arrivals, "order_id", "left_semi").isEmpty():
+            again = materialize(stored.join(arrivals, "order_id", "left_semi").select(lines.columns))
+            lines = lines.unionByName(again)
+    usable = customer_orders(latest_delivery(deliveries, ORDERS.key))
+    lines, usable = run_together(lake.spark, (partial(materialize, rows) for rows in (best_copies(lines), usable)))
+    usable = measured(usable)
+
+    lake.append_batch(WAITING_LINES, lines.join(usable, "order_id", "left_anti"), batch_id)
+    winners = _changed_lines(lines, stored, again, batch_id)
+    changes = order_fact(winners, usable, catalogue, F.col("first_batch"), F.col("from_train").alias("_from_train"))
+    lake.upsert(ORDER_FACT, stamped(changes, "silver"), LINE_KEY)
+    if again is not None:
+        lake.delete_keys(ORDER_FACT, again.join(usable, "order_id", "left_anti"), LINE_KEY)
+    if has_history:
+        lake.delete_keys(WAITING_LINES, usable, ["order_id"])
     # Stored last, the orders also mark the load as done.
     lake.append_batch(RECEIVED_ORDERS, orders, batch_id)
 
 
-def _new_or_preferred(lake: Lakehouse, lines: DataFrame, may_matter: Column, batch_id: int) -> DataFrame:
-    """The lines that the stored fact lacks, and those that beat its copy, which keep its `first_batch`."""
-    lake.recover(ORDER_FACT)
-    if not lake.exists(ORDER_FACT):
+def _changed_lines(lines: DataFrame, stored: DataFrame | None, again: DataFrame | None, batch_id: int) -> DataFrame:
+    """The lines that aren't `stored`, beat the stored copy, or came `again` with their order, with `first_batch`."""
+    if stored is None:
         return lines.withColumn("first_batch", F.lit(batch_id))
-    fact = lake.read(ORDER_FACT).where(may_matter).withColumnRenamed("_from_train", "from_train")
-    compared = lines.join(fact.select(*LINE_KEY, "first_batch", copy_rank().alias("stored")), LINE_KEY, "left")
-    winners = compared.where(F.col("stored").isNull() | (copy_rank() < F.col("stored")))
-    return winners.drop("stored").fillna({"first_batch": batch_id})
+    compared = lines.join(stored.select(*LINE_KEY, "first_batch", copy_rank().alias("stored")), LINE_KEY, "left")
+    has_changed = F.col("stored").isNull() | (copy_rank() < F.col("stored"))
+    if again is not None:
+        compared = compared.join(again.select(*LINE_KEY, F.lit(True).alias("again")), LINE_KEY, "left")
+        has_changed |= F.col("again")
+    return compared.where(has_changed).drop("stored", "again").fillna({"first_batch": batch_id})
 
 
 def catch_up_fact(lake: Lakehouse, cutoffs: Sequence[datetime]) -> None:
     """Merge the bronze orders and lines into the fact, with one more load for each cutoff after the last one used.
 
     A load is what was ingested from one cutoff up to the next, in UTC. It is merged only once, so its cutoff
-    should have passed. A load that an earlier run left unfinished goes first.
+    should have passed. A load that an earlier run left unfinished goes first. Lines are described by the latest
+    delivery of their product at the time of their merge.
     """
-    prior, train, orders, *shelves = read_bronze(lake, *GROCERY_FEEDS)
-    lines, catalogue = union_lines(prior, train), materialize(named_products(*shelves))
-    require_unique({"product_id": catalogue})
+    prior, train, orders = read_bronze(lake, PRIOR_LINES, TRAIN_LINES, ORDERS)
+    catalogue = measured(materialize(named_products(*read_current(lake, PRODUCTS, AISLES, DEPARTMENTS))))
+    lines = union_lines(prior, train)
     for batch_id, (since, until) in enumerate(pairwise(_record_cutoffs(lake, cutoffs)), start=1):
         in_load = (F.col("_ingest_ts") >= timestamp(since)) & (F.col("_ingest_ts") < timestamp(until))
         merge_into_fact(lake, batch_id, lines.where(in_load), orders.where(in_load), catalogue)
@@ -134,7 +144,6 @@ def restate_months(lake: Lakehouse, since: datetime) -> DataFrame:
 
     There is one row for each month and category with such a sale, with its figures before and after.
     """
-    lake.recover(MONTHLY_BY_CATEGORY)
     sales = lake.read(CLEAN_SALES)
 
     def published(version: str) -> DataFrame:

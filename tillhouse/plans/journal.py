@@ -1,7 +1,7 @@
 """The record of attempts on one target, which keeps runs apart and lets a failed one be resumed.
 
-Attempt N holds the target from creating the file `N.started` until it writes `N.ended`. In between it keeps
-`N.json` up to date with the tables of all finished layers. Nothing is ever deleted.
+Attempt N holds the target from creating the file `N.started` until it writes `N.ended`. In between, each of
+its files `N.STEP.json` lists the tables of all finished layers, with their versions. No file is changed or deleted.
 """
 
 from __future__ import annotations
@@ -11,14 +11,23 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from tillhouse.errors import RunConflictError
+from tillhouse.plans.tables import TABLES_BY_LAYER
 from tillhouse.sources.lake import Lakehouse
 from tillhouse.sources.location import Location
 
 
 def finished_tables(lake: Lakehouse) -> dict[str, int]:
-    """The tables of the layers that the latest run has finished, each with the attempt that wrote it."""
-    numbers = _numbers(lake, "json")
-    return json.loads(_file(lake, max(numbers), "json").read_text() or "{}") if numbers else {}
+    """The tables of the finished layers, each with the attempt that wrote it.
+
+    Overwriting or losing a table, by whatever job, voids its layer and all layers after it.
+    """
+    records = [name for name in _names(lake) if name.endswith(".json")]
+    recorded, finished = json.loads((_folder(lake) / max(records)).read_text()) if records else {}, {}
+    for tables in TABLES_BY_LAYER:
+        if not all(table in recorded and recorded[table][1] == lake.version(table) for table in tables):
+            break
+        finished.update({table: recorded[table][0] for table in tables})
+    return finished
 
 
 class Attempt:
@@ -32,6 +41,7 @@ class Attempt:
         self._lake = lake
         self._take_over = take_over
         self._finished: dict[str, int] = {}
+        self._steps = 0
         self.number = 0
 
     def __enter__(self) -> Attempt:
@@ -65,14 +75,25 @@ class Attempt:
     def finish(self, tables: Iterable[str]) -> None:
         """Record that this attempt has written all tables of a layer."""
         self._finished.update(dict.fromkeys(tables, self.number))
-        _file(self._lake, self.number, "json").write_text(json.dumps(self._finished))
+        self._steps += 1
+        record = {table: [attempt, self._lake.version(table)] for table, attempt in self._finished.items()}
+        _file(self._lake, self.number, f"{self._steps}.json").write_text(json.dumps(record))
 
 
 @contextmanager
 def exclusive(lake: Lakehouse, take_over: bool = False) -> Iterator[Lakehouse]:
-    """Hold the target for a job that isn't a full run, and yield the lakehouse to write to."""
+    """Hold the target for a job that isn't a full run, and yield the lakehouse to write to.
+
+    If the job overwrites all tables of the next layer that is due, that layer is recorded as finished.
+    """
     with Attempt(lake, take_over) as attempt:
+        before = {table: lake.version(table) for tables in TABLES_BY_LAYER for table in tables}
         yield attempt.lake
+        standing = finished_tables(lake)
+        due = next((tables for tables in TABLES_BY_LAYER if tables[0] not in standing), ())
+        if due and all(lake.version(table) != before[table] for table in due):
+            attempt.start_from(standing)
+            attempt.finish(due)
 
 
 def _folder(lake: Lakehouse) -> Location:
@@ -83,6 +104,9 @@ def _file(lake: Lakehouse, number: int, kind: str) -> Location:
     return _folder(lake) / f"{number:08d}.{kind}"
 
 
+def _names(lake: Lakehouse) -> list[str]:
+    return _folder(lake).names() if _folder(lake).exists() else []
+
+
 def _numbers(lake: Lakehouse, kind: str) -> list[int]:
-    names = _folder(lake).names() if _folder(lake).exists() else []
-    return [int(name.partition(".")[0]) for name in names if name.endswith(f".{kind}")]
+    return [int(name.partition(".")[0]) for name in _names(lake) if name.endswith(f".{kind}")]

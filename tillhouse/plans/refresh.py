@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TillhouseError
 from tillhouse.operators.columns import presented
-from tillhouse.plans.bronze import load_bronze, prepare
+from tillhouse.plans.bronze import load_bronze, prepare, require_feeds
 from tillhouse.plans.gold import publish, publish_gold
 from tillhouse.plans.journal import Attempt, finished_tables
 from tillhouse.plans.silver import write_clean_sales, write_order_fact, write_silver
@@ -33,13 +33,19 @@ class RunStopped(TillhouseError):
 
 
 def refresh(
-    lake: Lakehouse, raw_folder: str, feeds: Sequence[Feed] = FEEDS, resume: bool = False, take_over: bool = False
+    lake: Lakehouse,
+    raw_folder: str,
+    feeds: Sequence[Feed] = FEEDS,
+    resume: bool = False,
+    take_over: bool = False,
+    guarded: bool = False,
 ) -> DataFrame:
     """Rebuild all thirteen tables from the raw files, and return their row counts.
 
     A failed layer stops the run and leaves the later layers untouched. With `resume`, the run starts at the
-    first layer that the previous attempt didn't finish, or that has lost a table since, and redoes all of it.
+    first layer that the previous attempt didn't finish, or that has changed since, and redoes all of it.
     Only one run at a time may use a target; `take_over` starts even though a killed run still holds it.
+    A `guarded` run that has to load bronze changes nothing unless every feed has a file with a header.
     """
     zone = prepare(lake, raw_folder)
     layers = [
@@ -50,9 +56,11 @@ def refresh(
     with Attempt(lake, take_over) as attempt:
         finished = finished_tables(lake) if resume else {}
         standing: dict[str, int] = {}
-        while layers and all(table in finished and lake.exists(table) for table in layers[0][0]):
+        while layers and all(table in finished for table in layers[0][0]):
             tables, _ = layers.pop(0)
             standing.update({table: finished[table] for table in tables})
+        if guarded and not standing:
+            require_feeds(zone, feeds)
         attempt.start_from(standing)
         log.info("attempt %d keeps %d tables and runs %d layers", attempt.number, len(standing), len(layers))
 

@@ -23,8 +23,7 @@ def over_raw_files(query: str) -> str:
     return f"WITH {', '.join(loaded)} SELECT * FROM ({query})"
 
 
-_TABLES = [
-    *(("bronze", feed.name, feed_rows(feed)) for feed in FEEDS),
+DERIVED_TABLES = [
     ("silver", "ecommerce_sales", EXACT_SALES),
     ("silver", "orders_enriched", ORDER_FACT),
     ("gold", "ecom_monthly_by_category", MONTHLY_BY_CATEGORY),
@@ -32,6 +31,7 @@ _TABLES = [
     ("gold", "top_products", TOP_PRODUCTS),
     ("gold", "orders_by_dow_hour", ORDERS_BY_DOW_HOUR),
 ]
+_TABLES = [*(("bronze", feed.name, feed_rows(feed)) for feed in FEEDS), *DERIVED_TABLES]
 
 ROW_COUNTS_AFTER_REFRESH = over_raw_files(
     " UNION ALL ".join(

@@ -10,12 +10,12 @@ from tillhouse.functions.money import rounded_percent
 from tillhouse.operators.columns import decimals_as_doubles, presented, stamped, without_audit
 from tillhouse.operators.counting import RowCounter
 from tillhouse.operators.dedup import require_unique
-from tillhouse.operators.joins import join_strategy, union_all
+from tillhouse.operators.joins import join_strategy, measured, row_bytes, union_all
 from tillhouse.plans.bronze import current_rows, read_bronze
-from tillhouse.plans.fact import best_copies, customer_orders, named_products, order_fact, union_lines
+from tillhouse.plans.fact import FACT_COLUMNS, customer_orders, lines_with_orders, named_products, union_lines
 from tillhouse.plans.sales import clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, ORDER_FACT
-from tillhouse.session import run_together
+from tillhouse.session import SPLIT_HOT_KEYS, configured, run_together
 from tillhouse.sources.feeds import GROCERY_FEEDS, ORDERS, PRIOR_LINES, SALES, TRAIN_LINES
 from tillhouse.sources.lake import Lakehouse
 
@@ -38,17 +38,30 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, in
     before anything is written, unless `latest_wins` says to use the latest delivery of each.
     """
     bronze = list(zip(GROCERY_FEEDS, read_bronze(lake, *GROCERY_FEEDS)))
-    keyed = {feed.key: rows for feed, rows in bronze if feed.key}
-    counts = union_all(rows.select(F.lit(feed.table).alias("table"), F.count("*")) for feed, rows in bronze)
-    checks = [] if latest_wins else [partial(require_unique, keyed)]
-    measure_orders = partial(join_strategy, without_audit(keyed[ORDERS.key]))
-    read, strategy, *_ = run_together(lake.spark, [counts.collect, measure_orders, *checks])
-
     prior, train, orders, *shelves = (current_rows(feed, rows) if latest_wins else rows for feed, rows in bronze)
-    lines = RowCounter(best_copies(union_lines(prior, train)))
-    fact = order_fact(lines.frame, orders.hint(strategy), named_products(*shelves))
-    written = lake.write(ORDER_FACT, stamped(fact, "silver"))
-    return _reported({**dict(read), "distinct_lines": lines.rows(), ORDER_FACT: written.rows})
+    profiles = union_all(_profile(feed.table, rows, None if latest_wins else feed.key) for feed, rows in bronze)
+    profiles, catalogue = run_together(lake.spark, [profiles.collect, partial(measured, named_products(*shelves))])
+    if any(profile.has_repeats for profile in profiles):
+        require_unique({feed.key: rows for feed, rows in bronze if feed.key})
+
+    strategy = join_strategy(orders, size=next(row.bytes for row in profiles if row.table == ORDERS.table))
+    lines = RowCounter(lines_with_orders(union_lines(prior, train), orders, strategy))
+    fact = lines.frame.dropna(subset="user_id").join(catalogue, "product_id").select(FACT_COLUMNS)
+    with configured(lake.spark, SPLIT_HOT_KEYS):
+        written = lake.write(ORDER_FACT, stamped(fact, "silver"))
+    read = {profile.table: profile.rows for profile in profiles}
+    return _reported({**read, "distinct_lines": lines.rows(), ORDER_FACT: written.rows})
+
+
+def _profile(table: str, rows: DataFrame, key: str | None) -> DataFrame:
+    """From one pass over a table: its `rows`, their `bytes`, and whether its `key`, if given, `has_repeats`."""
+    size = row_bytes(without_audit(rows))
+    if key:
+        parts = rows.groupBy(F.col(key).alias("id")).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
+    else:
+        parts = rows.select(F.lit(None).alias("id"), F.lit(1).alias("rows"), size.alias("bytes"))
+    totals = "coalesce(sum(rows), 0) AS rows", "sum(bytes) AS bytes", "any(id IS NOT NULL AND rows > 1) AS has_repeats"
+    return parts.selectExpr(f"'{table}' AS table", *totals)
 
 
 def write_silver(lake: Lakehouse, latest_wins: bool = False) -> None:

@@ -1,4 +1,4 @@
-"""The names of the silver and gold tables, and row counts of stored tables."""
+"""The names of the thirteen tables, and row counts of stored tables."""
 
 from collections.abc import Collection
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.operators.joins import union_all
+from tillhouse.sources.feeds import FEEDS
 from tillhouse.sources.lake import Lakehouse
 
 CLEAN_SALES = "silver.ecommerce_sales"
@@ -19,6 +20,8 @@ ORDERS_BY_DOW_HOUR = "gold.orders_by_dow_hour"
 
 SILVER_TABLES = (CLEAN_SALES, ORDER_FACT)
 GOLD_TABLES = (MONTHLY_BY_CATEGORY, SEGMENT_BY_CATEGORY, TOP_PRODUCTS, ORDERS_BY_DOW_HOUR)
+BRONZE_TABLES = tuple(feed.table for feed in FEEDS)
+TABLES_BY_LAYER = (BRONZE_TABLES, SILVER_TABLES, GOLD_TABLES)
 
 
 def stored_row_counts(lake: Lakehouse, tables: Collection[str]) -> DataFrame:

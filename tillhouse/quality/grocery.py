@@ -7,7 +7,7 @@ from tillhouse.functions.money import rounded_percent
 from tillhouse.operators.joins import measured, union_all
 from tillhouse.operators.ordered import running_totals
 from tillhouse.plans.bronze import read_bronze_folder
-from tillhouse.plans.fact import LINE_KEY, copy_rank, union_lines
+from tillhouse.plans.fact import LINE_KEY, copy_rank, load_order_lines, union_lines
 from tillhouse.sources.feeds import BASKET_FEEDS, GROCERY_FEEDS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 
 OUTCOMES = ("null_id", "repeat", "no_order", "no_product", "no_user", "kept")
@@ -155,6 +155,29 @@ def audit_sequences(orders: DataFrame) -> DataFrame:
     return users.where(F.greatest("unnumbered_orders", "missing_numbers", "repeated_numbers") > 0)
 
 
+def audit_reorder_flags(fact: DataFrame) -> DataFrame:
+    """Per product, how the source's `reordered` flags agree with each customer's own history of buying it.
+
+    A customer's first purchase is that with the lowest order number, nulls last, then the lowest order id. A flag
+    on it is unsupported: it is wrong, or earlier orders are lost. A later purchase with flag 0 has missed its flag.
+    """
+    flag, number = F.col("reordered"), F.col("order_number")
+    histories = fact.groupBy("product_id", "user_id").agg(
+        F.count("*").alias("lines"),
+        F.count_if(flag == 1).alias("flagged"),
+        F.count_if(flag == 0).alias("unflagged"),
+        F.min_by(flag, F.struct(number.isNull(), number, "order_id")).alias("first_flag"),
+    )
+    return histories.groupBy("product_id").agg(
+        F.expr("sum(lines) AS times_ordered"),
+        F.expr("sum(lines - 1) AS repeat_lines"),
+        F.expr("sum(flagged) AS flagged_lines"),
+        F.expr("count_if(first_flag = 1) AS unsupported_flags"),
+        F.expr("sum(unflagged) - count_if(first_flag = 0) AS missed_flags"),
+        F.expr("sum(lines - flagged - unflagged) AS unknown_flags"),
+    )
+
+
 def silver_input_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of every input of the fact, and the lines left after removing repeats."""
     return count_inputs(*read_bronze_folder(spark, data_dir, *GROCERY_FEEDS))
@@ -183,3 +206,8 @@ def missing_order_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose order history is incomplete or misnumbered."""
     return audit_sequences(*read_bronze_folder(spark, data_dir, ORDERS))
+
+
+def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the flags on which the published repurchase rate rests against each customer's purchases."""
+    return audit_reorder_flags(load_order_lines(spark, data_dir))

@@ -1,7 +1,7 @@
 """DuckDB SQL for the quality reports on the grocery tables, which tests compare them with."""
 
 from tillhouse.functions.money_sql import rounded
-from tillhouse.plans.silver_sql import ALL_LINES, BEST_COPIES
+from tillhouse.plans.silver_sql import ALL_LINES, BEST_COPIES, ORDER_FACT
 from tillhouse.sources.feeds import GROCERY_FEEDS
 
 INPUT_COUNTS = f"""
@@ -71,3 +71,14 @@ FROM (SELECT user_id, CASE WHEN order_number >= 1 THEN order_number END AS numbe
       FROM grocery_orders WHERE user_id IS NOT NULL)
 GROUP BY user_id HAVING unnumbered_orders + missing_numbers + repeated_numbers > 0
 """
+
+REORDER_FLAG_CHECKS = f"""
+SELECT product_id, count(*) AS times_ordered, count(*) FILTER (WHERE is_repeat) AS repeat_lines,
+       count(*) FILTER (WHERE reordered = 1) AS flagged_lines,
+       count(*) FILTER (WHERE reordered = 1 AND NOT is_repeat) AS unsupported_flags,
+       count(*) FILTER (WHERE reordered = 0 AND is_repeat) AS missed_flags,
+       count(*) FILTER (WHERE reordered IS NULL OR reordered NOT IN (0, 1)) AS unknown_flags
+FROM (SELECT *, row_number() OVER history > 1 AS is_repeat FROM ({ORDER_FACT})
+      WINDOW history AS (PARTITION BY user_id, product_id ORDER BY order_number NULLS LAST, order_id))
+GROUP BY product_id
+"""

@@ -1,50 +1,50 @@
-"""Checking that the published gold tables still agree with the silver tables under them."""
+"""Checking, row by row, that the published gold tables still agree with the silver tables under them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import ControlTotalError
 from tillhouse.operators.joins import union_all
-from tillhouse.plans.gold import control_figures, control_totals
-from tillhouse.plans.marts import MONTHLY_KEY, SEGMENT_KEY, SLOT_KEY, TOP_PRODUCT_COUNT
-from tillhouse.plans.tables import (
-    CLEAN_SALES,
-    MONTHLY_BY_CATEGORY,
-    ORDER_FACT,
-    ORDERS_BY_DOW_HOUR,
-    SEGMENT_BY_CATEGORY,
-    TOP_PRODUCTS,
-)
+from tillhouse.plans.gold import MARTS
 from tillhouse.sources.lake import Lakehouse
 
 
-def expected_totals(sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """The rows and control total that each gold table must have, worked out without the code that builds it."""
-    units = F.sum("units_sold").alias("amount")
-    lines = fact.groupBy("product_id").agg(F.count("*").alias("amount"))
-    groups = {
-        MONTHLY_BY_CATEGORY: sales.groupBy(MONTHLY_KEY).agg(units),
-        SEGMENT_BY_CATEGORY: sales.groupBy(SEGMENT_KEY).agg(units),
-        TOP_PRODUCTS: lines.orderBy(F.desc("amount")).limit(TOP_PRODUCT_COUNT),
-        ORDERS_BY_DOW_HOUR: fact.groupBy(SLOT_KEY).agg(F.count_distinct("order_id").alias("amount")),
-    }
-    figures = union_all(control_figures(table, rows, "amount") for table, rows in groups.items())
-    return figures.toDF("table_name", "expected_rows", "expected_total")
-
-
 def reconcile_gold(lake: Lakehouse) -> DataFrame:
-    """Each gold table's stored figures beside those that silver gives, and whether it `agrees` with them."""
-    expected = expected_totals(lake.read(CLEAN_SALES), lake.read(ORDER_FACT))
-    agrees = (F.col("row_count") == F.col("expected_rows")) & (F.col("control_total") == F.col("expected_total"))
-    return control_totals(lake).join(expected, "table_name").withColumn("agrees", agrees)
+    """Set each stored gold table against the rows that the stored silver gives now. No table changes.
+
+    Rows are matched by the table's key and compared in all business columns, null being equal to null. A stored
+    table that lacks a column has null there, and a key that is stored twice counts once as extra.
+    """
+    return union_all(
+        _compare(table, lake.read(table), mart.build(lake.read(mart.source)), mart.key) for table, mart in MARTS.items()
+    )
 
 
 def verify_gold(lake: Lakehouse) -> None:
     """Stop if a gold table has lost rows or has fallen behind silver."""
     failures = [
-        f"{row.table_name} has {row.row_count} rows adding up to {row.control_total}, "
-        f"but silver gives {row.expected_rows} adding up to {row.expected_total}"
-        for row in reconcile_gold(lake).where("NOT agrees").collect()
+        f"{row.table_name} has {row.stored_rows} rows where silver gives {row.expected_rows}: "
+        f"{row.missing_rows} missing, {row.extra_rows} extra, {row.changed_rows} changed"
+        for row in reconcile_gold(lake).where("is_behind").collect()
     ]
     if failures:
         raise ControlTotalError("; ".join(sorted(failures)))
+
+
+def _compare(table: str, stored: DataFrame, expected: DataFrame, key: list[str]) -> DataFrame:
+    row, is_stored = F.struct(*expected.columns), F.col("_is_stored").isNotNull()
+    keys = expected.unionByName(stored.withColumn("_is_stored", F.lit(True)), allowMissingColumns=True).groupBy(key)
+    sides = keys.agg(
+        F.count_if(is_stored).alias("stored"),
+        F.count_if(~is_stored).alias("expected"),
+        (F.min(row) != F.max(row)).alias("differs"),
+    )
+    counts = sides.selectExpr(
+        f"'{table.removeprefix('gold.')}' AS table_name",
+        "coalesce(sum(stored), 0) AS stored_rows",
+        "coalesce(sum(expected), 0) AS expected_rows",
+        "count_if(stored = 0) AS missing_rows",
+        "coalesce(sum(greatest(stored - expected, 0)), 0) AS extra_rows",
+        "count_if(differs AND expected > 0) AS changed_rows",
+    )
+    return counts.withColumn("is_behind", F.expr("missing_rows + extra_rows + changed_rows > 0"))

@@ -2,30 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import has_open_quote
 from tillhouse.operators.reuse import computed_once
-from tillhouse.sources.delimited import file_layouts, find_headers, split_headers, split_records, with_feed_name
+from tillhouse.sources.delimited import (
+    count_records,
+    file_layouts,
+    find_headers,
+    split_headers,
+    split_records,
+    with_feed_name,
+)
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.inference import narrowest_type, type_evidence
-from tillhouse.sources.raw_zone import RawZone, open_raw_zone
+from tillhouse.sources.raw_zone import RawZone, leading_lines, open_raw_zone
+from tillhouse.sources.scratch import materialize
 
-
-def _csv_lines(zone: RawZone) -> DataFrame:
-    return zone.lines().where(F.col("file_path").endswith(".csv"))
+_CSV = ".csv"
 
 
 def detect_delimiters(zone: RawZone) -> DataFrame:
     """For every file, the commas and semicolons in its header and the delimiter that follows from them."""
     is_empty = F.col("header_line_no").isNull().alias("is_empty")
-    return find_headers(zone.lines()).select("file_path", "commas", "semicolons", "delimiter", is_empty)
+    return find_headers(zone.leading_lines()).select("file_path", "commas", "semicolons", "delimiter", is_empty)
 
 
 def clean_headers(zone: RawZone) -> DataFrame:
     """Each header field of every CSV file with its column name, flagged if that is empty or already taken."""
-    fields = split_headers(_csv_lines(zone)).select("*", F.posexplode("clean_names").alias("place", "clean_name"))
+    headers = split_headers(zone.leading_lines(ending=_CSV))
+    fields = headers.select("*", F.posexplode("clean_names").alias("place", "clean_name"))
     name, position = F.col("clean_name"), F.col("place") + 1
     status = F.when(name == "", "empty").when(F.array_position("clean_names", name) < position, "clash")
     return fields.select(
@@ -39,8 +46,7 @@ def clean_headers(zone: RawZone) -> DataFrame:
 
 def infer_types(zone: RawZone) -> DataFrame:
     """For each column of every CSV file, the narrowest type that fits all of its values."""
-    lines = _csv_lines(zone)
-    return type_evidence(lines, file_layouts(lines)).select(
+    return type_evidence(zone.lines(ending=_CSV), file_layouts(zone.leading_lines(ending=_CSV))).select(
         "file_path",
         (F.col("place") + 1).alias("position"),
         "clean_name",
@@ -55,7 +61,8 @@ def find_ragged_lines(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     If the record is its file's last, the export was probably cut off.
     """
     lines = zone.numbered_lines([feed.pattern for feed in feeds])
-    layouts = file_layouts(lines, feeds).withColumn("expected_fields", F.size("clean_names"))
+    layouts = materialize(file_layouts(leading_lines(lines), feeds).join(count_records(lines), "file_path"))
+    layouts = layouts.withColumn("expected_fields", F.size("clean_names"))
     found, expected = F.size("fields"), F.col("expected_fields")
     problem = (
         F.when(has_open_quote(F.element_at("fields", -1)), "open_quote")
@@ -74,7 +81,9 @@ def find_ragged_lines(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
 
 def find_schema_drift(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     """The columns that a file's header lacks, repeats or adds, compared with those declared for its feed."""
-    files = with_feed_name(split_headers(zone.lines([feed.pattern for feed in feeds])), feeds)
+    patterns = [feed.pattern for feed in feeds]
+    headers = split_headers(zone.leading_lines(patterns))
+    files = with_feed_name(headers, feeds).join(count_records(zone.lines(patterns)), "file_path")
     declared = F.coalesce(*(F.when(F.col("table_name") == feed.name, F.lit(feed.header)) for feed in feeds))
     columns = files.withColumn("column_name", F.explode(F.array_union("clean_names", declared)))
     name = F.col("column_name")
@@ -93,13 +102,18 @@ def find_copied_files(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> DataFrame
     """Files of which more than half the records were first delivered in one earlier file, named in `copy_of`.
 
     This also finds a copy that is cut off, extended or sorted anew. Files aren't compared in pairs: each record
-    is traced to the first path that holds it, after its repeats within a file have been added up.
+    is traced to the file with it that landed first, after its repeats within a file have been added up. Of files
+    that landed together, the one with the lowest path counts as the earliest.
     """
-    lines = zone.lines([feed.pattern for feed in feeds])
-    records = split_records(lines, file_layouts(lines, feeds))
-    per_file = records.groupBy("file_path", "table_name", "record_count", "line_text").count()
+    patterns = [feed.pattern for feed in feeds]
+    lines, landings = zone.lines(patterns), zone.files().select("file_path", "landed_ts")
+    layouts = file_layouts(zone.leading_lines(patterns), feeds)
+    layouts = materialize(layouts.join(count_records(lines), "file_path").join(landings, "file_path"))
+    records = split_records(lines, layouts).groupBy("file_path", "landed_ts", "table_name", "record_count", "line_text")
+    per_file = materialize(records.count())
+    earliest = F.min(F.struct("landed_ts", "file_path"))["file_path"].alias("copy_of")
     return (
-        per_file.withColumn("copy_of", F.min("file_path").over(Window.partitionBy("table_name", "line_text")))
+        per_file.join(per_file.groupBy("table_name", "line_text").agg(earliest), ["table_name", "line_text"])
         .where(F.col("copy_of") != F.col("file_path"))
         .groupBy("file_path", "table_name", "copy_of", "record_count")
         .agg(F.sum("count").alias("copied_records"))

@@ -63,8 +63,11 @@ GROUP BY file_path, column_name, table_name, record_count HAVING problem IS NOT
 
 COPIED_FILES = f"""
 WITH records AS MATERIALIZED (SELECT file_path, table_name, record_count, line_text FROM ({FILE_RECORDS})),
-origins AS (SELECT table_name, line_text, min(file_path) AS copy_of FROM records GROUP BY ALL)
+landings AS (SELECT file_path, max(landed_ts) AS landed_ts FROM raw_lines GROUP BY file_path),
+origins AS (
+    SELECT table_name, line_text, first(file_path ORDER BY landed_ts, file_path) AS copy_of
+    FROM records JOIN landings USING (file_path) GROUP BY table_name, line_text)
 SELECT file_path, table_name, copy_of, record_count, count(*) AS copied_records
 FROM records JOIN origins USING (table_name, line_text)
-WHERE copy_of < file_path GROUP BY ALL HAVING count(*) > record_count / 2
+WHERE copy_of <> file_path GROUP BY ALL HAVING count(*) > record_count / 2
 """

@@ -72,6 +72,7 @@ REPORTS = {
     "referential_integrity": Report(grocery.check_integrity, GROCERY_FEEDS),
     "missing_order_ranges": Report(grocery.find_missing_orders, (*_LINES, ORDERS)),
     "order_sequence_audit": Report(grocery.audit_sequences, (ORDERS,)),
+    "reorder_flag_audit": Report(grocery.audit_reorder_flags, _FACT),
     "sales_cross_file_repeats": Report(sales_quality.find_cross_file_repeats, _SALES),
     "sales_column_profile": Report(sales_quality.profile_columns, (SALES,)),
     "sales_file_lineage": Report(sales_quality.trace_files, (SALES,)),

@@ -1,35 +1,57 @@
 """Listing the lakehouse's tables in the session's catalog, where SQL clients and dashboards look for them."""
 
+import zlib
+from functools import partial
+
 from tillhouse.errors import TableError
 from tillhouse.sources.lake import Lakehouse
 
 
+def named(lake: Lakehouse, prefix: str = "") -> Lakehouse:
+    """The same lakehouse, except that every write also enters or updates its table as `PREFIXlayer.name`."""
+    return lake.guarded(partial(_check_free, lake, prefix)).observed(partial(_register, lake, prefix))
+
+
 def register_tables(lake: Lakehouse, prefix: str = "") -> list[str]:
-    """Make each complete table an external table `PREFIXlayer.name`, and return these names.
+    """Enter all complete tables as `PREFIXlayer.name`, and return these names.
 
-    Run it again after a table has changed its columns or gained partitions. Only external tables are replaced,
-    which changes the catalog and no file.
+    Only external tables are replaced, which changes the catalog and no file. A table that keeps every change of a
+    row shows them all there, so it goes by `PREFIXlayer.name_changes`.
     """
-    spark = lake.spark
-    names = {table: f"{prefix}{table}" for table in lake.tables()}
-    for name in names.values():
-        if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise TableError(f"the catalog has a {name} of its own; register under another prefix")
-
-    for table, name in names.items():
-        layer = table.partition(".")[0]
-        spark.sql(
-            "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
-            {"name": f"{prefix}{layer}", "folder": str(lake.root / layer)},
-        )
-        partition_by = ", ".join(lake.partition_columns(table))
-        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
-        spark.sql(
-            f"CREATE TABLE IDENTIFIER(:name) ({lake.read(table).schema.toNullable().toDDL()}) USING parquet "
-            + (f"PARTITIONED BY ({partition_by}) " if partition_by else "")
-            + "LOCATION :folder",
-            {"name": name, "folder": str(lake.location(table))},
-        )
-        if partition_by:
-            spark.catalog.recoverPartitions(name)
-    return list(names.values())
+    tables = lake.tables()
+    for table in tables:
+        _check_free(lake, prefix, table)
+    return [_register(lake, prefix, table) for table in tables]
+
+
+def _check_free(lake: Lakehouse, prefix: str, table: str) -> None:
+    catalog, name = lake.spark.catalog, f"{prefix}{table}"
+    if catalog.tableExists(name) and catalog.getTable(name).tableType != "EXTERNAL":
+        raise TableError(f"the catalog has a {name} of its own; register under another prefix")
+
+
+def _register(lake: Lakehouse, prefix: str, table: str) -> str:
+    spark, schema, partition_by = lake.spark, lake.read(table).schema.toNullable(), lake.partition_columns(table)
+    layer, folder = table.partition(".")[0], str(lake.location(table))
+    for batch_column in set(partition_by) - set(schema.names):
+        schema, table = schema.add(batch_column, "long"), f"{table}_changes"
+        _check_free(lake, prefix, table)
+    name = f"{prefix}{table}"
+    layout = f"({schema.toDDL()}) USING parquet" + f" PARTITIONED BY ({', '.join(partition_by)})" * bool(partition_by)
+
+    # An entry that is still right stays in place, so that readers never miss the name during a rerun.
+    comment = f"tillhouse layout {zlib.crc32((folder + layout).encode()):08x}"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).description != comment:
+        spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
+    spark.sql(
+        "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder",
+        {"name": f"{prefix}{layer}", "folder": str(lake.root / layer)},
+    )
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {layout} LOCATION :folder COMMENT :comment",
+        {"name": name, "folder": folder, "comment": comment},
+    )
+    if partition_by:
+        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+    spark.catalog.refreshTable(name)
+    return name

@@ -22,14 +22,12 @@ def find_headers(lines: DataFrame) -> DataFrame:
     """One row per file, with its first non-blank line as `header` and the `delimiter` that this line suggests.
 
     The delimiter is a semicolon only if the header has more semicolons than commas. `header`, `delimiter` and
-    `header_line_no` are null for a blank file. `record_count` and `last_line_no` describe the non-blank lines.
+    `header_line_no` are null for a blank file. The lines get sorted, so callers pass only the `leading_lines`.
     """
     filled_line_no = F.when(~is_blank(F.col("line_text")), F.col("line_no"))
     files = lines.groupBy("file_path").agg(
         F.regexp_replace(F.min_by("line_text", filled_line_no), f"^{BYTE_ORDER_MARK}", "").alias("header"),
         F.min(filled_line_no).alias("header_line_no"),
-        F.max(filled_line_no).alias("last_line_no"),
-        F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("record_count"),
     )
     commas, semicolons = (count_character(F.col("header"), mark) for mark in ",;")
     return files.withColumns(
@@ -48,6 +46,12 @@ def split_headers(lines: DataFrame) -> DataFrame:
     return headers.withColumn("clean_names", F.transform("raw_names", clean_name))
 
 
+def count_records(lines: DataFrame) -> DataFrame:
+    """For each file that has a header, its `record_count` and the `last_line_no` that isn't blank."""
+    filled = lines.where(~is_blank(F.col("line_text"))).groupBy("file_path")
+    return filled.agg((F.count("*") - 1).alias("record_count"), F.max("line_no").alias("last_line_no"))
+
+
 def with_feed_name(files: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The files that belong to a feed, with the name of the first whose pattern matches as `table_name`."""
     names = (F.when(matches_pattern(F.col("file_path"), feed.pattern), feed.name) for feed in feeds)
@@ -60,8 +64,7 @@ def file_layouts(lines: DataFrame, feeds: Sequence[Feed] | None = None) -> DataF
     A table of one short row per file is broadcast, and then no line is shuffled. Past the broadcast threshold
     it is joined by shuffle instead.
     """
-    columns = ["file_path", "delimiter", "header_line_no", "last_line_no", "record_count", "clean_names"]
-    layouts = split_headers(lines).select(columns)
+    layouts = split_headers(lines).select("file_path", "delimiter", "header_line_no", "clean_names")
     return materialize(layouts if feeds is None else with_feed_name(layouts, feeds))
 
 

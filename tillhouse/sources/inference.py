@@ -3,14 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.errors import SchemaError
 from tillhouse.functions.fields import unquote
 from tillhouse.functions.parsing import is_real_number, parse_as
 from tillhouse.sources.delimited import split_records
 
-# A table wider than this means that the files have no real header line.
-MAX_COLUMNS = 2000
-
 # The types that can be inferred, narrowest first.
 _TYPES = ["int", "bigint", "double", "date", "boolean", "string"]
 
@@ -67,8 +63,6 @@ def infer_columns(lines: DataFrame, layouts: DataFrame) -> dict[str, str]:
         )
         .orderBy("first_seen")
         .select("clean_name", narrowest_type())
-        .take(MAX_COLUMNS + 1)
+        .collect()
     )
-    if len(columns) > MAX_COLUMNS:
-        raise SchemaError(f"the files name more than {MAX_COLUMNS} columns; do they start with a header?")
     return dict(columns)

@@ -5,25 +5,39 @@ from __future__ import annotations
 import copy
 import json
 import logging
+import math
 import re
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import TableError
 from tillhouse.operators.counting import RowCounter
-from tillhouse.operators.joins import in_partitions_of, join_null_safe
+from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.joins import in_partitions_of, join_null_safe, near_values_of
 from tillhouse.operators.reuse import cached
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import scratch_folder
+from tillhouse.sources.swap import TableFolder
 
 log = logging.getLogger(__name__)
 
 LAYERS = ("bronze", "silver", "gold")
 BATCH = "_batch"
 
+# The files of a merged table have between this many rows, as few as keep all cores busy.
+ROWS_PER_FILE = 50_000, 1_000_000
+
+# A table of changes is compacted when at least this many batches together have outgrown its oldest one.
+BATCHES_PER_COMPACTION = 8
+
+_NOTE = "_table.json"
+_FILE = "_metadata.file_path"
+
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.([a-z][a-z0-9_]*)")
 
 
@@ -38,8 +52,8 @@ class Written(NamedTuple):
 class Lakehouse:
     """The tables under one target location, addressed as `layer.name`.
 
-    A table is the plain Parquet folder `ROOT/layer/name.parquet`. A note in `ROOT/layer/_tables` holds its
-    schema and says whether its last write finished, so a half-written table is never read.
+    A table is the plain Parquet folder `ROOT/layer/name.parquet`, with a note of its schema inside. Every write
+    is staged and then swapped in by renames (`swap`), so it may read the table, and if it fails the table is as before.
     `mounted` maps a layer to a folder of tables that someone else maintains; those are only read.
     """
 
@@ -48,6 +62,7 @@ class Lakehouse:
         self.root = Location(spark, root)
         self._mounted = {layer: Location(spark, folder) for layer, folder in (mounted or {}).items()}
         self._guards: tuple[Callable[[str], None], ...] = ()
+        self._observers: tuple[Callable[[str], None], ...] = ()
 
     @classmethod
     def temporary(cls, spark: SparkSession, bronze: str | None = None) -> Lakehouse:
@@ -60,6 +75,12 @@ class Lakehouse:
         lake._guards = (*self._guards, guard)
         return lake
 
+    def observed(self, observer: Callable[[str], None]) -> Lakehouse:
+        """The same tables, with `observer(table)` called after each write."""
+        lake = copy.copy(self)
+        lake._observers = (*self._observers, observer)
+        return lake
+
     def create_layers(self) -> None:
         """Create the layers that are missing and leave the others as they are."""
         for layer in LAYERS:
@@ -73,9 +94,11 @@ class Lakehouse:
 
     def exists(self, table: str) -> bool:
         """Whether the table is there and complete."""
-        if not self.location(table).exists():
-            return False
-        return self._is_mounted(table) or self._note(table).get("state") == "complete"
+        return self.location(table).exists() if self._is_mounted(table) else bool(self._note(table))
+
+    def version(self, table: str) -> str | None:
+        """A name that changes whenever the table is overwritten; None if it is missing or mounted."""
+        return self._note(table).get("version")
 
     def tables(self) -> list[str]:
         """The names of all complete tables."""
@@ -93,15 +116,14 @@ class Lakehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table's rows. A missing or half-written table is an error."""
-        if not self.exists(table):
-            raise TableError(f"{table} is missing or half-written at {self.location(table)}")
-        path = self.location(table).literal_glob
-        if self._is_mounted(table):
-            return self.spark.read.parquet(path)
-        note = self._note(table)
-        schema = StructType.fromJson(note["schema"])
-        rows = self.spark.read.schema(schema).parquet(path)
-        return rows.select(schema.names) if note["partition_by"] else rows
+        if self._is_mounted(table) and self.exists(table):
+            return self.spark.read.parquet(self.location(table).literal_glob)
+        return self._rows(table, self.location(table), self._note(table))
+
+    def read_previous(self, table: str) -> DataFrame:
+        """The rows that the table's last overwrite replaced, for as long as they are kept."""
+        folder = self._folder(table).replaced_by(str(self.version(table)))
+        return self._rows(f"the version before {table}", folder, _read_note(folder))
 
     def sql(self, query: str) -> DataFrame:
         """Run Spark SQL in which table `layer.name` goes by `layer_name`."""
@@ -112,84 +134,51 @@ class Lakehouse:
         return self.spark.sql(query)
 
     def write(self, table: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> Written:
-        """Replace the table, schema included, creating its layer if missing. Rows are counted during the write.
-
-        The old version goes first, so `frame` must not read this table; `publish` and `upsert` allow that.
-        """
-        self._check_writable(table)
-        if self._note(table):
-            self._set_note(table, state="writing")
-        if partition_by:
-            frame = frame.hint("rebalance", *partition_by)
-        counter = RowCounter(frame)
-        _save(counter.frame, self.location(table), partition_by)
-        self._set_note(table, state="complete", schema=frame.schema.jsonValue(), partition_by=list(partition_by))
-        written = Written(table, counter.rows(), len(frame.columns))
-        log.info("%s: wrote %d rows of %d columns", *written)
-        return written
-
-    def publish(self, table: str, frame: DataFrame) -> Written:
-        """Like `write`, for a table that people are reading: it stays as it is until all new rows are computed.
-
-        That costs one more copy of the rows, and a computation that fails leaves the old version in place.
-        """
-        self._check_writable(table)
-        if self.exists(table):
-            _save(frame, self._staging(table))
-            frame = self._read_staged(table, frame.schema)
-        return self.write(table, frame)
-
-    def replace_partitions(self, table: str, frame: DataFrame) -> None:
-        """Replace the partitions that `frame` has rows for, or all of an unpartitioned table.
-
-        The rows are staged before the table is touched. So `frame` may read the table, and a replacement that
-        is cut off halfway is finished from the staged rows by `recover`.
-        """
-        self._check_writable(table)
-        columns = self.read(table).columns
-        note = self._note(table)
-        if note["partition_by"]:
-            frame = frame.hint("rebalance", *note["partition_by"])
-        _save(frame.select(columns), self._staging(table))
-        self._set_note(table, **{**note, "state": "replacing"})
-        self.recover(table)
-
-    def recover(self, table: str) -> None:
-        """Finish the table's pending replacement of partitions, if it has one."""
-        note = self._note(table)
-        if note.get("state") == "replacing":
-            staged = self._read_staged(table, StructType.fromJson(note["schema"]))
-            _save(staged, self.location(table), note["partition_by"], overwrite="dynamic")
-            self._set_note(table, **{**note, "state": "complete"})
+        """Replace the table, schema included, creating its layer if missing. Rows are counted during the write."""
+        return self._overwrite(table, frame.hint("rebalance", *partition_by) if partition_by else frame, partition_by)
 
     def upsert(self, table: str, changes: DataFrame, keys: Sequence[str], partition_by: Sequence[str] = ()) -> None:
         """Insert `changes`, replacing stored rows with the same keys; null keys match each other.
 
-        Only partitions with changes are read and rewritten, so a key must always fall into the same partition.
-        Applying the same changes twice leaves the same rows. A missing table is created with `partition_by`;
-        a half-written one is an error, since the changes alone would then pass for the whole table.
+        New keys go into new files, and only files that hold a replaced row are written again. Files are sorted by
+        key, so these are few if keys grow with time. A key must always fall into the same partition. Applying the
+        same changes twice leaves the same rows. A missing table is created with `partition_by`.
         """
-        self.recover(table)
-        if not self._note_file(table).exists():
-            self.write(table, changes, partition_by)
-            return
-        stored = self.read(table)
         with cached(changes):
-            if changes.count():
-                touched = in_partitions_of(stored, changes, self.partition_columns(table))
-                unchanged = join_null_safe(touched, changes, keys, "left_anti")
-                self.replace_partitions(table, unchanged.unionByName(changes))
+            count = changes.count()
+            if not self.exists(table):
+                self._overwrite(table, _clustered(changes, [*partition_by, *keys], count), partition_by)
+            elif count:
+                order = [*self.partition_columns(table), *keys]
+                files = self._files_with_keys(table, changes, keys)
+                if files:
+                    touched = self.read(table).where(F.col(_FILE).isin(files))
+                    count += touched.count()
+                    changes = join_null_safe(touched, changes, keys, "left_anti").unionByName(changes)
+                self._replace_files(table, files, _clustered(changes, order, count))
+
+    def delete_keys(self, table: str, doomed: DataFrame, keys: Sequence[str]) -> None:
+        """Remove the rows whose keys `doomed` has. Only the files that hold one are written again."""
+        if files := self._files_with_keys(table, doomed, keys):
+            touched = self.read(table).where(F.col(_FILE).isin(files))
+            self._replace_files(table, files, join_null_safe(touched, doomed, keys, "left_anti"))
+
+    def delete_where(self, table: str, condition: Column) -> None:
+        """Remove the rows that meet `condition`. Only the files that hold one are written again."""
+        stored = self.read(table)
+        if files := [file for (file,) in stored.where(condition).select(_FILE).distinct().collect()]:
+            self._replace_files(table, files, stored.where(F.col(_FILE).isin(files) & ~condition.eqNullSafe(True)))
 
-    def create_for_batches(self, table: str, schema: StructType) -> None:
+    def create_for_batches(self, table: str, schema: StructType, latest_by: Sequence[str] = ()) -> None:
         """Make sure that there is a table, if only an empty one, that batches can be appended to."""
         self._check_writable(table)
         note = self._note(table)
-        if note and note.get("partition_by") != [BATCH]:
+        if note and note["partition_by"] != [BATCH]:
             raise TableError(f"{table} was written as a whole; batches can't be appended to it")
         if not note:
-            self.location(table).make_folder()
-            with_batch = StructType(list(schema.fields)).add(BATCH, "long")
-            self._set_note(table, state="complete", schema=with_batch.jsonValue(), partition_by=[BATCH])
+            with self._folder(table).staged() as staged:
+                _write_note(staged, StructType(list(schema.fields)).add(BATCH, "long"), [BATCH], latest_by)
+            self._folder(table).swap_whole(staged)
 
     def append_batch(self, table: str, frame: DataFrame, batch_id: int) -> None:
         """Add rows as partition `_batch=ID`, exactly once: a batch that is already stored is skipped.
@@ -198,16 +187,84 @@ class Lakehouse:
         """
         self.create_for_batches(table, frame.schema)
         if not self.has_batch(table, batch_id):
-            _save(frame, self._staging(table))
-            self._staging(table).move_to(self._batch(table, batch_id))
+            with self._folder(table).staged() as staged:
+                _save(frame, staged)
+            staged.move_to(self._batch(table, batch_id))
+            self._announce(table)
+
+    def upsert_batch(self, table: str, changes: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """An upsert for keys that are scattered over the whole table, at the cost of the changes alone.
+
+        They are appended, sorted by key, and `read` gives the latest row of each key. Now and then all batches are
+        compacted into one, which in the long run writes each changed row at most twice more.
+        """
+        self.create_for_batches(table, changes.schema, keys)
+        # Spark fails to cache a stream's aggregated batch as it is handed over, but not a projection of it.
+        with cached(changes.withColumn(BATCH, F.lit(batch_id))) as rows:
+            self.append_batch(table, _clustered(rows.drop(BATCH), keys, rows.count()), batch_id)
+        oldest, *later = self.batches(table)
+        if len(later) >= BATCHES_PER_COMPACTION and self.location(table).size() > 2 * self._batch(table, oldest).size():
+            latest = self.read(table).withColumn(BATCH, F.lit(batch_id).cast("long"))
+            self._overwrite(table, _clustered(latest, [BATCH, *keys], latest.count()), [BATCH], keys)
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether `append_batch` has stored this batch."""
         return self._batch(table, batch_id).exists()
 
+    def batches(self, table: str) -> list[int]:
+        """The ids of the table's stored batches, in order."""
+        names = self.location(table).names() if self.partition_columns(table) == [BATCH] else []
+        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
+
+    def _overwrite(
+        self, table: str, frame: DataFrame, partition_by: Sequence[str], latest_by: Sequence[str] = ()
+    ) -> Written:
+        self._check_writable(table)
+        folder, counter = self._folder(table), RowCounter(frame)
+        with folder.staged() as staged:
+            _save(counter.frame, staged, partition_by)
+            _write_note(staged, frame.schema, partition_by, latest_by)
+            written = Written(table, counter.rows(), len(frame.columns))
+            self._check_writable(table)
+        folder.swap_whole(staged)
+        log.info("%s: wrote %d rows of %d columns", *written)
+        self._announce(table)
+        return written
+
+    def _files_with_keys(self, table: str, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        """The table's files that hold a key of `rows`. Parquet statistics on the first key rule most files out."""
+        stored = self.read(table).where(near_values_of(rows, keys[0]) | F.col(keys[0]).isNull())
+        known_partitions = [name for name in self.partition_columns(table) if name in rows.columns]
+        nearby = in_partitions_of(stored, rows, known_partitions).select(*keys, F.col(_FILE).alias("_file"))
+        holders = join_null_safe(nearby, rows, keys, "left_semi").select("_file").distinct()
+        return [file for (file,) in holders.collect()]
+
+    def _replace_files(self, table: str, files: Sequence[str], rows: DataFrame) -> None:
+        self._check_writable(table)
+        folder, note = self._folder(table), self._note(table)
+        with folder.staged() as staged:
+            _save(rows.select(StructType.fromJson(note["schema"]).names), staged, note["partition_by"])
+            self._check_writable(table)
+        start = len(folder.current.bare_path) + 1
+        folder.swap_files(staged, [unquote(urlsplit(file).path)[start:] for file in files])
+        self._announce(table)
+
+    def _rows(self, table: str, folder: Location, note: dict) -> DataFrame:
+        if not note:
+            raise TableError(f"{table} is missing or half-written at {folder}")
+        schema = StructType.fromJson(note["schema"])
+        rows = self.spark.read.schema(schema).parquet(folder.literal_glob)
+        if note["latest_by"]:
+            return keep_first(rows, note["latest_by"], [F.desc(BATCH)]).drop(BATCH)
+        return rows.select(schema.names) if note["partition_by"] else rows
+
     def _layer(self, layer: str) -> Location:
         return self._mounted.get(layer) or self.root / layer
 
+    def _folder(self, table: str) -> TableFolder:
+        layer, name = _split_name(table)
+        return TableFolder(self.root / layer, name)
+
     def _is_mounted(self, table: str) -> bool:
         return _split_name(table)[0] in self._mounted
 
@@ -217,26 +274,19 @@ class Lakehouse:
         for guard in self._guards:
             guard(table)
 
+    def _announce(self, table: str) -> None:
+        for observer in self._observers:
+            observer(table)
+
     def _batch(self, table: str, batch_id: int) -> Location:
         return self.location(table) / f"{BATCH}={batch_id}"
 
-    def _staging(self, table: str) -> Location:
-        layer, name = _split_name(table)
-        return self.root / f"{layer}/_staging/{name}"
-
-    def _read_staged(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._staging(table).literal_glob)
-
-    def _note_file(self, table: str) -> Location:
-        layer, name = _split_name(table)
-        return self.root / f"{layer}/_tables/{name}.json"
-
     def _note(self, table: str) -> dict:
-        file = self._note_file(table)
-        return json.loads(file.read_text() or "{}") if file.exists() else {}
-
-    def _set_note(self, table: str, **note) -> None:
-        self._note_file(table).write_text(json.dumps(note))
+        if self._is_mounted(table):
+            return {}
+        folder = self._folder(table)
+        folder.recover()
+        return _read_note(folder.current)
 
 
 def _split_name(table: str) -> tuple[str, str]:
@@ -246,6 +296,23 @@ def _split_name(table: str) -> tuple[str, str]:
     return match[1], match[2]
 
 
-def _save(frame: DataFrame, folder: Location, partition_by: Sequence[str] = (), overwrite: str = "static") -> None:
-    writer = frame.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
-    writer.partitionBy(*partition_by).parquet(str(folder))
+def _read_note(folder: Location) -> dict:
+    file = folder / _NOTE
+    return json.loads(file.read_text()) if file.exists() else {}
+
+
+def _write_note(staged: Location, schema: StructType, partition_by: Sequence[str], latest_by: Sequence[str]) -> None:
+    note = {"version": staged.name, "schema": schema.jsonValue(), "partition_by": partition_by, "latest_by": latest_by}
+    (staged / _NOTE).write_text(json.dumps(note))
+
+
+def _clustered(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """The rows in sorted ranges. A range covers few partitions, so files don't multiply with tasks."""
+    fewest, most = ROWS_PER_FILE
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    files = max(math.ceil(rows / most), min(cores, rows // fewest), 1)
+    return frame.repartitionByRange(files, *order).sortWithinPartitions(*order)
+
+
+def _save(frame: DataFrame, new_folder: Location, partition_by: Sequence[str] = ()) -> None:
+    frame.write.mode("append").partitionBy(*partition_by).parquet(str(new_folder))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -20,13 +22,20 @@ class Location:
         self._path = self._files.makeQualified(given)
 
     def __truediv__(self, name: str) -> Location:
-        child = copy.copy(self)
-        child._path = self._make_path(self._path, name)
-        return child
+        return self._at(self._make_path(self._path, name))
+
+    def _at(self, path) -> Location:
+        other = copy.copy(self)
+        other._path = path
+        return other
 
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     @property
     def bare_path(self) -> str:
         """The absolute path without scheme and host."""
@@ -47,6 +56,24 @@ class Location:
         """Whether anything below this folder matches the glob `pattern`."""
         return bool(self._files.globStatus(self._make_path(f"{self.literal_glob}/{pattern}")))
 
+    def matches(self, pattern: str) -> list[Location]:
+        """Everything below this folder that matches the glob `pattern`."""
+        found = self._files.globStatus(self._make_path(f"{self.literal_glob}/{pattern}")) or ()
+        return [self._at(entry.getPath()) for entry in found]
+
+    def files(self) -> Iterator[Location]:
+        """This file, or all files below this folder."""
+        for entry in self._files.listStatus(self._path):
+            place = self._at(entry.getPath())
+            yield from place.files() if entry.isDirectory() else [place]
+
+    def path_below(self, folder: Location) -> str:
+        return self.bare_path[len(folder.bare_path.rstrip("/")) + 1 :]
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The names directly in this folder, sorted."""
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
@@ -71,11 +98,20 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
-        stream = self._files.create(self._path, True)
+        """Create this file. It appears in one rename, so nobody finds it half-written."""
+        draft = self._at(self._path.suffix(".draft"))
+        stream = self._files.create(draft._path, True)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        draft.move_to(self)
+
+    def copy_to(self, target: Location) -> None:
+        """Copy this file, with its time of last change, to a name that isn't taken yet."""
+        copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
+        copier.copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
+        target._files.setTimes(target._path, self._files.getFileStatus(self._path).getModificationTime(), -1)
 
     def claim(self) -> bool:
         """Create an empty file here unless one exists. Of several racing callers, exactly one gets True."""
@@ -92,12 +128,26 @@ class Location:
 
     def move_to(self, target: Location) -> None:
         """Give this file or folder a name that isn't taken yet."""
+        self._files.mkdirs(target._path.getParent())
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"could not move {self} to {target}")
 
     def make_temporary_folder(self) -> None:
         """Create a new folder here that goes away, with all it holds, when the application ends."""
+        self._make_new_folder()
+        self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def filling(self) -> Iterator[Location]:
+        """Create a new folder here for the block to fill. If the block fails, the folder goes again."""
+        self._make_new_folder()
+        try:
+            yield self
+        except Exception:
+            self._files.delete(self._path, True)
+            raise
+
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(str(self))
         self.make_folder()
-        self._files.deleteOnExit(self._path)

@@ -10,6 +10,7 @@ import operator
 import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import count, takewhile
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -22,15 +23,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RawZoneError
+from tillhouse.functions.fields import is_blank
 from tillhouse.operators.columns import conform, schema_text
+from tillhouse.operators.joins import near_values_of
 from tillhouse.sources.location import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.streams import file_stream_reader, table_stream
 
 LINE_TABLE = "raw_lines.parquet"
 LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
 LINE_TABLE_COLUMNS = {**LINE_COLUMNS, "landed_ts": "timestamp_ntz"}
 
+# Readable copies of hidden files lie below a folder of this name, with a plus sign before each part of their path.
+_COPIES = "tillhouse-hidden-files"
+
 
 class RawZone(Protocol):
     """What jobs ask of a raw zone."""
@@ -38,8 +44,17 @@ class RawZone(Protocol):
     def files(self) -> DataFrame:
         """One row per file: `file_path`, `size_bytes`, `line_count` and `landed_ts`."""
 
-    def lines(self, patterns: Sequence[str] | None = None) -> DataFrame:
-        """The lines of at least the files that match a pattern. `line_no` orders a file's lines but may skip."""
+    def paths(self, patterns: Sequence[str] | None = None) -> DataFrame:
+        """The `file_path` of at least the files that match a pattern, empty ones too."""
+
+    def lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        """The lines of at least the files that match a pattern, and only of those whose name has the `ending`.
+
+        `line_no` orders a file's lines but may skip.
+        """
+
+    def leading_lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        """Enough of the `lines` to hold each file's first that isn't blank, and one at least of a blank file."""
 
     def numbered_lines(self, patterns: Sequence[str] | None = None) -> DataFrame:
         """Like `lines`, with the line numbers that an editor would show."""
@@ -60,8 +75,16 @@ def open_raw_zone(spark: SparkSession, folder: str) -> RawZone:
 
 def matches_pattern(file_path: Column, pattern: str) -> Column:
     """Whether a path matches the pattern, in which `*` stands for any text without a slash."""
-    expression = "[^/]*".join(map(re.escape, pattern.split("*")))
-    return file_path.rlike(rf"^{expression}\z")
+    return file_path.rlike(rf"^{_expression(pattern)}\z")
+
+
+def leading_lines(lines: DataFrame) -> DataFrame:
+    """The first line of every file, and all lines of the files in which that is blank. Both filters reach a scan."""
+    is_first = F.col("line_no") <= 1
+    filled = lines.where(is_first & ~is_blank(F.col("line_text"))).select("file_path", F.lit(True).alias("is_filled"))
+    files = filled.union(lines.select("file_path", F.lit(False))).groupBy("file_path")
+    unsettled = files.agg(F.max("is_filled").alias("is_filled")).where("NOT is_filled")
+    return lines.where(is_first | near_values_of(unsettled, "file_path"))
 
 
 class RawLineTable:
@@ -82,8 +105,15 @@ class RawLineTable:
             F.max("landed_ts").alias("landed_ts"),
         )
 
-    def lines(self, patterns: Sequence[str] | None = None) -> DataFrame:
-        return self._narrow(self._lines, patterns)
+    def paths(self, patterns: Sequence[str] | None = None) -> DataFrame:
+        return self.lines(patterns).select("file_path").distinct()
+
+    def lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        lines = self._narrow(self._lines, patterns)
+        return lines.where(F.col("file_path").endswith(ending)) if ending else lines
+
+    def leading_lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        return leading_lines(self.lines(patterns, ending))
 
     numbered_lines = lines
 
@@ -103,19 +133,24 @@ class RawLineTable:
 class RawFolder:
     """A raw zone of real files. A large file is read in blocks by many tasks.
 
-    As everywhere in Spark, names that start with a point or an underscore are hidden.
+    Spark's readers skip names that start with a point or an underscore. Such a file is read from a copy in scratch
+    storage; a stream can't do that, and stops with an error if one matches a pattern when it starts.
     """
 
     def __init__(self, spark: SparkSession, root: Location):
         self._spark = spark
         self._root = root
-        start = len(root.bare_path.rstrip("/")) + 1
-        self._relative_path = lambda url: unquote(urlsplit(url).path)[start:]
+        start, copies = len(root.bare_path.rstrip("/")) + 1, f"/{_COPIES}/+"
+
+        def relative_path(url: str) -> str:
+            path = unquote(urlsplit(url).path)
+            return path.partition(copies)[2].replace("/+", "/") or path[start:]
+
+        self._relative_path = relative_path
 
     def files(self) -> DataFrame:
         text = self._read_text(None)
         landed = F.convert_timezone(None, F.lit("UTC"), F.max("_metadata.file_modification_time"))
-        relative_path = F.udf(self._relative_path, "string", useArrow=True)
         with_lines = (
             text.groupBy(F.col("_metadata.file_path").alias("file_path"))
             .agg(
@@ -123,15 +158,30 @@ class RawFolder:
                 F.count("*").alias("line_count"),
                 landed.alias("landed_ts"),
             )
-            .withColumn("file_path", relative_path("file_path"))
+            .withColumn("file_path", self._path_of("file_path"))
         )
-        # A scan skips files of zero bytes; only Spark's listing knows them.
-        paths = pa.array(map(self._relative_path, text.inputFiles()), pa.string())
-        listed = self._spark.createDataFrame(pa.table({"file_path": paths}))
-        return listed.join(with_lines, "file_path", "left").fillna(0, ["size_bytes", "line_count"])
+        return self._listing(text).join(with_lines, "file_path", "left").fillna(0, ["size_bytes", "line_count"])
+
+    def paths(self, patterns: Sequence[str] | None = None) -> DataFrame:
+        return self._listing(self._read_text(patterns))
 
-    def lines(self, patterns: Sequence[str] | None = None) -> DataFrame:
-        return self._lines_in_blocks(self._read_text(patterns)).drop("block")
+    def lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        return self._lines_in_blocks(self._read_text(patterns, ending)).drop("block")
+
+    def leading_lines(self, patterns: Sequence[str] | None = None, ending: str = "") -> DataFrame:
+        def first_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            seen = set()
+            for batch in batches:
+                for url in set(batch["url"].unique().to_pylist()) - seen:
+                    seen.add(url)
+                    yield batch.slice(batch["url"].index(url).as_py(), 1)
+
+        text = self._read_text(patterns, ending).withColumn("url", F.col("_metadata.file_path"))
+        first_blocks = text.where("_metadata.file_block_start = 0").select("url", "value")
+        firsts = materialize(first_blocks.mapInArrow(first_rows, "url string, value string"))
+        unsettled = text.where(near_values_of(firsts.where(is_blank(F.col("value"))), "url"))
+        first_lines = firsts.select(self._path_of("url"), F.lit(1), "value")
+        return self._lines_in_blocks(unsettled).drop("block").union(first_lines)
 
     def numbered_lines(self, patterns: Sequence[str] | None = None) -> DataFrame:
         # Where files are cut depends on the size of the cluster, so both uses below read one stored cut.
@@ -143,15 +193,42 @@ class RawFolder:
         return shifted.withColumn("line_no", F.col("line_no") + F.col("shift")).select(*LINE_COLUMNS)
 
     def line_stream(self, patterns: Sequence[str], files_per_batch: int | None = None) -> DataFrame:
+        if hidden := self._hidden_files(patterns):
+            raise RawZoneError(f"a stream can't read {', '.join(hidden)}; give them names without a leading . or _")
         reader = file_stream_reader(self._spark, files_per_batch).option("recursiveFileLookup", True)
         return self._lines_in_blocks(reader.text(f"{self._root.literal_glob}/{_any_of(patterns)}")).drop("block")
 
-    def _read_text(self, patterns: Sequence[str] | None) -> DataFrame:
+    def _path_of(self, url: str) -> Column:
+        return F.udf(self._relative_path, "string", useArrow=True)(url)
+
+    def _listing(self, text: DataFrame) -> DataFrame:
+        """The files of a scan, which itself skips those of zero bytes. Their names never leave the JVM."""
+        urls = self._spark.range(1, numPartitions=1).select(F.explode(F.lit(text._jdf.inputFiles())).alias("url"))
+        return urls.select(self._path_of("url").alias("file_path"))
+
+    def _read_text(self, patterns: Sequence[str] | None, ending: str = "") -> DataFrame:
         paths = [self._root.literal_glob]
         if patterns is not None:
             glob = _any_of(patterns)
             paths = [f"{self._root.literal_glob}/{glob}"] if self._root.has_match(glob) else []
-        return self._spark.read.text(paths, recursiveFileLookup=True)
+        if hidden := self._hidden_files(patterns):
+            copies = scratch_folder(self._spark) / _COPIES
+            for path, file in hidden.items():
+                file.copy_to(copies / f"+{path.replace('/', '/+')}")
+            paths.append(copies.literal_glob)
+        return self._spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
+
+    def _hidden_files(self, patterns: Sequence[str] | None) -> dict[str, Location]:
+        """By path, the files that match a pattern, or any, and that Spark's readers would skip."""
+        if patterns is None:
+            levels = takewhile(lambda level: self._root.has_match(f"{level}*"), ("*/" * depth for depth in count()))
+            globs = [f"{level}[._]*" for level in levels]
+        else:
+            globs = [_any_of([f"{folder}{mark}*" for folder in map(_folder_of, patterns) for mark in "._"])]
+        found = (entry for glob in globs for entry in self._root.matches(glob) if _is_hidden(entry.name))
+        files = {file.path_below(self._root): file for entry in found for file in entry.files()}
+        wanted = re.compile("|".join(map(_expression, patterns)) if patterns is not None else "(?s).*")
+        return {path: file for path, file in files.items() if wanted.fullmatch(path)}
 
     def _lines_in_blocks(self, text: DataFrame) -> DataFrame:
         """Number lines without a shuffle: a block's byte offset plus the line's place in the block.
@@ -185,6 +262,18 @@ class RawFolder:
         return blocks.mapInArrow(number_lines, f"{schema_text(LINE_COLUMNS)}, block bigint")
 
 
+def _expression(pattern: str) -> str:
+    return "[^/]*".join(map(re.escape, pattern.split("*")))
+
+
+def _folder_of(pattern: str) -> str:
+    return pattern[: pattern.rfind("/") + 1]
+
+
+def _is_hidden(name: str) -> bool:
+    return name.startswith(".") or name.startswith("_") and "=" not in name
+
+
 def _any_of(patterns: Sequence[str]) -> str:
     """One Hadoop glob for several patterns, with nothing special in them but the star."""
     return "{" + ",".join(re.sub(r"([?\[\]{},])", r"\\\1", pattern) for pattern in sorted(set(patterns))) + "}"

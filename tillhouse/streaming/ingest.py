@@ -16,7 +16,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.delimited import feed_records, split_headers, with_feed_name
 from tillhouse.sources.feeds import FEEDS, Feed
 from tillhouse.sources.lake import Lakehouse
-from tillhouse.sources.raw_zone import RawZone
+from tillhouse.sources.raw_zone import RawZone, leading_lines
 from tillhouse.streaming.runner import CATCH_UP, Pace, start, wait_for
 
 
@@ -27,7 +27,7 @@ def start_bronze(
 
     def load_batch(lines: DataFrame, batch_id: int) -> None:
         ingest_ts = utc_now()
-        with cached(lines), cached(with_feed_name(split_headers(lines), feeds)) as layouts:
+        with cached(lines), cached(with_feed_name(split_headers(leading_lines(lines)), feeds)) as layouts:
             arrived = {name for (name,) in layouts.select("table_name").distinct().collect()}
 
             def append(feed: Feed) -> None:

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.numbers import finite
-from tillhouse.operators.columns import without_audit
 from tillhouse.operators.joins import measured, near_values_of, union_all
-from tillhouse.operators.parallelism import task_count
 from tillhouse.operators.reuse import cached
 from tillhouse.plans.fact import LINE_KEY
 from tillhouse.sources.feeds import ORDERS, PRIOR_LINES, TRAIN_LINES
@@ -47,14 +45,11 @@ def start_line_matches(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery
             may_matter = near_values_of(batch, "order_id") if batch_id else F.lit(True)
             known_orders = lake.read(ORDER_ARRIVALS).where(may_matter)
             open_lines = batch.dropna(subset="line_ts").select(MATCH_KEY)
-            lake.recover(LINE_MATCHES)
             if lake.exists(LINE_MATCHES):
                 new_orders = known_orders.where(F.col(BATCH) == batch_id)
                 unmatched = lake.read(LINE_MATCHES).where(may_matter & ~F.col("matched"))
                 open_lines = open_lines.union(unmatched.join(new_orders, "order_id", "left_semi").select(MATCH_KEY))
-            matches = match_lines(open_lines.distinct(), measured(known_orders))
-            month = F.trunc(F.col("line_ts").cast("date"), "month")
-            lake.upsert(LINE_MATCHES, matches.withColumn("_line_month", month), MATCH_KEY, ["_line_month"])
+            lake.upsert(LINE_MATCHES, match_lines(open_lines.distinct(), measured(known_orders)), MATCH_KEY)
 
     return start(lake, "line_matches", arrivals, match_batch, pace, appends_to=[ORDER_ARRIVALS])
 
@@ -79,14 +74,11 @@ def customer_state(orders: DataFrame) -> DataFrame:
 def start_customer_state(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
     """Keep each customer's totals in the state store, and upsert those that a batch of orders changes.
 
-    The table gets one bucket per task of the cluster that creates it. The number is part of the bucket column's
-    name, so a customer stays in the same bucket when the stream is restarted on another cluster.
+    A batch's customers are scattered over all others, so their new records are appended and no stored file changes.
     """
-    (bucket_column,) = lake.partition_columns(CUSTOMER_STATE) or [f"_bucket_of_{task_count(lake.spark)}"]
-    bucket = F.pmod(F.xxhash64("user_id"), F.lit(int(bucket_column.rpartition("_")[2])))
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        lake.upsert(CUSTOMER_STATE, changed.withColumn(bucket_column, bucket), ["user_id"], [bucket_column])
+    def upsert(changed: DataFrame, batch_id: int) -> None:
+        lake.upsert_batch(CUSTOMER_STATE, changed, ["user_id"], batch_id)
 
     return start(lake, "customer_state", customer_state(follow_feed(lake, ORDERS, pace)), upsert, pace)
 
@@ -95,11 +87,11 @@ def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders and lines against each other, and return every line as matched or not."""
     lake = Lakehouse.temporary(spark, bronze=data_dir)
     wait_for(start_line_matches(lake))
-    return without_audit(lake.read(LINE_MATCHES))
+    return lake.read(LINE_MATCHES)
 
 
 def stream_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the orders into one current record per customer, and return these."""
     lake = Lakehouse.temporary(spark, bronze=data_dir)
     wait_for(start_customer_state(lake))
-    return without_audit(lake.read(CUSTOMER_STATE))
+    return lake.read(CUSTOMER_STATE)

@@ -54,7 +54,7 @@ def start(
     """
     progress = lake.root / f"_streams/{name}"
     for table in appends_to:
-        if not progress.exists() and lake.has_batch(table, 0):
+        if not progress.exists() and lake.batches(table):
             raise TableError(f"{table} has batches, but their stream's progress at {progress} is gone")
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_batch).trigger(**trigger)

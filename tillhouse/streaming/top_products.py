@@ -1,7 +1,7 @@
 """Keeping the top products exact as order lines arrive, without counting all lines again for each batch.
 
 Three stored results carry the work from batch to batch: a log of the copy that counts for each line, running
-totals per product, and the customers of the current leaders. The last two alternate between two tables, so a
+totals per product, and each product's customers, sorted by product. The totals alternate between two tables, so a
 batch that is repeated after a stop still finds what the batch before it left.
 """
 
@@ -10,34 +10,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.operators.columns import presented, stamped, without_audit
-from tillhouse.operators.dedup import require_unique
-from tillhouse.operators.joins import measured, near_values_of, union_all
-from tillhouse.plans.bronze import read_bronze
+from tillhouse.operators.joins import measured, near_values_of
+from tillhouse.plans.bronze import current_rows, read_bronze, read_current
 from tillhouse.plans.fact import LINE_KEY, best_copies, copy_rank, known_lines, named_products, union_lines
 from tillhouse.plans.marts import PRODUCT_LABELS, TOP_PRODUCT_COUNT, demand_order, with_reorder_rate
 from tillhouse.plans.tables import TOP_PRODUCTS
 from tillhouse.sources.feeds import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 from tillhouse.sources.lake import BATCH, Lakehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import CATCH_UP, Pace, follow_feed, start, wait_for
 
 COUNTED_LINES = "silver.counted_lines"
 PRODUCT_TOTALS = "silver.product_totals"
-LEADER_CUSTOMERS = "silver.leader_customers"
+PRODUCT_CUSTOMERS = "silver.product_customers"
 
 
 def start_top_products(lake: Lakehouse, pace: Pace = CATCH_UP) -> StreamingQuery:
-    """Refresh the top products table after each batch of lines. Orders and catalogue are read once, at the start."""
-    orders, products, *shelves = read_bronze(lake, ORDERS, PRODUCTS, AISLES, DEPARTMENTS)
-    catalogue = named_products(products, *shelves)
-    require_unique({"order_id": orders, "product_id": catalogue})
+    """Refresh the top products table after each batch of lines.
+
+    Orders and catalogue are as they stand at the start, with the latest delivery of each id.
+    """
+    (orders,) = read_bronze(lake, ORDERS)
+    catalogue = materialize(named_products(*read_current(lake, PRODUCTS, AISLES, DEPARTMENTS)))
+    products = measured(catalogue.select("product_id"))
 
     def refresh(lines: DataFrame, batch_id: int) -> None:
         may_matter = near_values_of(lines, "order_id") if batch_id else F.lit(True)
-        nearby_orders = measured(without_audit(orders).where(may_matter))
+        nearby_orders = measured(without_audit(current_rows(ORDERS, orders.where(may_matter))))
         _log_lines(lake, known_lines(best_copies(lines), nearby_orders, products), may_matter, batch_id)
         _update_totals(lake, batch_id)
         _update_customers(lake, batch_id)
-        lake.publish(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
+        lake.write(TOP_PRODUCTS, stamped(_top_products(lake, catalogue, batch_id), "gold"))
 
     lines = union_lines(follow_feed(lake, PRIOR_LINES, pace), follow_feed(lake, TRAIN_LINES, pace))
     return start(lake, "top_products", lines, refresh, pace, appends_to=[COUNTED_LINES])
@@ -79,20 +82,17 @@ def _leaders(lake: Lakehouse, batch_id: int) -> DataFrame:
 
 
 def _update_customers(lake: Lakehouse, batch_id: int) -> None:
-    """Add this batch's customers to those of the leaders. The whole log is read only for a new leader."""
-    leaders = {row.product_id for row in _leaders(lake, batch_id).collect()}
-    former = {row.product_id for row in _leaders(lake, batch_id - 1).collect()} if batch_id else set()
-    log = lake.read(COUNTED_LINES)
-    sources = [(log, leaders - former)]
-    if batch_id:
-        sources.append((log.where(F.col(BATCH) == batch_id), leaders & former))
-        sources.append((lake.read(_as_of(LEADER_CUSTOMERS, batch_id - 1)), leaders & former))
-    pairs = (rows.where(F.col("product_id").isin(ids)).select("product_id", "user_id") for rows, ids in sources)
-    lake.write(_as_of(LEADER_CUSTOMERS, batch_id), union_all(pairs).distinct())
+    pairs = lake.read(COUNTED_LINES).where(F.col(BATCH) == batch_id).select("product_id", "user_id").distinct()
+    lake.upsert_batch(PRODUCT_CUSTOMERS, pairs, pairs.columns, batch_id)
+
+
+def count_customers(lake: Lakehouse, product_ids: list[int]) -> DataFrame:
+    """The `count` of distinct customers of some products. Parquet skips the stretches of all other products."""
+    return lake.read(PRODUCT_CUSTOMERS).where(F.col("product_id").isin(product_ids)).groupBy("product_id").count()
 
 
 def _top_products(lake: Lakehouse, catalogue: DataFrame, batch_id: int) -> DataFrame:
-    customers = lake.read(_as_of(LEADER_CUSTOMERS, batch_id)).groupBy("product_id").count()
+    customers = count_customers(lake, [row.product_id for row in _leaders(lake, batch_id).collect()])
     leaders = _leaders(lake, batch_id).join(F.broadcast(customers), "product_id")
     totals = catalogue.join(F.broadcast(leaders), "product_id").select(
         *PRODUCT_LABELS,
