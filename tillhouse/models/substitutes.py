@@ -10,19 +10,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.affinity import Support, pair_affinity
 from tillhouse.functions.kernels import best_matches
+from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.graphs import both_directions
 from tillhouse.operators.parallelism import spread
 from tillhouse.plans.fact import load_purchases
 from tillhouse.sources.scratch import materialize
 
-COMPANION_SUPPORT = Support(3)
-MIN_COMPANION_LIFT = 1.5
+MIN_COMPANION_BASKETS = 3
+MIN_COMPANION_LIFT = 2
 
-# The likelihood-ratio statistic that a pair must reach. Chance gets there about once in 20,000 pairs.
-MIN_COMPANION_EVIDENCE = 15
+# The likelihood-ratio statistic that a pair must reach. Chance gets there about once in three million pairs.
+MIN_COMPANION_EVIDENCE = 25
 
 SUBSTITUTES_PER_PRODUCT = 5
 PRODUCTS_PER_BLOCK = 1024
@@ -37,12 +37,9 @@ def find_substitutes(
     n / (n + 1) for n `shared_companions`. An aisle is scored in tiles, and only a tile's best matches leave its task.
     """
     firsts = materialize(fact.groupBy("user_id", "product_id", "aisle_id").agg(F.min("order_id").alias("order_id")))
-    evidence = F.expr("2 * orders_both * (ln(lift) - 1 + 1 / lift)")
-    pairs = pair_affinity(firsts, COMPANION_SUPPORT).where(F.col("lift") >= MIN_COMPANION_LIFT)
-    pairs = pairs.where(evidence >= MIN_COMPANION_EVIDENCE).select("product_a", "product_b", F.ln(evidence))
     # Inside a struct, a null aisle is a key like any other.
     shelves = firsts.select(F.col("product_id").alias("node"), F.struct("aisle_id").alias("shelf")).distinct()
-    company = materialize(both_directions(pairs.toDF("a", "b", "weight")).join(shelves, "node"))
+    company = materialize(both_directions(_companions(firsts)).join(shelves, "node"))
 
     def score(tile: pa.Table) -> pa.Table:
         return best_matches(tile.filter(tile["asks"]), tile.filter(tile["offers"]), count)
@@ -55,6 +52,26 @@ def find_substitutes(
     return best.select("product_id", "place", "substitute_id", "shared_companions", "similarity")
 
 
+def _companions(lines: DataFrame) -> DataFrame:
+    """The pairs `(a, b)` that share significantly many baskets, with the logarithm of the evidence as `weight`.
+
+    Chance goes by how many `partners` each product has had, so large baskets don't make all their products companions.
+    """
+    items = F.sort_array(F.collect_list("product_id")).alias("items")
+    baskets = materialize(lines.groupBy(F.col("order_id").alias("basket")).agg(items))
+    entries = baskets.select((F.size("items") - 1).alias("partners"), F.explode("items").alias("item"))
+    partners = materialize(entries.groupBy("item").agg(F.sum("partners").cast("double").alias("partners")))
+    lift = F.col("count") * partners.agg(F.sum("partners")).first()[0] / (F.col("of_a") * F.col("of_b"))
+    evidence = 2 * F.col("count") * (F.ln(lift) - 1 + 1 / lift)
+    return (
+        frequent_pairs(baskets, MIN_COMPANION_BASKETS)
+        .join(partners.toDF("item_a", "of_a"), "item_a")
+        .join(partners.toDF("item_b", "of_b"), "item_b")
+        .where((lift >= MIN_COMPANION_LIFT) & (evidence >= MIN_COMPANION_EVIDENCE))
+        .select(F.col("item_a").alias("a"), F.col("item_b").alias("b"), F.ln(evidence).alias("weight"))
+    )
+
+
 def _tiles(company: DataFrame, block_size: int) -> DataFrame:
     """Each product with its company, in every tile in which it `asks` for substitutes or `offers` to be one."""
     homeless = company.where("shelf.aisle_id IS NULL").select("node", "neighbour")
