@@ -193,10 +193,10 @@ class _Transcript:
 
 
 def _prior_counts() -> np.ndarray:
-    """Markers tell the truth, users and assistants take turns, and only a turn's own role can continue it."""
-    counts = np.ones((_STATES + 1, _COLUMNS[-1]))
+    """Markers are true and seldom missing, users and assistants take turns, and a turn keeps its role."""
+    counts = np.full((_STATES + 1, _COLUMNS[-1]), 0.05)
     moves, speakers = counts[:, :_STATES], counts[:, _STATES : _COLUMNS[2]]
-    moves[:, 1::2], speakers[:] = 0, 0.01
+    moves[:, ::2], moves[:, 1::2], speakers[:] = 1, 0, 0.01
     system, user, assistant = (2 * ROLES.index(role) for role in ("system", "user", "assistant"))
     for role in range(len(ROLES)):
         opens, continues = 2 * role, 2 * role + 1
@@ -205,6 +205,7 @@ def _prior_counts() -> np.ndarray:
         speakers[continues, _FIRST_NAME:_UNMARKED] = 0.5
     moves[_STATES, [system, user]] = _PRIOR_LINES / 4, _PRIOR_LINES
     speakers[user, _FIRST_NAME] = speakers[assistant, _SECOND_NAME] = _PRIOR_LINES / 4
+    speakers[[user, assistant], _UNMARKED] = 1
     return counts
 
 
