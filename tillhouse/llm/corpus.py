@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.ragged import slices
+from tillhouse.session import configured
 from tillhouse.sources.scratch import materialize
 
 SLICE_BYTES = 2**20
@@ -16,7 +17,7 @@ SLICE_BYTES = 2**20
 # For work that is done once per distinct word of a slice, and so gains from seeing more text at a time.
 WIDE_SLICE_BYTES = 3 * 2**20
 
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +40,11 @@ def is_held_out(folds: int, key: str = "doc_id") -> Column:
     return (F.crc32(F.col(key).cast("string")) % folds).eqNullSafe(1).alias("held_out")
 
 
+def sample_texts(rows: DataFrame, count: int) -> DataFrame:
+    """About `count` distinct rows at most, chosen by a hash of their `text` inside the tasks that read them."""
+    return rows.where(F.pmod(F.xxhash64("text"), F.lit(max(rows.count(), 1))) < count).distinct()
+
+
 def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     """Join documents with `findings` about them on `doc_id` and `text_hash`, as the tables `doc` and `found`."""
     same_id = F.col("doc.doc_id").eqNullSafe(F.col("found.doc_id"))
@@ -72,10 +78,5 @@ def stored(step: DataFrame) -> DataFrame:
 
     Nothing can need the step's shuffle files after that, so they are freed at once and don't pile up over a job.
     """
-    settings = step.sparkSession.conf
-    before = settings.get(_DROP_SHUFFLE_FILES)
-    settings.set(_DROP_SHUFFLE_FILES, "true")
-    try:
+    with configured(step.sparkSession, _DROP_SHUFFLE_FILES):
         return materialize(step)
-    finally:
-        settings.set(_DROP_SHUFFLE_FILES, before)

@@ -9,10 +9,10 @@ import string
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import whole_text
+from tillhouse.llm.corpus import sample_texts, whole_text
 from tillhouse.llm.pii_spans import (
     CUES,
     HARMLESS_CUES,
@@ -76,18 +76,22 @@ class Example(NamedTuple):
 
 def annotated_examples(annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> list[Example]:
     """At most `max_examples` rows of `text` and `spans`, an array of `(kind, start, end)`, chosen by hash."""
-    rows = annotated.select(whole_text(), "spans").orderBy(F.xxhash64("text"), "spans").take(max_examples)
+    rows = _some(annotated.select(whole_text(), "spans"), max_examples)
     return [Example(text, [Span(span.kind, span.start, span.end) for span in spans or ()]) for text, spans in rows]
 
 
 def planted_examples(docs: DataFrame, count: int = MAX_EXAMPLES) -> list[Example]:
     """`count` examples, in surroundings taken from at most as many documents. A corpus always gives the same ones."""
     stretches = docs.select(F.left("text", F.lit(_STRETCH_CHARACTERS)).alias("text")).select(whole_text())
-    prose = [re.findall(r"[^\W\d_]+[,.]?", text) for (text,) in stretches.orderBy(F.xxhash64("text")).take(count)]
+    prose = [re.findall(r"[^\W\d_]+[,.]?", text) for (text,) in _some(stretches, count)]
     prose, chance = [words for words in prose if words] or [["text"]], random.Random(0)
     return [_example(prose[number % len(prose)], chance) for number in range(count)]
 
 
+def _some(rows: DataFrame, count: int) -> list[Row]:
+    return sample_texts(rows, count).orderBy(F.xxhash64("text"), *rows.columns).take(count)
+
+
 def _example(words: list[str], chance: random.Random) -> Example:
     """One or two values in a row, with a few words on either side."""
     text, spans = "".join(f"{word} " for word in chance.choices(words, k=chance.randrange(5))), []

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.calibration import Logistic, fit_logistic
-from tillhouse.llm.corpus import SLICE_BYTES, map_texts, stored, whole_text
+from tillhouse.llm.corpus import SLICE_BYTES, map_texts, sample_texts, stored, whole_text
 from tillhouse.llm.ragged import Ragged, slices
 from tillhouse.llm.words import fold_punctuation
 from tillhouse.operators.dedup import top_per_group
@@ -90,8 +90,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_dictionary_texts: int =
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     verdicts = stored(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = stored(docs.select("doc_id", whole_text()).join(measured(verdicts), "doc_id").drop("doc_id"))
-    is_sampled = F.pmod(F.xxhash64("text"), F.lit(max(examples.count(), 1))) < max_dictionary_texts
-    dictionaries = _train_dictionaries(examples.where(is_sampled).distinct())
+    dictionaries = _train_dictionaries(sample_texts(examples, max_dictionary_texts))
     return ToxicityModel(dictionaries, *_calibrate(examples, dictionaries))
 
 
