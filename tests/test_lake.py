@@ -13,7 +13,7 @@ from tillhouse.errors import TableError
 from tillhouse.sources import lake as lake_module
 from tillhouse.sources.catalog import named, register_tables
 from tillhouse.sources.location import Location
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 SCHEMA = "part string, id int, value string"
 ROWS = [(None, 1, "a"), ("007", None, "b"), ("007", 2, "c"), ("x", 3, "d")]
@@ -189,3 +189,12 @@ def test_scratch_tables_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3))
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(Path(shared.removeprefix("file:")).as_uri() in file for file in stored.inputFiles())
+
+
+def test_a_scope_removes_its_own_scratch_tables_and_nothing_else(spark, tmp_path):
+    outer = materialize(spark.range(3))
+    with scratch_scope():
+        file = Location(spark, materialize(outer).inputFiles()[0])
+        assert file.exists()
+    Location(spark, str(tmp_path)).remove_if_temporary()
+    assert not file.exists() and outer.count() == 3 and tmp_path.exists()

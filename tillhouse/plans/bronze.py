@@ -19,6 +19,7 @@ from tillhouse.sources.feeds import FEEDS, ORDERS, PRIOR_LINES, PRODUCTS, SALES,
 from tillhouse.sources.inference import infer_columns
 from tillhouse.sources.lake import Lakehouse, Written
 from tillhouse.sources.raw_zone import RawZone, open_raw_zone
+from tillhouse.sources.scratch import scratch_scope
 
 
 class FeedStatus(NamedTuple):
@@ -66,6 +67,7 @@ def require_feeds(zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> None:
         raise MissingFeedError(f"nothing was loaded, because {', '.join(missing)}")
 
 
+@scratch_scope()
 def load_bronze(lake: Lakehouse, zone: RawZone, feeds: Sequence[Feed] = FEEDS) -> list[Written]:
     """Overwrite each feed's bronze table with all records of its files. The whole load has one `_ingest_ts`."""
     layouts = file_layouts(zone.leading_lines([feed.pattern for feed in feeds]), feeds)

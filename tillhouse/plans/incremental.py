@@ -28,7 +28,7 @@ from tillhouse.plans.tables import CLEAN_SALES, MONTHLY_BY_CATEGORY, ORDER_FACT
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
 from tillhouse.sources.lake import BATCH, Lakehouse
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 CATALOGUE = "silver.product_catalogue"
 RECEIVED_ORDERS = "silver.received_orders"
@@ -56,6 +56,7 @@ def merge_catalogue(lake: Lakehouse, delivered: DataFrame) -> DataFrame:
     return merged.fillna({"action": "unchanged"})
 
 
+@scratch_scope()
 def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: DataFrame, catalogue: DataFrame) -> None:
     """Merge one load of bronze `orders` and `union_lines` into the stored fact, unless it is merged already.
 

@@ -137,6 +137,11 @@ class Location:
         self._make_new_folder()
         self._files.deleteOnExit(self._path)
 
+    def remove_if_temporary(self) -> None:
+        """Remove this folder now if this application made it as a temporary one."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
     @contextmanager
     def filling(self) -> Iterator[Location]:
         """Create a new folder here for the block to fill. If the block fails, the folder goes again."""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +12,8 @@ from tillhouse.errors import TillhouseError
 from tillhouse.operators.counting import RowCounter
 from tillhouse.sources.location import Location
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session that names none gets a temporary one."""
@@ -23,12 +28,22 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Location:
-    """Make a new, empty folder in the shared checkpoint folder that lasts until the application ends."""
+    """Make a new, empty folder in the shared checkpoint folder that lasts until its scope or application ends."""
     folder = Location(spark, shared_folder(spark)) / f"tillhouse-{uuid.uuid4().hex}"
     folder.make_temporary_folder()
+    if scope := _SCOPE.get():
+        scope.callback(folder.remove_if_temporary)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the scratch tables that this thread makes within it."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute `frame` once into a scratch table and return a reader of it.
 
