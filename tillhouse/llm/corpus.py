@@ -1,7 +1,8 @@
 """What the operators share on the Spark side: handing texts to a task in slices, storing steps, and joining back."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-
+from contextvars import copy_context
+from functools import wraps
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.llm.ragged import slices
 from tillhouse.session import configured
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, scratch_scope
 
 SLICE_BYTES = 2**20
 
@@ -80,3 +81,15 @@ def stored(step: DataFrame) -> DataFrame:
     """
     with configured(step.sparkSession, _DROP_SHUFFLE_FILES):
         return materialize(step)
+
+
+def stored_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job return its result `stored`, and remove the tables of the steps that led to it."""
+
+    @wraps(job)
+    def run(*arguments, **options) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope():
+            return outside.run(stored, job(*arguments, **options))
+
+    return run

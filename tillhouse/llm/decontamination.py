@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import join_documents, map_texts, sliced, stored, text_hash, whole_text
+from tillhouse.llm.corpus import join_documents, map_texts, sliced, stored, stored_result, text_hash, whole_text
 from tillhouse.llm.latent import (
     FIRST_TERM,
     NO_WORD,
@@ -99,6 +99,7 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     return join_documents(docs, measured(finds), "left_anti")
 
 
+@stored_result
 def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str) -> DataFrame:
     """The finds for one block of the benchmark."""
     questions, answers = (word_hashes(fold_punctuation(block[name].combine_chunks())) for name in ("text", "answer"))
@@ -149,7 +150,7 @@ def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str)
                 names = ["doc_id", "text_hash", "item_id", "lcs_share", "weight_share", "kind", "cosine"]
                 yield pa.record_batch(columns, names=names)
 
-    return stored(corpus.mapInArrow(search, schema))
+    return corpus.mapInArrow(search, schema)
 
 
 class _Parts:

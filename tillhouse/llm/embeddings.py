@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.cap_filters import design_filters
-from tillhouse.llm.corpus import stored
+from tillhouse.llm.corpus import stored, stored_result
 from tillhouse.llm.links import BLOCK_ROWS, link_rows
 from tillhouse.llm.ragged import Ragged
 
@@ -17,6 +17,7 @@ _VECTORS_PER_STEP = 2048
 _ROUNDING_MARGIN = 1e-9
 
 
+@stored_result
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.95, recall: float = 0.995, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import join_documents, map_texts, stored, text_hash, whole_text
+from tillhouse.llm.corpus import join_documents, map_texts, stored, stored_result, text_hash, whole_text
 from tillhouse.llm.links import BLOCK_ROWS, link_rows
 from tillhouse.llm.ragged import Ragged, mix, ranges
 from tillhouse.llm.sparse import overlap_counts
@@ -35,6 +35,7 @@ _SPARE = 10
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+@stored_result
 def jaccard_groups(
     docs: DataFrame, threshold: float = THRESHOLD, shingle_words: int = SHINGLE_WORDS, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:

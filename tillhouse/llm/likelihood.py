@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WIDE_SLICE_BYTES, map_texts, sliced, stored, whole_text
+from tillhouse.llm.corpus import WIDE_SLICE_BYTES, map_texts, sliced, stored, stored_result, whole_text
 from tillhouse.llm.lattice import expected_uses, log_marginals
 from tillhouse.llm.vocabulary import PieceTrie, Vocabulary
 from tillhouse.llm.words import distinct_words, fold_spacing
@@ -62,6 +62,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, iterations: int
     )
 
 
+@stored_result
 def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int = MAX_COMMON_WORDS) -> DataFrame:
     """One row per input row, also if its `doc_id` is null or repeated. An empty text is the end token alone.
 

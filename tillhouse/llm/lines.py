@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import join_documents, map_texts, sliced, stored, text_hash, whole_text
+from tillhouse.llm.corpus import join_documents, map_texts, sliced, stored, stored_result, text_hash, whole_text
 from tillhouse.llm.deletions import Neighbourhood, within_edits
 from tillhouse.llm.ragged import Ragged
 from tillhouse.operators.joins import measured
@@ -47,6 +47,7 @@ def drop_repeated_lines(
     return joined.where("found.is_emptied IS NOT TRUE").select(document.alias("kept")).select("kept.*")
 
 
+@stored_result
 def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length: int = MIN_NEAR_LENGTH) -> DataFrame:
     """The `line_nos`, from 0, that repeat an earlier line, and whether that `is_emptied`, by `doc_id` and `text_hash`.
 
@@ -73,7 +74,7 @@ def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length:
         .select("line", F.when(F.col("is_near").isNull(), F.col("first")).alias("survivor"), F.lit(True).alias("hit"))
     )
     goes = F.expr("hit AND NOT place <=> survivor")
-    return stored(
+    return (
         occurrences.join(survivors, "line", "left")
         .groupBy("place.doc_id", "place.text_hash")
         .agg(

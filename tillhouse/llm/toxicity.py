@@ -25,6 +25,7 @@ from tillhouse.llm.ragged import Ragged, slices
 from tillhouse.llm.words import fold_punctuation
 from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.joins import measured
+from tillhouse.sources.scratch import scratch_scope
 
 THRESHOLD = 0.7
 MAX_DICTIONARY_TEXTS = 20_000
@@ -81,6 +82,7 @@ class ToxicityModel(NamedTuple):
         return toxicity(text)
 
 
+@scratch_scope()
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_dictionary_texts: int = MAX_DICTIONARY_TEXTS) -> ToxicityModel:
     """Learn from the texts of the documents that have a `toxic` label of 0 or 1 in `labels`.
 
