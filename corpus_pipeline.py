@@ -11,7 +11,7 @@ count as copies, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import read_table, stored
+from tillhouse.llm.corpus import read_table, stored_result
 from tillhouse.llm.decontamination import drop_leaks
 from tillhouse.llm.jaccard import drop_near_copies
 from tillhouse.llm.jobs import checked_ids, toxicity_model
@@ -60,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written to the shared checkpoint folder and read from there."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+        docs = stored_result(stage)(spark, docs, sf_dir)
     return docs
