@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WIDE_SLICE_BYTES, map_texts, whole_text
+from tillhouse.llm.corpus import map_texts, whole_text
 from tillhouse.llm.ragged import Lookup, Ragged, ranges, slices
 from tillhouse.llm.vocabulary import PreTokenizer, Vocabulary
 
@@ -28,7 +28,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id` and the token `ids` of each text, without begin or end ids. An empty text has none."""
     encoder = Encoder(vocabulary)
     texts = docs.select("doc_id", whole_text())
-    return map_texts(texts, lambda part: [encoder(part).to_lists()], "ids array<int>", WIDE_SLICE_BYTES)
+    return map_texts(texts, lambda part: [encoder(part).to_lists()], "ids array<int>")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -53,7 +53,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         return [ids.to_lists(), decoder(ids)]
 
     texts = docs.select("doc_id", whole_text())
-    return map_texts(texts, there_and_back, "ids array<int>, decoded string", WIDE_SLICE_BYTES)
+    return map_texts(texts, there_and_back, "ids array<int>, decoded string")
 
 
 class Encoder:
