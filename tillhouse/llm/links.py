@@ -23,7 +23,6 @@ from tillhouse.functions.kernels import component_leaders
 from tillhouse.llm.corpus import stored
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.sparse import overlap_counts
-from tillhouse.operators.dedup import top_per_group
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.parallelism import spread
 
@@ -35,7 +34,7 @@ _VALUES_PER_ROW = 512
 # Small neighbourhoods fill a shared tile to this part of a block.
 _SHARED_TILE_SHARE = 0.25
 
-# So many nodes place a centre. Any centre gives the same links; a good one saves more comparisons.
+# About so many nodes place a centre. Any centre gives the same links; a good one saves more comparisons.
 _CENTRE_NODES = 32
 
 _NO_CORE = -1
@@ -118,9 +117,9 @@ def _cores(nodes: DataFrame, members: DataFrame, metric: Metric) -> DataFrame:
                 is_central = half.are_linked(Ragged.of_lists(own["values"]), Ragged.of_lists(own["centre"][:1]))
                 yield own.select(["node", "copies", "core"]).filter(is_central[:, 0])
 
-    homes = members.groupBy("node").agg(F.max_by("leader", F.struct("load", "leader")).alias("core"))
-    crowd = stored(nodes.join(homes, "node").select("node", "copies", "core", "values"))
-    sample = top_per_group(crowd, ["core"], [F.xxhash64("node")], _CENTRE_NODES).groupBy("core")
+    homes = members.groupBy("node").agg(F.max(F.struct("load", "leader", "cost")).alias("home"))
+    crowd = stored(nodes.join(homes, "node").selectExpr("node", "copies", "home.leader AS core", "home", "values"))
+    sample = crowd.where(F.pmod(F.xxhash64("node"), "home.load") < _CENTRE_NODES * F.col("home.cost")).groupBy("core")
     centres = stored(sample.applyInArrow(place_centre, f"core bigint, centre {dict(nodes.dtypes)['values']}"))
     return stored(crowd.join(centres, "core").mapInArrow(keep_central, "node bigint, copies bigint, core bigint"))
 
