@@ -44,6 +44,15 @@ def test_the_lattice_sums_over_every_segmentation(vocabulary):
     np.testing.assert_allclose(expected_uses(pa.array(words), counts, trie, weights), uses)
 
 
+def test_very_long_words_get_the_sums_of_a_dense_lattice(vocabulary, monkeypatch):
+    words = pa.array(["x" * 20_000, "the", prose(3000, 1).replace(" ", ""), "🦜é" * 1000, "a" * 4095, "a" * 4096])
+    counts, trie, weights = np.arange(1, len(words) + 1), PieceTrie(vocabulary), vocabulary.log_probabilities()
+    marginals, uses = log_marginals(words, trie, weights), expected_uses(words, counts, trie, weights)
+    monkeypatch.setattr("tillhouse.llm.lattice._LONG_WORD", math.inf)
+    np.testing.assert_allclose(marginals, log_marginals(words, trie, weights))
+    np.testing.assert_allclose(uses, expected_uses(words, counts, trie, weights), rtol=1e-6)
+
+
 def test_a_text_scores_the_product_of_its_words_and_its_end(spark, model, vocabulary):
     assert np.exp(model.weights).sum() + math.exp(model.end_weight) == pytest.approx(1)
     paths = [segmentations(word, vocabulary) for word in ("kalo", "the")]

@@ -13,9 +13,11 @@ from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_DOCUMENTS, by_id, has_shuffle, model_file, numbered, prose
 from tests.support import frame
+from tillhouse.llm import token_counts
 from tillhouse.llm.pieces import Decoder, Encoder, decode, encode, round_trip
+from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.token_counts import count_tokens
-from tillhouse.llm.vocabulary import load_vocabulary
+from tillhouse.llm.vocabulary import PieceTrie, load_vocabulary
 
 
 @pytest.fixture(scope="module")
@@ -110,6 +112,20 @@ def test_odd_rows_are_counted_as_a_plain_search_counts_them(odd_docs, vocabulary
     assert not has_shuffle(result)
 
 
+def test_very_long_words_count_as_they_do_in_the_trie(vocabulary, monkeypatch):
+    texts = ["x" * 1024, "x" * 1025, " the", prose(2500, 1).replace(" ", ""), "🦜é" * 300, " " * 2001]
+    words, trie = Ragged.of_bytes(pa.array(texts)), PieceTrie(vocabulary)
+    weights = np.append(vocabulary.log_probabilities(), -np.inf)
+    apart = token_counts._best_segmentations(words, trie, weights)
+    monkeypatch.setattr(token_counts, "_LONG_WORD", np.inf)
+    np.testing.assert_array_equal(apart, token_counts._best_segmentations(words, trie, weights))
+
+
+def test_a_word_of_a_megabyte_is_counted_whole(spark, vocabulary):
+    counted = by_id(count_tokens(numbered(spark, ["international" * n for n in (10, 20, 80_000)]), vocabulary))
+    assert counted[2].n_tokens == counted[0].n_tokens + 7999 * (counted[1].n_tokens - counted[0].n_tokens)
+
+
 def test_no_documents_give_no_rows(no_docs, vocabulary):
     assert count_tokens(no_docs, vocabulary).isEmpty() and decode(encode(no_docs, vocabulary), vocabulary).isEmpty()
 

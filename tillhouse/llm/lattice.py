@@ -1,5 +1,11 @@
-"""All segmentations of words into pieces, and sums over them."""
+"""All segmentations of words into pieces, and sums over them.
 
+Words of similar length share a dense lattice and take each byte in one array step. A very long word would have one to
+itself, so it runs through the same recursions piece by piece, and keeps only their values in memory.
+"""
+
+import math
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -10,6 +16,7 @@ from tillhouse.llm.ragged import Ragged, slices
 from tillhouse.llm.vocabulary import PieceTrie
 
 _BYTES_PER_LATTICE = 2**16
+_LONG_WORD = 2**12
 
 # Two ids after those of the vocabulary: a free step past the end of a word, and no piece at all.
 _PADDING = -2
@@ -18,16 +25,18 @@ _EXTRA_WEIGHTS = [0.0, -np.inf]
 
 def log_marginals(words: pa.Array, trie: PieceTrie, weights: np.ndarray) -> np.ndarray:
     """The logarithm of each word's probability, summed over all its segmentations. A space opens every word."""
-    weights, result = np.append(weights, _EXTRA_WEIGHTS), np.zeros(len(words))
-    for rows, lattice in _lattices(words, trie):
+    data, weights, result = _opened(words), np.append(weights, _EXTRA_WEIGHTS), np.zeros(len(words))
+    for rows, lattice in _lattices(data, trie):
         result[rows] = _forward(weights[lattice])[-1]
+    for row in np.flatnonzero(data.lengths > _LONG_WORD):
+        result[row] = _forward_alone(data[row], trie, weights)[-1]
     return result
 
 
 def expected_uses(words: pa.Array, counts: np.ndarray, trie: PieceTrie, weights: np.ndarray) -> np.ndarray:
     """How often each piece is used in `counts` copies of the words, if segmentations count by their probability."""
-    uses, weights = np.zeros(len(weights)), np.append(weights, _EXTRA_WEIGHTS)
-    for rows, lattice in _lattices(words, trie):
+    data, uses, weights = _opened(words), np.zeros(len(weights)), np.append(weights, _EXTRA_WEIGHTS)
+    for rows, lattice in _lattices(data, trie):
         shares, width = weights[lattice], lattice.shape[1]
         forward = _forward(shares)
         flow = np.zeros_like(forward)
@@ -37,17 +46,23 @@ def expected_uses(words: pa.Array, counts: np.ndarray, trie: PieceTrie, weights:
             shares[place] = flow[end] * np.exp(forward[begin] + shares[place] - forward[end])
             flow[begin] += shares[place]
         uses += np.bincount(lattice[lattice >= 0], shares[lattice >= 0], len(uses))
+    for row in np.flatnonzero(data.lengths > _LONG_WORD):
+        uses += counts[row] * _uses_alone(data[row], trie, weights[: len(uses)])
     return uses
 
 
-def _lattices(words: pa.Array, trie: PieceTrie) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of words of similar length, each with its lattice."""
-    data = Ragged.of_bytes(pc.binary_join_element_wise("", words, " "))
-    classes = np.ceil(4 * np.log2(data.lengths))
+def _opened(words: pa.Array) -> Ragged:
+    return Ragged.of_bytes(pc.binary_join_element_wise("", words, " "))
+
+
+def _lattices(words: Ragged, trie: PieceTrie) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of words of similar length up to `_LONG_WORD`, each with its lattice."""
+    short = np.flatnonzero(words.lengths <= _LONG_WORD)
+    classes = np.ceil(4 * np.log2(words.lengths[short]))
     for length_class in np.unique(classes):
-        members = np.flatnonzero(classes == length_class)
-        for part in slices(data.lengths[members], _BYTES_PER_LATTICE):
-            yield members[part], _lattice(data.take(members[part]), trie)
+        members = short[classes == length_class]
+        for part in slices(words.lengths[members], _BYTES_PER_LATTICE):
+            yield members[part], _lattice(words.take(members[part]), trie)
 
 
 def _lattice(words: Ragged, trie: PieceTrie) -> np.ndarray:
@@ -73,3 +88,25 @@ def _forward(weights: np.ndarray) -> np.ndarray:
         best = paths.max(axis=0)
         forward[place + width] = best + np.log(np.exp(paths - best).sum(axis=0))
     return forward
+
+
+def _forward_alone(word: np.ndarray, trie: PieceTrie, weights: np.ndarray) -> array:
+    """The forward recursion for one word. Entry `i` sums all segmentations of its first `i` bytes."""
+    forward = array("d", [-math.inf]) * (len(word) + 1)
+    forward[0] = 0
+    for start, end, piece in trie.matches(word):
+        path, others = forward[start] + weights.item(piece), forward[end]
+        forward[end] = max(path, others) + math.log1p(math.exp(-abs(path - others)))
+    return forward
+
+
+def _uses_alone(word: np.ndarray, trie: PieceTrie, weights: np.ndarray) -> np.ndarray:
+    """The expected uses of each piece in one word, from a unit of probability that flows back from its end."""
+    forward = _forward_alone(word, trie, weights)
+    flow, uses = array("d", [0]) * len(forward), array("d", [0]) * len(weights)
+    flow[-1] = 1
+    for start, end, piece in trie.matches(word, backwards=True):
+        share = flow[end] * math.exp(forward[start] + weights.item(piece) - forward[end])
+        flow[start] += share
+        uses[piece] += share
+    return np.frombuffer(uses)

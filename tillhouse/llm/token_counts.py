@@ -4,6 +4,9 @@ The distinct pre-tokens of a slice go into a trie. The forward score of the best
 bytes so far, so it is computed once per trie node, and the node at which a pre-token ends holds its count.
 """
 
+import math
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +16,9 @@ from tillhouse.llm.corpus import WIDE_SLICE_BYTES, map_texts, whole_text
 from tillhouse.llm.ragged import Ragged
 from tillhouse.llm.vocabulary import PieceTrie, PreTokenizer, Vocabulary
 
+# Beyond so many bytes a pre-token has its branch of the trie to itself, and an array step per level no longer pays.
+_LONG_WORD = 1024
+
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """`doc_id`, `n_bytes`, and `n_tokens` and natural `log_probability` of each text's likeliest segmentation.
@@ -39,9 +45,13 @@ def _best_segmentations(words: Ragged, pieces: PieceTrie, weights: np.ndarray) -
     state among the `pieces`, and the score and count of the best segmentation before it.
     """
     word_counts, word_scores = np.zeros(len(words), np.int64), np.zeros(len(words))
-    unfinished, nodes = np.arange(len(words)), np.zeros(len(words), np.int64)
+    for word in np.flatnonzero(words.lengths > _LONG_WORD):
+        word_counts[word], word_scores[word] = _best_along_branch(words[word], pieces, weights)
+
+    unfinished = np.flatnonzero(words.lengths <= _LONG_WORD)
+    nodes = np.zeros(len(unfinished), np.int64)
     states, scores, counts = np.full((1, 1), PieceTrie.ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int32)
-    for depth in range(words.lengths.max(initial=0)):
+    for depth in range(words.lengths[unfinished].max(initial=0)):
         edges, nodes = np.unique(nodes * 256 + words.values[words.starts[unfinished] + depth], return_inverse=True)
         parents, next_bytes = np.divmod(edges, 256)
         states, scores, counts = pieces.step(states[parents], next_bytes[:, None]), scores[parents], counts[parents]
@@ -59,3 +69,13 @@ def _best_segmentations(words: Ragged, pieces: PieceTrie, weights: np.ndarray) -
         scores = np.column_stack([node_scores, scores[:, :width]])
         counts = np.column_stack([node_counts, counts[:, :width]])
     return word_counts, word_scores
+
+
+def _best_along_branch(word: np.ndarray, pieces: PieceTrie, weights: np.ndarray) -> tuple[int, float]:
+    """The same recursion for one long word, piece by piece."""
+    scores, counts = array("d", [-math.inf]) * (len(word) + 1), array("q", [0]) * (len(word) + 1)
+    scores[0] = 0
+    for start, end, piece in pieces.matches(word):
+        if (total := scores[start] + weights.item(piece)) >= scores[end]:
+            scores[end], counts[end] = total, counts[start] + 1
+    return counts[-1], scores[-1]

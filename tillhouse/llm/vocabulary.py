@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 # The offset in the Zipf-Mandelbrot law, by which the piece of rank r has a share of 1 / (r + offset).
 _ZIPF_OFFSET = 10
 
+_BYTES_PER_STRETCH = 2**14
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -125,3 +128,17 @@ class PieceTrie:
     def pieces(self, states: np.ndarray) -> np.ndarray:
         """The id of the piece that ends in each state, or -1."""
         return self._piece_at[states]
+
+    def matches(self, word: np.ndarray, backwards: bool = False) -> Iterator[tuple[int, int, int]]:
+        """The start, end and id of every piece in the bytes of one word, by start, found a stretch at a time."""
+        direction = -1 if backwards else 1
+        for first in range(0, len(word), _BYTES_PER_STRETCH)[::direction]:
+            starts = ends = np.arange(first, min(first + _BYTES_PER_STRETCH, len(word)))
+            states, layers = np.full(len(starts), self.ROOT), []
+            while len(starts):
+                states, ends = self.step(states, word[ends]), ends + 1
+                pieces, goes_on = self.pieces(states), (states >= 0) & (ends < len(word))
+                layers.append(np.column_stack([starts, ends, pieces])[pieces >= 0])
+                starts, ends, states = starts[goes_on], ends[goes_on], states[goes_on]
+            found = np.concatenate(layers)
+            yield from zip(*found[np.argsort(found[:, 0], kind="stable")[::direction]].T.tolist())
