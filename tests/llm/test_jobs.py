@@ -5,6 +5,7 @@ import subprocess
 import sys
 import zlib
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark import cloudpickle
@@ -15,7 +16,7 @@ from tests.llm.samples import ODD_DOCUMENTS, ascii_words, by_id, documents, mode
 from tests.support import assert_same_rows, frame
 from tillhouse.llm import jobs, jobs_sql
 from tillhouse.llm.chat import fit_transcript_model
-from tillhouse.llm.corpus import read_table, stored
+from tillhouse.llm.corpus import WIDE_SLICE_BYTES, read_table, stored, use_small_batches
 from tillhouse.llm.deletions import Neighbourhood
 from tillhouse.llm.pieces import Decoder, Encoder
 from tillhouse.llm.pii import Detector
@@ -118,6 +119,20 @@ def test_the_pipeline_runs_on_empty_tables(spark, small_dir, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+@pytest.mark.parametrize("own_bytes", [None, 2**23])
+def test_tasks_get_small_batches_unless_the_session_has_its_own_size(spark, own_bytes):
+    def count_rows(batches):
+        return (pa.record_batch({"rows": [len(batch)]}) for batch in batches)
+
+    session = spark.newSession()
+    if own_bytes:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", own_bytes)
+    use_small_batches(session)
+    texts = session.range(200, numPartitions=1).select(F.rpad(F.col("id").cast("string"), 2**16, "x"))
+    sizes = [rows for (rows,) in texts.mapInArrow(count_rows, "rows bigint").collect()]
+    assert sum(sizes) == 200 and max(sizes) == (own_bytes or WIDE_SLICE_BYTES) // 2**16
+
+
 def test_what_tasks_get_loads_where_the_package_is_not_installed(vocabulary, tmp_path):
     shipped = [Encoder(vocabulary), Decoder, Detector, Dictionaries, Neighbourhood(1), fit_transcript_model()]
     load = "import pickle, sys; sys.modules['tillhouse'] = None; pickle.load(sys.stdin.buffer)"

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextvars import copy_context
 from functools import wraps
+
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +19,7 @@ SLICE_BYTES = 2**20
 # For work that is done once per distinct word of a slice, and so gains from seeing more text at a time.
 WIDE_SLICE_BYTES = 3 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -53,6 +55,16 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     return docs.alias("doc").join(findings.alias("found"), same_id & same_text, how)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand a task one wide slice at a time, unless the session has a batch size in bytes of its own.
+
+    By default a batch holds up to 64 MB of text, several times over in memory outside the executor's heap. The setting
+    stays, since Spark reads it only when a result is computed.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, WIDE_SLICE_BYTES)
+
+
 def sliced(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Whole rows in slices of about `slice_bytes` of `text`, so that working arrays stay small."""
     for batch in batches:
@@ -64,6 +76,7 @@ def map_texts(
     rows: DataFrame, kernel: Callable[[pa.Array], Sequence], columns: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Replace `text` by the `columns` that `kernel` makes of a slice of texts, one value per text. No row moves."""
+    use_small_batches(rows.sparkSession)
     schema = StructType([*rows.drop("text").schema.toNullable(), *StructType.fromDDL(columns)])
     names = schema.names
 

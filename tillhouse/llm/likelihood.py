@@ -14,7 +14,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WIDE_SLICE_BYTES, map_texts, sliced, stored, stored_result, whole_text
+from tillhouse.llm.corpus import (
+    WIDE_SLICE_BYTES,
+    map_texts,
+    sliced,
+    stored,
+    stored_result,
+    use_small_batches,
+    whole_text,
+)
 from tillhouse.llm.lattice import expected_uses, log_marginals
 from tillhouse.llm.vocabulary import PieceTrie, Vocabulary
 from tillhouse.llm.words import distinct_words, fold_spacing
@@ -47,6 +55,7 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, iterations: int
 
     With no iterations, or no documents, the pieces keep the proportions that the vocabulary gives them.
     """
+    use_small_batches(docs.sparkSession)
     partial_counts = docs.select(whole_text()).mapInArrow(_count_words, "word string, count bigint")
     word_counts = stored(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
     words, distinct = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
