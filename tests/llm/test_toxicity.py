@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, by_id, documents, has_shuffle, numbered, words
@@ -60,6 +61,18 @@ def test_the_end_of_a_long_text_counts(spark, model):
     assert (scores[0].predicted, scores[1].predicted) == (0, 1)
 
 
+def test_a_toxic_passage_is_found_however_much_clean_text_surrounds_it(spark, model):
+    passage, clean = " ".join([*words(20, 2), *INSULTS[:2], *words(20, 3), *INSULTS[2:]]), words(200_000, 1)
+    texts = [" ".join([*clean[:place], passage, *clean[place:]]) for place in (0, 100_001, len(clean))]
+    assert [row.predicted for row in score_toxicity(numbered(spark, [passage, *texts]), model).collect()] == [1] * 4
+
+
+def test_only_hits_that_are_close_together_add_up(model):
+    texts = ["", "numbskull", *(f"numbskull{' a' * gap} " * 5 for gap in (3, 299))]
+    counts = model.dictionaries.savings(pa.array(texts))
+    assert counts[:, [0, model.min_saving]].tolist() == [[0, 0], [1, 1], [5, 5], [64, 1]]
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_docs):
     model = fit_toxicity(odd_docs, frame(spark, LABELS, []))
     assert {row.score for row in score_toxicity(odd_docs, model).collect()} == {0.5}

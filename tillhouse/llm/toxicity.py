@@ -4,8 +4,9 @@ Toxic text is mostly ordinary text. Dictionaries that are trained on each class
 that noise drowns the few toxic words. So the two Zstandard dictionaries are trained against each other: the toxic one
 gets the words that set toxic texts apart, and both get the ordinary words that could be mistaken for those.
 
-A text is compressed in windows of a few words. A window is a hit if the toxic dictionary saves enough bytes on it. That
-threshold, and the curve from hits to a probability, are calibrated on all labelled texts.
+A text is compressed in windows of a few words. A window is a hit if the toxic dictionary saves enough bytes on it. A
+text is as toxic as its passage with the most hits, so clean text around that doesn't hide it, and stray hits all over a
+long text don't add up. The threshold, and the curve from hits to a probability, are calibrated on all labelled texts.
 """
 
 import math
@@ -31,6 +32,7 @@ THRESHOLD = 0.7
 MAX_DICTIONARY_TEXTS = 20_000
 
 _WINDOW_WORDS = 4
+_PASSAGE_WINDOWS = 64
 _MAX_SAVING = 10
 _DICTIONARY_WORDS = 4000
 _WORD_BYTES = 32
@@ -53,15 +55,17 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
     def savings(self, texts: pa.Array) -> np.ndarray:
-        """By `[text, n]`, the number of windows on which the toxic dictionary saves at least n bytes; all for n = 0."""
+        """By `[text, n]`, the most windows in any passage on which the toxic dictionary saves at least n bytes.
+
+        A passage can start at any window of the text. For n = 0, all of its windows count.
+        """
         toxic, ordinary = _compressor(self.toxic), _compressor(self.ordinary)
         counts = np.zeros((len(texts), _MAX_SAVING + 1), np.int64)
         for row, words in enumerate(_word_lists(texts)):
             starts = range(0, len(words), _WINDOW_WORDS)
             windows = [_WINDOW % b"  ".join(words[start : start + _WINDOW_WORDS]) for start in starts]
-            saved = _sizes(ordinary, windows) - _sizes(toxic, windows)
-            counts[row] = np.bincount(saved.clip(0, _MAX_SAVING), minlength=_MAX_SAVING + 1)
-        return counts[:, ::-1].cumsum(axis=1)[:, ::-1]
+            counts[row] = _densest_passage(_sizes(ordinary, windows) - _sizes(toxic, windows))
+        return counts
 
 
 class ToxicityModel(NamedTuple):
@@ -129,6 +133,14 @@ def _sizes(compress: Callable[[bytes], bytes], windows: list[bytes]) -> np.ndarr
     return np.fromiter(map(len, map(compress, windows)), np.int64, len(windows))
 
 
+def _densest_passage(saved: np.ndarray) -> np.ndarray:
+    """For each saving from 0 on, the most windows that reach it among any `_PASSAGE_WINDOWS` in a row."""
+    so_far = np.zeros((_MAX_SAVING + 1, len(saved) + 1), np.int32)
+    np.cumsum(np.maximum(saved, 0) >= np.arange(_MAX_SAVING + 1)[:, None], axis=1, out=so_far[:, 1:])
+    width = min(len(saved), _PASSAGE_WINDOWS)
+    return (so_far[:, width:] - so_far[:, : len(saved) + 1 - width]).max(axis=1)
+
+
 def _features(savings: np.ndarray) -> np.ndarray:
     """Logarithms of the counts in steps of a quarter, so that any number of texts falls into few cells."""
     return np.round(4 * np.log1p(savings)) / 4
