@@ -8,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, ascii_words, by_id, numbered, prose
+from tests.support import frame
 from tillhouse.llm.lattice import expected_uses, log_marginals
-from tillhouse.llm.likelihood import fit_language_model, score_documents
+from tillhouse.llm.likelihood import common_word_counts, fit_language_model, score_documents
 from tillhouse.llm.vocabulary import PieceTrie
 
 TRAINING_TEXTS = [*(prose(80, seed) for seed in range(100, 200)), None, "", "ONE one"]
@@ -78,6 +79,13 @@ def test_base_scores_of_odd_rows_follow_the_word_counts_wherever_these_are_looke
     assert all(-math.inf < row.score < 0 for row in scored)
 
 
+def test_a_long_word_that_is_frequent_goes_to_the_tasks_and_a_huge_one_crowds_nothing_out(spark):
+    link = "https://example.org/" + "terms/" * 10
+    counts = [("the", 9000), (link, 3000), ("x" * 10**6, 10_000), *((f"rare{number}", 2) for number in range(50))]
+    common = common_word_counts(frame(spark, "word string, count bigint", counts), limit=10)
+    assert sorted(common["word"].to_pylist()) == [link, "the"]
+
+
 def test_fitting_makes_unseen_prose_likelier_and_sets_it_above_noise(spark, model, vocabulary):
     docs = numbered(spark, [prose(200, 1), prose(200, 1)[::-1]])
     unfitted = fit_language_model(numbered(spark, TRAINING_TEXTS), vocabulary, iterations=0)

@@ -27,7 +27,7 @@ from tillhouse.llm.lattice import expected_uses, log_marginals
 from tillhouse.llm.vocabulary import PieceTrie, Vocabulary
 from tillhouse.llm.words import distinct_words, fold_spacing
 
-# The counts of at most this many words, of at most this many bytes each, travel with the tasks.
+# The counts of at most this many words travel with the tasks. A long word takes a place for every so many bytes.
 MAX_COMMON_WORDS = 250_000
 _COMMON_WORD_BYTES = 40
 
@@ -81,7 +81,7 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int
     Common words are looked up inside the tasks. Only the others are joined with their counts, so no key is hot.
     """
     trie, weights, end_weight = model.trie, model.weights, model.end_weight
-    common = _common_words(model.word_counts, max_common_words)
+    common = common_word_counts(model.word_counts, max_common_words)
     common_words, common_counts = common["word"].combine_chunks(), np.append(common["count"].to_numpy(), 0)
 
     def score(texts: pa.Array) -> list:
@@ -127,6 +127,18 @@ def score_documents(docs: DataFrame, model: LanguageModel, max_common_words: int
     )
 
 
+def common_word_counts(word_counts: DataFrame, limit: int) -> pa.Table:
+    """The words whose count per place reaches the lowest power of two at which they take at most `limit` places.
+
+    A link that every page has is thus among them, and one huge word doesn't crowd the others out.
+    """
+    places = F.ceil(F.octet_length("word") / _COMMON_WORD_BYTES)
+    level = F.floor(F.log2(F.col("count") / places))
+    sizes = dict(word_counts.groupBy(level).agg(F.sum(places)).collect())
+    fitting = [low for low in sizes if sum(size for other, size in sizes.items() if other >= low) <= limit]
+    return word_counts.where(level.isin(fitting)).toArrow()
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in sliced(batches, WIDE_SLICE_BYTES):
         words, uses = distinct_words(fold_spacing(part["text"]))
@@ -149,12 +161,3 @@ def _piece_uses(word_counts: DataFrame, trie: PieceTrie, weights: np.ndarray) ->
 
     totals = word_counts.mapInArrow(add_up, "piece bigint, uses double").groupBy("piece").sum("uses").toArrow()
     return np.bincount(totals[0].to_numpy(), totals[1].to_numpy(), len(weights))
-
-
-def _common_words(word_counts: DataFrame, limit: int) -> pa.Table:
-    """The short words whose count reaches the lowest power of two that leaves at most `limit` of them."""
-    short = word_counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    level = F.floor(F.log2("count"))
-    sizes = dict(short.groupBy(level).agg(F.count("*")).collect())
-    fitting = [low for low in sizes if sum(size for other, size in sizes.items() if other >= low) <= limit]
-    return short.where(level.isin(fitting)).toArrow()
