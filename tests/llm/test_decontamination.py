@@ -66,6 +66,17 @@ def test_a_loose_likeness_counts_only_with_the_answer(spark):
     assert [(row.doc_id, row.kind) for row in finds] == [(1, "answer")]
 
 
+def test_stock_phrases_flag_nothing_but_short_items_of_rare_words_do(spark):
+    stock, telling = ["Yes", "all of them"], ["Zyx quorb vlim?", "法国的首都是哪一座城市"]
+    clean = [f"Yes, {prose(400, seed)}, all of them." for seed in range(200)]
+    docs = numbered(spark, [*(planted([item], 30) for item in telling), *clean])
+    items = frame(spark, "item_id bigint, text string", list(enumerate([*telling, *stock])))
+    assert sorted(find_leaks(docs, items).select("doc_id", "item_id").collect()) == [(0, 0), (1, 1)]
+    only_stock = items.where("item_id >= 2")
+    assert find_leaks(docs, only_stock).isEmpty()
+    assert find_leaks(docs, only_stock, Settings(max_chance=1)).count() == len(stock) * len(clean)
+
+
 def test_odd_rows_and_items_leave_only_the_leaks_out(spark, odd_docs, no_docs):
     leaks = [(None, planted(ITEMS[1], 1)), (7, " ".join(ITEMS[2])), (9, f"{prose(50_000, 12)} What's nine?")]
     items = benchmark(spark, (None, "what s NINE"), (30, None), (31, " ?! "), (0, " ".join(ITEMS[0])))

@@ -38,12 +38,16 @@ _CLOSING_WORDS = 5
 # Fewer words than this can agree by chance, unless they are a whole item in a row.
 _MIN_WORDS = 8
 
+# An item whose words have fewer bytes than this may be a stock phrase, such as "Yes" or "All of them".
+_STOCK_PHRASE_BYTES = 20
+
 
 class Settings(NamedTuple):
     """How items are searched for, and what counts as a find.
 
     A passage is a candidate if its latent cosine with a part of an item is at least `min_closeness` of what a literal
-    copy of that part would give it. `block_bytes` is about how much of the benchmark one round of passes takes.
+    copy of that part would give it. An item of a few letters is searched for only if a passage has at most `max_chance`
+    of holding it by accident. `block_bytes` is about how much of the benchmark one round of passes takes.
     """
 
     rank: int = 128
@@ -53,6 +57,7 @@ class Settings(NamedTuple):
     min_weight_share: float = 0.5
     min_reordered_share: float = 0.8
     min_excerpt_words: int = 13
+    max_chance: float = 1e-12
     block_bytes: int = 500_000
 
 
@@ -62,7 +67,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
     `lcs_share` is the part of the item's words in their longest common subsequence with the best place, `weight_share`
     the part of its IDF weight that is there in any order, and `cosine` the latent one. The `kind` of find is a whole
     `copy`, a `paraphrase`, much of the item together with its `answer`, or an `excerpt` of many words in a row.
-    Items without words are never found. Repeated documents or items give repeated rows.
+    Items without words, and stock phrases that clean text holds by chance, are never found. Repeated documents or
+    items give repeated rows.
     """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select("item_id", whole_text(), F.coalesce(answer, F.lit("")).alias("answer"))
@@ -102,7 +108,8 @@ def drop_leaks(docs: DataFrame, benchmark: DataFrame, settings: Settings = Setti
 @stored_result
 def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str) -> DataFrame:
     """The finds for one block of the benchmark."""
-    questions, answers = (word_hashes(fold_punctuation(block[name].combine_chunks())) for name in ("text", "answer"))
+    wordings = fold_punctuation(block["text"].combine_chunks())
+    questions, answers = word_hashes(wordings), word_hashes(fold_punctuation(block["answer"].combine_chunks()))
     if not len(questions.values):
         return texts.sparkSession.createDataFrame([], schema)
     hashes = np.union1d(questions.values, answers.values)
@@ -127,7 +134,10 @@ def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str)
     *frequencies, total = sum_over(corpus, passage_counts, (terms + 1,))
     weights = np.log((2 + total) / (1 + np.array(frequencies)))
     weights[NO_WORD], weights[OTHER_WORD] = 0, np.median(weights[FIRST_TERM:])
-    parts = _Parts(questions)
+    is_stock = _are_stock_phrases(wordings, questions.holding(weights[questions.values]), settings.max_chance)
+    parts = _Parts(questions.where(~is_stock[questions.owners()]))
+    if not len(parts.passages):
+        return texts.sparkSession.createDataFrame([], schema)
 
     def gram_times(probes: np.ndarray) -> np.ndarray:
         of_corpus = sum_over(corpus, lambda part: Passages(unpack(part), 2).gram_times(weights, probes), probes.shape)
@@ -153,6 +163,14 @@ def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str)
     return corpus.mapInArrow(search, schema)
 
 
+def _are_stock_phrases(wordings: Ragged, weights: Ragged, max_chance: float) -> np.ndarray:
+    """Whether each item is short, and its words, by their IDF `weights`, common enough to line up by accident."""
+    is_short = wordings.where(wordings.values != ord(" ")).lengths < _STOCK_PHRASE_BYTES
+    # A passage must have every word, and each but the first in one given place.
+    surprise = weights.sums() + (weights.lengths - 1) * math.log(2 * STRIDE)
+    return is_short & (np.exp(-surprise) > max_chance)
+
+
 class _Parts:
     """The items cut into parts of one stride; an item's last part reaches back to be as long as the others."""
 
