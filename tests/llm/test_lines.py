@@ -2,19 +2,20 @@
 
 import random
 from collections import Counter
+from collections.abc import Sequence
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.samples import ODD_DOCUMENTS, documents, numbered, prose
+from tests.llm.samples import ODD_DOCUMENTS, documents, numbered, prose, words
 from tests.support import assert_same_rows
 from tillhouse.llm.deletions import Neighbourhood, within_edits
 from tillhouse.llm.lines import dedup_lines, drop_repeated_lines
 
 
-def distance(a: str, b: str) -> int:
+def distance(a: Sequence, b: Sequence) -> int:
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
         above, row = row, [i]
@@ -63,6 +64,27 @@ def test_lines_go_as_brute_force_says(scattered, max_edits):
     assert sorted(dedup_lines(numbered(scattered, texts), max_edits, min_near_length=12).collect()) == expected
 
 
+@pytest.mark.parametrize("settings", [{}, {"max_edits": 2}])
+def test_lines_that_differ_by_whole_words_go_as_brute_force_says(spark, settings):
+    chance, bound = random.Random(0), settings.get("max_edits", 1)
+
+    def line() -> list[str]:
+        seed = chance.randrange(5)
+        own = words([7, 8, 9, 20, 79][seed], seed)
+        for _ in range(chance.randrange(4)):
+            place = chance.choice([0, len(own) - 1, len(own), chance.randrange(len(own))])
+            own[place : place + chance.randrange(2)] = chance.choices(["new", "NEW", "漢字😀"], k=chance.randrange(2))
+        return own
+
+    def repeats(own: list[str], other: list[str]) -> bool:
+        return own == other or min(len(own), len(other)) >= 8 and distance(own, other) <= bound
+
+    lines = [line() for _ in range(120)]
+    expected = [int(any(repeats(own, other) for other in lines[:number])) for number, own in enumerate(lines)]
+    result = dedup_lines(numbered(spark, map(" ".join, lines)), **settings)
+    assert [row.n_removed for row in sorted(result.collect())] == expected
+
+
 def test_a_line_in_most_documents_and_a_very_long_near_copy_stay_once(spark):
     long = prose(40_000, 1)
     texts = [long, f"{long[:100_000]}?{long[100_000:]}\nown", *(f"Menu\nitem {number}" for number in range(2000))]

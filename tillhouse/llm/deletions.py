@@ -1,46 +1,70 @@
-"""Hashed deletion neighbourhoods of lines, in code points.
+"""Hashed deletion neighbourhoods of lines, whose symbols are code points or words.
 
 Two lines are within k edits exactly if they are the same text with k gaps, each of which a line fills with one
-character or none. A variant is that text, with the fillers deleted, and the places of its gaps. So all lines that have
+symbol or none. A variant is that text, with the fillers deleted, and the places of its gaps. So all lines that have
 a variant in common are within k edits of each other.
 
 A line has about as many variants as its length to the power of k. Its outlines stand in for them at first: an outline
 leaves out the whole blocks that the gaps lie in, and lines that share a variant share the outline of its shape too.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import combinations_with_replacement, product
-from os.path import commonprefix
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.ragged import Ragged, mix
+from tillhouse.llm.words import plain_spacing, word_hashes
 
 _BLOCKS = 3
 _VARIANTS_PER_STEP = 2**18
 _BASE = 0x9E3779B97F4A7C15
 
 
+class Unit(NamedTuple):
+    """What one edit changes: how a slice of lines becomes numbers, and how a single line is split to be compared."""
+
+    encode: Callable[[pa.Array], Ragged]
+    split: Callable[[str], Sequence]
+
+
+CHARACTERS = Unit(Ragged.of_code_points, str)
+WORDS = Unit(lambda texts: word_hashes(plain_spacing(texts)), lambda text: text.encode().split())
+
+
 class Shape(NamedTuple):
-    """For each gap from the left: the block that it lies in, and how many characters, 0 or 1, are deleted there."""
+    """For each gap from the left: the block that it lies in, and how many symbols, 0 or 1, are deleted there."""
 
     blocks: tuple[int, ...]
     deleted: tuple[int, ...]
 
 
 class Neighbourhood:
-    """Hashes the outlines and variants of lines within `max_edits` edits."""
+    """Hashes the outlines and variants of lines within `max_edits` edits of one `unit` each."""
 
-    def __init__(self, max_edits: int):
+    def __init__(self, max_edits: int, unit: Unit = CHARACTERS):
+        self._max_edits, self._unit = max_edits, unit
         places, fillers = combinations_with_replacement(range(_BLOCKS), max_edits), product((0, 1), repeat=max_edits)
         self.shapes = [Shape(*choice) for choice in product(places, fillers)]
         self._powers = self._inverses = np.ones(0, np.uint64)
 
     def outlines(self, texts: pa.Array) -> np.ndarray:
         """The key of each line's outline in each shape, by `[line, shape]`."""
+        return self._outlines(*self._prefix_sums(texts))
+
+    def long_outlines(self, texts: pa.Array, min_length: int) -> Ragged:
+        """The `outlines` of each line, or none if it has fewer than `min_length` symbols."""
         lines, sums = self._prefix_sums(texts)
+        is_long = lines.lengths >= min_length
+        return Ragged.of_lengths(self._outlines(lines, sums)[is_long].ravel(), is_long * len(self.shapes))
+
+    def are_close(self, a: str, b: str) -> bool:
+        """Whether two lines are within the bound, by their symbols themselves and not by hashes."""
+        return within_edits(self._unit.split(a), self._unit.split(b), self._max_edits)
+
+    def _outlines(self, lines: Ragged, sums: np.ndarray) -> np.ndarray:
         keys = np.zeros((len(lines), len(self.shapes)), np.uint64)
         for index, shape in enumerate(self.shapes):
             length = np.maximum(lines.lengths - sum(shape.deleted), 0)
@@ -79,7 +103,7 @@ class Neighbourhood:
 
     def _prefix_sums(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
         """The lines, and running sums from which the polynomial hash of any stretch takes constant time."""
-        lines = Ragged.of_code_points(texts)
+        lines = self._unit.encode(texts)
         size = len(lines.values)
         if len(self._powers) <= size:
             bases, count = (_BASE, pow(_BASE, -1, 2**64)), size + size // 4 + 1
@@ -92,9 +116,9 @@ class Neighbourhood:
         return (sums[ends] - sums[starts]) * self._inverses[starts]
 
 
-def within_edits(a: str, b: str, max_edits: int) -> bool:
+def within_edits(a: Sequence, b: Sequence, max_edits: int) -> bool:
     """Whether at most `max_edits` insertions, deletions and replacements turn `a` into `b`, in linear time."""
     if a == b or not max_edits or abs(len(a) - len(b)) > max_edits:
         return a == b
-    same = len(commonprefix([a, b]))
+    same = next((place for place, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
     return any(within_edits(a[same + x :], b[same + y :], max_edits - 1) for x, y in ((1, 1), (1, 0), (0, 1)))

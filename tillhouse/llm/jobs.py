@@ -73,7 +73,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the lines that are within one edit of an earlier line of the corpus."""
+    """Each document without the lines that are within one character or one word of an earlier line of the corpus."""
     return dedup_lines(read_table(spark, data_dir, "documents"))
 
 

@@ -3,6 +3,7 @@
 Every line emits a few outline keys. Those whose outline another line has too emit the variants under it, equal variants
 are joined, and each line is checked against the earliest that has its variant (see `deletions`). No pairs are formed
 within a bucket, and every key is counted inside the tasks before a shuffle, so a line may occur any number of times.
+The join runs once over characters, for slips of the pen, and once over words, for lines that were reworded.
 """
 
 from collections.abc import Iterator
@@ -14,19 +15,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import join_documents, map_texts, sliced, stored, stored_result, text_hash, whole_text
-from tillhouse.llm.deletions import Neighbourhood, within_edits
+from tillhouse.llm.deletions import CHARACTERS, WORDS, Neighbourhood
 from tillhouse.llm.ragged import Ragged
-from tillhouse.operators.joins import measured
+from tillhouse.operators.joins import measured, union_all
 
 MAX_EDITS = 1
 MIN_NEAR_LENGTH = 20
+MIN_NEAR_WORDS = 8
 
 _SLICE_BYTES = 2**18
 
 
-def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length: int = MIN_NEAR_LENGTH) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_near_length: int = MIN_NEAR_LENGTH,
+    min_near_words: int = MIN_NEAR_WORDS,
+) -> DataFrame:
     """`doc_id`, the `text` without its `repeated_lines`, its `n_lines` before, and `n_removed`, per input row."""
-    joined = join_documents(docs, repeated_lines(docs, max_edits, min_near_length), "left")
+    joined = join_documents(docs, repeated_lines(docs, max_edits, min_near_length, min_near_words), "left")
     text, line_nos = F.coalesce("doc.text", F.lit("")), F.col("found.line_nos")
     breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
     return joined.select(
@@ -38,35 +45,48 @@ def dedup_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length: in
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length: int = MIN_NEAR_LENGTH
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_near_length: int = MIN_NEAR_LENGTH,
+    min_near_words: int = MIN_NEAR_WORDS,
 ) -> DataFrame:
     """The documents, with all their columns, without their `repeated_lines`. One that had nothing else goes."""
-    joined = join_documents(docs, repeated_lines(docs, max_edits, min_near_length), "left")
+    joined = join_documents(docs, repeated_lines(docs, max_edits, min_near_length, min_near_words), "left")
     text = _without(F.col("doc.text"), F.col("found.line_nos"))
     document = F.struct("doc.*").withField("text", text)
     return joined.where("found.is_emptied IS NOT TRUE").select(document.alias("kept")).select("kept.*")
 
 
 @stored_result
-def repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_length: int = MIN_NEAR_LENGTH) -> DataFrame:
+def repeated_lines(
+    docs: DataFrame,
+    max_edits: int = MAX_EDITS,
+    min_near_length: int = MIN_NEAR_LENGTH,
+    min_near_words: int = MIN_NEAR_WORDS,
+) -> DataFrame:
     """The `line_nos`, from 0, that repeat an earlier line, and whether that `is_emptied`, by `doc_id` and `text_hash`.
 
     Lines end at line feeds and are compared without the white space around them; blank ones never count. Two lines
-    of at least `min_near_length` characters match within `max_edits` edits, and shorter ones only if equal. An earlier
-    line counts whether it stays or not. Lines are in the order of `doc_id`, nulls last, then of `text_hash`, then of
-    their document. Rows that are equal in id and text are one document.
+    match if they are equal, if both have at least `min_near_length` characters and at most `max_edits` of these are
+    replaced, added or dropped, or if both have at least `min_near_words` words and at most `max_edits` of those are.
+    Words end at ASCII white space. An earlier line counts whether it stays or not. Lines are in the order of `doc_id`,
+    nulls last, then of `text_hash`, then of their document. Rows that are equal in id and text are one document.
     """
-    if not 0 <= max_edits < min_near_length:
-        raise ValueError("max_edits must be at least 0 and below min_near_length")
-    neighbourhood = Neighbourhood(max_edits)
+    if not 0 <= max_edits < min(min_near_length, min_near_words):
+        raise ValueError("max_edits must be at least 0 and below min_near_length and min_near_words")
+    searches = {"character_keys": (Neighbourhood(max_edits, CHARACTERS), min_near_length)}
+    if max_edits:
+        searches["word_keys"] = Neighbourhood(max_edits, WORDS), min_near_words
 
     def outline(texts: pa.Array) -> list[pa.Array]:
-        is_long = pc.utf8_length(texts).to_numpy() >= min_near_length
-        keys = neighbourhood.outlines(texts)[is_long]
-        return [Ragged.of_lengths(keys.ravel(), is_long * keys.shape[1]).to_lists()]
-
-    occurrences = stored(map_texts(_lines(docs), outline, "keys array<bigint>", _SLICE_BYTES))
-    near = _near_repeats(_suspects(docs, occurrences), neighbourhood, max_edits)
+        return [neighbourhood.long_outlines(texts, least).to_lists() for neighbourhood, least in searches.values()]
+
+    columns = ", ".join(f"{name} array<bigint>" for name in searches)
+    occurrences = stored(map_texts(_lines(docs), outline, columns, _SLICE_BYTES))
+    near = union_all(
+        _near_repeats(docs, occurrences.withColumnRenamed(name, "keys"), neighbourhood)
+        for name, (neighbourhood, _) in searches.items()
+    ).distinct()
     firsts = occurrences.groupBy("line").agg(F.min("place").alias("first"), F.count("*").alias("count"))
     survivors = stored(
         firsts.join(near.withColumn("is_near", F.lit(True)), "line", "left")
@@ -123,8 +143,10 @@ def _suspects(docs: DataFrame, occurrences: DataFrame) -> DataFrame:
     return stored(_lines(holders).join(wanted, ["line", "place"]).dropDuplicates(["line"]))
 
 
-def _near_repeats(suspects: DataFrame, neighbourhood: Neighbourhood, max_edits: int) -> DataFrame:
-    """Each `line` that is within `max_edits` edits of an earlier one."""
+@stored_result
+def _near_repeats(docs: DataFrame, occurrences: DataFrame, neighbourhood: Neighbourhood) -> DataFrame:
+    """Each `line` that lies in the neighbourhood of an earlier one."""
+    suspects = _suspects(docs, occurrences)
 
     def vary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in sliced(batches, _SLICE_BYTES):
@@ -139,7 +161,7 @@ def _near_repeats(suspects: DataFrame, neighbourhood: Neighbourhood, max_edits:
     shaped = suspects.select("line", "place", "text", F.explode("shapes").alias("shape"))
     buckets = stored(_shared_keys(stored(shaped.mapInArrow(vary, schema))).select("key", "line", "place"))
     earliest = stored(buckets.groupBy("key").agg(F.min_by("line", "place").alias("earliest")))
-    is_close = F.udf(lambda a, b: within_edits(a, b, max_edits), "boolean", useArrow=True)
+    is_close = F.udf(lambda a, b: neighbourhood.are_close(a, b), "boolean", useArrow=True)
     return (
         stored(buckets.join(earliest, "key").where("line != earliest").select("line", "earliest").distinct())
         .join(suspects.selectExpr("line AS earliest", "text AS earliest_text"), "earliest")

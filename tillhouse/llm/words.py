@@ -27,8 +27,13 @@ def fold_punctuation(texts: pa.Array) -> Ragged:
     return _fold(plain, string.whitespace + string.punctuation)
 
 
-def _fold(texts: pa.Array, separators: str) -> Ragged:
-    before, after = string.ascii_uppercase + separators, string.ascii_lowercase + " " * len(separators)
+def plain_spacing(texts: pa.Array) -> Ragged:
+    """Like `fold_spacing`, with every letter in its own case."""
+    return _fold(texts, string.whitespace, capitals="")
+
+
+def _fold(texts: pa.Array, separators: str, capitals: str = string.ascii_uppercase) -> Ragged:
+    before, after = capitals + separators, capitals.lower() + " " * len(separators)
     closed = Ragged.of_bytes(pc.binary_join_element_wise(texts, "", " "))
     folded = closed.values.tobytes().translate(bytes.maketrans(before.encode(), after.encode()))
     return closed.holding(np.frombuffer(folded, np.uint8))
