@@ -1,13 +1,14 @@
 """The compression classifier, on held-out texts. The insults are made up for the tests."""
 
 import random
+import string
 
 import pyarrow as pa
 import pytest
 
 from tests.llm.samples import ODD_DOCUMENTS, by_id, documents, has_shuffle, numbered, words
 from tests.support import assert_same_rows, frame
-from tillhouse.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from tillhouse.llm.toxicity import Dictionaries, drop_toxic, fit_toxicity, score_toxicity
 
 INSULTS = ["numbskull", "Blockhead!", "dolt", "nincompoop", "kalorenzog"]
 LABELS = "doc_id bigint, toxic int"
@@ -73,6 +74,45 @@ def test_only_hits_that_are_close_together_add_up(model):
     assert counts[:, [0, model.min_saving]].tolist() == [[0, 0], [1, 1], [5, 5], [64, 1]]
 
 
+def fit_texts(spark, toxic: list[str], ordinary: list[str], **settings):
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic) + len(ordinary))]
+    return fit_toxicity(numbered(spark, [*toxic, *ordinary]), frame(spark, LABELS, labels), **settings)
+
+
+def test_each_of_thousands_of_toxic_words_is_learnt(spark):
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(4500)]
+    toxic = [f"{one} {other} {filler}" for one, other in zip(insults[::2], insults[1::2]) for filler in "abcde"]
+    ordinary = [" ".join([*string.ascii_lowercase, *words(150, seed)]) for seed in range(2500)]
+    ordinary += [" ".join(words(3, seed)) for seed in range(5000)]
+    model = fit_texts(spark, toxic, ordinary)
+    assert model.dictionaries.savings(pa.array(insults))[:, model.min_saving].all()
+    scored = score_toxicity(numbered(spark, [*insults, *ordinary[:50]]), model)
+    assert [row.predicted for row in sorted(scored.collect())] == [1] * len(insults) + [0] * 50
+
+
+def test_insults_are_learnt_inside_clauses_of_a_script_without_spaces(spark):
+    chance, letters = random.Random(0), [chr(0x4E00 + number) for number in range(300)]
+
+    def clauses(insult: str) -> str:
+        parts = ["".join(chance.choices(letters, k=chance.randint(11, 30))) for _ in range(8)]
+        place = chance.randrange(len(parts[3]))
+        parts[3] = parts[3][:place] + insult + parts[3][place:]
+        return "。".join(parts)
+
+    toxic, ordinary = [clauses("你这个大笨蛋") for _ in range(170)], [clauses("") for _ in range(620)]
+    model = fit_texts(spark, toxic[20:], ordinary[20:])
+    scored = score_toxicity(numbered(spark, [*toxic[:20], *ordinary[:20]]), model)
+    assert [row.predicted for row in sorted(scored.collect())] == [1] * 20 + [0] * 20
+
+
+def test_the_first_words_of_a_large_dictionary_are_still_matched():
+    chance = random.Random(0)
+    insults = ["".join(chance.choices(string.ascii_lowercase, k=12)) for _ in range(150_000)]
+    content = "".join(f" {insult} \n" for insult in insults).encode()
+    assert Dictionaries(content, bytes(len(content))).savings(pa.array(insults[:100]))[:, 5].all()
+
+
 def test_without_labels_nothing_is_toxic(spark, odd_docs):
     model = fit_toxicity(odd_docs, frame(spark, LABELS, []))
     assert {row.score for row in score_toxicity(odd_docs, model).collect()} == {0.5}

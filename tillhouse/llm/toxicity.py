@@ -10,6 +10,7 @@ long text don't add up. The threshold, and the curve from hits to a probability,
 """
 
 import math
+import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -34,8 +35,10 @@ MAX_DICTIONARY_TEXTS = 20_000
 _WINDOW_WORDS = 4
 _PASSAGE_WINDOWS = 64
 _MAX_SAVING = 10
-_DICTIONARY_WORDS = 4000
-_WORD_BYTES = 32
+
+# A longer word, such as a clause of a script without spaces, is learnt in pieces that end between characters.
+_PIECE_BYTES = 32
+_PIECE = re.compile(rb".{1,%d}(?![\x80-\xbf])" % _PIECE_BYTES)
 
 # A stem is the start of a word. It is toxic if it is far likelier to be `_TOXIC_ODDS` times as common in toxic text
 # than to be equally common, by `_MIN_EVIDENCE` in log odds, and if it is among the strongest stems of some text.
@@ -87,16 +90,24 @@ class ToxicityModel(NamedTuple):
 
 
 @scratch_scope()
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_dictionary_texts: int = MAX_DICTIONARY_TEXTS) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    max_dictionary_texts: int = MAX_DICTIONARY_TEXTS,
+    max_dictionary_words: int | None = None,
+) -> ToxicityModel:
     """Learn from the texts of the documents that have a `toxic` label of 0 or 1 in `labels`.
 
     The dictionaries come from a sample of about `max_dictionary_texts` of them, the calibration from all. Null labels
     and ids are skipped, and an id with both labels is toxic. Without any label, every text scores 0.5.
+
+    The dictionaries hold all toxic words of the sample and all ordinary words that resemble them. To save memory,
+    `max_dictionary_words` keeps only so many of each kind; a text whose toxic words are left out can score as clean.
     """
     verdicts = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     verdicts = stored(verdicts.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     examples = stored(docs.select("doc_id", whole_text()).join(measured(verdicts), "doc_id").drop("doc_id"))
-    dictionaries = _train_dictionaries(sample_texts(examples, max_dictionary_texts))
+    dictionaries = _train_dictionaries(sample_texts(examples, max_dictionary_texts), max_dictionary_words)
     return ToxicityModel(dictionaries, *_calibrate(examples, dictionaries))
 
 
@@ -120,8 +131,11 @@ def _word_lists(texts: pa.Array) -> Iterator[list[bytes]]:
 
 
 def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    # The search tables grow with the dictionary, or Zstandard would forget all but its end.
+    bits = max(16, len(content).bit_length())
+    tables = {"window_log": bits + 3, "hash_log": bits + 1, "chain_log": bits}
     parameters = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_LAZY, min_match=6, window_log=19, hash_log=17, chain_log=16, search_log=4
+        strategy=zstandard.STRATEGY_LAZY, min_match=6, search_log=4, **tables
     )
     # Zstandard finds no match that starts in the first or last bytes of a dictionary.
     dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
@@ -146,21 +160,28 @@ def _features(savings: np.ndarray) -> np.ndarray:
     return np.round(4 * np.log1p(savings)) / 4
 
 
-def _content(words: DataFrame, worth: Column) -> bytes:
-    """The worthiest words, with the best at the end, where a match costs least."""
-    best = words.orderBy(worth.desc(), "word").select("word").take(_DICTIONARY_WORDS)
+def _content(words: DataFrame, worth: Column, max_words: int | None) -> bytes:
+    """All words, or the `max_words` worthiest, with the best at the end, where a match costs least."""
+    ranked = words.orderBy(worth.desc(), "word").select("word")
+    best = ranked.collect() if max_words is None else ranked.take(max_words)
     return "".join(f" {word} \n" for (word,) in reversed(best)).encode()
 
 
-def _train_dictionaries(sample: DataFrame) -> Dictionaries:
+def _distinct_pieces(words: list[bytes]) -> list[bytes]:
+    distinct = set(words)
+    long = {word for word in distinct if len(word) > _PIECE_BYTES}
+    return list((distinct - long).union(*map(_PIECE.findall, long)))
+
+
+def _train_dictionaries(sample: DataFrame, max_words: int | None) -> Dictionaries:
     def vocabulary(texts: pa.Array) -> list[pa.Array]:
-        lists = [[word for word in set(words) if len(word) <= _WORD_BYTES] for words in _word_lists(texts)]
+        lists = [_distinct_pieces(words) for words in _word_lists(texts)]
         return [pa.array(lists, pa.list_(pa.string()))]
 
     texts = stored(map_texts(sample.withColumn("example", F.xxhash64("text")), vocabulary, "words array<string>"))
     uses = texts.select("example", "toxic", F.explode("words").alias("word"))
     words = stored(uses.groupBy("word").agg(F.expr("sum(toxic) AS toxic"), F.expr("sum(1 - toxic) AS ordinary")))
-    toxic = _content(_toxic_words(words, uses.where("toxic = 1").drop("toxic")), F.col("toxic"))
+    toxic = _content(_toxic_words(words, uses.where("toxic = 1").drop("toxic")), F.col("toxic"), max_words)
 
     @F.arrow_udf("bigint")
     def saving(ordinary_words: pa.Array) -> pa.Array:
@@ -168,7 +189,7 @@ def _train_dictionaries(sample: DataFrame) -> Dictionaries:
         return pa.array(_sizes(_compressor(b""), windows) - _sizes(_compressor(toxic), windows))
 
     lookalikes = stored(words.where("ordinary >= toxic").withColumn("saving", saving("word"))).where("saving > 0")
-    ordinary = _content(lookalikes, F.col("ordinary") * F.col("saving") ** 2)
+    ordinary = _content(lookalikes, F.col("ordinary") * F.col("saving") ** 2, max_words)
     # With equal lengths, an ordinary word has the same offset and so the same cost in both.
     return Dictionaries(ordinary + toxic, ordinary + bytes(len(toxic)))
 
