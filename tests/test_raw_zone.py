@@ -12,6 +12,8 @@ from tillhouse.errors import RawZoneError, SchemaError
 from tillhouse.plans import bronze, refresh
 from tillhouse.quality import raw_files
 from tillhouse.sources.feeds import AISLES, FEEDS, SALES, feeds_with_layout
+from tillhouse.sources.location import Location
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.streaming import ingest
 
 FILE_JOBS = [
@@ -165,6 +167,25 @@ def test_names_that_spark_hides_are_listed_and_loaded_or_named_in_an_error(spark
         zone.line_stream([AISLES.pattern])
 
 
+def test_hidden_files_are_copied_by_tasks_and_again_only_if_changed_or_gone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Location, "copy_to", lambda *_: pytest.fail("copied outside a task"))
+    zone = open_raw_zone(spark, write_files(tmp_path / "raw [1] é%20", {"a/_b.csv": ["b"], "c/.d e.csv": ["d"]}))
+    with scratch_scope():
+        assert rows_of(zone.lines(["a/*.csv"])) == [("a/_b.csv", 1, "b")]
+    copies = set(zone.lines().inputFiles())
+    assert len(copies) == 2 and set(zone.lines(["a/*.csv", "c/*.csv"]).inputFiles()) == copies
+
+    (tmp_path / "raw [1] é%20/a/_b.csv").write_text("changed\n")
+    assert rows_of(zone.lines()) == [("a/_b.csv", 1, "changed"), ("c/.d e.csv", 1, "d")]
+    assert len(copies & set(zone.lines().inputFiles())) == 1
+
+
+def test_hidden_files_in_a_store_that_tasks_cannot_open_are_still_read(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(Location, "store", "unknown://")
+    zone = open_raw_zone(spark, write_files(tmp_path, {"a/_b.csv": ["b"]}))
+    assert rows_of(zone.lines()) == [("a/_b.csv", 1, "b")] and "tasks can't copy" in caplog.text
+
+
 def test_a_header_after_thousands_of_blank_lines_is_found(spark, lake, tmp_path):
     path, lines = "grocery_aisles/a.csv", [*[" "] * 5000, "aisle;aisle_id", "tins;1"]
     write_table(tmp_path / "table", "raw_lines", [(path, *line, datetime(2024, 1, 1)) for line in enumerate(lines, 1)])

@@ -36,6 +36,16 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> Location:
+        return self._at(self._path.getParent())
+
+    @property
+    def store(self) -> str:
+        """The scheme and host without the path."""
+        url = self._path.toUri()
+        return f"{url.getScheme()}://{url.getAuthority() or ''}"
+
     @property
     def bare_path(self) -> str:
         """The absolute path without scheme and host."""
@@ -108,10 +118,16 @@ class Location:
         draft.move_to(self)
 
     def copy_to(self, target: Location) -> None:
-        """Copy this file, with its time of last change, to a name that isn't taken yet."""
+        """Copy this file's bytes, over whatever an earlier attempt left at `target`."""
         copier = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil")
-        copier.copy(self._files, self._path, target._files, target._path, False, False, self._files.getConf())
-        target._files.setTimes(target._path, self._files.getFileStatus(self._path).getModificationTime(), -1)
+        copier.copy(self._files, self._path, target._files, target._path, False, True, self._files.getConf())
+
+    def modified(self) -> int:
+        """The time of last change, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._path).getModificationTime()
+
+    def set_modified(self, milliseconds: int) -> None:
+        self._files.setTimes(self._path, milliseconds, -1)
 
     def claim(self) -> bool:
         """Create an empty file here unless one exists. Of several racing callers, exactly one gets True."""

@@ -11,6 +11,7 @@ import re
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import count, takewhile
+from threading import Lock
 from typing import Protocol
 from urllib.parse import unquote, urlsplit
 
@@ -26,6 +27,7 @@ from tillhouse.errors import RawZoneError
 from tillhouse.functions.fields import is_blank
 from tillhouse.operators.columns import conform, schema_text
 from tillhouse.operators.joins import near_values_of
+from tillhouse.sources.copying import copy_files
 from tillhouse.sources.location import Location
 from tillhouse.sources.scratch import materialize, scratch_folder
 from tillhouse.sources.streams import file_stream_reader, table_stream
@@ -134,12 +136,15 @@ class RawFolder:
     """A raw zone of real files. A large file is read in blocks by many tasks.
 
     Spark's readers skip names that start with a point or an underscore. Such a file is read from a copy in scratch
-    storage; a stream can't do that, and stops with an error if one matches a pattern when it starts.
+    storage, which tasks make once for as long as the file stays the same. A stream can't do that, and stops with an
+    error if one matches a pattern when it starts.
     """
 
     def __init__(self, spark: SparkSession, root: Location):
         self._spark = spark
         self._root = root
+        self._copies: dict[tuple[str, int, int], Location] = {}
+        self._copying = Lock()
         start, copies = len(root.bare_path.rstrip("/")) + 1, f"/{_COPIES}/+"
 
         def relative_path(url: str) -> str:
@@ -211,13 +216,20 @@ class RawFolder:
         if patterns is not None:
             glob = _any_of(patterns)
             paths = [f"{self._root.literal_glob}/{glob}"] if self._root.has_match(glob) else []
-        if hidden := self._hidden_files(patterns):
-            copies = scratch_folder(self._spark) / _COPIES
-            for path, file in hidden.items():
-                file.copy_to(copies / f"+{path.replace('/', '/+')}")
-            paths.append(copies.literal_glob)
+        paths += [copy.literal_glob for copy in self._readable_copies(self._hidden_files(patterns))]
         return self._spark.read.text(paths, recursiveFileLookup=True, pathGlobFilter=f"*{ending}")
 
+    def _readable_copies(self, hidden: dict[str, Location]) -> list[Location]:
+        """A copy of each file. An earlier one serves unless the file has changed or its scratch scope has ended."""
+        files = {(path, file.size(), file.modified()): file for path, file in hidden.items()}
+        with self._copying:
+            if missing := [key for key in files if key not in self._copies or not self._copies[key].exists()]:
+                folder = scratch_folder(self._spark) / _COPIES
+                copies = {key: folder / f"+{key[0].replace('/', '/+')}" for key in missing}
+                copy_files(self._spark, [(files[key], copy) for key, copy in copies.items()])
+                self._copies |= copies
+            return [self._copies[key] for key in files]
+
     def _hidden_files(self, patterns: Sequence[str] | None) -> dict[str, Location]:
         """By path, the files that match a pattern, or any, and that Spark's readers would skip."""
         if patterns is None:
