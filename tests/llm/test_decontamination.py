@@ -77,6 +77,16 @@ def test_stock_phrases_flag_nothing_but_short_items_of_rare_words_do(spark):
     assert find_leaks(docs, only_stock, Settings(max_chance=1)).count() == len(stock) * len(clean)
 
 
+def test_a_reworded_short_item_counts_by_how_rare_its_words_and_its_answer_are(spark):
+    # The questions and answers are made up for the test.
+    rows = [(0, "Which zyx quorb vlim fenwick drast?", ""), (1, "Who first said all this?", "Wob Jarnix of Quell")]
+    items = frame(spark, "item_id bigint, text string, answer string", rows)
+    passages = ["Which zyx quorb other fenwick drast?", "Who once said all this? Wob Jarnix of Quell.", rows[1][2]]
+    clean = [f"Who once said all this? {prose(200, seed)} first {prose(200, seed + 200)}" for seed in range(200)]
+    finds = find_leaks(numbered(spark, [*(planted([passage], 30) for passage in passages), *clean]), items)
+    assert sorted(finds.select("doc_id", "item_id", "kind").collect()) == [(0, 0, "paraphrase"), (1, 1, "answer")]
+
+
 def test_odd_rows_and_items_leave_only_the_leaks_out(spark, odd_docs, no_docs):
     leaks = [(None, planted(ITEMS[1], 1)), (7, " ".join(ITEMS[2])), (9, f"{prose(50_000, 12)} What's nine?")]
     items = benchmark(spark, (None, "what s NINE"), (30, None), (31, " ?! "), (0, " ".join(ITEMS[0])))

@@ -35,8 +35,8 @@ _COSINES_PER_STEP = 2**18
 # Where an item has no answer of its own, so many of its closing words stand in.
 _CLOSING_WORDS = 5
 
-# Fewer words than this can agree by chance, unless they are a whole item in a row.
-_MIN_WORDS = 8
+# So many of an item's words are evidence however common they look, as all do in a small corpus. Fewer must be rare.
+_AMPLE_WORDS = 8
 
 # An item whose words have fewer bytes than this may be a stock phrase, such as "Yes" or "All of them".
 _STOCK_PHRASE_BYTES = 20
@@ -47,7 +47,8 @@ class Settings(NamedTuple):
 
     A passage is a candidate if its latent cosine with a part of an item is at least `min_closeness` of what a literal
     copy of that part would give it. An item of a few letters is searched for only if a passage has at most `max_chance`
-    of holding it by accident. `block_bytes` is about how much of the benchmark one round of passes takes.
+    of holding it by accident, and a likeness in a few words counts on the same terms. `block_bytes` is about how much
+    of the benchmark one set of passes takes.
     """
 
     rank: int = 128
@@ -166,9 +167,12 @@ def _search(texts: DataFrame, block: pa.Table, settings: Settings, schema: str)
 def _are_stock_phrases(wordings: Ragged, weights: Ragged, max_chance: float) -> np.ndarray:
     """Whether each item is short, and its words, by their IDF `weights`, common enough to line up by accident."""
     is_short = wordings.where(wordings.values != ord(" ")).lengths < _STOCK_PHRASE_BYTES
-    # A passage must have every word, and each but the first in one given place.
-    surprise = weights.sums() + (weights.lengths - 1) * math.log(2 * STRIDE)
-    return is_short & (np.exp(-surprise) > max_chance)
+    return is_short & (_chance(weights.sums(), weights.lengths - 1) > max_chance)
+
+
+def _chance(weight: np.ndarray | float, placed: np.ndarray | int) -> np.ndarray | float:
+    """How likely a passage is to have words of this total IDF `weight`, with `placed` of them in one given place."""
+    return np.exp(-weight - placed * math.log(2 * STRIDE))
 
 
 class _Parts:
@@ -214,7 +218,7 @@ class _Item:
     """One item, prepared for the word-by-word checks."""
 
     def __init__(self, words: list[int], answer: list[int], weights: np.ndarray):
-        self._length = len(words)
+        self._length, self._weights = len(words), weights
         self._places = _place_masks(words)
         self._answer = answer or words[-_CLOSING_WORDS:]
         own = 1 + weights[list(self._places)]
@@ -225,17 +229,17 @@ class _Item:
         slack = self._length // 2
         region = text[max(start - slack, 0) : start + STRIDE + self._length + slack + len(self._answer)].tolist()
         present = self._shares.keys() & region
-        if len(present) < min(len(self._shares), _MIN_WORDS):
-            return None
         weight_share = min(math.fsum(self._shares[term] for term in present), 1.0)
+        is_related = weight_share >= settings.min_weight_share
+        if not is_related and sum(term in present for term in region) < min(self._length, settings.min_excerpt_words):
+            return None
         common, run = _common_subsequence(self._places, self._length, region), _longest_run(self._places, region)
-        is_related = weight_share >= settings.min_weight_share and len(present) >= _MIN_WORDS
         is_reworded = common >= settings.min_lcs_share * self._length or weight_share >= settings.min_reordered_share
         if run == self._length:
             kind = "copy"
-        elif is_related and is_reworded:
+        elif is_related and is_reworded and self._is_telling(present, run, [], settings.max_chance):
             kind = "paraphrase"
-        elif is_related and _longest_run(_place_masks(self._answer), region) == len(self._answer):
+        elif is_related and self._is_answered(region, present, run, settings.max_chance):
             kind = "answer"
         elif run >= settings.min_excerpt_words:
             kind = "excerpt"
@@ -243,6 +247,16 @@ class _Item:
             return None
         return common / self._length, weight_share, kind
 
+    def _is_answered(self, region: list[int], present: set[int], run: int, max_chance: float) -> bool:
+        has_answer = _longest_run(_place_masks(self._answer), region) == len(self._answer)
+        return has_answer and self._is_telling(present, run, self._answer, max_chance)
+
+    def _is_telling(self, present: set[int], run: int, answer: list[int], max_chance: float) -> bool:
+        """Whether the `present` words, `run` of them in a row, and what the `answer` adds to them are no accident."""
+        added = set(answer) - present
+        weight = math.fsum(self._weights[term] for term in present | added)
+        return len(present) >= _AMPLE_WORDS or _chance(weight, run - 1 + max(len(added) - 1, 0)) <= max_chance
+
 
 def _place_masks(words: Sequence[int]) -> dict[int, int]:
     """For each distinct word, a number with a bit set for each of its places."""
