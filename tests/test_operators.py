@@ -18,7 +18,7 @@ from tillhouse.operators.counting import RowCounter
 from tillhouse.operators.dedup import require_unique
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.ordered import SLICE, running_totals, values_at_places
-from tillhouse.operators.similarity import banding, similar_sets
+from tillhouse.operators.similarity import _with_search_keys, banding, candidate_pairs, similar_sets
 
 
 @pytest.fixture(scope="module")
@@ -168,6 +168,30 @@ def test_the_search_within_crowded_buckets_misses_nothing(spark):
     assert rows_of(similar_sets(rows, Fraction(3, 5), tile_size=1).select("id_a", "id_b")) == expected
 
 
+@pytest.mark.parametrize("tile_size", [4, 64], ids=["crowded buckets", "roomy buckets"])
+def test_sets_that_share_little_more_than_staples_never_fetch_their_items(spark, tile_size):
+    chance = random.Random(11)
+    sets = [{-1, -2, -3, *chance.sample(range(300), 12)} for _ in range(3000)]
+    sets += [items | {1000, 1001} for items in sets[:20]]
+    rows = frame(spark, "id bigint, items array<bigint>", list(enumerate(map(sorted, sets))))
+    candidates = rows_of(candidate_pairs(rows, len(sets), Fraction(1, 2), 0.99, tile_size))
+    assert {(own, 3000 + own) for own in range(20)} <= set(candidates) and len(candidates) < 100
+
+
+def test_large_sets_that_overlap_a_little_never_fetch_their_items(spark):
+    chance = random.Random(12)
+    sets = [sorted(chance.sample(range(1500), 300)) for _ in range(200)]
+    rows = frame(spark, "id bigint, items array<bigint>", list(enumerate([*sets, sets[0][:250]])))
+    assert rows_of(candidate_pairs(rows, 201, Fraction(1, 2), 0.99, 64)) == [(200, 0)]
+
+
+def test_the_holders_of_an_item_are_split_by_bucket_only_where_that_makes_fewer_pairs(spark):
+    strangers = spark.range(1000).selectExpr("id", "1L AS item", "array(id % 10) AS buckets")
+    near_copies = spark.range(1000).selectExpr("id", "2L AS item", "array(0L, 1L, 2L) AS buckets")
+    groups = _with_search_keys(strangers.union(near_copies)).groupBy("item", "key").count()
+    assert rows_of(groups.drop("key")) == [(1, 100)] * 10 + [(2, 1000)]
+
+
 def test_banding_keeps_its_recall_as_bands_get_longer():
     layouts = [banding(count, 0.5, 0.99) for count in (0, 10**4, 10**9)]
     assert [hashes for _, hashes in layouts] == [3, 4, 7]

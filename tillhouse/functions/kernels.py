@@ -83,6 +83,15 @@ def minhash_buckets(sets: pa.ListArray, bands: int, hashes_per_band: int) -> pa.
     return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * bands, buckets.view(np.int64).ravel())
 
 
+def parity_words(sets: pa.ListArray, words: int) -> pa.ListArray:
+    """For each set, `words` 64-bit numbers in which each of its items has flipped one bit, chosen by hash."""
+    bits = (_scramble(sets.flatten().to_numpy().view(np.uint64)) % (64 * words)).astype(np.int64)
+    first_words = np.repeat(np.arange(len(sets)) * words, sets.value_lengths().to_numpy())
+    parities = np.zeros(len(sets) * words, np.int64)
+    np.bitwise_xor.at(parities, first_words + bits // 64, 1 << bits % 64)
+    return pa.ListArray.from_arrays(np.arange(len(sets) + 1) * words, parities)
+
+
 def best_matches(asking: pa.Table, offering: pa.Table, count: int) -> pa.Table:
     """For each asking row `(id, items, weights)`, the `count` most similar offers, ties going to the lower id.
 

@@ -1,10 +1,15 @@
 """Spreading rows that are small but stand for much work."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 TASK = "_task"
 
+# A task sorts or groups this many rows in a few hundred MB.
+ROWS_PER_TASK = 1_000_000
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
@@ -16,6 +21,15 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), *keys)
 
 
+def sized(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Partition `rows` rows by `keys` into full waves of tasks that get at most about `ROWS_PER_TASK` each.
+
+    Adaptive execution goes by compressed bytes, and would give a task so many narrow rows that it spills.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores)), *keys)
+
+
 def deal(frame: DataFrame, number: Column, max_tasks: int) -> DataFrame:
     """Deal numbered groups to the tasks in turn, where hashing would give some several and others none.
 

@@ -7,14 +7,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.kernels import minhash_buckets
+from tillhouse.functions.kernels import minhash_buckets, parity_words
 from tillhouse.functions.numbers import reaches
-from tillhouse.operators.parallelism import spread
+from tillhouse.operators.parallelism import sized, spread
+from tillhouse.operators.reuse import computed_once
 from tillhouse.sources.scratch import materialize, materialize_counted
 
-# About this many sets are gathered into one row. A bucket with more counts as crowded.
+# About this many sets are gathered into one row. A bucket with more than about its square counts as crowded.
 TILE_SIZE = 64
 
+# Up to this many sets of a crowd are all compared when they share a rare item, whichever buckets they are in.
+MAX_UNSPLIT_HOLDERS = 256
+
+# A set travels as 256 parity bits, which tell it from unrelated sets as long as it has at most so many items.
+PARITY = [f"parity_{word}" for word in range(4)]
+MAX_ITEMS_FOR_PARITY = 160
+WIDE_PARITY = [f"parity_{word}" for word in range(16)]
+
+# Dismissing about this many pairs by their parity costs as much as sending a set to one more bucket.
+DISMISSALS_PER_BAND = 64
+
+# Up to this many sets, more bands cost too little to trade them for dismissals.
+FEW_SETS = 100_000
+
 # How alike two unrelated sets are taken to be. This steers only the cost, never the recall.
 BACKGROUND_SIMILARITY = 0.05
 
@@ -40,7 +55,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99, til
     distinct, set_count = materialize_counted(
         sets.groupBy("items").agg(F.min("id").alias("id"), F.count("*").alias("count"))
     )
-    matches = _matches(distinct.drop("count"), *banding(set_count, float(threshold), recall), threshold, tile_size)
+    matches = _matches(distinct.drop("count"), set_count, threshold, recall, tile_size)
     copies = distinct.where("count > 1").select("id", "id", F.size("items"), F.lit(1.0)).toDF(*matches.columns)
 
     owners = sets.join(distinct.withColumnRenamed("id", "set"), "items")
@@ -57,76 +72,127 @@ def similar_sets(sets: DataFrame, threshold: Fraction, recall: float = 0.99, til
     )
 
 
-def _matches(sets: DataFrame, bands: int, hashes: int, threshold: Fraction, tile_size: int) -> DataFrame:
-    """At least the similar pairs that share a bucket.
+def _matches(sets: DataFrame, set_count: int, threshold: Fraction, recall: float, tile_size: int) -> DataFrame:
+    """The `candidate_pairs` that are similar. A pair fetches its items once, however many buckets it shares."""
+    members = sets.select("id", F.struct("id", "items"))
+    candidates = candidate_pairs(sets, set_count, threshold, recall, tile_size)
+    pairs = candidates.join(members.toDF("id_a", "a"), "id_a").join(members.toDF("id_b", "b"), "id_b")
+    shared = F.size(F.array_intersect("a.items", "b.items"))
+    either = F.size("a.items") + F.size("b.items") - shared
+    return (
+        pairs.where(reaches(shared, either, threshold))
+        .select("a.id", "b.id", shared.cast("bigint"), shared / either)
+        .toDF("set_a", "set_b", "shared", "jaccard")
+    )
+
+
+def candidate_pairs(sets: DataFrame, set_count: int, threshold: Fraction, recall: float, tile_size: int) -> DataFrame:
+    """At least the similar pairs `(id_a, id_b)` that share a bucket, each once, and few others.
 
-    Buckets hold only ids and sizes. Pairs whose sizes are too far apart go at once, and the others fetch their items
-    once, however many buckets they share. The members of a crowded bucket aren't paired up at all; an exact search
-    among them takes its place.
+    Buckets hold only ids, sizes and parity bits, by which most unrelated pairs go in the task where they meet. The
+    members of a crowded bucket aren't paired up at all; an exact search among them takes its place. A sample of
+    the sets tells which buckets are crowded, which steers only the cost. If more pairs than sets are left, which happens
+    among large sets, a wider parity thins them out.
     """
+    too_large = sets.where(F.size("items") > MAX_ITEMS_FOR_PARITY).count() if set_count > FEW_SETS else 0
+    to_keep_apart = max(min(set_count, FEW_SETS), too_large, set_count // DISMISSALS_PER_BAND)
+    bands, hashes = banding(to_keep_apart, float(threshold), recall)
 
     @F.arrow_udf("array<bigint>")
     def buckets_of(items: pa.Array) -> pa.Array:
         return minhash_buckets(items, bands, hashes)
 
-    bucket = F.explode(buckets_of("items")).alias("bucket")
-    places = materialize(sets.select("id", F.size("items").alias("size"), bucket))
-    shared_buckets = materialize(places.groupBy("bucket").count().where("count > 1"))
-    is_crowded = F.col("count") > tile_size
+    sketches = materialize(_sketches(sets, PARITY, buckets_of("items").alias("buckets")))
+    places = sketches.select("id", "size", *PARITY, F.explode("buckets").alias("bucket"))
+    sampled = places.where(F.pmod(F.hash("id"), F.lit(tile_size)) == 0).groupBy("bucket").count()
+    crowded, crowded_count = materialize_counted(sampled.where(F.col("count") > tile_size).select("bucket"))
+
+    pairs = bucket_pairs(sized(places.join(crowded, "bucket", "left_anti"), set_count * bands, "bucket"), threshold)
+    if crowded_count:
+        crowd = places.join(crowded, "bucket", "left_semi").groupBy("id", "size", *PARITY)
+        crowd = materialize(crowd.agg(F.collect_list("bucket").alias("buckets")).join(sets, "id"))
+        meetings = _meetings(_tiles_with_a_rare_item(crowd, threshold, tile_size))
+        pairs = pairs.union(meetings.where(_may_match(threshold, PARITY)).select("a.id", "b.id")).distinct()
+    pairs, pair_count = materialize_counted(pairs)
+    if pair_count <= set_count:
+        return pairs
+    wide = materialize(_sketches(sets, WIDE_PARITY)).select("id", F.struct("*"))
+    compared = pairs.join(wide.toDF("id_a", "a"), "id_a").join(wide.toDF("id_b", "b"), "id_b")
+    return materialize(compared.where(_may_match(threshold, WIDE_PARITY)).select("id_a", "id_b"))
+
+
+def _sketches(sets: DataFrame, parity: list[str], *extra: Column) -> DataFrame:
+    """Each set's `id`, `size` and words of `parity`."""
+    word_count = len(parity)
 
-    members = sets.select("id", F.struct("id", "items"))
-    candidates = bucket_pairs(places.join(shared_buckets.where(~is_crowded), "bucket"), threshold)
-    pairs = candidates.join(members.toDF("id_a", "a"), "id_a").join(members.toDF("id_b", "b"), "id_b").select("a", "b")
-    if not shared_buckets.where(is_crowded).isEmpty():
-        crowd = places.join(shared_buckets.where(is_crowded), "bucket").select("id").distinct().join(sets, "id")
-        meetings = _meetings(_tiles_with_a_rare_item(materialize(crowd), threshold, tile_size))
-        fitting = meetings.where(_may_match(F.size("a.items"), F.size("b.items"), threshold))
-        pairs = pairs.union(fitting.select("a", "b"))
+    @F.arrow_udf("array<bigint>")
+    def parity_of(items: pa.Array) -> pa.Array:
+        return parity_words(items, word_count)
 
-    shared = F.size(F.array_intersect("a.items", "b.items"))
-    either = F.size("a.items") + F.size("b.items") - shared
-    return (
-        pairs.where(reaches(shared, either, threshold))
-        .select("a.id", "b.id", shared.cast("bigint"), shared / either)
-        .toDF("set_a", "set_b", "shared", "jaccard")
-        .distinct()
-    )
+    sketches = sets.select("id", F.size("items").alias("size"), parity_of("items").alias("words"), *extra)
+    words = {name: F.col("words")[word] for word, name in enumerate(parity)}
+    return computed_once(sketches).withColumns(words).drop("words")
 
 
 def bucket_pairs(places: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair `(id_a, id_b)` of `places` `(id, size, bucket)` that shares a bucket and whose sizes could match."""
-    buckets = places.groupBy("bucket").agg(F.collect_list(F.struct("id", "size")).alias("members_a"))
-    meetings = _meetings(buckets.withColumn("members_b", F.col("members_a")))
-    fitting = meetings.where(_may_match(F.col("a.size"), F.col("b.size"), threshold))
+    """Each pair `(id_a, id_b)` of `places` `(id, size, bucket)` that shares a bucket and whose sizes could match.
+
+    If the places have the `PARITY` columns, these must allow a match too.
+    """
+    meetings = places.alias("a").join(places.alias("b").hint("merge"), "bucket")
+    fitting = meetings.where(_may_match(threshold, [name for name in PARITY if name in places.columns]))
     return fitting.select("a.id", "b.id").toDF("id_a", "id_b").distinct()
 
 
-def _may_match(size_a: Column, size_b: Column, threshold: Fraction) -> Column:
-    """Whether member `a` is the smaller of the two, or the first of equals, and large enough for `b`."""
+def _may_match(threshold: Fraction, parity: list[str]) -> Column:
+    """Whether member `a` is the smaller of the two, or the first of equals, and could share enough with `b`.
+
+    Shared items flip the same bits, so two sets differ in at least as many items as their `parity` does in bits
+    (Sandes et al., 2020). No similar pair fails this test.
+    """
+    size_a, size_b = F.col("a.size"), F.col("b.size")
     a_is_smaller = (size_a < size_b) | ((size_a == size_b) & (F.col("a.id") < F.col("b.id")))
-    return a_is_smaller & reaches(size_a, size_b, threshold)
+    unshared = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in parity)
+    may_overlap = reaches(size_a + size_b - unshared, size_a + size_b + unshared, threshold)
+    return a_is_smaller & reaches(size_a, size_b, threshold) & may_overlap
 
 
-def _tiles_with_a_rare_item(sets: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
-    """Pairs of tiles in which every similar pair meets, with its smaller set in `members_a`.
+def _tiles_with_a_rare_item(crowd: DataFrame, threshold: Fraction, tile_size: int) -> DataFrame:
+    """Pairs of tiles in which every similar pair that shares a bucket meets, with its smaller set in `members_a`.
 
     This is prefix filtering (Xiao et al., 2008). With items ordered from rare to common, all that two sets share
     comes from their rarest shared item on. So a set is filed only under its rarer items, those that enough of
     it follows, and the staples that crowd a bucket don't bring sets together.
     """
-    entries = sets.select("id", F.size("items").alias("size"), F.explode("items").alias("item"))
+    entries = crowd.select("id", "size", F.explode("items").alias("item"))
     holders = entries.groupBy("item").agg(F.count("*").alias("holders"))
     from_here_on = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("holders"), "item"))
-    ranked = materialize(entries.join(holders, "item").withColumn("from_here_on", from_here_on))
+    ranked = entries.join(materialize(holders), "item").withColumn("from_here_on", from_here_on)
+    rare = ranked.where(reaches(F.col("from_here_on"), F.col("size"), threshold))
+    keyed = _with_search_keys(materialize(rare.join(crowd.drop("size", "items"), "id")))
 
     def filed(min_share: Fraction, side: str) -> DataFrame:
-        rare = ranked.where(reaches(F.col("from_here_on"), F.col("size"), min_share))
-        members = rare.join(rare.groupBy("item").count(), "item").join(sets, "id")
-        tiles = _tiles(members, "item", F.struct("id", "items"), tile_size)
-        return tiles.toDF("item", f"tile_{side}", f"members_{side}")
+        rarer = keyed.where(reaches(F.col("from_here_on"), F.col("size"), min_share))
+        members = rarer.join(rarer.groupBy("key").count(), "key")
+        tiles = _tiles(members, "key", F.struct("id", "size", *PARITY), tile_size)
+        return tiles.toDF("key", f"tile_{side}", f"members_{side}")
+
+    tile_pairs = filed(2 * threshold / (1 + threshold), "a").join(filed(threshold, "b"), "key")
+    return spread(tile_pairs, "key", "tile_a", "tile_b").select("members_a", "members_b")
 
-    tile_pairs = filed(2 * threshold / (1 + threshold), "a").join(filed(threshold, "b"), "item")
-    return spread(tile_pairs, "item", "tile_a", "tile_b").select("members_a", "members_b")
+
+def _with_search_keys(entries: DataFrame) -> DataFrame:
+    """The entries under a `key` for their `item`, or under one for the item in each of their set's `buckets`.
+
+    Even a rare item's holders grow with the crowd, so they are split by bucket wherever that makes fewer pairs.
+    """
+    in_buckets = entries.withColumn("bucket", F.explode("buckets"))
+    pairs = F.pow("count", 2)
+    apart = in_buckets.groupBy("item", "bucket").count().groupBy("item").agg(F.sum(pairs).alias("pairs_apart"))
+    items = entries.groupBy("item").count().where(F.col("count") > MAX_UNSPLIT_HOLDERS).join(apart, "item")
+    split = materialize(items.where(F.col("pairs_apart") < pairs).select("item"))
+    keyed = in_buckets.join(split, "item", "left_semi").unionByName(entries.join(split, "item", "left_anti"), True)
+    return keyed.withColumn("key", F.xxhash64("item", "bucket"))
 
 
 def _tiles(rows: DataFrame, group: str, member: Column, tile_size: int) -> DataFrame:
