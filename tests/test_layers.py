@@ -141,6 +141,23 @@ def test_a_withdrawal_that_is_stopped_and_repeated_equals_a_build_without_those_
     assert contents(lake) == contents(rebuilt)
 
 
+def test_a_withdrawal_after_a_finished_run_works_out_only_the_orders_it_touches(spark, lake, small_dir, monkeypatch):
+    with Attempt(lake) as attempt:
+        for feed, rows in zip(FEEDS, bronze.read_bronze_folder(spark, small_dir, *FEEDS)):
+            lake.write(feed.table, rows)
+        silver.write_silver(lake)
+        gold.publish_gold(lake)
+        attempt.finish(lake.tables())
+    write, reports = silver.write_order_fact, []
+    monkeypatch.setattr(silver, "write_order_fact", lambda *arguments: reports.append(write(*arguments)))
+
+    withdrawal.withdraw_loads(lake, date(2024, 3, 1), date(2024, 5, 31))
+    withdrawn = contents(lake)
+    silver.write_order_fact(lake)
+    assert contents(lake) == withdrawn
+    assert reports[0]["distinct_lines"] < reports[1]["distinct_lines"] / 10
+
+
 def test_a_target_has_one_run_at_a_time(lake, small_dir):
     with Attempt(lake), pytest.raises(RunConflictError):
         refresh(lake, small_dir)

@@ -11,6 +11,7 @@ from tests.awkward import LONG_MAX, LONG_MIN
 from tests.support import frame, rows_of, rows_scanned
 from tillhouse import open_raw_zone
 from tillhouse.errors import TillhouseError
+from tillhouse.operators import parallelism
 from tillhouse.operators.columns import utc_now
 from tillhouse.operators.joins import in_partitions_of, join_strategy, measured, near_values_of
 from tillhouse.operators.parallelism import TASK, deal, task_count
@@ -70,6 +71,20 @@ def test_lines_are_shuffled_once_for_orders_that_are_not_broadcast_and_a_hot_ord
     assert ("skew=true" in plan) == hot_order
 
 
+def most_rows_in_a_task(rows) -> int:
+    return max(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_counted_lines_meet_their_orders_in_bounded_tasks_and_are_sorted_once(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 1000)
+    lines = spark.range(40_000).selectExpr("id div 10 AS order_id", "id % 9 AS product_id", "id AS add_to_cart_order")
+    lines = lines.selectExpr("*", "0 AS reordered", "false AS from_train")
+    orders = spark.range(4_000).selectExpr("id AS order_id", "id AS user_id", "1D AS days_since_prior_order")
+    fact = lines_with_orders(lines, orders, "merge", 40_000)
+    assert fact.count() == 36_000 and most_rows_in_a_task(fact) < 1500
+    assert plan_of(fact).count("Sort [") == 2
+
+
 def test_headers_are_found_from_first_lines_that_the_scan_picks_out(spark, medium_dir, plan_of):
     zone = open_raw_zone(spark, medium_dir)
     leading = zone.leading_lines()

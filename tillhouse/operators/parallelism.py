@@ -10,6 +10,8 @@ TASK = "_task"
 # A task sorts or groups this many rows in a few hundred MB.
 ROWS_PER_TASK = 1_000_000
 
+_SAMPLED_PER_TASK = 100
+
 
 def task_count(spark: SparkSession) -> int:
     """How many tasks keep the cluster busy."""
@@ -30,6 +32,14 @@ def sized(frame: DataFrame, rows: int, *keys: str) -> DataFrame:
     return frame.repartition(cores * max(1, math.ceil(rows / ROWS_PER_TASK / cores)), *keys)
 
 
+def has_hot_key(frame: DataFrame, rows: int, key: str) -> bool:
+    """Whether one value of `key`, null included, overfills a task. This is judged from a sample of the `rows`."""
+    if rows <= ROWS_PER_TASK:
+        return False
+    sampled = frame.select(key).sample(_SAMPLED_PER_TASK / ROWS_PER_TASK, seed=0).groupBy(key).count()
+    return not sampled.where(F.col("count") > _SAMPLED_PER_TASK).isEmpty()
+
+
 def deal(frame: DataFrame, number: Column, max_tasks: int) -> DataFrame:
     """Deal numbered groups to the tasks in turn, where hashing would give some several and others none.
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.columns import without_audit
 from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import measured
+from tillhouse.operators.parallelism import has_hot_key, sized
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import BASKET_FEEDS
@@ -73,16 +74,20 @@ def named_products(products: DataFrame, aisles: DataFrame, departments: DataFram
     return with_aisle.join(without_audit(departments), "department_id", "left")
 
 
-def lines_with_orders(lines: DataFrame, orders: DataFrame, strategy: str) -> DataFrame:
+def lines_with_orders(lines: DataFrame, orders: DataFrame, strategy: str, line_count: int | None = None) -> DataFrame:
     """The `best_copies`, each with its order's columns, which are null unless order and customer are known.
 
     Either way the lines are shuffled once. Orders that are broadcast are joined after the repeats are gone. Others
     are joined first, which brings the copies of a line together; only if Spark has to split a hot order for that
-    join do the surviving lines move a second time.
+    join do the surviving lines move a second time. Given the `line_count`, and unless an order is hot, tasks get
+    a bounded number of lines instead, and sort them once, before the order's columns widen them.
     """
     orders = customer_orders(orders).hint(strategy)
     if strategy == "broadcast":
         return best_copies(lines).join(orders, "order_id", "left")
+    if line_count is not None and not has_hot_key(lines, line_count, "order_id"):
+        lines, orders = (sized(side, line_count, "order_id") for side in (lines, orders))
+        return best_copies(lines).join(orders, "order_id", "left")
     return best_copies(without_audit(lines).join(orders, "order_id", "left"))
 
 

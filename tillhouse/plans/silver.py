@@ -10,6 +10,7 @@ from tillhouse.functions.money import rounded_percent
 from tillhouse.operators.columns import decimals_as_doubles, presented, stamped, without_audit
 from tillhouse.operators.counting import RowCounter
 from tillhouse.operators.dedup import require_unique
+from tillhouse.operators.differences import Marks
 from tillhouse.operators.joins import join_strategy, measured, row_bytes, union_all
 from tillhouse.plans.bronze import current_rows, read_bronze
 from tillhouse.plans.fact import FACT_COLUMNS, customer_orders, lines_with_orders, named_products, union_lines
@@ -31,13 +32,16 @@ def write_clean_sales(lake: Lakehouse) -> dict[str, int]:
     return _reported({SALES.table: read, CLEAN_SALES: written.rows})
 
 
-def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, int]:
+def write_order_fact(lake: Lakehouse, latest_wins: bool = False, changed_orders: Marks | None = None) -> dict[str, int]:
     """Overwrite the silver fact, and return the rows per input, after removing repeats, and written.
 
     An order, product, aisle or department that is listed twice would multiply its lines. It stops the job
     before anything is written, unless `latest_wins` says to use the latest delivery of each.
+    If the stored fact is in line with bronze but for some `changed_orders`, the lines of all others are carried over.
     """
     bronze = list(zip(GROCERY_FEEDS, read_bronze(lake, *GROCERY_FEEDS)))
+    if changed_orders:
+        bronze = [(feed, changed_orders.marked(rows) if "order_id" in rows.columns else rows) for feed, rows in bronze]
     prior, train, orders, *shelves = (current_rows(feed, rows) if latest_wins else rows for feed, rows in bronze)
     profiles = union_all(_profile(feed.table, rows, None if latest_wins else feed.key) for feed, rows in bronze)
     profiles, catalogue = run_together(lake.spark, [profiles.collect, partial(measured, named_products(*shelves))])
@@ -45,11 +49,14 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False) -> dict[str, in
         require_unique({feed.key: rows for feed, rows in bronze if feed.key})
 
     strategy = join_strategy(orders, size=next(row.bytes for row in profiles if row.table == ORDERS.table))
-    lines = RowCounter(lines_with_orders(union_lines(prior, train), orders, strategy))
+    read = {profile.table: profile.rows for profile in profiles}
+    line_count = read[PRIOR_LINES.table] + read[TRAIN_LINES.table]
+    lines = RowCounter(lines_with_orders(union_lines(prior, train), orders, strategy, line_count))
     fact = lines.frame.dropna(subset="user_id").join(catalogue, "product_id").select(FACT_COLUMNS)
+    if changed_orders:
+        fact = fact.unionByName(changed_orders.unmarked(lake.read(ORDER_FACT)).select(fact.columns))
     with configured(lake.spark, SPLIT_HOT_KEYS):
         written = lake.write(ORDER_FACT, stamped(fact, "silver"))
-    read = {profile.table: profile.rows for profile in profiles}
     return _reported({**read, "distinct_lines": lines.rows(), ORDER_FACT: written.rows})
 
 
@@ -64,9 +71,10 @@ def _profile(table: str, rows: DataFrame, key: str | None) -> DataFrame:
     return parts.selectExpr(f"'{table}' AS table", *totals)
 
 
-def write_silver(lake: Lakehouse, latest_wins: bool = False) -> None:
+def write_silver(lake: Lakehouse, latest_wins: bool = False, changed_orders: Marks | None = None) -> None:
     """Run the silver layer alone: overwrite both of its tables from bronze."""
-    run_together(lake.spark, [partial(write_clean_sales, lake), partial(write_order_fact, lake, latest_wins)])
+    write_fact = partial(write_order_fact, lake, latest_wins, changed_orders)
+    run_together(lake.spark, [partial(write_clean_sales, lake), write_fact])
 
 
 def compare_layers(lake: Lakehouse) -> DataFrame:

@@ -3,16 +3,18 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import literal_rows, timestamp
-from tillhouse.plans.bronze import read_bronze_folder
+from tillhouse.operators.differences import Marks, count_changes
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.bronze import read_bronze, read_bronze_folder
 from tillhouse.plans.gold import publish_gold
-from tillhouse.plans.journal import Attempt
+from tillhouse.plans.journal import Attempt, finished_tables
 from tillhouse.plans.silver import write_silver
-from tillhouse.plans.tables import BRONZE_TABLES, GOLD_TABLES, SILVER_TABLES
+from tillhouse.plans.tables import BRONZE_TABLES, CLEAN_SALES, GOLD_TABLES, ORDER_FACT, SILVER_TABLES
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import FEEDS, ORDERS, PRIOR_LINES, SALES, TRAIN_LINES
 from tillhouse.sources.lake import Lakehouse
@@ -22,6 +24,9 @@ FAULTY_WEEK = date(2024, 3, 4), date(2024, 3, 10)
 # The catalogue feeds hold the state of things, not events, and are mended by a new delivery instead.
 _EVENT_TABLES = {feed.table for feed in (SALES, ORDERS, PRIOR_LINES, TRAIN_LINES)}
 
+# A withdrawal leaves most loads of sales, and most orders, exactly as they were.
+_CHANGE_TOGETHER = {CLEAN_SALES: "_ingest_ts", ORDER_FACT: "order_id"}
+
 _REPORT = {"layer": "string", "table_name": "string"} | dict.fromkeys(
     ["rows_before", "rows_after", "removed_rows", "added_rows"], "bigint"
 )
@@ -32,7 +37,8 @@ def withdraw_loads(lake: Lakehouse, first_day: date, last_day: date, take_over:
 
     Only the bronze files that hold such rows are written again. Silver and gold are rebuilt from what remains, so a
     withdrawn line gives way to its next best copy, which counts as a row removed and a row added. After a stop, or
-    at any later time, the same call leaves the same rows.
+    at any later time, the same call leaves the same rows. If the journal has silver as finished, only orders that lose
+    a bronze row are worked out again.
     """
     derived = (*SILVER_TABLES, *GOLD_TABLES)
     if unfit := [table for table in (*BRONZE_TABLES, *derived) if not lake.exists(table) or lake.batches(table)]:
@@ -49,10 +55,11 @@ def withdraw_loads(lake: Lakehouse, first_day: date, last_day: date, take_over:
                 after = lake.read(table).count()
             return before, after, before - after, 0
 
+        changed_orders = _orders_with(lake, is_faulty) if ORDER_FACT in finished_tables(lake) else None
         attempt.start_from({})
         changes = run_together(lake.spark, (partial(thin_out, table) for table in BRONZE_TABLES))
         attempt.finish(BRONZE_TABLES)
-        write_silver(attempt.lake, latest_wins=True)
+        write_silver(attempt.lake, latest_wins=True, changed_orders=changed_orders)
         attempt.finish(SILVER_TABLES)
         publish_gold(attempt.lake)
         attempt.finish(GOLD_TABLES)
@@ -62,19 +69,24 @@ def withdraw_loads(lake: Lakehouse, first_day: date, last_day: date, take_over:
     return literal_rows(lake.spark, rows, _REPORT)
 
 
+def _orders_with(lake: Lakehouse, condition: Column) -> Marks:
+    """The orders of which a delivery or a line in bronze meets `condition`."""
+    tables = read_bronze(lake, ORDERS, PRIOR_LINES, TRAIN_LINES)
+    return Marks(union_all(rows.where(condition).select("order_id") for rows in tables), "order_id")
+
+
 def _last_change(lake: Lakehouse, table: str) -> tuple[int, ...]:
     """The rows before and after the table's last overwrite, and those of each side that have no equal on the other."""
     old, new = (rows.drop("_silver_ts", "_gold_ts") for rows in (lake.read_previous(table), lake.read(table)))
-    both = old.withColumn("_is_new", F.lit(False)).unionByName(new.withColumn("_is_new", F.lit(True)), True)
-    copies = both.groupBy(new.columns).agg(F.expr("count_if(NOT _is_new) AS _old"), F.expr("count_if(_is_new) AS _new"))
-    before, after, same = copies.selectExpr("sum(_old)", "sum(_new)", "sum(least(_old, _new))").fillna(0).first()
-    return before, after, before - same, after - same
+    return count_changes(old, new, _CHANGE_TOGETHER.get(table))
 
 
 def load_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build all layers from the bronze tables, take a faulty week of loads back, and report each table's change."""
     lake, tables = Lakehouse.temporary(spark), read_bronze_folder(spark, data_dir, *FEEDS)
-    run_together(spark, (partial(lake.write, feed.table, rows) for feed, rows in zip(FEEDS, tables)))
-    write_silver(lake)
-    publish_gold(lake)
+    with Attempt(lake) as attempt:
+        run_together(spark, (partial(attempt.lake.write, feed.table, rows) for feed, rows in zip(FEEDS, tables)))
+        write_silver(attempt.lake)
+        publish_gold(attempt.lake)
+        attempt.finish((*BRONZE_TABLES, *SILVER_TABLES, *GOLD_TABLES))
     return withdraw_loads(lake, *FAULTY_WEEK)

@@ -315,4 +315,4 @@ def _clustered(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
 
 
 def _save(frame: DataFrame, new_folder: Location, partition_by: Sequence[str] = ()) -> None:
-    frame.write.mode("append").partitionBy(*partition_by).parquet(str(new_folder))
+    frame.write.mode("append").partitionBy(*partition_by).parquet(str(new_folder), compression="zstd")
