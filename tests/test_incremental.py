@@ -1,5 +1,6 @@
 """Incremental loads equal full rebuilds at every step, touch only what changed, and can be repeated."""
 
+import re
 from datetime import datetime
 
 import pytest
@@ -81,6 +82,21 @@ def test_one_days_load_leaves_most_files_of_the_fact_untouched(spark, medium_dir
     assert len(files) > 25 and len(files - data_files(lake, ORDER_FACT)) <= 3
 
 
+def test_a_load_shuffles_no_names_and_no_stored_rows_on_its_way_into_the_fact(spark, awkward_dir, monkeypatch, capsys):
+    save = lake_module._save
+
+    def explain_and_save(rows, *place):
+        if "product_name" in rows.columns:
+            rows.explain("formatted")
+        save(rows, *place)
+
+    monkeypatch.setattr(lake_module, "_save", explain_and_save)
+    fact = incremental.order_fact_incremental(spark, awkward_dir)
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("product_name" in columns for columns in shuffled)
+    assert_same_rows(fact, run_sql(awkward_dir, incremental_sql.FACT_WITH_FIRST_BATCH))
+
+
 def test_loads_are_not_merged_into_a_fact_from_a_full_run(spark, awkward_dir):
     lake = Lakehouse.temporary(spark, bronze=awkward_dir)
     silver.write_order_fact(lake)

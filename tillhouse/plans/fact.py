@@ -4,6 +4,7 @@ Orders and products grow with the business, so callers measure them and have the
 Beyond that a join is a shuffle, in which Spark splits skewed partitions.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,6 +64,18 @@ def best_copies(lines: DataFrame) -> DataFrame:
     return keep_first(without_audit(lines), LINE_KEY, copy_preference())
 
 
+def by_basket(lines: DataFrame, without_repeats: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The lines `without_repeats`, partitioned by order into tasks of bounded size.
+
+    One shuffle serves to remove the repeats, to join the orders and to work on baskets. Only if an order is hot do
+    its repeats go first, in a shuffle of their own, after which the catalogue bounds its size.
+    """
+    count = lines.count()
+    if has_hot_key(lines.dropna(subset="order_id"), count, "order_id"):
+        return sized(without_repeats(lines), count, "order_id")
+    return without_repeats(sized(lines, count, "order_id"))
+
+
 def customer_orders(orders: DataFrame) -> DataFrame:
     """The orders of known customers, without audit columns and with 0 for an unknown gap since the last order."""
     return without_audit(orders).where(F.col("user_id").isNotNull()).fillna({"days_since_prior_order": 0.0})
@@ -91,13 +104,12 @@ def lines_with_orders(lines: DataFrame, orders: DataFrame, strategy: str, line_c
     return best_copies(without_audit(lines).join(orders, "order_id", "left"))
 
 
-def order_fact(lines: DataFrame, orders: DataFrame, catalogue: DataFrame, *extra: Column) -> DataFrame:
-    """Those of the `best_copies` whose order, customer and product are known; `catalogue` is `named_products`.
+def order_fact(lines: DataFrame, catalogue: DataFrame, *extra: Column) -> DataFrame:
+    """Those of the `lines_with_orders` whose order, customer and product are known; `catalogue` is `named_products`.
 
     Names are joined last, so that they don't cross the shuffle between lines and orders.
     """
-    joined = lines.join(customer_orders(orders), "order_id").join(catalogue, "product_id")
-    return joined.select(*FACT_COLUMNS, *extra)
+    return lines.dropna(subset="user_id").join(catalogue, "product_id").select(*FACT_COLUMNS, *extra)
 
 
 def known_lines(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:

@@ -2,21 +2,22 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import TableError
 from tillhouse.operators.columns import decimals_as_doubles, stamped, timestamp, without_audit
 from tillhouse.operators.dedup import latest_delivery
-from tillhouse.operators.joins import in_partitions_of, measured, near_values_of
+from tillhouse.operators.joins import in_partitions_of, join_strategy, measured, near_values_of
 from tillhouse.plans.bronze import load_bronze, prepare, read_bronze, read_bronze_folder, read_current
 from tillhouse.plans.fact import (
     LINE_KEY,
     best_copies,
-    copy_rank,
+    by_basket,
+    copy_preference,
     customer_orders,
     named_products,
     order_fact,
@@ -27,7 +28,7 @@ from tillhouse.plans.sales import load_clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, MONTHLY_BY_CATEGORY, ORDER_FACT
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import AISLES, DEPARTMENTS, ORDERS, PRIOR_LINES, PRODUCTS, TRAIN_LINES
-from tillhouse.sources.lake import BATCH, Lakehouse
+from tillhouse.sources.lake import BATCH, Lakehouse, in_ranges
 from tillhouse.sources.scratch import materialize, scratch_scope
 
 CATALOGUE = "silver.product_catalogue"
@@ -81,15 +82,11 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
         lines = lines.unionByName(waiting.join(arrivals, "order_id", "left_semi"))
         if not received.join(arrivals, "order_id", "left_semi").isEmpty():
             again = materialize(stored.join(arrivals, "order_id", "left_semi").select(lines.columns))
-            lines = lines.unionByName(again)
-    usable = customer_orders(latest_delivery(deliveries, ORDERS.key))
-    lines, usable = run_together(lake.spark, (partial(materialize, rows) for rows in (best_copies(lines), usable)))
-    usable = measured(usable)
-
-    lake.append_batch(WAITING_LINES, lines.join(usable, "order_id", "left_anti"), batch_id)
-    winners = _changed_lines(lines, stored, again, batch_id)
-    changes = order_fact(winners, usable, catalogue, F.col("first_batch"), F.col("from_train").alias("_from_train"))
-    lake.upsert(ORDER_FACT, stamped(changes, "silver"), LINE_KEY)
+    usable = measured(materialize(customer_orders(latest_delivery(deliveries, ORDERS.key))))
+    changed = materialize(_changed_lines(lines, stored, again).join(usable, "order_id", "left"))
+
+    lake.append_batch(WAITING_LINES, changed.where(F.col("user_id").isNull()).select(lines.columns), batch_id)
+    _store_lines(lake, changed.where(F.col("user_id").isNotNull()), catalogue, batch_id)
     if again is not None:
         lake.delete_keys(ORDER_FACT, again.join(usable, "order_id", "left_anti"), LINE_KEY)
     if has_history:
@@ -98,16 +95,43 @@ def merge_into_fact(lake: Lakehouse, batch_id: int, lines: DataFrame, orders: Da
     lake.append_batch(RECEIVED_ORDERS, orders, batch_id)
 
 
-def _changed_lines(lines: DataFrame, stored: DataFrame | None, again: DataFrame | None, batch_id: int) -> DataFrame:
-    """The lines that aren't `stored`, beat the stored copy, or came `again` with their order, with `first_batch`."""
+def _changed_lines(lines: DataFrame, stored: DataFrame | None, again: DataFrame | None) -> DataFrame:
+    """The best copies that aren't `stored`, beat the stored one, or came `again` with their order.
+
+    `first_batch` is that of the stored copy, if there is one. Stored copies are ranked along with the new ones, so
+    that comparing them takes no further shuffle.
+    """
     if stored is None:
-        return lines.withColumn("first_batch", F.lit(batch_id))
-    compared = lines.join(stored.select(*LINE_KEY, "first_batch", copy_rank().alias("stored")), LINE_KEY, "left")
-    has_changed = F.col("stored").isNull() | (copy_rank() < F.col("stored"))
-    if again is not None:
-        compared = compared.join(again.select(*LINE_KEY, F.lit(True).alias("again")), LINE_KEY, "left")
-        has_changed |= F.col("again")
-    return compared.where(has_changed).drop("stored", "again").fillna({"first_batch": batch_id})
+        return by_basket(lines, best_copies).withColumn("first_batch", F.lit(None).cast("int"))
+    contenders = [again, stored.select(*lines.columns, "first_batch"), lines]
+    copies = (rows.withColumn("turn", F.lit(turn)) for turn, rows in enumerate(contenders) if rows is not None)
+    line = Window.partitionBy(LINE_KEY).orderBy(*copy_preference(), "turn")
+    has_changed = (F.row_number().over(line) == 1) & F.col("first_batch").isNull()
+    first_batch = F.min("first_batch").over(line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+
+    def winners(rows: DataFrame) -> DataFrame:
+        ranked = rows.select(*lines.columns, first_batch.alias("stored_batch"), has_changed.alias("has_changed"))
+        return ranked.where("has_changed").select(*lines.columns, F.col("stored_batch").alias("first_batch"))
+
+    return by_basket(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), copies), winners)
+
+
+def _store_lines(lake: Lakehouse, lines: DataFrame, catalogue: DataFrame, batch_id: int) -> None:
+    """Upsert `_changed_lines` with their orders. Names that are broadcast join them after their last shuffle."""
+    count = lines.count()
+    if not count and lake.exists(ORDER_FACT):
+        return
+    replaced = lines.where(F.col("first_batch").isNotNull()).join(catalogue, "product_id", "left_semi")
+
+    def described(rows: DataFrame) -> DataFrame:
+        first_batch = F.coalesce("first_batch", F.lit(batch_id)).alias("first_batch")
+        return stamped(order_fact(rows, catalogue, first_batch, F.col("from_train").alias("_from_train")), "silver")
+
+    if join_strategy(catalogue) == "broadcast":
+        changes = described(in_ranges(lines, LINE_KEY, count))
+    else:
+        changes = in_ranges(described(lines), LINE_KEY, count)
+    lake.upsert_ranges(ORDER_FACT, changes, LINE_KEY, measured(materialize(replaced.select(LINE_KEY))))
 
 
 def catch_up_fact(lake: Lakehouse, cutoffs: Sequence[datetime]) -> None:

@@ -13,7 +13,7 @@ from tillhouse.operators.dedup import require_unique
 from tillhouse.operators.differences import Marks
 from tillhouse.operators.joins import join_strategy, measured, row_bytes, union_all
 from tillhouse.plans.bronze import current_rows, read_bronze
-from tillhouse.plans.fact import FACT_COLUMNS, customer_orders, lines_with_orders, named_products, union_lines
+from tillhouse.plans.fact import customer_orders, lines_with_orders, named_products, order_fact, union_lines
 from tillhouse.plans.sales import clean_sales
 from tillhouse.plans.tables import CLEAN_SALES, ORDER_FACT
 from tillhouse.session import SPLIT_HOT_KEYS, configured, run_together
@@ -52,7 +52,7 @@ def write_order_fact(lake: Lakehouse, latest_wins: bool = False, changed_orders:
     read = {profile.table: profile.rows for profile in profiles}
     line_count = read[PRIOR_LINES.table] + read[TRAIN_LINES.table]
     lines = RowCounter(lines_with_orders(union_lines(prior, train), orders, strategy, line_count))
-    fact = lines.frame.dropna(subset="user_id").join(catalogue, "product_id").select(FACT_COLUMNS)
+    fact = order_fact(lines.frame, catalogue)
     if changed_orders:
         fact = fact.unionByName(changed_orders.unmarked(lake.read(ORDER_FACT)).select(fact.columns))
     with configured(lake.spark, SPLIT_HOT_KEYS):

@@ -157,6 +157,20 @@ class Lakehouse:
                     changes = join_null_safe(touched, changes, keys, "left_anti").unionByName(changes)
                 self._replace_files(table, files, _clustered(changes, order, count))
 
+    def upsert_ranges(self, table: str, changes: DataFrame, keys: Sequence[str], replaced: DataFrame) -> None:
+        """An `upsert` of `changes` that are already `in_ranges`, given the stored keys that are `replaced`.
+
+        The changes are written where they lie, and so is the rest of each file that holds a replaced row.
+        """
+        changes = changes.sortWithinPartitions(*keys)
+        if not self.exists(table):
+            self._overwrite(table, changes, ())
+            return
+        if files := self._files_with_keys(table, replaced, keys):
+            touched = self.read(table).where(F.col(_FILE).isin(files))
+            changes = join_null_safe(touched, replaced, keys, "left_anti").unionByName(changes)
+        self._replace_files(table, files, changes)
+
     def delete_keys(self, table: str, doomed: DataFrame, keys: Sequence[str]) -> None:
         """Remove the rows whose keys `doomed` has. Only the files that hold one are written again."""
         if files := self._files_with_keys(table, doomed, keys):
@@ -306,12 +320,16 @@ def _write_note(staged: Location, schema: StructType, partition_by: Sequence[str
     (staged / _NOTE).write_text(json.dumps(note))
 
 
-def _clustered(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
-    """The rows in sorted ranges. A range covers few partitions, so files don't multiply with tasks."""
+def in_ranges(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    """The rows in ranges of one file each. A range covers few partitions, so files don't multiply with tasks."""
     fewest, most = ROWS_PER_FILE
     cores = frame.sparkSession.sparkContext.defaultParallelism
     files = max(math.ceil(rows / most), min(cores, rows // fewest), 1)
-    return frame.repartitionByRange(files, *order).sortWithinPartitions(*order)
+    return frame.repartitionByRange(files, *order)
+
+
+def _clustered(frame: DataFrame, order: Sequence[str], rows: int) -> DataFrame:
+    return in_ranges(frame, order, rows).sortWithinPartitions(*order)
 
 
 def _save(frame: DataFrame, new_folder: Location, partition_by: Sequence[str] = ()) -> None:
