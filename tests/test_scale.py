@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.awkward import LONG_MAX, LONG_MIN
 from tests.support import frame, rows_of, rows_scanned
 from tillhouse import open_raw_zone
+from tillhouse.analytics.baskets import department_aisle_rollup
 from tillhouse.errors import TillhouseError
 from tillhouse.operators import parallelism
 from tillhouse.operators.columns import utc_now
@@ -17,7 +18,7 @@ from tillhouse.operators.joins import in_partitions_of, join_strategy, measured,
 from tillhouse.operators.parallelism import TASK, deal, task_count
 from tillhouse.operators.similarity import bucket_pairs
 from tillhouse.plans.bronze import read_bronze_folder
-from tillhouse.plans.fact import best_copies, lines_with_orders, load_purchases, union_lines
+from tillhouse.plans.fact import best_copies, by_basket, lines_with_orders, load_order_lines, load_purchases, union_lines
 from tillhouse.plans.sales import PARSERS, load_clean_sales
 from tillhouse.sources.delimited import feed_records, file_layouts
 from tillhouse.sources.feeds import PRIOR_LINES, TRAIN_LINES
@@ -85,6 +86,24 @@ def test_counted_lines_meet_their_orders_in_bounded_tasks_and_are_sorted_once(sp
     assert plan_of(fact).count("Sort [") == 2
 
 
+def test_order_lines_come_in_bounded_tasks(spark, medium_dir, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 3000)
+    assert most_rows_in_a_task(load_order_lines(spark, medium_dir)) < 6000
+
+
+def test_the_repeats_of_a_hot_order_go_before_its_lines_are_brought_together(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 1000)
+    lines = spark.range(10_000).selectExpr("if(id < 9000, 0, id) AS order_id", "id % 5 AS product_id")
+    baskets = by_basket(lines, lambda rows: rows.distinct())
+    assert re.search(r"REPARTITION_BY_NUM.*\n.*HashAggregate", plan_of(baskets))
+    assert baskets.count() == 1005
+
+
+def test_customers_are_rolled_up_as_counts_and_not_copied_to_every_level(spark, small_dir, plan_of):
+    (expanded,) = re.findall(r"\) Expand\nInput (.*)", plan_of(department_aisle_rollup(spark, small_dir), "formatted"))
+    assert "user_id" not in expanded
+
+
 def test_headers_are_found_from_first_lines_that_the_scan_picks_out(spark, medium_dir, plan_of):
     zone = open_raw_zone(spark, medium_dir)
     leading = zone.leading_lines()

@@ -26,15 +26,15 @@ MAX_DAYS_SINCE_PRIOR = 30
 ABC_LIMITS = {"A": 80, "B": 95}
 
 
-def _mark_first_lines(fact: DataFrame, *groups: str) -> DataFrame:
-    """Mark one line of each order as `opens_order`, and one of each nested group in it as `opens_GROUP`."""
-    basket = Window.partitionBy("order_id").orderBy(*groups)
-    opens = F.row_number().over(basket) == 1
-    marks = {"opens_order": opens}
+def _mark_firsts(rows: DataFrame, owner: str, *groups: str) -> DataFrame:
+    """Mark one row of each `OWNER_id` as `opens_OWNER`, and one of each nested group in it as `OWNER_opens_GROUP`."""
+    owned = Window.partitionBy(f"{owner}_id").orderBy(*groups)
+    opens = F.row_number().over(owned) == 1
+    marks = {f"opens_{owner}": opens}
     for group in groups:
-        opens = opens | ~F.lag(group).over(basket).eqNullSafe(F.col(group))
-        marks[f"opens_{group}"] = opens
-    return fact.withColumns(marks)
+        opens = opens | ~F.lag(group).over(owned).eqNullSafe(F.col(group))
+        marks[f"{owner}_opens_{group}"] = opens
+    return rows.withColumns(marks)
 
 
 def cart_moves(fact: DataFrame, column: str) -> DataFrame:
@@ -62,28 +62,40 @@ def summarize_baskets(fact: DataFrame) -> DataFrame:
 
 def roll_up_shelves(fact: DataFrame) -> DataFrame:
     """Lines, orders and customers per aisle, per department and for the whole store."""
-    openers = ["opens_aisle_id", "opens_department_id", "opens_order"]
+    shelf = ["department_id", "aisle_id"]
+    order_marks, user_marks = (
+        [f"{owner}_opens_aisle_id", f"{owner}_opens_department_id", f"opens_{owner}"] for owner in ("order", "user")
+    )
     per_customer = (
-        _mark_first_lines(fact, "department_id", "aisle_id")
-        .groupBy("department_id", "aisle_id", "user_id")
+        _mark_firsts(fact, "order", *shelf)
+        .groupBy(*shelf, "user_id")
         .agg(
             F.count("*").alias("lines"),
             F.count_if(F.col("reordered") == 1).alias("reordered"),
-            *(F.count_if(opener).alias(opener) for opener in openers),
+            *(F.count_if(mark).alias(mark) for mark in order_marks),
+        )
+    )
+    # A customer now has one row per aisle, so their window is small however much they buy.
+    per_aisle = (
+        _mark_firsts(per_customer, "user", *shelf)
+        .groupBy(shelf)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("lines", "reordered", *order_marks)),
+            *(F.count_if(F.col(mark) & F.col("user_id").isNotNull()).alias(mark) for mark in user_marks),
         )
     )
     # A row that counts for nothing, so that an empty fact still has its total.
     nothing = literal_rows(fact.sparkSession, [(0,)], {"lines": "bigint"})
     depth = F.grouping("aisle_id") + F.grouping("department_id")
     totals = (
-        per_customer.unionByName(nothing, allowMissingColumns=True)
+        per_aisle.unionByName(nothing, allowMissingColumns=True)
         .rollup("department_id", "aisle_id")
         .agg(
             F.get(F.lit(["aisle", "department", "total"]), depth).alias("level"),
             F.sum("lines").alias("num_lines"),
             F.sum("reordered").alias("num_reordered"),
-            F.get(F.array(*map(F.sum, openers)), depth).alias("num_orders"),
-            F.count_distinct("user_id").alias("unique_customers"),
+            F.get(F.array(*map(F.sum, order_marks)), depth).alias("num_orders"),
+            F.coalesce(F.get(F.array(*map(F.sum, user_marks)), depth), F.lit(0)).alias("unique_customers"),
         )
         .where((F.col("num_lines") > 0) | (F.col("level") == "total"))
     )
@@ -116,11 +128,11 @@ def department_mix_by_slot(fact: DataFrame) -> DataFrame:
     """For each weekday, hour and department: its share of the slot's orders, and whether the slot favours it."""
     keys = ["order_dow", "order_hour_of_day", "department_id"]
     cells = materialize(
-        _mark_first_lines(fact, "department_id")
+        _mark_firsts(fact, "order", "department_id")
         .groupBy(keys)
         .agg(
             F.count("*").alias("num_lines"),
-            F.count_if("opens_department_id").alias("num_orders"),
+            F.count_if("order_opens_department_id").alias("num_orders"),
             F.count_if("opens_order").alias("opened"),
         )
     )

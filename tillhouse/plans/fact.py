@@ -129,7 +129,7 @@ def _read_baskets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact without aisle and department names, straight from a folder of bronze tables."""
     lines, orders, products = _read_baskets(spark, data_dir)
-    return known_lines(best_copies(lines), orders, products)
+    return known_lines(by_basket(lines, best_copies), orders, products)
 
 
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
