@@ -1,17 +1,20 @@
 """The general operators against brute force in plain Python, on skewed rows."""
 
 import random
+import tracemalloc
 from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import LONG_MAX, LONG_MIN
 from tests.support import frame, rows_of
 from tillhouse.errors import DuplicateKeyError, SchemaError
+from tillhouse.functions.kernels import tally_followers
 from tillhouse.operators.columns import business_first, conform, lower_case_columns
 from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets, lossy_pairs
 from tillhouse.operators.counting import RowCounter
@@ -65,6 +68,25 @@ def test_frequent_pairs_are_exact(spark, baskets, pairs_per_group):
     assert rows_of(frequent_pairs(basket_frame(spark, baskets), 3, pairs_per_group)) == expected
 
 
+def test_pairs_are_counted_across_the_batches_of_a_group(spark, baskets):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    expected = sorted((*pair, count) for pair, count in count_subsets(baskets, 2).items() if count >= 3)
+    assert rows_of(frequent_pairs(basket_frame(session, baskets), 3)) == expected
+
+
+def test_the_memory_for_counting_pairs_does_not_grow_with_the_baskets():
+    batch = pa.record_batch({"tail": [list(range(11))] * 10_000, "anchors": [1] * 10_000})
+    peaks = []
+    for batch_count in (10, 100):
+        tracemalloc.start()
+        counts = pa.Table.from_batches(tally_followers([batch] * batch_count, 1))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+        assert rows_of(counts) == [(0, item, 10_000 * batch_count) for item in range(1, 11)]
+    assert peaks[1] < 1.2 * peaks[0]
+
+
 def test_a_basket_with_fifty_million_pairs_counts_in_full(spark):
     wide = [list(range(10_000)), [5, 9_999], [17, 18, 20_000]]
     assert rows_of(frequent_pairs(basket_frame(spark, wide), 2)) == [(5, 9_999, 2), (17, 18, 2)]

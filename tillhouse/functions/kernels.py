@@ -1,7 +1,7 @@
 """The few inner loops that run in numpy, each on one bounded batch of rows that Spark hands to a task."""
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PAIR_COUNTS = pa.schema({"item_a": pa.int64(), "item_b": pa.int64(), "count": pa.int64()})
 
 _PAIRS_PER_STEP = 2_000_000
+_PAIRS_PER_FOLD = 500_000
 _ITEMS_PER_STEP = 1024
 
 
@@ -48,6 +49,41 @@ def count_followers(baskets: pa.ListArray, anchors: np.ndarray, min_count: int)
         yield pa.record_batch([np.minimum(first, second), np.maximum(first, second), counts[frequent]], PAIR_COUNTS)
 
 
+def tally_followers(batches: Iterable[pa.RecordBatch], min_count: int) -> Iterator[pa.RecordBatch]:
+    """`count_followers` over batches of `(tail, anchors)`, of which it keeps only one count per distinct pair."""
+    items = pa.array([], pa.int64())
+    cells = counts = np.zeros(0, np.int64)
+    pending = [cells]
+    for batch in batches:
+        # Codes follow the order of first use, so the items of earlier batches keep theirs.
+        encoded = pa.concat_arrays([items, batch["tail"].flatten()]).dictionary_encode()
+        codes, items = encoded.indices[len(items) :].to_numpy().astype(np.int64), encoded.dictionary
+        lengths, anchors = batch["tail"].value_lengths().to_numpy(), batch["anchors"].to_numpy()
+        ends = np.cumsum(lengths)
+        places = _ranges(ends - lengths, anchors)
+        followers = np.repeat(ends, anchors) - places - 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(followers) // _PAIRS_PER_FOLD)) + 1
+        for own, tails in zip(np.split(places, cuts), np.split(followers, cuts)):
+            pending.append(np.repeat(codes[own] << 32, tails) | codes[_ranges(own + 1, tails)])
+            if sum(map(len, pending)) >= _PAIRS_PER_FOLD:
+                cells, counts = _folded(cells, counts, np.concatenate(pending))
+                pending = pending[:1]
+    cells, counts = _folded(cells, counts, np.concatenate(pending))
+    for start in range(0, len(cells), _PAIRS_PER_FOLD):
+        frequent = start + np.flatnonzero(counts[start : start + _PAIRS_PER_FOLD] >= min_count)
+        first, second = (items.to_numpy()[code] for code in np.divmod(cells[frequent], 1 << 32))
+        yield pa.record_batch([np.minimum(first, second), np.maximum(first, second), counts[frequent]], PAIR_COUNTS)
+
+
+def _folded(cells: np.ndarray, counts: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted, distinct `cells` and their `counts` after one more occurrence of each of those `seen`."""
+    seen, times = np.unique(seen, return_counts=True)
+    places = np.searchsorted(cells, seen)
+    is_new = np.append(cells, -1)[places] != seen
+    counts[places[~is_new]] += times[~is_new]
+    return np.insert(cells, places[is_new], seen[is_new]), np.insert(counts, places[is_new], times[is_new])
+
+
 def component_leaders(edge_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each `node` of a batch of edges `(a, b, rank_a, rank_b)`: the lowest-ranked `leader` that these tie it to."""
     for edges in edge_batches:

@@ -7,12 +7,13 @@ than once, so callers should pass a stored table.
 import math
 from collections.abc import Iterator
 from fractions import Fraction
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.kernels import PAIR_COUNTS, count_followers
+from tillhouse.functions.kernels import count_followers, tally_followers
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallelism import TASK, deal
 from tillhouse.sources.scratch import materialize, materialize_counted
@@ -95,7 +96,8 @@ def _count_by_shard(baskets: DataFrame, min_count: int, all_pairs: float, pairs_
     Items are dealt into shards, as in parallel FP-growth (Li et al., 2008). A shard owns the pairs that start
     with one of its items and receives only the tails of the baskets that hold one, so a wide basket is shared
     among all shards, and a rare pair never leaves the task that counted it. A shard with too much work, such as
-    that of a hot item, is split by basket, and the counts of its parts are added up.
+    that of a hot item, is split by basket, and the counts of its parts are added up. A group reaches Python one
+    batch at a time, so memory there follows its distinct pairs and not its baskets.
     """
     size = F.size("items").cast("bigint")
     cores = baskets.sparkSession.sparkContext.defaultParallelism
@@ -104,10 +106,10 @@ def _count_by_shard(baskets: DataFrame, min_count: int, all_pairs: float, pairs_
     def shard_of(item: Column) -> Column:
         return F.pmod(F.xxhash64(item), F.lit(shard_count))
 
-    def count_group(group: pa.Table) -> pa.Table:
-        is_whole = group["parts"][0].as_py() == 1
-        tails, anchors = group["tail"].combine_chunks(), group["anchors"].to_numpy()
-        return pa.Table.from_batches(count_followers(tails, anchors, min_count if is_whole else 1), PAIR_COUNTS)
+    def count_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        is_whole = first["parts"][0].as_py() == 1
+        yield from tally_followers(chain([first], batches), min_count if is_whole else 1)
 
     parts = (
         baskets.select(F.explode("items").alias("item"), (size / 2).alias("pairs"))
