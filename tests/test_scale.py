@@ -12,7 +12,7 @@ from tests.support import frame, rows_of, rows_scanned
 from tillhouse import open_raw_zone
 from tillhouse.analytics.baskets import department_aisle_rollup
 from tillhouse.errors import TillhouseError
-from tillhouse.operators import parallelism
+from tillhouse.operators import joins, parallelism
 from tillhouse.operators.columns import utc_now
 from tillhouse.operators.joins import in_partitions_of, join_strategy, measured, near_values_of
 from tillhouse.operators.parallelism import TASK, deal, task_count
@@ -104,6 +104,14 @@ def test_customers_are_rolled_up_as_counts_and_not_copied_to_every_level(spark,
     assert "user_id" not in expanded
 
 
+def test_purchases_come_in_bounded_tasks_from_one_shuffle_of_the_lines(scattered, medium_dir, plan_of, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 3000)
+    monkeypatch.setattr(joins, "join_strategy", lambda side: "merge" if "order_id" in side.columns else "broadcast")
+    purchases = load_purchases(scattered, medium_dir)
+    assert most_rows_in_a_task(purchases) < 6000
+    assert plan_of(purchases.groupBy("order_id").count()).count("Exchange hashpartitioning") == 2
+
+
 def test_headers_are_found_from_first_lines_that_the_scan_picks_out(spark, medium_dir, plan_of):
     zone = open_raw_zone(spark, medium_dir)
     leading = zone.leading_lines()

@@ -135,4 +135,4 @@ def load_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like `load_order_lines` without cart place and reorder flag, which saves ranking the copies of a line."""
     lines, orders, products = _read_baskets(spark, data_dir)
-    return known_lines(lines.select(LINE_KEY).distinct(), orders, products)
+    return known_lines(by_basket(lines.select(LINE_KEY), lambda rows: rows.distinct()), orders, products)
