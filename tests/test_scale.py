@@ -18,7 +18,14 @@ from tillhouse.operators.joins import in_partitions_of, join_strategy, measured,
 from tillhouse.operators.parallelism import TASK, deal, task_count
 from tillhouse.operators.similarity import bucket_pairs
 from tillhouse.plans.bronze import read_bronze_folder
-from tillhouse.plans.fact import best_copies, by_basket, lines_with_orders, load_order_lines, load_purchases, union_lines
+from tillhouse.plans.fact import (
+    best_copies,
+    by_basket,
+    lines_with_orders,
+    load_order_lines,
+    load_purchases,
+    union_lines,
+)
 from tillhouse.plans.sales import PARSERS, load_clean_sales
 from tillhouse.sources.delimited import feed_records, file_layouts
 from tillhouse.sources.feeds import PRIOR_LINES, TRAIN_LINES

@@ -91,8 +91,8 @@ def candidate_pairs(sets: DataFrame, set_count: int, threshold: Fraction, recall
 
     Buckets hold only ids, sizes and parity bits, by which most unrelated pairs go in the task where they meet. The
     members of a crowded bucket aren't paired up at all; an exact search among them takes its place. A sample of
-    the sets tells which buckets are crowded, which steers only the cost. If more pairs than sets are left, which happens
-    among large sets, a wider parity thins them out.
+    the sets tells which buckets are crowded, which steers only the cost. If more pairs than sets are left, which
+    happens among large sets, a wider parity thins them out.
     """
     too_large = sets.where(F.size("items") > MAX_ITEMS_FOR_PARITY).count() if set_count > FEW_SETS else 0
     to_keep_apart = max(min(set_count, FEW_SETS), too_large, set_count // DISMISSALS_PER_BAND)
