@@ -12,11 +12,13 @@ from tests.support import frame, rows_of, rows_scanned
 from tillhouse import open_raw_zone
 from tillhouse.analytics.baskets import department_aisle_rollup
 from tillhouse.errors import TillhouseError
-from tillhouse.operators import joins, parallelism
+from tillhouse.operators import differences, joins, parallelism
 from tillhouse.operators.columns import utc_now
+from tillhouse.operators.dedup import keep_first
 from tillhouse.operators.joins import in_partitions_of, join_strategy, measured, near_values_of
 from tillhouse.operators.parallelism import TASK, deal, task_count
 from tillhouse.operators.similarity import bucket_pairs
+from tillhouse.plans import marts
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.plans.fact import (
     best_copies,
@@ -106,6 +108,41 @@ def test_the_repeats_of_a_hot_order_go_before_its_lines_are_brought_together(spa
     assert baskets.count() == 1005
 
 
+def test_only_lines_that_can_start_a_cart_are_sorted(spark, monkeypatch):
+    ranked = []
+
+    def count_and_keep_first(lines, *order):
+        ranked.append(lines.count())
+        return keep_first(lines, *order)
+
+    monkeypatch.setattr(marts, "keep_first", count_and_keep_first)
+    ids = spark.range(1, 10_000)
+    fact = ids.selectExpr("id div 10 AS order_id", "id % 10 + 1 AS add_to_cart_order", "id AS product_id")
+    fact = fact.selectExpr("*", "0 AS order_dow", "9 AS order_hour_of_day", "string(add_to_cart_order) AS department")
+    assert rows_of(marts.orders_by_dow_hour(fact)) == [(0, "Sunday", 9, 1000, 2)]
+    # Order 0 has lost its first line and keeps the other nine.
+    assert ranked == [999 + 9]
+
+
+@pytest.mark.parametrize("mark_words", [1, differences.MARK_WORDS])
+def test_carts_with_missing_null_repeated_or_negative_places_keep_their_first_line(spark, monkeypatch, mark_words):
+    monkeypatch.setattr(differences, "MARK_WORDS", mark_words)
+    carts = [
+        [(1, 7, "first"), (2, 1, "later"), (None, 2, "later")],
+        [(3, 7, "first"), (4, 1, "later"), (None, 2, "later")],
+        [(None, 1, "first"), (None, 2, "later")],
+        [(-2, 7, "first"), (0, 1, "later"), (1, 2, "later")],
+        [(1, None, "first"), (1, None, "first"), (1, 2, "later")],
+        [(2, 1, None), (5, 2, "later")],
+    ]
+    orders = [(None, carts[1]), *enumerate(carts * 20)]
+    schema = "order_id bigint, add_to_cart_order int, product_id bigint, department string"
+    fact = frame(spark, schema, [(order, *line) for order, cart in orders for line in reversed(cart)])
+    fact = fact.selectExpr("*", "0 AS order_dow", "int(null) AS order_hour_of_day")
+    assert rows_of(marts.orders_by_dow_hour(fact)) == [(0, "Sunday", None, len(orders), 1)]
+    assert rows_of(marts.orders_by_dow_hour(fact.limit(0))) == []
+
+
 def test_customers_are_rolled_up_as_counts_and_not_copied_to_every_level(spark, small_dir, plan_of):
     (expanded,) = re.findall(r"\) Expand\nInput (.*)", plan_of(department_aisle_rollup(spark, small_dir), "formatted"))
     assert "user_id" not in expanded

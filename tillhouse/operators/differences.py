load_withdrawal: sort only the lines that can start a cart

Symptom: Publishing the weekday and hour table, which a withdrawal does after the first build has done it too, spills once a scan task reads a few million fact lines.
Evidence: Each scan task sorted all its lines to keep one per order. On the large input these were the query's largest tasks, 134 MB for a 16 MB split. The table alone, at Spark's default split size on two cores and 1800 MB, held 470 MB and spilled 193 MB.
Fix: Drop the later lines of orders that have a line in first place before the sort. Orders without one are marked in a bitmap of bounded size and keep all their lines, so the rows are the same for any input.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2798 -> 2225 s, shuffle 5.54 -> 5.69 GB, spill 2.05 -> 0.00 GB, read 11.19 -> 11.88 GB, longest task 32 -> 27 s, peak JVM execution memory of a task 906 -> 268 MB; at 6 GB of input CPU 14041 -> 12112 s, shuffle 35.28 -> 37.00 GB, spill 16.18 -> 9.71 GB, read 69.41 -> 74.57 GB, longest task 75 -> 57 s, peak JVM execution memory of a task 2986 -> 1040 MB; with hot keys, at 1 GB of input CPU 2156 -> 2369 s, shuffle 5.41 -> 5.61 GB, spill 0.37 -> 0.36 GB, read 9.40 -> 9.99 GB, longest task 54 -> 52 s, peak JVM execution memory of a task 2960 -> 2960 MB.

@@ -14,18 +14,25 @@ class Marks:
     """The values that `keys` has in `column`, as a bitmap of bounded size that splits a table without a shuffle.
 
     All rows with one value fall on the same side. A few other values share a bit, and count as marked too.
+    The bitmap is stored at once, unless it is `lazy`: then it is worked out by the query that uses it.
     """
 
-    def __init__(self, keys: DataFrame, column: str):
+    def __init__(self, keys: DataFrame, column: str, lazy: bool = False):
         place = F.pmod(F.xxhash64(column), F.lit(64 * MARK_WORDS))
         word = F.shiftright(place, 6)
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
-        self._words = F.broadcast(materialize(keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))))
+        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        self._words = F.broadcast(words if lazy else materialize(words))
         self._is_marked = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
 
     def marked(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._words, self._is_marked, "left_semi")
 
+    def marked_or(self, rows: DataFrame, condition: Column) -> DataFrame:
+        """The rows that are marked or meet `condition`, from one pass."""
+        looked_up = rows.join(self._words, self._is_marked, "left")
+        return looked_up.where(F.col("_word").isNotNull() | condition).drop("_word", "_bits")
+
     def unmarked(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._words, self._is_marked, "left_anti")
 

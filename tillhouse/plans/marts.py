@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import rounded_mean, rounded_percent, rounded_ratio
 from tillhouse.functions.weekdays import day_name
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.differences import Marks
 from tillhouse.plans.fact import cart_order
 
 MONTHLY_KEY = ["year", "month", "product_category"]
@@ -74,6 +75,16 @@ def top_products(fact: DataFrame) -> DataFrame:
 
 def orders_by_dow_hour(fact: DataFrame) -> DataFrame:
     """Orders per weekday and hour, and in how many departments their carts were started."""
-    slots = keep_first(fact, ["order_id"], cart_order()).groupBy(SLOT_KEY)
+    slots = keep_first(_possible_cart_starts(fact), ["order_id"], cart_order()).groupBy(SLOT_KEY)
     counts = slots.agg(F.count("*").alias("num_orders"), F.count_distinct("department").alias("unique_departments"))
     return counts.select("order_dow", day_name(F.col("order_dow")).alias("day_name"), *counts.columns[1:])
+
+
+def _possible_cart_starts(fact: DataFrame) -> DataFrame:
+    """The lines that can be first in their cart, so that a task need not sort every line that it reads.
+
+    A line in place 1 or lower rules out its order's later places. An order without such a line keeps all its lines.
+    """
+    is_at_start = F.coalesce(F.col("add_to_cart_order") <= 1, F.lit(False))
+    carts = fact.groupBy("order_id").agg(F.bool_or(is_at_start).alias("has_start"))
+    return Marks(carts.where(~F.col("has_start")), "order_id", lazy=True).marked_or(fact, is_at_start)
