@@ -28,9 +28,11 @@ from tillhouse.plans.fact import (
     load_purchases,
     union_lines,
 )
-from tillhouse.plans.sales import PARSERS, load_clean_sales
+from tillhouse.plans.sales import PARSERS, clean_sales, load_clean_sales
+from tillhouse.plans.silver import write_clean_sales
+from tillhouse.plans.tables import CLEAN_SALES
 from tillhouse.sources.delimited import feed_records, file_layouts
-from tillhouse.sources.feeds import PRIOR_LINES, TRAIN_LINES
+from tillhouse.sources.feeds import PRIOR_LINES, SALES, TRAIN_LINES
 from tillhouse.sources.scratch import shared_folder
 from tillhouse.streaming import top_products
 
@@ -57,6 +59,36 @@ def test_each_value_of_a_sale_is_parsed_once_and_the_sale_shuffled_once(spark, s
     assert (plan.count("RLIKE"), plan.count("Exchange")) == (len(PARSERS), 1)
 
 
+def sales_with_units(spark, rows: int, units: str):
+    """Bronze sales of one day, category and file, without discount or segment, that differ only in their `units`."""
+    values = {"sale_date": "'2024-01-01'", "product_category": "'Toys'", "price": "5", "units_sold": units}
+    values |= {"_ingest_ts": "'2024-01-02'", "_source_file": "'sales.csv'"}
+    columns = (f"CAST({values.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in SALES.table_columns.items())
+    return spark.range(rows).selectExpr(*columns)
+
+
+def test_repeated_sales_are_removed_in_bounded_tasks_after_their_only_shuffle(spark, lake, plan_of, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 2000)
+    lake.write(SALES.table, sales_with_units(spark, 8000, "id % 6000 + 1"))
+    assert write_clean_sales(lake) == {SALES.table: 8000, CLEAN_SALES: 6000}
+    assert max(rows for _, rows in lake.read(CLEAN_SALES).groupBy(F.input_file_name()).count().collect()) < 500
+    _, before_shuffle = plan_of(clean_sales(lake.read(SALES.table), 8000)).split("Exchange")
+    assert "Aggregate" not in before_shuffle
+
+
+def test_the_copies_of_a_hot_sale_are_thinned_out_before_the_shuffle(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 1000)
+    sales = clean_sales(sales_with_units(spark, 10_000, "greatest(id, 1999)"), 10_000)
+    assert re.search(r"Exchange.*\n.*HashAggregate", plan_of(sales))
+    assert sales.count() == 8001
+
+
+def test_counted_sales_with_nulls_repeats_and_odd_values_give_the_same_rows(spark, awkward_dir):
+    (bronze,) = read_bronze_folder(spark, awkward_dir, SALES)
+    for rows in (bronze.union(bronze), bronze.limit(0)):
+        assert rows_of(clean_sales(rows, rows.count())) == rows_of(clean_sales(rows))
+
+
 def test_copies_of_a_line_are_thinned_out_before_the_shuffle(spark, small_dir, plan_of):
     plan = plan_of(best_copies(union_lines(*read_bronze_folder(spark, small_dir, PRIOR_LINES, TRAIN_LINES))))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import line_revenue
 from tillhouse.functions.parsing import parse_amount, parse_day, parse_quantity
 from tillhouse.operators.columns import business_first
+from tillhouse.operators.parallelism import has_hot_key, sized
 from tillhouse.operators.reuse import computed_once
 from tillhouse.plans.bronze import read_bronze_folder
 from tillhouse.sources.feeds import SALES
@@ -19,6 +20,9 @@ PARSERS = {
     "units_sold": parse_quantity,
 }
 
+# Removing repeats holds each sale, file path and all, in two hash tables, so it weighs as much as several narrow rows.
+_ROWS_PER_SALE = 8
+
 
 def type_sales(bronze: DataFrame) -> DataFrame:
     """All rows, with dates and numbers typed. What can't be read becomes null and never stops the job."""
@@ -48,13 +52,18 @@ def with_revenue(typed: DataFrame) -> DataFrame:
     return typed.withColumns({"total_revenue": revenue, "year": F.year("sale_date"), "month": F.month("sale_date")})
 
 
-def clean_sales(bronze: DataFrame) -> DataFrame:
+def clean_sales(bronze: DataFrame, row_count: int | None = None) -> DataFrame:
     """Typed, valid sales without repeats, with revenue, year and month. Money is in exact decimals.
 
     Sales have no key, so only rows that are equal in every column after typing count as repeats. That includes
     the audit columns: the same sale in two files stays twice.
+
+    Repeats are few, so a task that looks for them as it reads holds nearly all it has read. Given the `row_count`,
+    sales first go to tasks of bounded size instead, unless the copies of a single row would overfill one.
     """
     valid = computed_once(type_sales(bronze)).where(rejection_reason().isNull())
+    if row_count and not has_hot_key(bronze.select(F.xxhash64("*").alias("sale")), row_count, "sale"):
+        valid = sized(valid, row_count * _ROWS_PER_SALE, *valid.columns)
     return business_first(with_revenue(valid.distinct()))
 
 

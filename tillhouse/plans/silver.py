@@ -28,7 +28,8 @@ CUSTOMER_ORDERS = "silver.customer_orders"
 def write_clean_sales(lake: Lakehouse) -> dict[str, int]:
     """Overwrite the silver sales table, and return the numbers of rows read and written by table name."""
     (bronze,) = read_bronze(lake, SALES)
-    read, written = run_together(lake.spark, [bronze.count, partial(lake.write, CLEAN_SALES, clean_sales(bronze))])
+    read = bronze.count()
+    written = lake.write(CLEAN_SALES, clean_sales(bronze, read))
     return _reported({SALES.table: read, CLEAN_SALES: written.rows})
 
 
